@@ -87,12 +87,9 @@ def parse_iso(text: Column) -> Column:
 
     A bare cast would also accept texts such as ``2025`` or ``12:30`` and read them in the session's zone.
     """
-
-    def part(group: int, default: str = "00") -> Column:
-        found = F.regexp_extract(text, _ANY_ISO, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *map(part, range(1, 8)), part(8, "Z"))
+    separated = F.regexp_replace(text, _ANY_ISO, "$1-$2-$3T$4:$5:$6.$7$8")
+    zero_filled = F.regexp_replace(separated, r"(?<=[T:])(?=[:.])", "00")
+    completed = F.regexp_replace(zero_filled, r"\.\d*\z", "$0Z")
     return F.when(text.rlike(_FULL_ISO), text).when(text.rlike(_ANY_ISO), completed).try_cast("timestamp")
 
 

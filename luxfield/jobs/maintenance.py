@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxfield.functions.times import as_utc, instant, utc_date
-from luxfield.session import StepsFailed, checkpoint, configure, run_independently
+from luxfield.session import StepsFailed, configure, materialize, run_independently
 from luxfield.sources.catalog import LAYOUTS
 from luxfield.sources.files import Folder
 from luxfield.sources.table import Layout, Table
@@ -122,7 +122,7 @@ def expire_rows(table: Table, now: datetime, keep_days: int = RAW_RETENTION_DAYS
     limit = as_utc(now) - timedelta(days=keep_days)
     time = F.coalesce(table.layout.time_column, instant(now))
     expired = time < instant(limit)
-    report = checkpoint(
+    report = materialize(
         table.read()
         .groupBy(utc_date(time).alias(table.layout.day_name))
         .agg(F.count_if(expired).alias("expired_rows"), F.count_if(~expired).alias("kept_rows"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from luxfield.models import prediction
 from luxfield.models.profiles import cluster_profiles, day_profiles
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 from luxfield.sources.table import Table
 
 
@@ -19,7 +19,7 @@ def train_and_evaluate(docs: DataFrame, hourly: DataFrame, cut: datetime, folder
     """
     prediction.save_model(prediction.train(docs, hourly, cut), f"{folder}/model")
     model = prediction.load_model(docs.sparkSession, f"{folder}/model")
-    scored = checkpoint(prediction.score(model, docs, hourly, cut))
+    scored = materialize(prediction.score(model, docs, hourly, cut))
     prediction.errors(scored).write.json(f"{folder}/errors", ignoreNullFields=False)
     return scored.drop("baseline_level")
 

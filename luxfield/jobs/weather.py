@@ -19,16 +19,21 @@ GRAINS = tuple(_ROWS)
 
 
 def import_weather(
-    responses: DataFrame, sensor_sets: DataFrame, lake: Lake, grains: Collection[str] = GRAINS
+    responses: DataFrame,
+    sensor_sets: DataFrame,
+    lake: Lake,
+    grains: Collection[str] = GRAINS,
+    missing: float | None = 0.0,
 ) -> dict[str, int]:
     """Merge responses into the weather tables of ``lake``; return the rows replaced or added per grain.
 
     Responses are parsed once, and each one's outcome and rejects are recorded. All writes are keyed, so a
     run can be repeated, and they are independent, so one grain is imported even if the other fails.
+    Numbers that the service lacks are stored as ``missing``.
     """
 
     def merge(grain: str) -> int:
-        with cached(_ROWS[grain](parsed)) as rows:
+        with cached(_ROWS[grain](parsed, missing)) as rows:
             lake.table(f"{grain}_weather").upsert(rows)
             return rows.count()
 

@@ -10,7 +10,7 @@ from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import daytime_pairs
 from luxfield.operators.fleet import discharge_cycles, is_reboot
 from luxfield.operators.ranking import number_rows
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 # Per symptom: the measure behind it, the direction in which that is bad, and the least difference that
 # matters, which keeps a very uniform fleet from turning noise into alarms.
@@ -69,7 +69,7 @@ def anomaly_scores(signs: DataFrame) -> DataFrame:
     A symptom's severity is how many robust standard deviations its measure lies on the bad side of the
     fleet's median. The score is the Euclidean length of the severities.
     """
-    signs = checkpoint(signs)
+    signs = materialize(signs)
     quartiles = (F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name, _, _ in SYMPTOMS.values())
     fleet = signs.agg(F.struct(*quartiles)).scalar()
 

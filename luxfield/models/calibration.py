@@ -18,7 +18,7 @@ from luxfield.models.yards import FRAMES_PER_MATRIX, TileLimits, lit_levels, spl
 from luxfield.operators.charts import FRAME_KEYS
 from luxfield.operators.components import connected_components
 from luxfield.operators.joins import lookup
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 SENSOR_KEYS = ["sensor_set_id", "sensor_id"]
 
@@ -67,12 +67,12 @@ def _solve_iteratively(shared: DataFrame) -> DataFrame:
     start = {name: F.lit(0.0) for name in ("log_gain", "direction", "effect", "energy", "step")}
     state = _summed_deviations(shared.withColumn("log", F.log("level")), "log", "residual").withColumns(start)
     for _ in range(MOST_ITERATIONS):
-        state = checkpoint(state.withColumn("probe", residual / F.col("doc_count")))
+        state = materialize(state.withColumn("probe", residual / F.col("doc_count")))
         if state.filter(F.abs(probe) > TOLERANCE).isEmpty():
             return state
         probed = shared.join(state.select(*SENSOR_KEYS, "probe"), SENSOR_KEYS)
         responses = _summed_deviations(probed, "probe", "response").drop("doc_count")
-        state = checkpoint(state.join(responses, SENSOR_KEYS))
+        state = materialize(state.join(responses, SENSOR_KEYS))
         sums = state.groupBy("sensor_set_id").agg(
             F.sum(residual * probe).alias("new_energy"),
             F.sum(response * probe).alias("curvature"),
@@ -101,7 +101,7 @@ def _gains_of_large_yards(levels: DataFrame) -> DataFrame:
         .agg(F.min("sensor_id").alias("anchor"), F.count("*").alias("size"))
         .filter(F.col("size") > 1)
     )
-    shared = checkpoint(lookup(levels, anchors, FRAME_KEYS).select(*SENSOR_KEYS, "frame_time", "level", "anchor"))
+    shared = materialize(lookup(levels, anchors, FRAME_KEYS).select(*SENSOR_KEYS, "frame_time", "level", "anchor"))
     links = shared.select(*SENSOR_KEYS, "anchor").distinct()
     groups = connected_components(links, "sensor_set_id", "sensor_id", "anchor")
     solved = _solve_iteratively(shared).join(groups, SENSOR_KEYS)

@@ -16,7 +16,7 @@ from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import lookup
 from luxfield.operators.sequences import sessions
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 SENSOR_KEYS = ["sensor_set_id", "sensor_id"]
 MOMENT_KEYS = ["sensor_set_id", "observation_minute"]
@@ -42,7 +42,7 @@ def outages(docs: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("sensor_id").orderBy("observation_minute")
     step = seconds_between("last_known", "resumed")
-    stops = checkpoint(
+    stops = materialize(
         docs.filter(F.isnotnull(LEVEL))
         .select(
             "sensor_id",
@@ -89,7 +89,7 @@ def impute_levels(docs: DataFrame, sensors: DataFrame, hourly: DataFrame) -> Dat
     ``time_of_day``, or ``last_level`` at a time of day for which the whole yard has no level at all.
     """
     known = _with_slot(docs.filter(F.isnotnull(LEVEL)))
-    usual = checkpoint(known.groupBy(*SENSOR_KEYS, "slot").agg(F.avg(LEVEL).alias("usual")))
+    usual = materialize(known.groupBy(*SENSOR_KEYS, "slot").agg(F.avg(LEVEL).alias("usual")))
     usual_in_yard = usual.groupBy("sensor_set_id", "slot").agg(F.avg("usual").alias("usual_in_yard"))
     neighbours = (
         known.join(usual, [*SENSOR_KEYS, "slot"])

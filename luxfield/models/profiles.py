@@ -17,7 +17,7 @@ from luxfield.functions.times import HOUR, slot_of_day
 from luxfield.operators.charts import LEVEL
 from luxfield.operators.projections import compute_once
 from luxfield.operators.sites import with_zone
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 HOURS = range(24)
 CLUSTERS = 4
@@ -109,7 +109,7 @@ def _fit(profiles: DataFrame, clusters: int) -> tuple[Centres, Centres]:
 
 def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> tuple[DataFrame, DataFrame]:
     """Each sensor's cluster with its distance from the cluster's mean, and each cluster's mean profile."""
-    profiles = checkpoint(profiles)
+    profiles = materialize(profiles)
     centres, means = _fit(profiles, clusters)
     distance = F.sqrt(F.get(_squared_distances(means), F.col("cluster_id")))
     members = _assigned(profiles, centres).select("sensor_id", "peak_hour", "cluster_id", distance.alias("distance"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import LIT_LUX
 from luxfield.operators.joins import BLOCK_SIZE
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 # Frames per dense matrix inside a tile, which bounds its memory however long the history is.
 FRAMES_PER_MATRIX = 2048
@@ -35,7 +35,7 @@ def lit_levels(docs: DataFrame) -> DataFrame:
 def split_by_size(levels: DataFrame, limits: TileLimits) -> tuple[DataFrame, DataFrame | None]:
     """The levels of yards that fit one tile, and those of the others, if any, with their number of ``blocks``."""
     tiles = F.greatest(F.count("*") / limits.sensors, F.sum("count") / limits.levels)
-    large = checkpoint(
+    large = materialize(
         levels.groupBy("sensor_set_id", "sensor_id")
         .count()
         .groupBy("sensor_set_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.operators.joins import lookup
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 
 def connected_components(links: DataFrame, key: str, node: str, other: str) -> DataFrame:
@@ -15,11 +15,11 @@ def connected_components(links: DataFrame, key: str, node: str, other: str) -> D
     Uses the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They shorten long chains in a logarithmic number of passes and never add edges.
     """
-    links = checkpoint(links.select(key, node, other))
+    links = materialize(links.select(key, node, other))
     edges = links.select(key, F.greatest(node, other).alias("high"), F.least(node, other).alias("low"))
     edges = edges.filter(F.col("high") != F.col("low")).distinct()
     while not _only_stars(edges, key):
-        edges = checkpoint(_small_star(checkpoint(_large_star(edges, key)), key))
+        edges = materialize(_small_star(materialize(_large_star(edges, key)), key))
     roots = edges.select(key, F.col("high").alias(node), "low")
     nodes = links.select(key, node).distinct()
     return nodes.join(roots, [key, node], "left").select(key, node, F.coalesce("low", node).alias("root"))

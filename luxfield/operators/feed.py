@@ -77,11 +77,14 @@ def update_records(
         .withColumn("reading", F.struct("sensor_id", iso_text("last_seen").alias("last_seen")))
         .select("sensor_set_id", "reading", F.explode(numbers).alias("number"))
     )
-    parts = F.greatest(F.ceil(F.col("sensor_count") / sensors_per_record), F.lit(1))
+    parts = F.greatest(F.ceil(F.col("sensor_count") / sensors_per_record), F.lit(1)).cast("int")
+    headers = numbered.select("sensor_set_id", "number", "poll_time", parts.alias("parts"))
+    # Every part is sent, even an empty one, so that a reader knows when it has the whole snapshot.
+    all_parts = headers.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
     return (
-        numbered.select("sensor_set_id", "number", "poll_time", parts.alias("parts"))
-        .join(members, ["sensor_set_id", "number"], "left")
-        .withColumn("part", F.pmod(F.xxhash64("reading.sensor_id"), "parts") + 1)
+        headers.join(members, ["sensor_set_id", "number"])
+        .withColumn("part", F.pmod(F.hash("reading.sensor_id"), "parts") + 1)
+        .unionByName(all_parts, allowMissingColumns=True)
         .groupBy("sensor_set_id", "number", "poll_time", "part", "parts")
         .agg(F.sort_array(F.collect_list("reading")).alias("readings"))
         .select(

@@ -35,7 +35,7 @@ from luxfield.operators.joins import BLOCK_SIZE, in_block_pairs, in_blocks
 from luxfield.operators.keyed import first_per_key
 from luxfield.operators.projections import of_set
 from luxfield.operators.sites import with_local_date
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 # The ends of the colour scale, for no light and for the day's greatest level.
 DARK = {"red": 31, "green": 41, "blue": 55}
@@ -84,7 +84,9 @@ class _Tile:
 
     def __init__(self, points: pa.Table):
         self._points = points
-        self.times, frame = distinct(points, "frame_time")
+        times, frame = distinct(points, "frame_time")
+        # Spark labels the times it sends with the session's zone, but wants them back labelled UTC.
+        self.times = times.cast(pa.timestamp("us", "UTC"))
         self.sensors, self._sensor = distinct(points, "sensor_id")
         shape = (len(self.times), len(self.sensors))
         self.levels = scatter(shape, (frame, self._sensor), numbers(points, "level"))
@@ -300,7 +302,7 @@ def colours(intensity: Column, colour_max: Column) -> list[Column]:
 
 
 def _draw(chosen: DataFrame, docs: DataFrame, sensors: DataFrame, grid: Grid) -> DataFrame:
-    chosen = checkpoint(chosen)
+    chosen = materialize(chosen)
     framed = docs.withColumnRenamed("observation_minute", "frame_time")
     points = map_points(framed.join(chosen, list(FRAME_KEYS), "left_semi"), sensors, grid)
     return (

@@ -27,7 +27,7 @@ from luxfield.operators.ranking import exact_percentiles
 from luxfield.operators.sequences import find_runs, sessions, with_neighbours
 from luxfield.operators.sites import with_local_date
 from luxfield.operators.status import SILENCE_SECONDS
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 LATE_SECONDS = 900
 STUCK_SECONDS = 900
@@ -124,7 +124,7 @@ def daily_coverage(
     docs: DataFrame, sensors: DataFrame, sensor_sets: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """The share of quarter hours with a level, for every listed sensor and local day on which its set reported."""
-    present = checkpoint(
+    present = materialize(
         with_local_date(docs, sensor_sets, "observation_minute")
         .groupBy(*DAY_KEYS, "zone", "sensor_id")
         .agg(F.count(LEVEL).alias("present_docs"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from luxfield.operators.joins import lookup, lookup_where
 from luxfield.operators.sequences import before
-from luxfield.session import checkpoint
+from luxfield.session import materialize
 
 # Bands per doubling of a value. All 64-bit integers fit in about 4,000 bands.
 BANDS_PER_DOUBLING = 32
@@ -32,7 +32,7 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str)
 
     Distinct values are ordered within narrow bands, and the bands' sizes give each band its offset.
     """
-    rows = checkpoint(rows)
+    rows = materialize(rows)
     band_keys = [*keys, "_band"]
     per_value = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn("_band", _band(value))
     per_band = (
@@ -50,8 +50,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     Ranges are sorted side by side; only their sizes, one row per partition, meet in one place.
     """
-    # The checkpoint fixes the sampled range bounds, so that both uses below see the same partitions.
-    ranged = checkpoint(
+    # Writing the rows out fixes the sampled range bounds, so that both uses below see the same partitions.
+    ranged = materialize(
         rows.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
@@ -103,11 +103,11 @@ def exact_percentiles(
         .withColumn("_percent", F.explode(F.lit(sorted(set(percents.values())))))
         .withColumn("_place", F.expr("greatest((_totals.row_count * _percent + 99) div 100, 1)"))
     )
-    targets = checkpoint(bin_of_place(histogram))
+    targets = materialize(bin_of_place(histogram))
     too_wide = (F.col("_rows") > max_bins) & (F.col("_high") - F.col("_low") >= max_bins)
     while not targets.filter(too_wide).isEmpty():
         equal_parts = F.expr(f"(`{value}` - _low) div ((_high - _low) div {max_bins} + 1)")
-        targets = checkpoint(narrowed(targets, equal_parts))
+        targets = materialize(narrowed(targets, equal_parts))
     picks = (F.max(F.when(F.col("_percent") == p, F.col("_low"))).alias(name) for name, p in percents.items())
     found = narrowed(targets, F.col(value)).groupBy(*keys, "_totals").agg(*picks)
     return found.select(*keys, "_totals.*", *percents)

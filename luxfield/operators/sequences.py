@@ -152,7 +152,7 @@ def _pieces_within_chunks(
                 **{name: F.sum(name).over(so_far(in_chunk)) for name in totals},
             }
         )
-        .filter(~F.coalesce(continues(F.col("last"), F.col("_next")), F.lit(False)))
+        .filter(F.isnull("_next") | ~continues(F.col("last"), F.col("_next")).eqNullSafe(True))
     )
     after_previous_piece = F.lag("_next").over(in_chunk)
     return closing_rows.select(

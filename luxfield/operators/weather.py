@@ -55,10 +55,8 @@ def parse_responses(responses: DataFrame, sensor_sets: DataFrame) -> DataFrame:
     ``complete_days`` is how many daily positions every metric array reaches.
     """
     sites = sensor_sets.withColumn("_listed", F.lit(True))
-    parsed = compute_once(
-        responses.join(sites, "sensor_set_id", "left"),
-        body=J.read_json(F.col("response_json"), RESPONSE_SCHEMA.simpleString()),
-    )
+    body = J.read_json(F.col("response_json"), RESPONSE_SCHEMA.simpleString())
+    parsed = responses.join(sites, "sensor_set_id", "left").withColumn("body", body)
     mistyped = any_of(
         J.holds_non_numbers(F.col(f"body.{section}.{name}"))
         for section, (_, numbers) in SECTIONS.items()
@@ -74,7 +72,7 @@ def parse_responses(responses: DataFrame, sensor_sets: DataFrame) -> DataFrame:
         for section, (texts, numbers) in SECTIONS.items()
     }
     usable = F.isnull("refusal")
-    return compute_once(parsed, refusal=refusal, **arrays).select(
+    return parsed.withColumns({"refusal": refusal, **arrays}).select(
         "response_id",
         "sensor_set_id",
         "fetched_at",
@@ -104,13 +102,15 @@ def _hourly_positions(parsed: DataFrame) -> DataFrame:
     return timed.withColumn("flaw", F.when(F.isnull("weather_time"), "bad_hour"))
 
 
-def _newest_rows(positions: DataFrame, period: str, numbers: Sequence[str], *others: Column) -> DataFrame:
-    """The most recently fetched version of each set and period. The service's nulls are stored as 0."""
+def _newest_rows(
+    positions: DataFrame, period: str, numbers: Sequence[str], missing: float | None, *others: Column
+) -> DataFrame:
+    """The most recently fetched version of each set and period."""
     rows = positions.filter(F.isnull("flaw")).select(
         period,
         "sensor_set_id",
         *others,
-        *(F.coalesce(f"values.{name}", F.lit(0.0)).alias(name) for name in numbers),
+        *(F.coalesce(f"values.{name}", F.lit(missing)).alias(name) for name in numbers),
         *schemas.SITE.names,
         F.lit(DATA_SOURCE).alias("data_source"),
         F.col("fetched_at").alias("last_updated"),
@@ -121,15 +121,15 @@ def _newest_rows(positions: DataFrame, period: str, numbers: Sequence[str], *oth
     return first_per_key(rows, [period, "sensor_set_id"], newest_first).drop("response_id", "position")
 
 
-def daily_rows(parsed: DataFrame) -> DataFrame:
-    """The daily weather in parsed responses, one row per set and date."""
+def daily_rows(parsed: DataFrame, missing: float | None = 0.0) -> DataFrame:
+    """One row per set and date in parsed responses, with ``missing`` for numbers that the service lacks."""
     sun = (parse_utc_minute(F.col(f"values.{name}")).alias(name) for name in SUN_EVENTS)
-    return _newest_rows(_daily_positions(parsed), "weather_date", DAILY_NUMBERS, *sun)
+    return _newest_rows(_daily_positions(parsed), "weather_date", DAILY_NUMBERS, missing, *sun)
 
 
-def hourly_rows(parsed: DataFrame) -> DataFrame:
-    """The hourly weather in parsed responses, one row per set and time."""
-    return _newest_rows(_hourly_positions(parsed), "weather_time", HOURLY_NUMBERS)
+def hourly_rows(parsed: DataFrame, missing: float | None = 0.0) -> DataFrame:
+    """One row per set and time in parsed responses, with ``missing`` for numbers that the service lacks."""
+    return _newest_rows(_hourly_positions(parsed), "weather_time", HOURLY_NUMBERS, missing)
 
 
 def rejected_weather(parsed: DataFrame) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_hourly_light_with_weather(spark: SparkSession, data_dir: str) -> Data
     """Keep each yard's hourly light beside that hour's stored weather."""
     work = Workspace(spark, data_dir)
     readings, weather = work.stream("light_readings"), work.read("hourly_weather")
-    warehouse.keep_hourly_light(readings, weather, work.lake).awaitTermination()
+    warehouse.keep_hourly_light(readings, work.lake, hourly_weather=weather).awaitTermination()
     return work.lake.table("hourly_light").read().drop("total_intensity")
 
 

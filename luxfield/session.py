@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Readings compress to a few bytes each, so even a small file or shuffle is worth splitting among cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Split the partition of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution coalesce and split the last stage of a cached plan too.
@@ -60,13 +63,12 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="luxfield-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="luxfield-"))
+    return context.getCheckpointDir()
 
 
 def work_folder(spark: SparkSession) -> str:
@@ -74,20 +76,26 @@ def work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/luxfield-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Unlike ``DataFrame.checkpoint``, a written table has a known size, so later joins are planned by what
+    it really holds, and size estimates do not compound from one iteration of a loop to the next.
+    """
+    folder = work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost partitions are computed again."""
+    """Compute ``rows`` and keep them for the actions inside the block. Lost partitions are computed again."""
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
     try:
+        # Actions that start side by side on an unfilled cache would each compute it.
+        rows.persist().select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -1,4 +1,4 @@
-"""A read-only folder of input tables, one ``<name>.parquet`` file or folder each."""
+"""A read-only folder of input tables: each a ``<name>.parquet`` file or folder, or a table that the jobs keep."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from luxfield import schemas
 from luxfield.session import configure
 from luxfield.sources.files import Folder
+from luxfield.sources.table import Table
 
 INPUT_SCHEMAS = {
     "topic_messages": schemas.TOPIC_MESSAGES,
@@ -32,19 +33,27 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
+
+    def _kept_table(self, name: str) -> Table | None:
+        return None if self.folder.exists(f"{name}.parquet") else Table.find(self.spark, self.folder / name)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.folder / (name if self._kept_table(name) else f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_SCHEMAS[name]).parquet(self.path(name))
+        schema = INPUT_SCHEMAS[name]
+        if table := self._kept_table(name):
+            return table.read().select(*schema.names)
+        return self.spark.read.schema(schema).parquet(self.folder / f"{name}.parquet")
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` size the batches."""
+        schema = INPUT_SCHEMAS[name]
+        if table := self._kept_table(name):
+            return table.stream(**options).select(*schema.names)
         # The file source refuses the path of a single file, but accepts a pattern that matches only it.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**options).parquet(pattern)
+        return self.spark.readStream.schema(schema).options(**options).parquet(self.folder / f"{{{name}.parquet}}")
 
     def spread(self, name: str, rows: DataFrame) -> DataFrame:
         """Share the ``rows`` of a table among all cores if its files are too small to be split.

@@ -176,7 +176,7 @@ class Table:
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> DataFrame:
         """Add rows without a shuffle, which suits input in order of arrival. Returns the added rows."""
-        return self._publish(self._state(), rows, (), stamp, APPENDED, regroup=False)
+        return self._scan(self._publish(self._state(), rows, (), stamp, APPENDED, regroup=False))
 
     def overwrite(
         self,
@@ -223,10 +223,10 @@ class Table:
         """Add the rows whose key is not stored yet, and return them. Stored rows never change."""
         state = self._state()
         if not state.folders:
-            return self._publish(state, rows, (), None, APPENDED)
+            return self._scan(self._publish(state, rows, (), None, APPENDED))
         with cached(rows):
-            stored = self._scan(state.folders_of(self.days_of(rows)))
-            return self._publish(state, keyed.missing_from(rows, stored, self.layout.keys), (), None, APPENDED)
+            missing = keyed.missing_from(rows, self._scan(state.folders_of(self.days_of(rows))), self.layout.keys)
+            return self._scan(self._publish(state, missing, (), None, APPENDED))
 
     def compact(self, most_folders: int = 16) -> list[str]:
         """Rewrite the days that appends have spread over many folders, and name them."""
@@ -273,10 +273,10 @@ class Table:
         stamp: Stamp | None,
         kind: str = REWRITTEN,
         regroup: bool = True,
-    ) -> DataFrame:
-        """Write ``rows`` as the version after ``base`` and return them as stored."""
+    ) -> list[str]:
+        """Write ``rows`` as the version after ``base`` and return the new folders."""
         if base.has_seen(stamp):
-            return self._scan([])
+            return []
         draft, version = draft_name(), base.version + 1
         self._write(rows, f"{draft}/{kind}", regroup)
         added = {
@@ -293,7 +293,7 @@ class Table:
             "stamps": {**base.stamps, **dict([stamp] if stamp else [])},
         }
         self._versions.publish(version, manifest, draft)
-        return self._scan(list(added.values()))
+        return list(added.values())
 
 
 Source = Table | DataFrame

@@ -120,10 +120,15 @@ def downsample_with_marks(readings: DataFrame, lake: Lake, every: str | None = N
 
 
 def keep_hourly_light(
-    readings: DataFrame, hourly_weather: Source, lake: Lake, every: str | None = None
+    readings: DataFrame, lake: Lake, every: str | None = None, hourly_weather: Source | None = None
 ) -> StreamingQuery:
-    """Keep ``hourly_light`` at each set's count, mean and peak per UTC hour, beside that hour's weather."""
+    """Keep ``hourly_light`` at each set's count, mean and peak per UTC hour, beside that hour's weather.
+
+    The weather is the lake's own unless another is given.
+    """
     table, keys = lake.table("hourly_light"), ["sensor_set_id", "hour_start"]
+    if hourly_weather is None:
+        hourly_weather = lake.table("hourly_weather")
 
     def summarise(parts: DataFrame) -> DataFrame:
         weather = rows_of(hourly_weather).withColumnRenamed("weather_time", "hour_start")

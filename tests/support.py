@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import base64
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -17,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from luxfield.sources.datasets import INPUT_SCHEMAS
+from luxfield.sources.versions import Versions
 
 NOON = datetime(2025, 4, 7, 12, tzinfo=UTC)
 
@@ -72,6 +76,45 @@ def delivery(message_id: int, time: datetime, content) -> tuple:
     return message_id, time, base64.b64encode(text.encode()).decode()
 
 
+class Stopped(RuntimeError):
+    """Stands for a job being killed."""
+
+    @classmethod
+    def now(cls, *_) -> None:
+        raise cls("stopped on purpose")
+
+
+@contextmanager
+def stop_before_write(table_name: str, version: int | None = None) -> Iterator[None]:
+    """Stop a job when it has written files for the named table but not yet published them."""
+    publish = Versions.publish
+
+    def publish_or_stop(versions: Versions, number: int, *rest) -> None:
+        if versions.folder.path.endswith(f"/{table_name}") and version in (None, number):
+            Stopped.now()
+        publish(versions, number, *rest)
+
+    with patch.object(Versions, "publish", publish_or_stop):
+        yield
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Change settings that are otherwise at Spark's defaults, for the length of the block."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+def json_lines(folder: Path | str) -> list[dict]:
+    """Every record in the JSON files that Spark wrote below ``folder``."""
+    return [json.loads(line) for path in Path(folder).rglob("part-*.json") for line in path.read_bytes().splitlines()]
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view of every input table."""
     connection = duckdb.connect()
