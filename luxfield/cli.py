@@ -5,11 +5,11 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from luxfield.functions.times import instant
+from luxfield.functions.times import instant, wall_clock
 from luxfield.jobs import exports, ingest, maintenance, metadata, warehouse, weather
 from luxfield.operators.documents import with_level_doc_id
 from luxfield.plans.directory import named_queries
@@ -34,6 +34,7 @@ STREAMS = {
     "process": (live_streams.process_messages, "topic_messages"),
     "statuses": (live_streams.classify_statuses, "topic_messages"),
     "last-values": (live_streams.keep_last_values, "live_readings"),
+    "change-feed": (live_streams.publish_changes, "live_readings"),
     "ping-counts": (monitoring.count_pings, "topic_messages"),
     "ping-alerts": (monitoring.watch_pings, "topic_messages"),
     "sessions": (monitoring.track_sessions, "light_readings"),
@@ -46,6 +47,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
 DATA = ("--data", {"help": "folder of input tables, if they are not in the lake"})
 OUT = ("--out", {"required": True, "help": "a new folder to write to"})
 GRAINS = ("--grains", {"nargs": "+", "choices": weather.GRAINS, "default": weather.GRAINS})
+PAGE_SIZE = ("--page-size", {"type": int, "help": "export only this many rows and their ties"})
 SNAPSHOTS = ("--snapshots", {"required": True, "help": "the folder that holds the snapshots"})
 TABLE = ("table", {"choices": LAYOUTS, "metavar": "table"})
 
@@ -101,11 +103,11 @@ def post_pattern(lake: Lake, args: Namespace):
     lake.table("raw_messages").append(pattern.as_messages(readings).withColumn("ingestion_time", instant(args.now)))
 
 
-@command()
+@command(_switch("--strict", "fail on an unreadable time or intensity instead of quarantining it"))
 def clean(lake: Lake, args: Namespace):
     """Append the readings of newly arrived raw messages."""
     tables = map(lake.table, ("raw_messages", "light_readings", "rejected_readings"))
-    return warehouse.clean_new_messages(*tables, args.now).count()
+    return warehouse.clean_new_messages(*tables, args.now, args.strict).count()
 
 
 @command(_switch("--inclusive", "also take samples exactly at a sensor's mark"))
@@ -133,11 +135,11 @@ def rebuild(lake: Lake, args: Namespace):
     warehouse.rebuild_levels(lake.table("raw_messages"), lake, args.now)
 
 
-@command(_switch("--whole-buckets", "average all minutes of a changed quarter hour, not only the changed ones"))
+@command(PAGE_SIZE, _switch("--whole-buckets", "average all minutes of a quarter hour, not only the changed ones"))
 def export_levels(lake: Lake, args: Namespace):
     """Upsert the quarter hours changed since the last export as chart documents."""
     minutes, store = lake.table("minute_readings"), lake.table("level_docs")
-    return exports.export_levels(minutes, store, lake.bookmark("levels"), args.now, args.whole_buckets)
+    return exports.export_levels(minutes, store, lake.bookmark("levels"), args.now, args.whole_buckets, args.page_size)
 
 
 @command(DATA, GRAINS)
@@ -147,11 +149,11 @@ def import_weather(lake: Lake, args: Namespace):
     return weather.import_weather(responses, lake.table("sensor_sets").read(), lake, args.grains)
 
 
-@command(GRAINS, _switch("--by-update", "go by update time, so that corrections to old days are exported too"))
+@command(GRAINS, PAGE_SIZE, _switch("--by-update", "go by update time, so that corrections are exported too"))
 def export_weather(lake: Lake, args: Namespace):
     """Upsert the weather since the last export as documents."""
     daily, hourly = lake.table("daily_weather"), lake.table("hourly_weather")
-    return exports.export_weather(daily, hourly, lake, args.now, args.grains, args.by_update)
+    return exports.export_weather(daily, hourly, lake, args.now, args.grains, args.by_update, args.page_size)
 
 
 @command(OUT, ("--set", {"help": "only this sensor set"}))
@@ -232,7 +234,7 @@ def query(lake: Lake, args: Namespace):
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="luxfield", description="Light-sensor and weather analytics on Spark.")
     parser.add_argument("--lake", default="lake", help="root folder of the tables that the jobs keep")
-    parser.add_argument("--now", type=datetime.fromisoformat, default=datetime.now(UTC), help="run as of this time")
+    parser.add_argument("--now", type=datetime.fromisoformat, default=wall_clock(), help="run as of this time")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (function, options) in COMMANDS.items():
         subparser = commands.add_parser(name, help=function.__doc__, description=function.__doc__)

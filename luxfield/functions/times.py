@@ -23,6 +23,11 @@ _ANY_ISO = (
 )
 
 
+def wall_clock() -> datetime:
+    """The present instant. Jobs take it as an argument, so that a run can be reproduced."""
+    return datetime.now(UTC)
+
+
 def as_utc(moment: datetime) -> datetime:
     """``moment`` in UTC; one without a zone is taken to be UTC already."""
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)

@@ -15,7 +15,7 @@ from luxfield.models.prediction import quarter_hour_radiation, with_next_radiati
 from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import lookup
-from luxfield.operators.sequences import sessions
+from luxfield.operators.sequences import find_runs, one_step_apart, sessions
 from luxfield.session import materialize
 
 SENSOR_KEYS = ["sensor_set_id", "sensor_id"]
@@ -34,47 +34,51 @@ def _with_slot(rows: DataFrame) -> DataFrame:
     return rows.withColumn("slot", slot_of_day("observation_minute", QUARTER_HOUR))
 
 
+def _stops(docs: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The end of every unbroken stretch of a sensor's levels, and when the next one ``resumed``."""
+    stretches = find_runs(
+        docs.filter(F.isnotnull(LEVEL)),
+        ["sensor_id"],
+        "observation_minute",
+        one_step_apart("observation_minute", QUARTER_HOUR),
+        values=["sensor_set_id", LEVEL],
+        chunk_seconds=DAY,
+    )
+    homes = sensors.select("sensor_id", F.col("sensor_set_id").alias("listed_set"))
+    return stretches.join(homes, "sensor_id", "left").select(
+        "sensor_id",
+        F.coalesce("last.sensor_set_id", "listed_set").alias("sensor_set_id"),
+        "listed_set",
+        F.col("last.observation_minute").alias("last_known"),
+        F.col(f"last.{LEVEL}").alias("last_level"),
+        F.col("next_start").alias("resumed"),
+    )
+
+
 def outages(docs: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per outage, the sensor's ``last_known`` time and level before it and the quarter hours ``missing``.
 
     An outage ends with the sensor's next level. If none follows but the sensor is still listed in its set,
     it lasts for as long as that set goes on reporting.
     """
-    in_order = Window.partitionBy("sensor_id").orderBy("observation_minute")
-    step = seconds_between("last_known", "resumed")
-    stops = materialize(
-        docs.filter(F.isnotnull(LEVEL))
-        .select(
-            "sensor_id",
-            F.last("sensor_set_id", True).over(in_order).alias("sensor_set_id"),
-            F.col("observation_minute").alias("last_known"),
-            F.col(LEVEL).alias("last_level"),
-            F.lead("observation_minute").over(in_order).alias("resumed"),
-        )
-        .filter(F.isnull("resumed") | (step > QUARTER_HOUR))
-    )
     set_periods = sessions(docs, ["sensor_set_id"], "observation_minute", CLOCK_JUMP_SECONDS)
-    unfinished = (
-        stops.filter(F.isnull("resumed") | (step > CLOCK_JUMP_SECONDS))
-        .join(sensors, SENSOR_KEYS, "left_semi")
-        .join(set_periods, "sensor_set_id")
-        .filter(F.col("last_known").between(F.col("session_start"), F.col("session_end")))
-        .withColumn("resumed", F.least("resumed", plus_seconds("session_end", QUARTER_HOUR)))
-    )
+    resumes = seconds_between("last_known", "resumed") <= CLOCK_JUMP_SECONDS
+    period_over = F.least("resumed", plus_seconds("session_end", QUARTER_HOUR))
+    end = F.when(resumes, F.col("resumed")).when(F.col("listed_set") == F.col("sensor_set_id"), period_over)
+    missing = F.ceil(seconds_between("last_known", end) / QUARTER_HOUR) - 1
     return (
-        stops.filter(step <= CLOCK_JUMP_SECONDS)
-        .unionByName(unfinished.select(*stops.columns))
-        .select(*SENSOR_KEYS, "last_known", "last_level", (F.ceil(step / QUARTER_HOUR) - 1).alias("missing"))
-        .filter(F.isnotnull("sensor_set_id") & (F.col("missing") > 0))
+        lookup(_stops(docs, sensors), set_periods, ["sensor_set_id"])
+        .filter(F.col("last_known").between(F.col("session_start"), F.col("session_end")))
+        .select(*SENSOR_KEYS, "last_known", "last_level", missing.cast("int").alias("missing"))
+        .filter(F.col("missing") > 0)
     )
 
 
 def _weather_brightness(hourly: DataFrame) -> DataFrame:
     """Per set and quarter hour, the radiation relative to what is usual at that time of day."""
-    quarter = F.explode(F.sequence(F.lit(0), F.lit(FRAMES_PER_HOUR - 1)))
     quarters = (
         with_next_radiation(hourly.filter(F.col("weather_time") == floor_time("weather_time", HOUR)))
-        .withColumn("quarter", quarter)
+        .withColumn("quarter", F.explode(F.sequence(F.lit(0), F.lit(FRAMES_PER_HOUR - 1))))
         .withColumn("observation_minute", plus_seconds("weather_time", F.col("quarter") * QUARTER_HOUR))
         .withColumn("radiation", quarter_hour_radiation() + RADIATION_FLOOR)
     )
@@ -82,6 +86,17 @@ def _weather_brightness(hourly: DataFrame) -> DataFrame:
     return _with_slot(quarters).select(*MOMENT_KEYS, (F.col("radiation") / usual).alias("by_weather"))
 
 
+def _with_evidence(wanted: DataFrame, known: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Add to each missing quarter hour the usual levels and both estimates of that moment's brightness."""
+    sensor_slot, yard_slot = [*SENSOR_KEYS, "slot"], ["sensor_set_id", "slot"]
+    usual = materialize(known.groupBy(*sensor_slot).agg(F.avg(LEVEL).alias("usual")))
+    usual_in_yard = usual.groupBy(*yard_slot).agg(F.avg("usual").alias("usual_in_yard"))
+    brightness = (F.sum(LEVEL) + LIT_LUX) / (F.sum(F.abs("usual")) + LIT_LUX)
+    neighbours = known.join(usual, sensor_slot).groupBy(*MOMENT_KEYS).agg(brightness.alias("by_neighbours"))
+    with_usual = lookup(wanted.join(usual, sensor_slot, "left"), usual_in_yard, yard_slot, "left")
+    return lookup(with_usual, neighbours, MOMENT_KEYS, "left").join(_weather_brightness(hourly), MOMENT_KEYS, "left")
+
+
 def impute_levels(docs: DataFrame, sensors: DataFrame, hourly: DataFrame) -> DataFrame:
     """All known levels, and an estimate for every quarter hour of every outage.
 
@@ -89,21 +104,11 @@ def impute_levels(docs: DataFrame, sensors: DataFrame, hourly: DataFrame) -> Dat
     ``time_of_day``, or ``last_level`` at a time of day for which the whole yard has no level at all.
     """
     known = _with_slot(docs.filter(F.isnotnull(LEVEL)))
-    usual = materialize(known.groupBy(*SENSOR_KEYS, "slot").agg(F.avg(LEVEL).alias("usual")))
-    usual_in_yard = usual.groupBy("sensor_set_id", "slot").agg(F.avg("usual").alias("usual_in_yard"))
-    neighbours = (
-        known.join(usual, [*SENSOR_KEYS, "slot"])
-        .groupBy(*MOMENT_KEYS)
-        .agg(((F.sum(LEVEL) + LIT_LUX) / (F.sum(F.abs("usual")) + LIT_LUX)).alias("by_neighbours"))
-    )
     wanted = _with_slot(
         outages(docs, sensors)
-        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("missing").cast("int"))))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), "missing")))
         .withColumn("observation_minute", plus_seconds("last_known", F.col("step") * QUARTER_HOUR))
     )
-    evidence = lookup(wanted.join(usual, [*SENSOR_KEYS, "slot"], "left"), usual_in_yard, ["sensor_set_id", "slot"], "left")
-    evidence = lookup(evidence, neighbours, MOMENT_KEYS, "left").join(_weather_brightness(hourly), MOMENT_KEYS, "left")
-
     # A sensor that sleeps at night has no usual level then, and borrows its yard's.
     expected = F.coalesce("usual", "usual_in_yard")
     estimate = F.coalesce(expected * F.coalesce("by_neighbours", "by_weather", F.lit(1.0)), "last_level")
@@ -114,7 +119,7 @@ def impute_levels(docs: DataFrame, sensors: DataFrame, hourly: DataFrame) -> Dat
         .otherwise("time_of_day")
     )
     identity = ["sensor_id", "observation_minute", "sensor_set_id"]
-    imputed = evidence.select(
+    imputed = _with_evidence(wanted, known, hourly).select(
         *identity,
         F.rint(F.least(F.greatest(estimate, F.lit(0)), F.lit(SATURATION_LUX))).cast("long").alias(LEVEL),
         F.lit(True).alias("is_imputed"),

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from luxfield.functions.times import HOUR, QUARTER_HOUR, instant, seconds_between, slot_of_day
+from luxfield.functions.times import HOUR, QUARTER_HOUR, instant, plus_seconds, seconds_between, slot_of_day
 from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import daytime_pairs
 
@@ -25,10 +25,14 @@ PRIOR_RADIATION = 50
 
 def with_next_radiation(hourly: DataFrame) -> DataFrame:
     """Each hour's radiation beside that of the hour after it, or its own again where that is unknown."""
-    in_order = Window.partitionBy("sensor_set_id").orderBy("weather_time")
-    adjacent = seconds_between("weather_time", F.lead("weather_time").over(in_order)) == HOUR
-    following = F.coalesce(F.when(adjacent, F.lead("shortwave_radiation").over(in_order)), "shortwave_radiation")
-    return hourly.select("sensor_set_id", "weather_time", "shortwave_radiation", following.alias("next_radiation"))
+    keys = ["sensor_set_id", "weather_time"]
+    following = hourly.select(
+        "sensor_set_id",
+        plus_seconds("weather_time", -HOUR).alias("weather_time"),
+        F.col("shortwave_radiation").alias("next_radiation"),
+    )
+    known = F.coalesce("next_radiation", "shortwave_radiation").alias("next_radiation")
+    return hourly.join(following, keys, "left").select(*keys, "shortwave_radiation", known)
 
 
 def quarter_hour_radiation() -> Column:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxfield.functions.times import HOUR, MINUTE, QUARTER_HOUR, floor_time, plus_seconds, seconds_between
+from luxfield.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time, plus_seconds, seconds_between
 from luxfield.operators.charts import DAY_KEYS, LEVEL, frames
 from luxfield.operators.joins import lookup
 from luxfield.operators.ranking import rank_descending
-from luxfield.operators.sequences import streak_start
+from luxfield.operators.sequences import find_runs, one_step_apart
 from luxfield.operators.sites import with_local_date
 
 FRAMES_PER_HOUR = HOUR // QUARTER_HOUR
@@ -44,17 +44,26 @@ def shade_episodes(docs: DataFrame) -> DataFrame:
     frame_keys = ["sensor_set_id", "observation_minute"]
     level = F.col(LEVEL)
     bright_frames = docs.filter(level >= BRIGHT_LUX).groupBy(*frame_keys).agg(F.max(level).alias("yard_level"))
-    episode = streak_start(["sensor_id", "sensor_set_id"], "observation_minute", QUARTER_HOUR)
-    return (
+    shaded = (
         lookup(docs, bright_frames, frame_keys)
         .filter(level < F.col("yard_level") / 2)
-        .withColumn("started_at", episode)
-        .groupBy("sensor_id", "started_at", "sensor_set_id")
-        .agg(
-            plus_seconds(F.max("observation_minute"), QUARTER_HOUR).alias("ended_at"),
-            F.count("*").alias("doc_count"),
-            (F.sum(F.col("yard_level") - level) / FRAMES_PER_HOUR).alias("lost_lux_hours"),
-        )
+        .withColumn("lost_lux", F.col("yard_level") - level)
+    )
+    episodes = find_runs(
+        shaded,
+        ["sensor_id", "sensor_set_id"],
+        "observation_minute",
+        one_step_apart("observation_minute", QUARTER_HOUR),
+        sums=["lost_lux"],
+        chunk_seconds=DAY,
+    )
+    return episodes.select(
+        "sensor_id",
+        F.col("first.observation_minute").alias("started_at"),
+        "sensor_set_id",
+        plus_seconds("last.observation_minute", QUARTER_HOUR).alias("ended_at"),
+        F.col("row_count").alias("doc_count"),
+        (F.col("lost_lux") / FRAMES_PER_HOUR).alias("lost_lux_hours"),
     )
 
 

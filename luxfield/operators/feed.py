@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from luxfield.functions.times import MICROS, MINUTE, iso_text, plus_seconds, seconds_between
+from luxfield.functions.times import MICROS, MINUTE, instant, iso_text, plus_seconds, seconds_between
+from luxfield.operators.joins import lookup
+from luxfield.operators.latest import published_values
 from luxfield.operators.projections import names_a_set
 from luxfield.operators.sequences import so_far
 
@@ -77,15 +81,21 @@ def update_records(
         .withColumn("reading", F.struct("sensor_id", iso_text("last_seen").alias("last_seen")))
         .select("sensor_set_id", "reading", F.explode(numbers).alias("number"))
     )
+    headers = numbered.select("sensor_set_id", "number", "poll_time", "sensor_count")
+    return _as_records(headers, members, ["sensor_set_id", "number"], sensors_per_record)
+
+
+def _as_records(headers: DataFrame, members: DataFrame, keys: list[str], sensors_per_record: int) -> DataFrame:
+    """Gather the ``reading`` of each update's members into numbered parts of bounded size."""
     parts = F.greatest(F.ceil(F.col("sensor_count") / sensors_per_record), F.lit(1)).cast("int")
-    headers = numbered.select("sensor_set_id", "number", "poll_time", parts.alias("parts"))
+    headers = headers.select(*keys, "poll_time", parts.alias("parts"))
     # Every part is sent, even an empty one, so that a reader knows when it has the whole snapshot.
     all_parts = headers.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
     return (
-        headers.join(members, ["sensor_set_id", "number"])
+        lookup(members, headers, keys)
         .withColumn("part", F.pmod(F.hash("reading.sensor_id"), "parts") + 1)
         .unionByName(all_parts, allowMissingColumns=True)
-        .groupBy("sensor_set_id", "number", "poll_time", "part", "parts")
+        .groupBy("sensor_set_id", "poll_time", "part", "parts")
         .agg(F.sort_array(F.collect_list("reading")).alias("readings"))
         .select(
             F.lit("update").alias("type"),
@@ -128,3 +138,21 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("old.last_seen").alias("old_last_seen"),
         F.col("new.last_seen").alias("new_last_seen"),
     )
+
+
+def poll_records(
+    old: DataFrame, new: DataFrame, poll_time: datetime, sensors_per_record: int = SENSORS_PER_RECORD
+) -> DataFrame:
+    """What each set hears when the last-value table goes from ``old`` to ``new``.
+
+    A set whose snapshot changed gets an ``update`` with all its published values, any other a ``heartbeat``.
+    """
+    changed = snapshot_changes(old, new).select("sensor_set_id").distinct()
+    members = published_values(new.filter(names_a_set())).select("sensor_set_id", F.struct("*").alias("reading"))
+    sizes = members.groupBy("sensor_set_id").agg(F.count("*").alias("sensor_count"))
+    headers = changed.join(sizes, "sensor_set_id", "left").withColumn("poll_time", instant(poll_time))
+    heartbeats = sizes.join(changed, "sensor_set_id", "left_anti").select(
+        F.lit("heartbeat").alias("type"), "sensor_set_id", iso_text(instant(poll_time)).alias("timestamp")
+    )
+    updates = _as_records(headers, members, ["sensor_set_id"], sensors_per_record)
+    return updates.unionByName(heartbeats, allowMissingColumns=True)

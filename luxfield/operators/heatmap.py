@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luxfield.functions.matrices import distinct, list_column, numbers, scatter
-from luxfield.functions.times import DAY, floor_time, instant, plus_seconds
+from luxfield.functions.times import DAY, QUARTER_HOUR, floor_time, instant, plus_seconds, slot_of_day
 from luxfield.operators.charts import (
     DAY_KEYS,
     DEFAULT_LEVEL_MAX,
@@ -30,7 +30,7 @@ from luxfield.operators.charts import (
     frames,
     map_positions,
 )
-from luxfield.operators.exposure import BRIGHT_LUX, FRAMES_PER_HOUR
+from luxfield.operators.exposure import BRIGHT_LUX, FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import BLOCK_SIZE, in_block_pairs, in_blocks
 from luxfield.operators.keyed import first_per_key
 from luxfield.operators.projections import of_set
@@ -41,6 +41,12 @@ from luxfield.session import materialize
 DARK = {"red": 31, "green": 41, "blue": 55}
 LIGHT = {"red": 254, "green": 240, "blue": 138}
 
+# Direct sunlight starts at about this level. Plant labels class spots by their daily hours of it.
+DIRECT_SUN_LUX = 32_000
+SUN_CLASSES = {"full sun": 6, "part sun": 4, "part shade": 2, "shade": 0}
+
+CELL_KEYS = ("sensor_set_id", "cell_x", "cell_y")
+
 # Frames per matrix product; their fields then stay within a processor cache.
 FRAMES_PER_PRODUCT = 16
 
@@ -70,10 +76,11 @@ class Grid:
         cell_x, cell_y = np.divmod(np.arange(self.cells), self.width)
         return self.weights(x, y, cell_x + 0.5, cell_y + 0.5)
 
-    def cell_columns(self) -> list[Column]:
-        """``cell_x`` and ``cell_y`` of the column ``cell``."""
+    def per_cell(self, rows: DataFrame) -> DataFrame:
+        """Spread the array ``field`` into rows with ``cell_x``, ``cell_y`` and ``value``."""
         cell = F.col("cell")
-        return [(cell / self.width).cast("int").alias("cell_x"), (cell % self.width).alias("cell_y")]
+        cells = rows.select(*rows.drop("field").columns, F.posexplode_outer("field").alias("cell", "value"))
+        return cells.withColumns({"cell_x": (cell / self.width).cast("int"), "cell_y": cell % self.width})
 
 
 YARD = Grid()
@@ -215,29 +222,54 @@ def field_summaries(points: DataFrame, grid: Grid = YARD) -> DataFrame:
     return _per_tile(small, grid, summarise, schema).unionByName(of_large)
 
 
-def exposure_map(points: DataFrame, grid: Grid = YARD) -> DataFrame:
-    """Per set and cell, the light received over all frames, each standing for a quarter hour."""
+def _sum_over_frames(points: DataFrame, grid: Grid, at_least: float | None = None) -> DataFrame:
+    """Per set, its ``frame_count`` and the sum of its fields, or of the times they reach ``at_least``."""
+
+    def counted(lux: np.ndarray) -> np.ndarray:
+        return lux if at_least is None else lux >= at_least
 
     def total(tile: _Tile) -> dict:
-        cells = np.full(grid.cells, tile.least[tile.least == tile.greatest].sum())
+        cells = np.full(grid.cells, float(counted(tile.least[tile.least == tile.greatest]).sum()))
         for _, fields in tile.uneven_fields(grid):
-            cells += fields.sum(axis=0)
+            cells += counted(fields).sum(axis=0)
         return {"frame_count": [len(tile.times)], "field": list_column(cells[None, :])}
 
     small, large = _by_set_size(points)
-    of_large = frame_fields(large, grid).select("sensor_set_id", F.lit(1).alias("frame_count"), "field")
+    field = F.col("field") if at_least is None else F.transform("field", lambda lux: (lux >= at_least).cast("double"))
+    of_large = frame_fields(large, grid).select("sensor_set_id", F.lit(1).alias("frame_count"), field.alias("field"))
     return (
         _per_tile(small, grid, total, "frame_count long, field array<double>")
         .unionByName(of_large)
         .groupBy("sensor_set_id")
         .agg(F.sum("frame_count").alias("frame_count"), _array_sum("field"))
-        .select("sensor_set_id", "frame_count", F.posexplode_outer("field").alias("cell", "total"))
-        .select(
-            "sensor_set_id", *grid.cell_columns(), "frame_count", (F.col("total") / FRAMES_PER_HOUR).alias("lux_hours")
-        )
     )
 
 
+def exposure_map(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+    """Per set and cell, the light received over all frames, each standing for a quarter hour."""
+    lux_hours = (F.col("value") / FRAMES_PER_HOUR).alias("lux_hours")
+    return grid.per_cell(_sum_over_frames(points, grid)).select(*CELL_KEYS, "frame_count", lux_hours)
+
+
+def sun_hours_map(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+    """Per set and cell, the daily hours of direct sun, and the class that a plant label would call them.
+
+    A yard's number of days is how often it was seen lit at its best-covered time of day. That needs no
+    time zone, and days on which the whole yard was silent do not dilute the mean.
+    """
+    lit_frames = points.filter(F.col("level") >= LIT_LUX).select(*FRAME_KEYS).distinct()
+    days = (
+        lit_frames.groupBy("sensor_set_id", slot_of_day("frame_time", QUARTER_HOUR))
+        .count()
+        .groupBy("sensor_set_id")
+        .agg(F.max("count").alias("day_count"))
+    )
+    totals = _sum_over_frames(points, grid, DIRECT_SUN_LUX - 0.5).join(days, "sensor_set_id")
+    hours = F.col("value") / FRAMES_PER_HOUR / F.col("day_count")
+    sun_class = F.coalesce(*(F.when(hours >= least, name) for name, least in SUN_CLASSES.items()))
+    return grid.per_cell(totals).select(*CELL_KEYS, "day_count", hours.alias("sun_hours"), sun_class.alias("sun_class"))
+
+
 def cross_check(points: DataFrame, grid: Grid = YARD) -> DataFrame:
     """Per sensor, how well the other points of its frames predict its level.
 
@@ -305,17 +337,9 @@ def _draw(chosen: DataFrame, docs: DataFrame, sensors: DataFrame, grid: Grid) ->
     chosen = materialize(chosen)
     framed = docs.withColumnRenamed("observation_minute", "frame_time")
     points = map_points(framed.join(chosen, list(FRAME_KEYS), "left_semi"), sensors, grid)
-    return (
-        frame_fields(points, grid)
-        .join(chosen, list(FRAME_KEYS))
-        .select(*FRAME_KEYS, "colour_max", F.posexplode_outer("field").alias("cell", "intensity"))
-        .select(
-            "sensor_set_id",
-            *grid.cell_columns(),
-            "frame_time",
-            "intensity",
-            *colours(F.col("intensity"), F.col("colour_max")),
-        )
+    intensity = F.col("value")
+    return grid.per_cell(frame_fields(points, grid).join(chosen, list(FRAME_KEYS))).select(
+        *CELL_KEYS, "frame_time", intensity.alias("intensity"), *colours(intensity, F.col("colour_max"))
     )
 
 

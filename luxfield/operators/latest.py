@@ -22,22 +22,6 @@ SLOTS = {
     **{name: (name, f"{name}_timestamp") for name in schemas.METRICS},
 }
 
-# What the dashboard gets to see of a last-value row.
-PUBLISHED_COLUMNS = (
-    "sensor_id",
-    "sensor_set_id",
-    "light_intensity",
-    "light_intensity_timestamp",
-    "battery_voltage",
-    "battery_percent",
-    "battery_percent_timestamp",
-    "wifi_dbm",
-    "wifi_dbm_timestamp",
-    "chip_temp_f",
-    "chip_temp_f_timestamp",
-    "last_seen",
-)
-
 
 def _offers(readings: DataFrame, precedence: Column) -> DataFrame:
     """Each reading as a last-value row that claims only the slots it has a value for."""
@@ -96,7 +80,7 @@ def latest_by_device_time(history: DataFrame) -> DataFrame:
 def published_values(latest: DataFrame, sensor_set_id: str | None = None) -> DataFrame:
     """The dashboard's view of the last values, with times as UTC text."""
     is_time = {column.name: column.dataType == schemas.TIME for column in schemas.LATEST_STATE}
-    shown = (iso_text(name).alias(name) if is_time[name] else name for name in PUBLISHED_COLUMNS)
+    shown = (iso_text(name).alias(name) if is_time[name] else name for name in schemas.PUBLISHED_VALUES.names)
     return of_set(latest, sensor_set_id).select(*shown)
 
 

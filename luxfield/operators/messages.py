@@ -93,9 +93,20 @@ def rejected_readings(unpacked: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_values(unpacked: DataFrame) -> DataFrame:
+    """The rejected elements that give a time or an intensity as a scalar which cannot be read as one."""
+    sent = J.read_json(F.col("content"), "variant")
+
+    def unreadable(key: str, column: str) -> Column:
+        return F.isnull(column) & J.scalar_text(J.member(sent, key)).isNotNull()
+
+    flawed = unreadable("timestamp", "reading_time") | unreadable("light_intensity", "light_intensity")
+    return unpacked.filter(F.isnotnull("element_index") & flawed)
+
+
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often, and since and until when, devices sent each top-level key with each JSON type."""
-    members: Column = F.try_variant_get("element", "$", "map<string, variant>")
+    members = F.try_variant_get("element", "$", "map<string, variant>")
     return (
         messages.select("ingestion_time", F.explode(J.read_json_elements(F.col("payload"))).alias("element"))
         .select("ingestion_time", F.explode(members).alias("field_name", "value"))

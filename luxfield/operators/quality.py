@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,6 +121,29 @@ def ingestion_lag(readings: DataFrame) -> DataFrame:
     )
 
 
+def stage_freshness(readings: DataFrame, minutes: DataFrame, docs: DataFrame, now: datetime) -> DataFrame:
+    """Per set, the newest time up to ``now`` in each stage, and by how many minutes each trails the one before."""
+    stages = {
+        "newest_reading": readings.select("sensor_set_id", F.col("reading_time").alias("time")),
+        "newest_minute": minutes.select("sensor_set_id", F.col("observation_minute").alias("time")),
+        "newest_level": docs.select("sensor_set_id", F.col("observation_minute").alias("time")),
+    }
+    times = reduce(DataFrame.unionByName, (rows.withColumn("stage", F.lit(name)) for name, rows in stages.items()))
+    newest = (F.max(F.when(F.col("stage") == name, F.col("time"))).alias(name) for name in stages)
+    return (
+        times.filter(F.col("time") <= instant(now))
+        .groupBy("sensor_set_id")
+        .agg(*newest)
+        .withColumns(
+            {
+                "upload_lag_minutes": seconds_between("newest_reading", instant(now)) / MINUTE,
+                "downsample_lag_minutes": seconds_between("newest_minute", "newest_reading") / MINUTE,
+                "export_lag_minutes": seconds_between("newest_level", "newest_minute") / MINUTE,
+            }
+        )
+    )
+
+
 def daily_coverage(
     docs: DataFrame, sensors: DataFrame, sensor_sets: DataFrame, block_size: int = BLOCK_SIZE
 ) -> DataFrame:

@@ -28,14 +28,9 @@ def before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def streak_start(keys: Sequence[str], time: str, step_seconds: int) -> Column:
-    """The time at which a row's streak began, a streak being rows exactly ``step_seconds`` apart.
-
-    This is for series with at most one row per step, which the calendar bounds without any chunks.
-    """
-    in_order = Window.partitionBy(*keys).orderBy(time)
-    follows = seconds_between(F.lag(time).over(in_order), time).eqNullSafe(step_seconds)
-    return F.max(F.when(~follows, F.col(time))).over(so_far(in_order))
+def one_step_apart(time: str, step_seconds: int) -> Continues:
+    """The rule for runs in which each row comes exactly ``step_seconds`` after the one before."""
+    return lambda previous, current: seconds_between(previous[time], current[time]) == step_seconds
 
 
 def with_neighbours(

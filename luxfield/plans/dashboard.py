@@ -76,6 +76,11 @@ def yard_exposure_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return heatmap.exposure_map(_map_points(spark, data_dir))
 
 
+def yard_sun_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily hours of direct sun on each square foot of every yard, classed for choosing what to plant."""
+    return heatmap.sun_hours_map(_map_points(spark, data_dir))
+
+
 def interpolation_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the light map predicts each sensor from the others, which shows where it can be trusted."""
     return heatmap.cross_check(_map_points(spark, data_dir))

@@ -27,6 +27,12 @@ def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.ingestion_lag(Workspace(spark, data_dir).read("light_readings"))
 
 
+def stage_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """How far each set's readings, minutes and levels trail, to see which job keeps a chart stale."""
+    tables = Workspace(spark, data_dir).read_all("light_readings", "minute_readings", "level_docs")
+    return quality.stage_freshness(*tables, now)
+
+
 def sensor_daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each listed sensor covered each local day."""
     return quality.daily_coverage(*Workspace(spark, data_dir).read_all("level_docs", "sensors", "sensor_sets"))

@@ -90,6 +90,20 @@ LATEST_STATE = columns(
     columns(sensor_id=TEXT, sensor_set_id=TEXT, reading_time=TIME, last_seen=TIME),
     *(columns(**{name: kind, f"{name}_timestamp": TIME}) for name, kind in METRICS.items()),
 )
+PUBLISHED_VALUES = columns(
+    sensor_id=TEXT,
+    sensor_set_id=TEXT,
+    light_intensity=DOUBLE,
+    light_intensity_timestamp=TEXT,
+    battery_voltage=DOUBLE,
+    battery_percent=INT,
+    battery_percent_timestamp=TEXT,
+    wifi_dbm=INT,
+    wifi_dbm_timestamp=TEXT,
+    chip_temp_f=DOUBLE,
+    chip_temp_f_timestamp=TEXT,
+    last_seen=TEXT,
+)
 SENSORS = columns(
     sensor_id=TEXT,
     position_x_ft=DOUBLE,

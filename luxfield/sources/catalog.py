@@ -90,6 +90,18 @@ LAYOUTS = {
         keys=("sensor_id",),
     ),
     "latest_by_arrival": Layout(schemas.LATEST_STATE, keys=("sensor_id",)),
+    "published_state": Layout(schemas.LATEST_STATE, keys=("sensor_id",)),
+    "change_feed": Layout(
+        columns(
+            type=TEXT,
+            sensor_set_id=TEXT,
+            timestamp=TEXT,
+            part=INT,
+            parts=INT,
+            readings=ArrayType(schemas.PUBLISHED_VALUES),
+        ),
+        file_format="json",
+    ),
     "failed_readings": _REJECTS,
     "message_outcomes": Layout(
         columns(

@@ -312,3 +312,8 @@ def rows_after(source: Source, column: str, moment: datetime) -> DataFrame:
     rows = rows_of(source)
     is_date = rows.schema[column].dataType == T.DateType()
     return rows.filter(F.col(column) > (F.lit(day) if is_date else instant(moment)))
+
+
+def rows_beside(source: Source, some_rows: DataFrame) -> DataFrame:
+    """At least the rows that share a day with ``some_rows``. A table skips its other days."""
+    return source.read(source.days_of(some_rows)) if isinstance(source, Table) else source

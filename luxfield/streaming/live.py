@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from luxfield.functions.times import wall_clock
 from luxfield.jobs.live import store_history, store_last_values
-from luxfield.operators import live, status
+from luxfield.operators import feed, keyed, live, status
 from luxfield.operators.latest import latest_by_arrival
 from luxfield.session import StepsFailed, cached, run_independently
 from luxfield.sources.catalog import Lake
@@ -47,6 +50,25 @@ def keep_last_values(history: DataFrame, lake: Lake, every: str | None = None) -
     return run_batches(latest_by_arrival(history), lake.checkpoint("keep_last_values"), upsert, every, "update")
 
 
+def publish_changes(
+    history: DataFrame, lake: Lake, every: str | None = None, clock: Callable[[], datetime] = wall_clock
+) -> StreamingQuery:
+    """Append to ``change_feed``, for every batch and set, an update with its full snapshot or a heartbeat.
+
+    The feed is written before the snapshot moves on, so a replayed batch finds the same changes.
+    """
+    snapshot, records = lake.table("published_state"), lake.table("change_feed")
+
+    def handle(changed: DataFrame, stamp: Stamp) -> None:
+        with cached(changed):
+            old = snapshot.read()
+            new = keyed.upsert(old, changed, ["sensor_id"])
+            records.append(feed.poll_records(old, new, clock()), stamp)
+            snapshot.overwrite(new, stamp=stamp)
+
+    return run_batches(latest_by_arrival(history), lake.checkpoint("publish_changes"), handle, every, "update")
+
+
 def _store_readings(readings: DataFrame, lake: Lake, stamp: Stamp) -> None:
     """Write both reading tables. Readings that cannot be stored now wait and go in with the next batch."""
     waiting = lake.table("unstored_readings")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from luxfield.functions.times import wall_clock
 from luxfield.operators import status
 from luxfield.operators.live import message_elements
 from luxfield.operators.messages import decode_deliveries
@@ -70,12 +71,8 @@ def refresh_alerts(lake: Lake, now: datetime) -> None:
     alerts.revise(alerts.read(), status.absence_alerts(lake.table("ping_sessions").read(), now))
 
 
-def _wall_clock() -> datetime:
-    return datetime.now(UTC)
-
-
 def watch_pings(
-    deliveries: DataFrame, lake: Lake, every: str | None = None, clock: Callable[[], datetime] = _wall_clock
+    deliveries: DataFrame, lake: Lake, every: str | None = None, clock: Callable[[], datetime] = wall_clock
 ) -> StreamingQuery:
     """Keep ``absence_alerts`` at one row per long silence of a sensor, judged at ``clock()``.
 

@@ -138,7 +138,7 @@ def _level_docs(random: Random, sensors: list) -> list:
     homes = {row[0]: row[-1] for row in sensors}
     times = [after(900 * step, at(start)) for start in ("2025-03-29T21:30", "2025-04-05T12:30") for step in range(36)]
     times += [at("2025-03-30T21:45"), at("2025-03-30T22:00"), at("1970-01-01T00:00"), at("2036-02-07T06:15")]
-    sunshine = {time: random.choice([0, 0, 99, 100, 5000, 10000, 20000, 20000]) for time in times}
+    sunshine = {time: random.choice([0, 0, 99, 100, 5000, 10000, 20000, 64000]) for time in times}
     return [
         (
             sensor,

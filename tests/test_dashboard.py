@@ -78,6 +78,7 @@ SMALL_TILES = heatmap.Grid(block_size=2, tile_seconds=4 * 3600)
 IN_SMALL_BLOCKS = {
     "heatmap_field_per_frame": lambda points, *_: heatmap.field_summaries(points, SMALL_TILES),
     "yard_exposure_map": lambda points, *_: heatmap.exposure_map(points, SMALL_TILES),
+    "yard_sun_hours": lambda points, *_: heatmap.sun_hours_map(points, SMALL_TILES),
     "interpolation_cross_check": lambda points, *_: heatmap.cross_check(points, SMALL_TILES),
     "heatmap_raster": lambda _, *tables: heatmap.brightest_rasters(*tables, SMALL_TILES),
     "heatmap_frame_points": lambda _, *tables: charts.frame_points(*tables, block_size=2),

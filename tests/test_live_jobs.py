@@ -7,6 +7,7 @@ import pytest
 from luxfield.jobs import exports
 from luxfield.jobs import live as jobs
 from luxfield.operators import feed, latest, live
+from luxfield.schemas import PUBLISHED_VALUES
 from luxfield.sources.topic import kafka_deliveries
 from tests.support import at, delivery, frame, json_lines, records, tuples
 
@@ -79,7 +80,7 @@ def test_exported_last_values_keep_null_fields(spark, tmp_path):
     state = frame(spark, "latest_state", [("a", "s", None, at("12:00")), ("b", "S"), ("c", None)])
     exports.export_latest_values(state, str(tmp_path / "out"), "s")
     known = {"sensor_id": "a", "sensor_set_id": "s", "last_seen": "2025-04-07T12:00:00"}
-    assert json_lines(tmp_path) == [dict.fromkeys(latest.PUBLISHED_COLUMNS) | known]
+    assert json_lines(tmp_path) == [dict.fromkeys(PUBLISHED_VALUES.names) | known]
 
 
 def polled_snapshots(history):

@@ -142,6 +142,25 @@ def test_an_alert_fires_resolves_and_is_withdrawn(inbox, lake):
     assert alerts_after(ping(3, "12:15:00"), "12:32") == []
 
 
+def test_the_change_feed_sends_updates_and_heartbeats(inbox, lake):
+    def poll(time):
+        live.publish_changes(inbox.stream("live_readings"), lake, clock=lambda: at(time)).awaitTermination()
+        heard = lake.table("change_feed").read().filter(f"timestamp = '2025-04-07T{time}:00'")
+        return tuples(heard, "sensor_set_id", "type", "readings.sensor_id", "readings.light_intensity")
+
+    homes = {"a": "old", "b": "new", "c": "quiet"}
+    inbox.add("live_readings", [(sensor, at("12:00"), home, at("12:00"), 1.0) for sensor, home in homes.items()])
+    assert [kind for _, kind, *_ in poll("12:01")] == ["update"] * 3
+    inbox.add("live_readings", [("a", at("12:01"), "new", at("12:01"), 2.0)])
+    with stop_before_write("published_state"), pytest.raises(StreamingQueryException):
+        poll("12:02")
+    assert poll("12:02") == [
+        ("new", "update", ["a", "b"], [2.0, 1.0]),
+        ("old", "update", [], []),
+        ("quiet", "heartbeat", None, None),
+    ]
+
+
 def drain(stream, folder: Path):
     writer = stream.writeStream.trigger(availableNow=True)
     writer.start(str(folder / "out"), checkpointLocation=str(folder / "progress")).awaitTermination()

@@ -72,6 +72,15 @@ def test_cleaning_survives_a_stop_and_a_second_run_adds_nothing(raw, lake):
     assert ("[{bad",) in tuples(quarantine.read(), "content")
 
 
+def test_strict_cleaning_fails_only_on_unreadable_values(raw, lake):
+    target, quarantine = lake.table("light_readings"), lake.table("rejected_readings")
+    with pytest.raises(ValueError, match="2025-04-07TbadZ"):
+        warehouse.clean_new_messages(raw, target, quarantine, NOW, strict=True)
+    assert target.version() == quarantine.version() == 0
+    readable = raw.selectExpr("replace(payload, 'Tbad', 'T12:04:00') AS payload", "ingestion_time")
+    assert warehouse.clean_new_messages(readable, target, quarantine, NOW, strict=True).count() == 3
+
+
 @pytest.mark.parametrize("stage", ["light_readings", "minute_readings", "quarter_hours"])
 def test_a_rebuild_can_restart_after_any_stage(raw, lake, stage):
     with stop_before_write(stage), pytest.raises(RuntimeError):
@@ -131,3 +140,12 @@ def test_a_page_takes_all_ties_of_its_last_row(spark):
     source = frame(spark, "minute_readings", [(name, at("12:00"), 1.0, None, at(time)) for name, time in written.items()])
     page = documents.next_level_page(minutes.dated_quarter_hours(source), page_size=2)
     assert tuples(page, "sensor_id", "in_plain_page") == [("a", True), ("b", True), ("c", False), ("d", False)]
+
+
+def test_paged_exports_end_with_every_document(spark, lake):
+    written = {"a": "12:15", "b": "12:30", "c": "12:30", "d": "12:45"}
+    source, store = lake.table("minute_readings"), lake.table("level_docs")
+    rows = [(sensor, at("12:00"), 1.0, None, at(time)) for sensor, time in written.items()]
+    source.append(frame(spark, "minute_readings", rows))
+    runs = [exports.export_levels(source, store, lake.bookmark("levels"), NOW, True, page_size=2) for _ in range(3)]
+    assert runs == [3, 1, 0] and store.read().count() == 4
