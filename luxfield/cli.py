@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from luxfield.functions.times import instant, wall_clock
 from luxfield.jobs import exports, ingest, maintenance, metadata, warehouse, weather
 from luxfield.operators.documents import with_level_doc_id
+from luxfield.operators.live import live_readings
 from luxfield.plans.directory import named_queries
 from luxfield.session import build_session
 from luxfield.sources import pattern, topic
@@ -19,8 +23,15 @@ from luxfield.sources.catalog import LAYOUTS, Lake
 from luxfield.sources.datasets import INPUT_SCHEMAS, Dataset
 from luxfield.sources.table import Stamp
 from luxfield.streaming import live as live_streams
-from luxfield.streaming import monitoring
+from luxfield.streaming import monitoring, watermarked
 from luxfield.streaming import warehouse as warehouse_streams
+from luxfield.streaming.batches import append_to_folder
+
+
+def _from_topic(start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
+    """A job on live readings, fed straight from the topic: the history table is rewritten and cannot be followed."""
+    return lambda deliveries, lake, every: start(live_readings(deliveries), lake, every)
+
 
 # Each streaming job with the table that it reads.
 STREAMS = {
@@ -33,13 +44,22 @@ STREAMS = {
     "distinct-messages": (live_streams.drop_redeliveries, "topic_messages"),
     "process": (live_streams.process_messages, "topic_messages"),
     "statuses": (live_streams.classify_statuses, "topic_messages"),
-    "last-values": (live_streams.keep_last_values, "live_readings"),
-    "change-feed": (live_streams.publish_changes, "live_readings"),
+    "last-values": (_from_topic(live_streams.keep_last_values), "topic_messages"),
+    "change-feed": (_from_topic(live_streams.publish_changes), "topic_messages"),
     "ping-counts": (monitoring.count_pings, "topic_messages"),
     "ping-alerts": (monitoring.watch_pings, "topic_messages"),
     "sessions": (monitoring.track_sessions, "light_readings"),
 }
 
+# Each watermarked stream with the table that it reads.
+EMITTERS = {
+    "minutes": (watermarked.closed_minutes, "light_readings"),
+    "quarter-hours": (watermarked.closed_quarter_hours, "light_readings"),
+    "distinct-messages": (watermarked.first_deliveries, "topic_messages"),
+    "ping-counts": (watermarked.closed_ping_metrics, "topic_messages"),
+    "ping-alerts": (watermarked.fired_alerts, "topic_messages"),
+}
+
 Option = tuple[str, dict]
 Command = Callable[[Lake, Namespace], object]
 COMMANDS: dict[str, tuple[Command, Sequence[Option]]] = {}
@@ -50,6 +70,18 @@ GRAINS = ("--grains", {"nargs": "+", "choices": weather.GRAINS, "default": weath
 PAGE_SIZE = ("--page-size", {"type": int, "help": "export only this many rows and their ties"})
 SNAPSHOTS = ("--snapshots", {"required": True, "help": "the folder that holds the snapshots"})
 TABLE = ("table", {"choices": LAYOUTS, "metavar": "table"})
+SET = ("--set", {"dest": "sensor_set_id", "help": "only this sensor set"})
+KAFKA = ("--kafka", {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "read topic messages from Kafka"})
+EVERY = ("--every", {"help": "keep running at this interval, such as '1 minute'; by default, stop once caught up"})
+
+# The arguments that some ready-made queries take.
+QUERY_OPTIONS = (
+    SET,
+    ("--day", {"dest": "day", "type": date.fromisoformat, "help": "only this local day"}),
+    ("--at", {"dest": "frame_time", "type": datetime.fromisoformat, "help": "the frame to draw"}),
+    ("--since", {"dest": "since", "type": datetime.fromisoformat, "help": "the bookmark of an export"}),
+    ("--cut", {"dest": "cut", "type": datetime.fromisoformat, "help": "the end of a model's training data"}),
+)
 
 
 def _switch(name: str, meaning: str) -> Option:
@@ -86,9 +118,10 @@ def reload(lake: Lake, args: Namespace):
 
 @command(("bodies", {"help": "Parquet with payload and ingestion_time; each path is screened once"}))
 def screen(lake: Lake, args: Namespace):
-    """Pass on or refuse posted message bodies."""
+    """Add well-formed posted bodies to the raw table, and quarantine the others."""
     bodies = lake.spark.read.schema(INPUT_SCHEMAS["raw_messages"]).parquet(args.bodies)
-    ingest.screen_bodies(bodies, lake.table("passed_bodies"), lake.table("refused_bodies"), Stamp(args.bodies, 0))
+    dated = bodies.withColumn("ingestion_time", F.coalesce("ingestion_time", instant(args.now)))
+    ingest.screen_bodies(dated, lake.table("raw_messages"), lake.table("refused_bodies"), Stamp(args.bodies, 0))
 
 
 @command(
@@ -156,10 +189,10 @@ def export_weather(lake: Lake, args: Namespace):
     return exports.export_weather(daily, hourly, lake, args.now, args.grains, args.by_update, args.page_size)
 
 
-@command(OUT, ("--set", {"help": "only this sensor set"}))
+@command(OUT, SET)
 def export_latest(lake: Lake, args: Namespace):
     """Write each sensor's last values as JSON lines."""
-    exports.export_latest_values(lake.table("latest_state"), args.out, args.set)
+    exports.export_latest_values(lake.table("latest_state"), args.out, args.sensor_set_id)
 
 
 @command(OUT)
@@ -211,23 +244,57 @@ def superseded(lake: Lake, args: Namespace):
     return lake.table(args.table).superseded_folders()
 
 
+def _input_stream(lake: Lake, args: Namespace, table: str) -> DataFrame:
+    if not args.kafka:
+        return _inputs(lake, args).stream(table)
+    if table != "topic_messages":
+        raise SystemExit(f"{args.job} reads {table}, which does not come from Kafka")
+    return topic.stream_kafka(lake.spark, *args.kafka)
+
+
+@command(("job", {"choices": STREAMS}), DATA, KAFKA, EVERY)
+def stream(lake: Lake, args: Namespace):
+    """Run a streaming job that keeps tables of the lake up to date, however late rows arrive."""
+    start, table = STREAMS[args.job]
+    start(_input_stream(lake, args, table), lake, every=args.every).awaitTermination()
+
+
 @command(
-    ("job", {"choices": STREAMS}),
+    ("job", {"choices": EMITTERS}),
+    OUT,
+    ("--delay", {"default": "15 minutes", "help": "how long to wait for late rows"}),
     DATA,
-    ("--kafka", {"nargs": 2, "metavar": ("SERVERS", "TOPIC"), "help": "read topic messages from Kafka"}),
-    ("--every", {"help": "keep running at this interval, such as '1 minute'; by default, stop once caught up"}),
+    KAFKA,
+    EVERY,
 )
-def stream(lake: Lake, args: Namespace):
-    """Run a streaming job."""
-    start, source = STREAMS[args.job]
-    rows = topic.stream_kafka(lake.spark, *args.kafka) if args.kafka else _inputs(lake, args).stream(source)
-    start(rows, lake, every=args.every).awaitTermination()
+def emit(lake: Lake, args: Namespace):
+    """Run a watermarked stream that appends each result to a Parquet folder once it is final."""
+    results, table = EMITTERS[args.job]
+    rows = results(_input_stream(lake, args, table), args.delay)
+    append_to_folder(rows, args.out, lake.checkpoint(f"emit-{args.job}"), args.every).awaitTermination()
 
 
-@command(("name", {"choices": named_queries(), "metavar": "name"}), DATA, ("--out", {"help": "write Parquet here"}))
+@command()
+def queries(lake: Lake, args: Namespace):
+    """List the ready-made queries."""
+    return [f"{name}: {run.__doc__}" for name, run in named_queries().items()]
+
+
+@command(
+    ("name", {"choices": named_queries(), "metavar": "name"}),
+    DATA,
+    *QUERY_OPTIONS,
+    ("--out", {"help": "write Parquet to this new folder"}),
+)
 def query(lake: Lake, args: Namespace):
     """Show or save the result of a ready-made query."""
-    result = named_queries()[args.name](lake.spark, args.data or lake.root)
+    run = named_queries()[args.name]
+    accepted = inspect.signature(run).parameters
+    for flag, settings in QUERY_OPTIONS:
+        if getattr(args, settings["dest"]) is not None and settings["dest"] not in accepted:
+            raise SystemExit(f"{args.name} does not take {flag}")
+    given = {name: value for name, value in vars(args).items() if name in accepted and value is not None}
+    result = run(lake.spark, args.data or lake.root, **given)
     return result.write.parquet(args.out) if args.out else result
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _NUMERIC_TEXT = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
+# What objects, arrays, booleans and numbers look like once Spark has made text of them.
+_MAYBE_NO_STRING = r"^(?:[\[{]|(?:true|false|-?Infinity|-?[\d.]++(?:E[+-]?\d++)?)\z)"
+
 # JSON types by the first letters of the SQL type that a variant reports.
 _JSON_TYPES = {
     "STR": "string",
@@ -29,10 +33,21 @@ _JSON_TYPES = {
 }
 
 
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. As the argument of a lambda, ``value`` is computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def decode_base64_text(encoded: Column) -> Column:
     """Decode standard base64 and then UTF-8; null if either fails."""
-    well_formed = (F.octet_length(encoded) % 4 == 0) & encoded.rlike(r"^[A-Za-z0-9+/]*+={0,2}\z")
-    return F.when(well_formed, F.try_validate_utf8(F.unbase64(encoded).cast("string")))
+    padding = F.when(encoded.endswith("=="), 2).when(encoded.endswith("="), 1).otherwise(0)
+
+    def if_standard(decoded: Column) -> Column:
+        # Spark tolerates white space and missing padding, but both show in the lengths.
+        is_standard = (F.octet_length(decoded) + padding) / 3 == F.octet_length(encoded) / 4
+        return F.when(is_standard, F.try_validate_utf8(decoded.cast("string")))
+
+    return _bind(F.try_to_binary(encoded, F.lit("base64")), if_standard)
 
 
 def _from_whole_document(text: Column, take: Callable[[Column], Column]) -> Column:
@@ -43,12 +58,7 @@ def _from_whole_document(text: Column, take: Callable[[Column], Column]) -> Colu
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-
-    def if_intact(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, take(parsed))
-
-    # Binding the variant to a lambda argument parses it once, however often it is used.
-    return F.transform(F.array(sealed), if_intact)[0]
+    return _bind(sealed, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, take(parsed)))
 
 
 def read_json(text: Column, sql_type: str) -> Column:
@@ -77,57 +87,79 @@ def may_hold_key(text: Column, key: str) -> Column:
     return text.contains(f'"{key}"') | text.contains("\\u00")
 
 
-def member(value: Column, key: str) -> Column:
-    """An object's value under ``key``. SQL null means absent; a JSON null is a value."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
-
-
-def is_object(value: Column) -> Column:
-    """Whether a variant is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
-
-
-def is_given(value: Column) -> Column:
-    """Whether a variant is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def json_type(value: Column) -> Column:
     """One of string, number, boolean, null, object and array; SQL null for an absent value."""
     names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
     return names[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
-def text_value(value: Column) -> Column:
-    """The text of a JSON string; null for any other value."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
-
-
-def scalar_text(value: Column) -> Column:
-    """A string, number or boolean as text; null for any other value."""
-    return F.when(~json_type(value).isin("object", "array"), value.try_cast("string"))
-
-
-def _finite(number: Column) -> Column:
-    return F.when(F.abs(number) < float("inf"), number)
+def holds_non_numbers(value: Column) -> Column:
+    """Whether a variant is an array with an element that is neither a number nor null."""
+    return F.schema_of_variant(value).rlike("^ARRAY<(?!VOID|BIGINT|DOUBLE|DECIMAL)")
 
 
-def typed_value(value: Column, kind: T.DataType) -> Column:
-    """The value as text, int or finite double if JSON gives it as exactly that kind, else null."""
-    if kind == T.StringType():
-        return text_value(value)
-    if kind == T.IntegerType():
-        return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
-    return F.when(json_type(value) == "number", _finite(value.try_cast("double")))
+def member_texts(value: Column, keys: Iterable[str]) -> Column:
+    """A struct of an object's values under ``keys`` as text, null where absent or null; null for no object."""
+    return F.try_variant_get(value, "$", f"struct<{', '.join(f'{key}: string' for key in keys)}>")
 
 
-def lenient_number(value: Column) -> Column:
-    """A finite double from a JSON number or from numeric text, else null."""
-    numeric = (json_type(value) == "number") | text_value(value).rlike(_NUMERIC_TEXT)
-    return F.when(numeric, _finite(value.try_cast("double")))
+@dataclass(frozen=True)
+class Members:
+    """Typed access to the JSON object in the column ``variant``, whose ``member_texts`` are in ``texts``.
 
+    Looking into a variant is slow. So a value's text decides wherever it can, and the variant is asked
+    only where two kinds of value read the same.
+    """
 
-def holds_non_numbers(value: Column) -> Column:
-    """Whether a variant is an array with an element that is neither a number nor null."""
-    mixed = F.schema_of_variant(value).rlike("^ARRAY<(?!VOID|BIGINT|DOUBLE|DECIMAL)")
-    return F.coalesce(mixed, F.lit(False))
+    variant: str
+    texts: str
+
+    def _text(self, key: str) -> Column:
+        return F.col(f"{self.texts}.{key}")
+
+    def _value(self, key: str) -> Column:
+        return F.try_variant_get(self.variant, f"$.{key}", "variant")
+
+    def _has_type(self, key: str, sql_type: str) -> Column:
+        return F.schema_of_variant(self._value(key)) == sql_type
+
+    def is_object(self) -> Column:
+        """Whether there is an object at all."""
+        return F.isnotnull(self.texts)
+
+    def has(self, key: str) -> Column:
+        """Whether the key is present, even with a null."""
+        return self._value(key).isNotNull()
+
+    def is_given(self, key: str) -> Column:
+        """Whether the key is present and not null."""
+        return self._text(key).isNotNull()
+
+    def is_blank(self, key: str) -> Column:
+        """Whether the key is absent, null or empty text."""
+        return ~self.is_given(key) | (self._text(key) == "")
+
+    def string(self, key: str) -> Column:
+        """The text of a JSON string; null for any other value."""
+        text = self._text(key)
+        return F.when(text.rlike(_MAYBE_NO_STRING), F.when(self._has_type(key, "STRING"), text)).otherwise(text)
+
+    def scalar(self, key: str) -> Column:
+        """A string, number or boolean as text; null for any other value."""
+        text = self._text(key)
+        maybe_nested = text.startswith("{") | text.startswith("[")
+        return F.when(maybe_nested, F.when(self._has_type(key, "STRING"), text)).otherwise(text)
+
+    def lenient_number(self, key: str) -> Column:
+        """A finite double from a JSON number or from numeric text, else null."""
+        text = self._text(key)
+        number = text.try_cast("double")
+        return F.when(text.rlike(_NUMERIC_TEXT) & (F.abs(number) < float("inf")), number)
+
+    def typed(self, key: str, kind: T.DataType) -> Column:
+        """The value as text, int or finite double if JSON gives it as exactly that kind, else null."""
+        if kind == T.StringType():
+            return self.string(key)
+        if kind == T.IntegerType():
+            return F.when(self.is_given(key) & self._has_type(key, "BIGINT"), self._text(key).try_cast("int"))
+        return F.when(self.is_given(key) & ~self._has_type(key, "STRING"), self.lenient_number(key))

@@ -16,7 +16,7 @@ def screen_bodies(bodies: DataFrame, passed: Table, refused: Table, stamp: Stamp
     Bodies have no key and may rightly repeat, so a batch that might be run again needs a ``stamp``.
     """
     passes = F.col("verdict").isin(*PASSED_VERDICTS)
-    with cached(validate_payloads(bodies)) as judged:
+    with cached(validate_payloads(bodies), fill=True) as judged:
         run_independently(
             bodies.sparkSession,
             {

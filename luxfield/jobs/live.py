@@ -26,9 +26,9 @@ def store_last_values(readings: DataFrame, latest: Table) -> None:
 
 def queue_notifications(deliveries: DataFrame, outbox: Table) -> DataFrame:
     """Put the notifications not yet in the outbox there, and return them. Sending is up to its reader."""
-    return outbox.insert_missing(status.notifications(live.open_messages(deliveries)))
+    return outbox.insert_missing(status.notifications(status.status_messages(deliveries)))
 
 
 def write_action_log(deliveries: DataFrame, log: Table) -> DataFrame:
     """Add the entries that the log lacks, and return them."""
-    return log.insert_missing(status.action_log(live.message_elements(live.open_messages(deliveries))))
+    return log.insert_missing(status.action_log(status.message_signals(live.open_messages(deliveries))))

@@ -43,7 +43,7 @@ def import_weather(
     def report() -> None:
         lake.table("weather_outcomes").upsert(weather.response_outcomes(parsed))
 
-    with cached(weather.parse_responses(responses, sensor_sets)) as parsed:
+    with cached(weather.parse_responses(responses, sensor_sets), fill=True) as parsed:
         merges = {grain: partial(merge, grain) for grain in grains}
         results = run_independently(lake.spark, {**merges, "quarantine": quarantine, "report": report})
     affected = {grain: results[grain] for grain in grains}

@@ -15,15 +15,13 @@ from luxfield.models.prediction import quarter_hour_radiation, with_next_radiati
 from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import lookup
+from luxfield.operators.quality import CLOCK_JUMP_SECONDS
 from luxfield.operators.sequences import find_runs, one_step_apart, sessions
 from luxfield.session import materialize
 
 SENSOR_KEYS = ["sensor_set_id", "sensor_id"]
 MOMENT_KEYS = ["sensor_set_id", "observation_minute"]
 
-# A longer silence of a whole yard is no outage: some clock has jumped to 1970 or 2036.
-CLOCK_JUMP_SECONDS = 30 * DAY
-
 # Added to both sides of a ratio to keep it near one in the dark.
 RADIATION_FLOOR = 10.0
 

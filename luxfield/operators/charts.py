@@ -52,8 +52,9 @@ def level_table(
     docs: DataFrame, sensor_sets: DataFrame, day: date, sensor_set_id: str, sensor_ids: Sequence[str]
 ) -> DataFrame:
     """One set's local day with a row per time and a column for each of ``sensor_ids``."""
-    columns = (F.col("levels")[sensor].alias(sensor) for sensor in sensor_ids)
-    return frame_maps(docs, sensor_sets, day, sensor_set_id).select("frame_time", *columns)
+    of_day = on_local_day(docs, sensor_sets, "observation_minute", day, sensor_set_id)
+    by_time = of_day.groupBy(F.col("observation_minute").alias("frame_time"))
+    return by_time.pivot("sensor_id", list(sensor_ids)).agg(F.max(LEVEL)).orderBy("frame_time")
 
 
 def day_levels(docs: DataFrame, sensor_sets: DataFrame, day: date, sensor_set_id: str | None = None) -> DataFrame:

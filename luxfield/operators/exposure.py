@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from luxfield.functions.sun import sun_position
 from luxfield.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time, plus_seconds, seconds_between
 from luxfield.operators.charts import DAY_KEYS, LEVEL, frames
 from luxfield.operators.joins import lookup
@@ -18,6 +19,10 @@ FRAMES_PER_HOUR = HOUR // QUARTER_HOUR
 LIT_LUX = 100
 BRIGHT_LUX = 10_000
 
+SKY_SECTOR_DEGREES = 15
+
+_MOMENT_KEYS = ("sensor_set_id", "observation_minute")
+
 
 def daily_exposure(docs: DataFrame, sensor_sets: DataFrame) -> DataFrame:
     """Per set, sensor and local day: the light received, its peak, and the sensor's rank in its yard."""
@@ -39,15 +44,21 @@ def daily_exposure(docs: DataFrame, sensor_sets: DataFrame) -> DataFrame:
     )
 
 
+def _bright_frames(docs: DataFrame) -> DataFrame:
+    """The moments at which some spot of a yard is in full sun, with its best level as ``yard_level``."""
+    return docs.filter(F.col(LEVEL) >= BRIGHT_LUX).groupBy(*_MOMENT_KEYS).agg(F.max(LEVEL).alias("yard_level"))
+
+
+def _is_shaded() -> Column:
+    return F.col(LEVEL) < F.col("yard_level") / 2
+
+
 def shade_episodes(docs: DataFrame) -> DataFrame:
     """Unbroken stretches in which a sensor reads under half of its yard's best, while that is bright."""
-    frame_keys = ["sensor_set_id", "observation_minute"]
-    level = F.col(LEVEL)
-    bright_frames = docs.filter(level >= BRIGHT_LUX).groupBy(*frame_keys).agg(F.max(level).alias("yard_level"))
     shaded = (
-        lookup(docs, bright_frames, frame_keys)
-        .filter(level < F.col("yard_level") / 2)
-        .withColumn("lost_lux", F.col("yard_level") - level)
+        lookup(docs, _bright_frames(docs), _MOMENT_KEYS)
+        .filter(_is_shaded())
+        .withColumn("lost_lux", F.col("yard_level") - F.col(LEVEL))
     )
     episodes = find_runs(
         shaded,
@@ -67,6 +78,35 @@ def shade_episodes(docs: DataFrame) -> DataFrame:
     )
 
 
+def shade_horizon(docs: DataFrame, sensor_sets: DataFrame, sector_degrees: int = SKY_SECTOR_DEGREES) -> DataFrame:
+    """Per sensor and sector of the sky, its share of the yard's best light while a bright sun stands there.
+
+    Sectors in which a sensor is mostly shaded outline the trees and walls around it. Unlike a time of day
+    they hold in every season. Sets without coordinates are left out.
+    """
+    middle = plus_seconds("observation_minute", QUARTER_HOUR // 2)
+    sectors = {
+        f"{angle}_from": (F.floor(F.col(angle) / sector_degrees) * sector_degrees).cast("int")
+        for angle in ("azimuth", "elevation")
+    }
+    sky = (
+        _bright_frames(docs)
+        .join(sensor_sets, "sensor_set_id")
+        .withColumns(sun_position(middle, F.col("latitude"), F.col("longitude")))
+        .filter(F.col("elevation") > 0)
+        .withColumns(sectors)
+    )
+    return (
+        lookup(docs.filter(F.isnotnull(LEVEL)), sky, _MOMENT_KEYS)
+        .groupBy("sensor_set_id", "sensor_id", *sectors)
+        .agg(
+            F.count("*").alias("doc_count"),
+            F.avg(F.col(LEVEL) / F.col("yard_level")).alias("light_share"),
+            F.avg(_is_shaded().cast("int")).alias("shaded_share"),
+        )
+    )
+
+
 def observed_daylight(docs: DataFrame, sensor_sets: DataFrame, daily: DataFrame) -> DataFrame:
     """Per set and local day, when sensors saw light, beside the reported sunrise, sunset and sunshine."""
     lit_frames = frames(docs.filter(F.col(LEVEL) >= LIT_LUX), F.max(LEVEL).alias("peak"))

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.functions.times import DAY, seconds_between
-from luxfield.operators.projections import without_test_set
-from luxfield.operators.sequences import carry_forward, find_runs
+from luxfield.operators.projections import names_a_set, without_test_set
+from luxfield.operators.sequences import carry_forward, find_runs, same_value
 from luxfield.operators.status import BOOT_BATTERY_PREFIX, BOOT_PREFIX, SILENCE_SECONDS
 
 # A rise of this many percentage points means a recharge; smaller ones are gauge noise.
@@ -44,10 +44,6 @@ def discharge_cycles(history: DataFrame) -> DataFrame:
 
 def firmware_periods(history: DataFrame) -> DataFrame:
     """Which firmware each sensor ran from when to when, and how often it rebooted under it."""
-
-    def same_firmware(previous: Column, current: Column) -> Column:
-        return previous["commit_sha"] == current["commit_sha"]
-
     telling = history.select(
         "sensor_id",
         "reading_time",
@@ -56,7 +52,7 @@ def firmware_periods(history: DataFrame) -> DataFrame:
     ).filter(F.isnotnull("commit_sha") | (F.col("boot_count") > 0))
     attributed = carry_forward(telling, ["sensor_id"], "reading_time", "commit_sha").dropna(subset="commit_sha")
     periods = find_runs(
-        attributed, ["sensor_id"], "reading_time", same_firmware, values=["commit_sha"], sums=["boot_count"]
+        attributed, ["sensor_id"], "reading_time", same_value("commit_sha"), values=["commit_sha"], sums=["boot_count"]
     )
     return periods.select(
         "sensor_id",
@@ -67,6 +63,25 @@ def firmware_periods(history: DataFrame) -> DataFrame:
     )
 
 
+def set_periods(docs: DataFrame) -> DataFrame:
+    """Which set each sensor reported under from when to when. Documents without a set do not end a period."""
+    stays = find_runs(
+        docs.filter(names_a_set()),
+        ["sensor_id"],
+        "observation_minute",
+        same_value("sensor_set_id"),
+        values=["sensor_set_id"],
+        chunk_seconds=DAY,
+    )
+    return stays.select(
+        "sensor_id",
+        "first.sensor_set_id",
+        F.col("first.observation_minute").alias("valid_from"),
+        F.col("next_start").alias("valid_to"),
+        F.col("row_count").alias("doc_count"),
+    )
+
+
 def fleet_health(sensors: DataFrame, latest: DataFrame) -> DataFrame:
     """Silence, battery, signal and heat per board and antenna, per board, and for the whole fleet.
 

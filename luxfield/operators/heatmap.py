@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from luxfield.functions.matrices import distinct, list_column, numbers, scatter
-from luxfield.functions.times import DAY, QUARTER_HOUR, floor_time, instant, plus_seconds, slot_of_day
+from luxfield.functions.times import DAY, QUARTER_HOUR, instant, plus_seconds, slot_of_day
 from luxfield.operators.charts import (
     DAY_KEYS,
     DEFAULT_LEVEL_MAX,
@@ -33,7 +33,6 @@ from luxfield.operators.charts import (
 from luxfield.operators.exposure import BRIGHT_LUX, FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import BLOCK_SIZE, in_block_pairs, in_blocks
 from luxfield.operators.keyed import first_per_key
-from luxfield.operators.projections import of_set
 from luxfield.operators.sites import with_local_date
 from luxfield.session import materialize
 
@@ -53,17 +52,22 @@ FRAMES_PER_PRODUCT = 16
 
 @dataclass(frozen=True)
 class Grid:
-    """The yard in one-foot cells, how influence fades with distance, and the size of a tile."""
+    """The yard in one-foot cells, how influence fades with distance, and the size of a tile.
+
+    A tile of a whole yard usually has a few sensors and can span longer than one of a full block.
+    """
 
     length: int = 133
     width: int = 33
     power: float = 2.0
     least_distance: float = 0.5
     block_size: int = BLOCK_SIZE
-    tile_seconds: int = 7 * DAY
+    yard_tile_seconds: int = 28 * DAY
+    block_tile_seconds: int = DAY
 
     @property
     def cells(self) -> int:
+        """The number of cells."""
         return self.length * self.width
 
     def weights(self, x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray) -> np.ndarray:
@@ -121,7 +125,7 @@ class _Tile:
 
 def map_points(docs: DataFrame, sensors: DataFrame, grid: Grid = YARD) -> DataFrame:
     """The levels that can be drawn: those of sensors listed in the document's set with both positions."""
-    placed = in_blocks(map_positions(sensors).dropna(), "sensor_set_id", "sensor_id", grid.block_size)
+    placed = materialize(in_blocks(map_positions(sensors).dropna(), "sensor_set_id", "sensor_id", grid.block_size))
     levels = docs.withColumnsRenamed({"observation_minute": "frame_time", LEVEL: "level"})
     return levels.select("sensor_id", *FRAME_KEYS, "level").dropna().join(placed, ["sensor_id", "sensor_set_id"])
 
@@ -138,7 +142,8 @@ def _per_tile(
     keys = ["sensor_set_id", "span", block]
     # Tiles cost far more time than bytes, so adaptive execution must not merge their partitions by size.
     partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = points.drop("blocks").withColumn("span", floor_time("frame_time", grid.tile_seconds))
+    seconds = F.when(F.col("blocks") == 1, grid.yard_tile_seconds).otherwise(grid.block_tile_seconds)
+    tiled = points.withColumn("span", F.floor(F.unix_seconds("frame_time") / seconds)).drop("blocks")
     return tiled.repartition(partitions, *keys).groupBy(*keys).applyInArrow(on_tile, f"sensor_set_id string, {schema}")
 
 
@@ -151,8 +156,8 @@ def _array_sum(name: str) -> Column:
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(name)))).alias(name)
 
 
-def frame_fields(points: DataFrame, grid: Grid = YARD) -> DataFrame:
-    """Per frame, its ``point_count`` and its ``field`` as an array over the cells."""
+def _fields_across_blocks(points: DataFrame, grid: Grid) -> DataFrame:
+    """Like ``frame_fields`` for sets of several blocks, whose sums are added up before they are divided."""
 
     def block_sums(tile: _Tile) -> dict:
         weights = grid.cell_weights(tile.x, tile.y)
@@ -187,6 +192,20 @@ def frame_fields(points: DataFrame, grid: Grid = YARD) -> DataFrame:
     )
 
 
+def frame_fields(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+    """Per frame, its ``point_count`` and its ``field`` as an array over the cells."""
+
+    def fields(tile: _Tile) -> dict:
+        weights = grid.cell_weights(tile.x, tile.y)
+        means = (tile.levels @ weights) / (tile.present @ weights)
+        field = list_column(means.clip(tile.least[:, None], tile.greatest[:, None]))
+        return {"frame_time": tile.times, "point_count": tile.point_count, "field": field}
+
+    small, large = _by_set_size(points)
+    of_small = _per_tile(small, grid, fields, "frame_time timestamp, point_count long, field array<double>")
+    return of_small.unionByName(_fields_across_blocks(large, grid))
+
+
 def field_summaries(points: DataFrame, grid: Grid = YARD) -> DataFrame:
     """Per frame, the range and mean of its field and how many cells are bright to the nearest lux."""
     bright = BRIGHT_LUX - 0.5
@@ -211,7 +230,7 @@ def field_summaries(points: DataFrame, grid: Grid = YARD) -> DataFrame:
         "min_intensity double, mean_intensity double, max_intensity double, bright_cells long"
     )
     small, large = _by_set_size(points)
-    of_large = frame_fields(large, grid).select(
+    of_large = _fields_across_blocks(large, grid).select(
         *FRAME_KEYS,
         "point_count",
         F.array_min("field").alias("min_intensity"),
@@ -236,7 +255,9 @@ def _sum_over_frames(points: DataFrame, grid: Grid, at_least: float | None = Non
 
     small, large = _by_set_size(points)
     field = F.col("field") if at_least is None else F.transform("field", lambda lux: (lux >= at_least).cast("double"))
-    of_large = frame_fields(large, grid).select("sensor_set_id", F.lit(1).alias("frame_count"), field.alias("field"))
+    of_large = _fields_across_blocks(large, grid).select(
+        "sensor_set_id", F.lit(1).alias("frame_count"), field.alias("field")
+    )
     return (
         _per_tile(small, grid, total, "frame_count long, field array<double>")
         .unionByName(of_large)
@@ -350,17 +371,13 @@ def brightest_rasters(docs: DataFrame, sensors: DataFrame, sensor_sets: DataFram
     return _draw(chosen, docs, sensors, grid)
 
 
-def frame_raster(
-    docs: DataFrame,
-    sensors: DataFrame,
-    sensor_sets: DataFrame,
-    sensor_set_id: str,
-    frame_time: datetime,
-    grid: Grid = YARD,
+def rasters_at(
+    docs: DataFrame, sensors: DataFrame, sensor_sets: DataFrame, frame_time: datetime, grid: Grid = YARD
 ) -> DataFrame:
-    """One set's coloured map at one frame; empty if that frame has no points."""
+    """The coloured map at ``frame_time`` of every listed set that has points then."""
     moment = instant(frame_time)
-    around = F.col("observation_minute").between(plus_seconds(moment, -2 * DAY), plus_seconds(moment, 2 * DAY))
-    docs, sensors = of_set(docs.filter(around), sensor_set_id), of_set(sensors, sensor_set_id)
-    chosen = _drawable_frames(docs, sensors, sensor_sets).filter(F.col("frame_time") == moment)
-    return _draw(chosen, docs, sensors, grid)
+    nearby = docs.filter(
+        F.col("observation_minute").between(plus_seconds(moment, -2 * DAY), plus_seconds(moment, 2 * DAY))
+    )
+    chosen = _drawable_frames(nearby, sensors, sensor_sets).filter(F.col("frame_time") == moment)
+    return _draw(chosen, nearby, sensors, grid)

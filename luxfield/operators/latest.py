@@ -84,16 +84,14 @@ def published_values(latest: DataFrame, sensor_set_id: str | None = None) -> Dat
     return of_set(latest, sensor_set_id).select(*shown)
 
 
-def sensor_details(
-    sensors: DataFrame, sensor_sets: DataFrame, latest: DataFrame, sensor_set_id: str | None = None
-) -> DataFrame:
+def sensor_details(sensors: DataFrame, sensor_sets: DataFrame, latest: DataFrame) -> DataFrame:
     """Listed sensors with their hardware and last values. Values reported under another set are not shown."""
     keys = ["sensor_id", "sensor_set_id"]
     hardware = ["position_x_ft", "position_y_ft", "board", "light_sensor_model"]
     values = ["light_intensity", "battery_percent", "wifi_dbm", "chip_temp_f", "last_seen"]
     seen = or_not_available(local_text("last_seen", F.col("zone"), "yyyy-MM-dd HH:mm"))
     return (
-        with_zone(of_set(sensors, sensor_set_id), sensor_sets)
+        with_zone(sensors, sensor_sets)
         .join(latest, keys, "left")
         .select(*keys, *hardware, *values, seen.alias("last_seen_local"))
     )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from luxfield import schemas
 from luxfield.functions import json_values as J
@@ -14,9 +17,12 @@ from luxfield.operators.projections import compute_once
 
 HISTORY_KEYS = ("sensor_id", "reading_time")
 
-# Keys that a reading may leave out, but must not give as another kind of value.
+# The keys of a reading. It may leave out the optional ones, but must not give any as another kind of value.
+REQUIRED_KEYS = {"sensor_id": schemas.TEXT, "timestamp": schemas.TEXT}
 OPTIONAL_KEYS = {"sensor_set_id": schemas.TEXT, **schemas.METRICS}
 
+_SENT = J.Members("element", "_texts")
+
 
 def distinct_messages(deliveries: DataFrame) -> DataFrame:
     """Each message once; the topic repeats the whole row when it redelivers."""
@@ -28,6 +34,28 @@ def open_messages(deliveries: DataFrame) -> DataFrame:
     return decode_deliveries(distinct_messages(deliveries))
 
 
+def retried_messages(deliveries: DataFrame) -> DataFrame:
+    """The messages that a device sent again under a new id, which dropping redeliveries cannot catch.
+
+    Only a text that holds a time is telling; different devices send the same junk. Texts are compared by
+    digest, so no payload is shuffled.
+    """
+    timed = decode_deliveries(deliveries).filter(F.col("payload").contains('"timestamp"'))
+    return (
+        timed.select("message_id", "publish_time", F.sha2("payload", 256).alias("digest"))
+        .distinct()
+        .groupBy("digest")
+        .agg(
+            F.min(F.struct("publish_time", "message_id"))["message_id"].alias("first_message_id"),
+            F.min("publish_time").alias("first_sent"),
+            F.max("publish_time").alias("last_sent"),
+            (F.count("*") - 1).alias("retries"),
+        )
+        .filter(F.col("retries") > 0)
+        .drop("digest")
+    )
+
+
 def message_elements(messages: DataFrame) -> DataFrame:
     """One row per JSON ``element`` of each decoded message; a non-array counts as one element.
 
@@ -40,40 +68,36 @@ def message_elements(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_values(elements: DataFrame, kinds: Mapping[str, T.DataType]) -> DataFrame:
+    """Add a column per key, null unless the element gives it as that kind, and ``has_status`` for objects."""
+    return compute_once(
+        elements.withColumn(_SENT.texts, J.member_texts(F.col("element"), kinds)),
+        has_status=F.when(_SENT.is_object(), _SENT.has("status")),
+        **{key: _SENT.typed(key, kind) for key, kind in kinds.items()},
+    )
+
+
+def identify_senders(elements: DataFrame) -> DataFrame:
+    """Add each element's ids, ``status`` and ``has_status``: the part of ``check_readings`` that monitoring needs."""
+    keys = ("sensor_id", "sensor_set_id", "status")
+    return _with_values(elements, dict.fromkeys(keys, schemas.TEXT)).drop(_SENT.texts)
+
+
 def check_readings(elements: DataFrame) -> DataFrame:
     """Add each element's typed values and its ``verdict``.
 
     ``skipped`` elements do not name a sensor and a time, ``error`` ones give some value as the wrong kind,
     and the ``written`` ones are fit to store.
     """
-    keys = ["sensor_id", "timestamp", *OPTIONAL_KEYS]
-    as_sent = F.try_variant_get("element", "$", f"struct<{', '.join(f'{key}: variant' for key in keys)}>")
-    sent = {key: F.col(f"_sent.{key}") for key in keys}
-    typed = compute_once(
-        compute_once(elements, _sent=as_sent),
-        sensor_id=J.text_value(sent["sensor_id"]),
-        _time_text=J.text_value(sent["timestamp"]),
-        **{key: J.typed_value(sent[key], kind) for key, kind in OPTIONAL_KEYS.items()},
-    )
-    unnamed = any_of(
-        ~J.is_given(sent[key]) | F.col(text).eqNullSafe("")
-        for key, text in (("sensor_id", "sensor_id"), ("timestamp", "_time_text"))
-    )
-    mistyped = any_of(
-        [
-            F.isnull("sensor_id"),
-            F.isnull("reading_time"),
-            *(F.isnull(key) & J.is_given(sent[key]) for key in OPTIONAL_KEYS),
-        ]
-    )
-    verdict = F.when(unnamed, "skipped").when(mistyped, "error").otherwise("written")
-    checked = compute_once(typed, reading_time=parse_iso(F.col("_time_text"))).withColumns(
-        {
-            "verdict": F.when(F.isnotnull("element_index"), verdict),
-            "has_status": F.when(F.isnotnull("_sent"), sent["status"].isNotNull()),
-        }
+    typed = _with_values(elements, {**REQUIRED_KEYS, **OPTIONAL_KEYS})
+    unnamed = any_of(map(_SENT.is_blank, REQUIRED_KEYS))
+    mistyped = any_of(F.isnull(key) & _SENT.is_given(key) for key in ("sensor_id", *OPTIONAL_KEYS))
+    verdict = F.when(unnamed, "skipped").when(mistyped | F.isnull("reading_time"), "error").otherwise("written")
+    return (
+        compute_once(typed, reading_time=parse_iso(F.col("timestamp")))
+        .withColumn("verdict", F.when(F.isnotnull("element_index"), verdict))
+        .drop(_SENT.texts, "timestamp")
     )
-    return checked.drop("_sent", "_time_text")
 
 
 def accepted_readings(checked: DataFrame) -> DataFrame:
@@ -86,8 +110,11 @@ def accepted_readings(checked: DataFrame) -> DataFrame:
 
 
 def live_readings(deliveries: DataFrame) -> DataFrame:
-    """The readings fit to store, straight from topic deliveries."""
-    return accepted_readings(check_readings(message_elements(open_messages(deliveries))))
+    """The readings fit to store, straight from topic deliveries.
+
+    A redelivery repeats its readings. Keyed writes absorb that, which spares a shuffle of all payloads.
+    """
+    return accepted_readings(check_readings(message_elements(decode_deliveries(deliveries))))
 
 
 def last_writes(readings: DataFrame) -> DataFrame:

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.functions import json_values as J
 from luxfield.functions.times import parse_iso
+from luxfield.operators.keyed import any_of
 from luxfield.operators.projections import compute_once
 
 PASSED_VERDICTS = ("accepted", "wrapped")
+READING_KEYS = ("sensor_id", "sensor_set_id", "timestamp", "light_intensity")
 READING_COLUMNS = ("sensor_id", "reading_time", "light_intensity", "sensor_set_id", "ingestion_time")
 
 
@@ -53,29 +55,41 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     """One typed row per array element, with a ``reject_reason`` if it is no usable light reading.
 
     A payload without elements gives one rejected row with a null ``element_index``. Rejected rows keep
-    their text as ``content``, so one parse feeds both the readings and the quarantine.
+    their text as ``content``, so one parse feeds both the readings and the quarantine. ``is_garbled``
+    marks those that do give a time or an intensity, but one that cannot be read.
     """
-    element, index = F.col("element"), F.col("element_index")
-    elements = messages.select(
-        "ingestion_time",
-        "payload",
-        F.posexplode_outer(J.read_json(F.col("payload"), "array<variant>")).alias("element_index", "element"),
-    ).withColumn("payload", F.when(index.isNull(), F.col("payload")))
+    sent = J.Members("element", "_texts")
+    parsed = messages.withColumn("_elements", J.read_json(F.col("payload"), "array<variant>"))
+    # A payload that went along into the explode would be copied once for each of its elements.
+    lone_text = F.when(F.get("_elements", 0).isNull(), F.col("payload"))
+    elements = compute_once(parsed, _lone_text=lone_text).select(
+        "ingestion_time", "_lone_text", F.posexplode_outer("_elements").alias("element_index", "element")
+    )
     typed = compute_once(
-        elements,
-        sensor_id=J.scalar_text(J.member(element, "sensor_id")),
-        sensor_set_id=J.scalar_text(J.member(element, "sensor_set_id")),
-        reading_time=parse_iso(F.try_variant_get(element, "$.timestamp", "string")),
-        light_intensity=J.lenient_number(J.member(element, "light_intensity")),
+        elements.withColumn("_texts", J.member_texts(F.col("element"), READING_KEYS)),
+        sensor_id=sent.scalar("sensor_id"),
+        sensor_set_id=sent.scalar("sensor_set_id"),
+        reading_time=parse_iso(F.col("_texts.timestamp")),
+        light_intensity=sent.lenient_number("light_intensity"),
     )
     reason = (
-        F.when(index.isNull(), "no_elements")
-        .when(F.isnull("sensor_id"), F.when(J.is_object(element), "no_sensor").otherwise("not_object"))
+        F.when(F.isnull("element_index"), "no_elements")
+        .when(~sent.is_object(), "not_object")
+        .when(F.isnull("sensor_id"), "no_sensor")
         .when(F.isnull("reading_time"), "no_time")
         .when(F.isnull("light_intensity"), "no_intensity")
     )
-    content = F.when(reason.isNotNull(), F.coalesce("payload", F.to_json(element)))
-    return typed.select(index, *READING_COLUMNS, reason.alias("reject_reason"), content.alias("content"))
+    is_garbled = any_of(
+        F.isnull(column) & sent.scalar(key).isNotNull()
+        for key, column in (("timestamp", "reading_time"), ("light_intensity", "light_intensity"))
+    )
+    return typed.select(
+        "element_index",
+        *READING_COLUMNS,
+        reason.alias("reject_reason"),
+        F.when(reason.isNotNull(), F.coalesce("_lone_text", F.to_json("element"))).alias("content"),
+        is_garbled.alias("is_garbled"),
+    )
 
 
 def usable_readings(unpacked: DataFrame) -> DataFrame:
@@ -93,17 +107,6 @@ def rejected_readings(unpacked: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_values(unpacked: DataFrame) -> DataFrame:
-    """The rejected elements that give a time or an intensity as a scalar which cannot be read as one."""
-    sent = J.read_json(F.col("content"), "variant")
-
-    def unreadable(key: str, column: str) -> Column:
-        return F.isnull(column) & J.scalar_text(J.member(sent, key)).isNotNull()
-
-    flawed = unreadable("timestamp", "reading_time") | unreadable("light_intensity", "light_intensity")
-    return unpacked.filter(F.isnotnull("element_index") & flawed)
-
-
 def field_profile(messages: DataFrame) -> DataFrame:
     """How often, and since and until when, devices sent each top-level key with each JSON type."""
     members = F.try_variant_get("element", "$", "map<string, variant>")

@@ -21,7 +21,7 @@ from luxfield.functions.times import (
     utc_date,
 )
 from luxfield.operators.charts import DAY_KEYS, LEVEL
-from luxfield.operators.joins import BLOCK_SIZE, for_each_member
+from luxfield.operators.joins import BLOCK_SIZE, for_each_member, lookup
 from luxfield.operators.keyed import least_row
 from luxfield.operators.projections import without_test_set
 from luxfield.operators.ranking import exact_percentiles
@@ -30,12 +30,18 @@ from luxfield.operators.sites import with_local_date
 from luxfield.operators.status import SILENCE_SECONDS
 from luxfield.session import materialize
 
+# How long a sample may take to arrive, a value stay the same, and a gap last and still be bridged.
 LATE_SECONDS = 900
 STUCK_SECONDS = 900
 LONGEST_BRIDGE_SECONDS = 900
+
+# A spike rises this far above both neighbours, which are at most this far away.
 SPIKE_LUX = 10_000
 SPIKE_REACH_SECONDS = 60
 
+# No backlog or outage explains a greater step in time: some clock has jumped to 1970 or 2036.
+CLOCK_JUMP_SECONDS = 30 * DAY
+
 
 def deduplicate(readings: DataFrame) -> DataFrame:
     """The first-arrived copy of every sensor and instant, its number of ``copies``, and whether they conflict."""
@@ -60,6 +66,27 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     )
 
 
+def redate_broken_clocks(readings: DataFrame) -> DataFrame:
+    """The samples dated far from their arrival, with that ``device_time`` and an estimated ``reading_time``.
+
+    An unset clock still ticks, and a device uploads right after sampling. So each upload is shifted as a
+    whole until its newest sample falls on its arrival.
+    """
+    lag = seconds_between("reading_time", "ingestion_time")
+    broken = readings.filter(F.abs(lag) > CLOCK_JUMP_SECONDS).withColumn("runs_ahead", lag < 0)
+    upload = ["sensor_id", "ingestion_time", "runs_ahead"]
+    newest = broken.groupBy(*upload).agg(F.max("reading_time").alias("newest"))
+    shift = F.unix_micros("ingestion_time") - F.unix_micros("newest")
+    return lookup(broken, newest, upload).select(
+        "sensor_id",
+        "sensor_set_id",
+        F.col("reading_time").alias("device_time"),
+        F.timestamp_micros(F.unix_micros("reading_time") + shift).alias("reading_time"),
+        "light_intensity",
+        "ingestion_time",
+    )
+
+
 def unregistered_senders(readings: DataFrame, sensors: DataFrame, sensor_sets: DataFrame) -> DataFrame:
     """Senders that the device list or site list does not know, or that name another set than the list."""
     senders = readings.groupBy("sensor_id", "sensor_set_id").agg(

@@ -33,6 +33,11 @@ def one_step_apart(time: str, step_seconds: int) -> Continues:
     return lambda previous, current: seconds_between(previous[time], current[time]) == step_seconds
 
 
+def same_value(name: str) -> Continues:
+    """The rule for runs in which ``name`` does not change."""
+    return lambda previous, current: previous[name] == current[name]
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], reach: int, chunk_seconds: int
 ) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from luxfield.functions import json_values as J
 from luxfield.functions.display import or_not_available
 from luxfield.functions.times import MINUTE, floor_time, instant, plus_seconds, seconds_between
-from luxfield.operators.live import message_elements
-from luxfield.operators.projections import compute_once, without_test_set
+from luxfield.operators.live import distinct_messages, identify_senders, message_elements
+from luxfield.operators.messages import decode_deliveries
+from luxfield.operators.projections import without_test_set
 
 SERIES_KEYS = ("sensor_set_id", "sensor_id")
 
@@ -55,39 +56,44 @@ def status_class(status: Column) -> Column:
     return F.when(about_battery, "battery").when(status.startswith(BOOT_PREFIX), "boot").otherwise("skipped")
 
 
-def signals(elements: DataFrame) -> DataFrame:
-    """Every object among message elements, with its sender; ``status_class`` is null for a ping."""
-    sent = F.try_variant_get("element", "$", "struct<sensor_id: variant, sensor_set_id: variant, status: variant>")
-    status = J.text_value(F.col("_sent.status"))
-    return (
-        compute_once(elements.select("message_id", "element_index", "publish_time", "element"), _sent=sent)
-        .filter(F.isnotnull("_sent"))
-        .withColumns(
-            {
-                "sensor_id": F.coalesce(J.text_value(F.col("_sent.sensor_id")), F.lit(UNKNOWN_SENSOR)),
-                "sensor_set_id": F.coalesce(J.text_value(F.col("_sent.sensor_set_id")), F.lit(UNKNOWN_SET)),
-                "status": status,
-                "status_class": F.when(F.isnotnull("_sent.status"), status_class(status)),
-            }
-        )
-        .drop("_sent")
+def signals(identified: DataFrame) -> DataFrame:
+    """Every object among identified or checked elements, with its sender; ``status_class`` is null for a ping."""
+    return identified.filter(F.isnotnull("has_status")).select(
+        "message_id",
+        "element_index",
+        "publish_time",
+        "element",
+        F.coalesce("sensor_id", F.lit(UNKNOWN_SENSOR)).alias("sensor_id"),
+        F.coalesce("sensor_set_id", F.lit(UNKNOWN_SET)).alias("sensor_set_id"),
+        "status",
+        F.when(F.col("has_status"), status_class(F.col("status"))).alias("status_class"),
     )
 
 
-def _may_hold_status(messages: DataFrame) -> DataFrame:
-    """Most messages carry only samples and need not be parsed to learn that."""
+def message_signals(messages: DataFrame) -> DataFrame:
+    """The status reports and pings in decoded messages."""
+    return signals(identify_senders(message_elements(messages)))
+
+
+def may_hold_status(messages: DataFrame) -> DataFrame:
+    """Leave out most decoded messages that carry only samples, without parsing them."""
     return messages.filter(J.may_hold_key(F.col("payload"), "status"))
 
 
+def status_messages(deliveries: DataFrame) -> DataFrame:
+    """Each message that may hold a status report, once and decoded. Only these few are shuffled."""
+    return distinct_messages(may_hold_status(decode_deliveries(deliveries)))
+
+
 def status_reports(messages: DataFrame) -> DataFrame:
     """The status reports in decoded messages, each with its class."""
-    return signals(message_elements(_may_hold_status(messages))).filter(F.isnotnull("status_class"))
+    return message_signals(messages).filter(F.isnotnull("status_class")).drop("element")
 
 
 def notifications(messages: DataFrame) -> DataFrame:
     """A ready-to-send title and body for every battery and boot report; boots also go out by e-mail."""
     gauges = ("battery_percent", "battery_voltage", "wifi_dbm")
-    as_written = _may_hold_status(messages).withColumn("payload", J.quote_numbers(F.col("payload"), gauges))
+    as_written = messages.withColumn("payload", J.quote_numbers(F.col("payload"), gauges))
     percent, volts, wifi = (or_not_available(F.try_variant_get("element", f"$.{key}", "string")) for key in gauges)
     is_boot = F.col("status_class") == "boot"
     title = F.when(is_boot, F.format_string(BOOT_TITLE, "sensor_id")).otherwise(
@@ -97,51 +103,61 @@ def notifications(messages: DataFrame) -> DataFrame:
         F.format_string(BATTERY_BODY, "sensor_id", volts, percent, wifi, "sensor_set_id")
     )
     return (
-        signals(message_elements(as_written))
+        message_signals(as_written)
         .filter(F.col("status_class").isin("battery", "boot"))
         .withColumns({"title": title, "body": body, "by_email": is_boot})
         .drop("element", "status")
     )
 
 
-def action_log(elements: DataFrame) -> DataFrame:
-    """One entry per status report, and a ping and a metric entry per sender within a message.
+def _log_groups(sent: DataFrame) -> DataFrame:
+    """Each status report alone, and the pings of each sender within a message together, in order.
 
-    Status and ping entries carry the readings as sent. A group never spans messages, so its size is
-    bounded by that of one message.
+    A group never spans messages, so its size is bounded by that of one message.
     """
-    kind, count = F.col("status_class"), F.col("data_point_count")
-    is_ping = kind.isNull()
-    own_group = F.when(~is_ping, F.col("element_index")).alias("_own_group")
-    groups = (
-        signals(elements)
-        .groupBy("message_id", "publish_time", *SERIES_KEYS, "status_class", "status", own_group)
+    is_ping = F.isnull("status_class")
+    in_order = F.array_sort(
+        F.collect_list(F.struct("element_index", "element")), lambda a, b: a["element_index"] - b["element_index"]
+    )
+    return (
+        sent.withColumn("_report", F.when(~is_ping, F.col("element_index")))
+        .groupBy("message_id", "publish_time", *SERIES_KEYS, "status_class", "status", "_report")
         .agg(
             F.min("element_index").alias("element_index"),
             F.when(is_ping, F.count("*")).alias("data_point_count"),
-            F.sort_array(F.collect_list(F.struct("element_index", F.to_json("element").alias("text")))).alias("sent"),
+            in_order["element"].alias("readings"),
         )
+        .drop("_report")
     )
+
+
+def action_log(sent: DataFrame) -> DataFrame:
+    """Of ``signals``, one entry per status report, and a ping and a metric entry per sender within a message.
+
+    Status and ping entries carry the readings as sent.
+    """
+    kind, count, readings = F.col("status_class"), F.col("data_point_count"), F.col("readings")
+    is_ping, is_metric = kind.isNull(), F.col("log_name") == METRIC_LOG
     status_log = F.when(kind == "battery", BATTERY_LOG).when(kind == "boot", BOOT_LOG).otherwise(SKIPPED_LOG)
     log_names = F.when(is_ping, F.lit([PING_LOG, METRIC_LOG])).otherwise(F.array(status_log))
-    is_metric = F.col("log_name") == METRIC_LOG
     message = (
         F.when(is_metric, F.format_string("Counted %d data points of %s", count, "sensor_id"))
         .when(is_ping, F.format_string("%s sent %d data points", "sensor_id", count))
         .when(kind == "skipped", F.format_string("%s reported '%s'; no action needed", "sensor_id", "status"))
         .otherwise(F.format_string("%s reported '%s'; %s notification queued", "sensor_id", "status", kind))
     )
-    texts = F.array_join("sent.text", ",")
-    as_sent = F.when(is_ping, F.concat(F.lit("["), texts, F.lit("]"))).otherwise(texts)
-    entries = groups.withColumn("log_name", F.explode(log_names)).withColumns(
-        {"severity": F.lit("INFO"), "message": message, "data_payload": F.when(~is_metric, F.parse_json(as_sent))}
+    data_payload = F.when(~is_ping, readings[0]).when(~is_metric, F.to_variant_object(readings))
+    return (
+        _log_groups(sent)
+        .withColumn("log_name", F.explode(log_names))
+        .withColumns({"severity": F.lit("INFO"), "message": message, "data_payload": data_payload})
+        .drop("readings", "status_class")
     )
-    return entries.drop("sent", "status_class", "_own_group")
 
 
-def monitored_pings(elements: DataFrame) -> DataFrame:
-    """The pings that monitoring counts, each timed by its message."""
-    pings = without_test_set(signals(elements).filter(F.isnull("status_class")))
+def monitored_pings(messages: DataFrame) -> DataFrame:
+    """The pings in decoded messages that monitoring counts, each timed by its message."""
+    pings = without_test_set(message_signals(messages).filter(F.isnull("status_class")))
     return pings.select("message_id", "publish_time", *SERIES_KEYS)
 
 

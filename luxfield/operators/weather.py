@@ -25,28 +25,30 @@ DATA_SOURCE = "open-meteo"
 # Per section, its arrays of text and its arrays of numbers.
 SECTIONS = {"daily": (("time", *SUN_EVENTS), DAILY_NUMBERS), "hourly": (("time",), HOURLY_NUMBERS)}
 
-# Numeric arrays are read as variants first, so that text among the numbers is noticed and not coerced.
 RESPONSE_SCHEMA = schemas.columns(
     **{
         section: schemas.columns(
-            **dict.fromkeys(texts, T.ArrayType(schemas.TEXT)), **dict.fromkeys(numbers, schemas.JSON)
+            **dict.fromkeys(texts, T.ArrayType(schemas.TEXT)), **dict.fromkeys(numbers, T.ArrayType(schemas.DOUBLE))
         )
         for section, (texts, numbers) in SECTIONS.items()
     }
 )
 
-
-def _array(section: str, name: str) -> Column:
-    """One array of the response; a missing one is empty."""
-    kind = "array<double>" if name in SECTIONS[section][1] else "array<string>"
-    return F.expr(f"coalesce(try_cast(body.{section}.{name} AS {kind}), array()) AS {name}")
+# The same response with its arrays untyped, in which text among the numbers can be told from a missing array.
+_UNTYPED_RESPONSE = "struct<daily: map<string, variant>, hourly: map<string, variant>>"
 
 
 def _positions(section: str) -> Column:
-    """A section's arrays zipped into one struct per element of ``time``."""
+    """A section's arrays zipped into one struct per element of ``time``; a missing array is empty."""
     texts, numbers = SECTIONS[section]
-    zipped = F.arrays_zip(*(F.col(f"{section}.{name}") for name in (*texts, *numbers)))
-    return F.slice(zipped, 1, F.size(f"{section}.time"))
+    arrays = (F.expr(f"coalesce(body.{section}.{name}, array()) AS {name}") for name in (*texts, *numbers))
+    return F.slice(F.arrays_zip(*arrays), 1, F.array_size(f"body.{section}.time"))
+
+
+def _is_mistyped(section: str) -> Column:
+    """Whether one of a section's numeric arrays holds anything but numbers and nulls."""
+    numeric = F.map_filter(f"untyped.{section}", lambda name, _: name.isin(*SECTIONS[section][1]))
+    return F.exists(F.map_values(numeric), J.holds_non_numbers)
 
 
 def parse_responses(responses: DataFrame, sensor_sets: DataFrame) -> DataFrame:
@@ -54,33 +56,28 @@ def parse_responses(responses: DataFrame, sensor_sets: DataFrame) -> DataFrame:
 
     ``complete_days`` is how many daily positions every metric array reaches.
     """
-    sites = sensor_sets.withColumn("_listed", F.lit(True))
-    body = J.read_json(F.col("response_json"), RESPONSE_SCHEMA.simpleString())
-    parsed = responses.join(sites, "sensor_set_id", "left").withColumn("body", body)
-    mistyped = any_of(
-        J.holds_non_numbers(F.col(f"body.{section}.{name}"))
-        for section, (_, numbers) in SECTIONS.items()
-        for name in numbers
-    )
+    text, usable = F.col("response_json"), F.isnull("refusal")
     refusal = (
         F.when(F.isnull("_listed"), "unknown_set")
         .when(F.col("http_status") != 200, "http_error")
-        .when(F.isnull("body") | mistyped, "bad_json")
+        .when(F.isnull("untyped") | any_of(map(_is_mistyped, SECTIONS)), "bad_json")
     )
-    arrays = {
-        section: F.struct(*(_array(section, name) for name in (*texts, *numbers)))
-        for section, (texts, numbers) in SECTIONS.items()
-    }
-    usable = F.isnull("refusal")
-    return parsed.withColumns({"refusal": refusal, **arrays}).select(
-        "response_id",
-        "sensor_set_id",
-        "fetched_at",
-        *schemas.SITE.names,
-        "refusal",
-        F.when(~usable, F.col("response_json")).alias("refused_text"),
-        *(F.when(usable, _positions(section)).alias(section) for section in SECTIONS),
-        F.least(*(F.size(f"daily.{name}") for name in schemas.DAILY_VALUES.names)).alias("complete_days"),
+    daily_lengths = (F.expr(f"coalesce(array_size(body.daily.{name}), 0)") for name in schemas.DAILY_VALUES.names)
+    return (
+        responses.join(sensor_sets.withColumn("_listed", F.lit(True)), "sensor_set_id", "left")
+        .withColumn("untyped", J.read_json(text, _UNTYPED_RESPONSE))
+        .withColumn("refusal", refusal)
+        .withColumn("body", F.when(usable, F.from_json(text, RESPONSE_SCHEMA)))
+        .select(
+            "response_id",
+            "sensor_set_id",
+            "fetched_at",
+            *schemas.SITE.names,
+            "refusal",
+            F.when(~usable, text).alias("refused_text"),
+            *(_positions(section).alias(section) for section in SECTIONS),
+            F.least(*daily_lengths).alias("complete_days"),
+        )
     )
 
 
@@ -164,6 +161,29 @@ def response_outcomes(parsed: DataFrame) -> DataFrame:
     return counted.select("response_id", "sensor_set_id", outcome.alias("outcome"), "daily_rows", "hourly_rows")
 
 
+def revisions(parsed: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per hourly metric and age in days at the time of fetching, how far responses differ from stored values."""
+    keys = ["sensor_set_id", "weather_time"]
+    stored = hourly.select(*keys, F.struct(*HOURLY_NUMBERS).alias("stored"))
+    age = F.datediff(utc_date("last_updated"), utc_date("weather_time")).alias("age_days")
+    changes = (F.abs(F.col(name) - F.col(f"stored.{name}")).alias(name) for name in HOURLY_NUMBERS)
+    change = F.col("change")
+    return (
+        hourly_rows(parsed, missing=None)
+        .join(stored, keys)
+        .select(age, *changes)
+        .unpivot("age_days", list(HOURLY_NUMBERS), "metric", "change")
+        .filter(change.isNotNull())
+        .groupBy("metric", "age_days")
+        .agg(
+            F.count("*").alias("compared"),
+            F.count_if(change > 0).alias("revised"),
+            F.avg(change).alias("mean_change"),
+            F.max(change).alias("max_change"),
+        )
+    )
+
+
 def gaps_to_refetch(sensor_sets: DataFrame, daily: DataFrame, hourly: DataFrame) -> DataFrame:
     """Per set, the runs of dates that lack the daily row or some hour, within the span of all hourly weather.
 

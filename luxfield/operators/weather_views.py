@@ -87,12 +87,11 @@ def _hours_as_text(zoned: DataFrame) -> DataFrame:
     )
 
 
-def hourly_view(hourly: DataFrame, sensor_sets: DataFrame) -> DataFrame:
-    """All hourly weather as text, with its local date and clock time."""
-    return _hours_as_text(with_zone(hourly, sensor_sets))
-
-
-def hourly_view_of_day(hourly: DataFrame, sensor_sets: DataFrame, sensor_set_id: str, day: date) -> DataFrame:
-    """One set's hours of one local day as text, in time order."""
-    hours = on_local_day(hourly, sensor_sets, "weather_time", day, sensor_set_id)
-    return _hours_as_text(hours).orderBy("weather_time")
+def hourly_view(
+    hourly: DataFrame, sensor_sets: DataFrame, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
+    """The hours as text with their local date and clock time, optionally of one set or, in order, one local day."""
+    chosen = of_set(hourly, sensor_set_id)
+    if day is None:
+        return _hours_as_text(with_zone(chosen, sensor_sets))
+    return _hours_as_text(on_local_day(chosen, sensor_sets, "weather_time", day)).orderBy("weather_time")

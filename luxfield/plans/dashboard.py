@@ -1,86 +1,108 @@
-"""What the dashboard draws, for all sets and days at once."""
+"""What the dashboard draws: for all sets and days at once, or narrowed to one set, one local day or both."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from luxfield.operators import charts, heatmap, latest
-from luxfield.plans.workspace import Workspace
+from luxfield.plans.workspace import Selection, Workspace
 
 DEFAULT_DAY = date(2025, 3, 30)
 
 
 def sensor_details(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """Every set's sensors with their hardware, position and last values."""
-    tables = Workspace(spark, data_dir).read_all("sensors", "sensor_sets", "latest_state")
-    return latest.sensor_details(*tables, sensor_set_id)
+    chosen = Selection(spark, data_dir, sensor_set_id)
+    return latest.sensor_details(*chosen.read_all("sensors", "sensor_sets", "latest_state"))
 
 
 def local_day_levels(
-    spark: SparkSession, data_dir: str, day: date = DEFAULT_DAY, sensor_set_id: str | None = None
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date = DEFAULT_DAY
 ) -> DataFrame:
     """One calendar day of levels, each set in its own time zone."""
-    return charts.day_levels(*Workspace(spark, data_dir).read_all("level_docs", "sensor_sets"), day, sensor_set_id)
+    work = Workspace(spark, data_dir)
+    return charts.day_levels(work.read("level_docs", around=day), work.read("sensor_sets"), day, sensor_set_id)
 
 
-def levels_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def levels_chart_series(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The day charts: sensor levels side by side per time, with the most recent solar radiation."""
-    work = Workspace(spark, data_dir)
-    return charts.chart_series(*work.read_all("level_docs", "sensor_sets", "sensors", "hourly_weather"))
+    chosen = Selection(spark, data_dir, sensor_set_id, day)
+    return charts.chart_series(*chosen.read_all("level_docs", "sensor_sets", "sensors", "hourly_weather"))
 
 
-def chart_day_axes(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_day_axes(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The time axis, value axes and colour scale of every set's day."""
-    work = Workspace(spark, data_dir)
-    return charts.day_axes(*work.read_all("level_docs", "sensor_sets", "sensors", "hourly_weather"))
+    chosen = Selection(spark, data_dir, sensor_set_id, day)
+    return charts.day_axes(*chosen.read_all("level_docs", "sensor_sets", "sensors", "hourly_weather"))
 
 
-def frame_hour_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def frame_hour_weather(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The weather shown beside each frame of the animation."""
-    return charts.frame_weather(*Workspace(spark, data_dir).read_all("level_docs", "sensor_sets", "hourly_weather"))
+    chosen = Selection(spark, data_dir, sensor_set_id, day)
+    return charts.frame_weather(*chosen.read_all("level_docs", "sensor_sets", "hourly_weather"))
 
 
-def sunrise_sunset_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def sunrise_sunset_frames(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The frames at which each set's daily animation starts and ends."""
-    return charts.sun_frames(*Workspace(spark, data_dir).read_all("level_docs", "sensor_sets", "daily_weather"))
+    chosen = Selection(spark, data_dir, sensor_set_id, day)
+    return charts.sun_frames(*chosen.read_all("level_docs", "sensor_sets", "daily_weather"))
 
 
-def daylight_frames(spark: SparkSession, data_dir: str) -> DataFrame:
+def daylight_frames(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The frames that each set's daily animation plays."""
-    return charts.daylight_frames(*Workspace(spark, data_dir).read_all("level_docs", "sensor_sets", "daily_weather"))
+    chosen = Selection(spark, data_dir, sensor_set_id, day)
+    return charts.daylight_frames(*chosen.read_all("level_docs", "sensor_sets", "daily_weather"))
 
 
-def heatmap_frame_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def heatmap_frame_points(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The position, level and marker of every listed sensor on every frame of its yard."""
-    return charts.frame_points(*Workspace(spark, data_dir).read_all("level_docs", "sensors", "sensor_sets"))
+    chosen = Selection(spark, data_dir, sensor_set_id, day)
+    return charts.frame_points(*chosen.read_all("level_docs", "sensors", "sensor_sets"))
 
 
-def heatmap_raster(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each yard's interpolated, coloured light map at its brightest moment."""
-    return heatmap.brightest_rasters(*Workspace(spark, data_dir).read_all("level_docs", "sensors", "sensor_sets"))
+def heatmap_raster(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, frame_time: datetime | None = None
+) -> DataFrame:
+    """Each yard's interpolated, coloured light map at ``frame_time``, or else at its brightest moment."""
+    tables = Selection(spark, data_dir, sensor_set_id).read_all("level_docs", "sensors", "sensor_sets")
+    return heatmap.brightest_rasters(*tables) if frame_time is None else heatmap.rasters_at(*tables, frame_time)
 
 
-def _map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return heatmap.map_points(*Workspace(spark, data_dir).read_all("level_docs", "sensors"))
+def _map_points(chosen: Selection) -> DataFrame:
+    return heatmap.map_points(*chosen.read_all("level_docs", "sensors"))
 
 
-def heatmap_field_per_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+def heatmap_field_per_frame(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
     """The range, mean and brightly lit area of the light map of every frame of every yard."""
-    return heatmap.field_summaries(_map_points(spark, data_dir))
+    return heatmap.field_summaries(_map_points(Selection(spark, data_dir, sensor_set_id, day)))
 
 
-def yard_exposure_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def yard_exposure_map(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """The light that each square foot of every yard received over the whole history."""
-    return heatmap.exposure_map(_map_points(spark, data_dir))
+    return heatmap.exposure_map(_map_points(Selection(spark, data_dir, sensor_set_id)))
 
 
-def yard_sun_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def yard_sun_hours(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """The daily hours of direct sun on each square foot of every yard, classed for choosing what to plant."""
-    return heatmap.sun_hours_map(_map_points(spark, data_dir))
+    return heatmap.sun_hours_map(_map_points(Selection(spark, data_dir, sensor_set_id)))
 
 
-def interpolation_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def interpolation_cross_check(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """How well the light map predicts each sensor from the others, which shows where it can be trusted."""
-    return heatmap.cross_check(_map_points(spark, data_dir))
+    return heatmap.cross_check(_map_points(Selection(spark, data_dir, sensor_set_id)))

@@ -73,6 +73,11 @@ def firmware_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.firmware_periods(Workspace(spark, data_dir).read("live_readings"))
 
 
+def sensor_set_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which yard each sensor stood in when, going by the set that it reported."""
+    return fleet.set_periods(Workspace(spark, data_dir).read("level_docs"))
+
+
 def fleet_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silence, battery and signal by board and antenna, with subtotals."""
     return fleet.fleet_health(*Workspace(spark, data_dir).read_all("sensors", "latest_state"))

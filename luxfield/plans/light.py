@@ -25,6 +25,11 @@ def shade_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.shade_episodes(Workspace(spark, data_dir).read("level_docs"))
 
 
+def shade_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The parts of the sky that are blocked as seen from each sensor, from the sun's position when it is shaded."""
+    return exposure.shade_horizon(*Workspace(spark, data_dir).read_all("level_docs", "sensor_sets"))
+
+
 def observed_daylight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daylight that each yard's sensors saw, against the reported sunrise, sunset and sunshine."""
     work = Workspace(spark, data_dir)

@@ -14,7 +14,7 @@ def live_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the topic's readings into the history table, the last arrival winning; return the table."""
     work = Workspace(spark, data_dir)
     history = work.copy("live_readings")
-    jobs.store_history(live.live_readings(work.read("topic_messages")), history)
+    jobs.store_history(live.live_readings(work.read_texts("topic_messages")), history)
     return history.read().drop("arrival")
 
 
@@ -22,7 +22,7 @@ def live_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the topic's readings to the last-value table in order of arrival; return the table."""
     work = Workspace(spark, data_dir)
     state = work.copy("latest_state")
-    jobs.store_last_values(live.live_readings(work.read("topic_messages")), state)
+    jobs.store_last_values(live.live_readings(work.read_texts("topic_messages")), state)
     return state.read().drop("precedence")
 
 
@@ -63,3 +63,13 @@ def sensor_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each set's feed of full snapshots; return what changed at every update."""
     work = Workspace(spark, data_dir)
     return exports.export_change_feed(work.read("live_readings"), work.lake.path("change_feed"))
+
+
+def change_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a subscriber to each set hears at every poll: connected, then updates and heartbeats."""
+    return feed.feed_events(feed.set_updates(feed.sightings(Workspace(spark, data_dir).read("live_readings"))))
+
+
+def device_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that devices sent more than once under different ids, a sign of lost acknowledgements."""
+    return live.retried_messages(Workspace(spark, data_dir).read("topic_messages"))

@@ -1,0 +1,10 @@
+WITH updates AS (FROM {{sensor_change_feed}}),
+spans AS (
+    SELECT sensor_set_id, min(poll_time) AS first_poll, max(poll_time) AS last_poll FROM updates GROUP BY ALL
+), polls AS (
+    SELECT sensor_set_id, unnest(generate_series(first_poll, last_poll, INTERVAL 1 MINUTE)) AS poll_time FROM spans
+)
+SELECT sensor_set_id, first_poll AS poll_time, 'connected' AS type FROM spans
+UNION ALL
+SELECT sensor_set_id, poll_time, if(sensor_count IS NULL, 'heartbeat', 'update')
+FROM polls LEFT JOIN updates USING (sensor_set_id, poll_time)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import instant, utc_date
 from luxfield.plans.workspace import AS_OF, Workspace
-from luxfield.streaming import live, monitoring, warehouse
+from luxfield.streaming import live, monitoring, warehouse, watermarked
+from luxfield.streaming.batches import append_to_folder
 
 
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +111,21 @@ def ping_absence_alerts(spark: SparkSession, data_dir: str, now: datetime = AS_O
     deliveries = work.stream_texts("topic_messages").filter(F.col("publish_time") <= instant(now))
     monitoring.watch_pings(deliveries, work.lake, clock=lambda: now).awaitTermination()
     return work.lake.table("absence_alerts").read()
+
+
+def _emitted(work: Workspace, stream: DataFrame) -> DataFrame:
+    folder = work.lake.path("emitted")
+    append_to_folder(stream, folder, work.lake.checkpoint("emitted")).awaitTermination()
+    return work.spark.read.schema(stream.schema).parquet(folder)
+
+
+def stream_closed_quarter_hours(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
+    """Emit each quarter-hour level once and for good, ``delay`` after its end, for sinks that cannot update."""
+    work = Workspace(spark, data_dir)
+    return _emitted(work, watermarked.closed_quarter_hours(work.stream("light_readings"), delay))
+
+
+def stream_fired_alerts(spark: SparkSession, data_dir: str, delay: str = "5 minutes") -> DataFrame:
+    """Emit each silence alert once, ``delay`` after it is due by the topic's own time, for a pager to consume."""
+    work = Workspace(spark, data_dir)
+    return _emitted(work, watermarked.fired_alerts(work.stream_texts("topic_messages"), delay))

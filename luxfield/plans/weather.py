@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +48,13 @@ def weather_gaps_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.gaps_to_refetch(*work.read_all("sensor_sets", "daily_weather", "hourly_weather"))
 
 
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much new responses revise stored hours, by metric and age, which shows how far back to fetch again."""
+    work = Workspace(spark, data_dir)
+    parsed = weather.parse_responses(work.read_texts("weather_responses"), work.read("sensor_sets"))
+    return weather.revisions(parsed, work.read("hourly_weather"))
+
+
 def _export(work: Workspace, grains: tuple[str, ...], since: datetime, by_update: bool = False) -> Lake:
     for grain in grains:
         exports.weather_bookmark(work.lake, grain, by_update).store(since, 0, AS_OF)
@@ -93,11 +100,19 @@ def weather_export_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.weather_pages(*Workspace(spark, data_dir).read_all("daily_weather", "hourly_weather"))
 
 
-def daily_weather_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every set's daily weather as display text, in local time and both temperature scales."""
-    return weather_views.daily_view(*Workspace(spark, data_dir).read_all("daily_weather", "sensor_sets"))
+def daily_weather_display(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Daily weather as display text, in local time and both temperature scales: all of it, or one set or date."""
+    work = Workspace(spark, data_dir)
+    daily, sensor_sets = work.read("daily_weather", around=day), work.read("sensor_sets")
+    return weather_views.daily_view(daily, sensor_sets, sensor_set_id, day)
 
 
-def hourly_weather_display(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every set's hourly weather as display text, with local date and clock time."""
-    return weather_views.hourly_view(*Workspace(spark, data_dir).read_all("hourly_weather", "sensor_sets"))
+def hourly_weather_display(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Hourly weather as display text: all of it, or that of one set or, in time order, of one local day."""
+    work = Workspace(spark, data_dir)
+    hourly, sensor_sets = work.read("hourly_weather", around=day), work.read("sensor_sets")
+    return weather_views.hourly_view(hourly, sensor_sets, sensor_set_id, day)

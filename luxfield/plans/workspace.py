@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from luxfield.operators.projections import of_set
+from luxfield.operators.sites import on_local_day
 from luxfield.session import work_folder
 from luxfield.sources.catalog import Lake
 from luxfield.sources.datasets import Dataset
@@ -15,17 +17,18 @@ from luxfield.sources.table import Table
 # Queries run as of a fixed moment unless they are given another, so that their results are reproducible.
 AS_OF = datetime(2025, 4, 10, 1, 0, tzinfo=UTC)
 
+# The tables that the dashboard shows by local day, with the time that places a row.
+_SHOWN_BY_DAY = {"level_docs": "observation_minute", "hourly_weather": "weather_time"}
+
 
 class Workspace(Dataset):
     """Input tables, and an empty lake for one query to write to."""
 
     @cached_property
     def lake(self) -> Lake:
+        """A lake below the shared folder that no other run uses."""
         return Lake(self.spark, work_folder(self.spark))
 
-    def read_all(self, *names: str) -> list[DataFrame]:
-        return [self.read(name) for name in names]
-
     def read_texts(self, name: str) -> DataFrame:
         """A table of JSON texts, spread over all cores for parsing."""
         return self.spread(name, self.read(name))
@@ -39,3 +42,21 @@ class Workspace(Dataset):
         table = self.lake.table(name)
         table.append(self.read(name))
         return table
+
+
+class Selection(Dataset):
+    """Input tables narrowed to one set and one local day, as far as these are given."""
+
+    def __init__(self, spark: SparkSession, folder: str, sensor_set_id: str | None, day: date | None = None):
+        super().__init__(spark, folder)
+        self.sensor_set_id = sensor_set_id
+        self.day = day
+
+    def read(self, name: str, around: date | None = None) -> DataFrame:
+        """The chosen rows of a table."""
+        rows = of_set(super().read(name, around or self.day), self.sensor_set_id)
+        if self.day and name == "daily_weather":
+            return rows.filter(rows["weather_date"] == self.day)
+        if self.day and name in _SHOWN_BY_DAY:
+            return on_local_day(rows, self.read("sensor_sets"), _SHOWN_BY_DAY[name], self.day).select(*rows.columns)
+        return rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
 import tempfile
 import uuid
@@ -23,10 +24,18 @@ SESSION_DEFAULTS = {
     # Readings compress to a few bytes each, so even a small file or shuffle is worth splitting among cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason a file's size understates what broadcasting its rows would take.
+    "spark.sql.sources.fileCompressionFactor": "5",
+    # Rows in order of arrival fall in a few days, and can be written to them without being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Join by hashing rather than sorting once every partition of one side has turned out to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Split the partition of a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution coalesce and split the last stage of a cached plan too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Merge a flooding sensor's session windows before they are shuffled.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Keep streaming state off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,7 +68,8 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as
+    the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -67,7 +77,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="luxfield-"))
+    scratch = tempfile.TemporaryDirectory(prefix="luxfield-", ignore_cleanup_errors=True)
+    atexit.register(scratch.cleanup)
+    context.setCheckpointDir(scratch.name)
     return context.getCheckpointDir()
 
 
@@ -88,14 +100,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``rows`` and keep them for the actions inside the block. Lost partitions are computed again."""
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions inside the block. Lost partitions are computed again.
+
+    Actions that start side by side on an empty cache would each compute it, so they should ``fill`` it first.
+    """
     if rows.is_cached:
         yield rows
         return
     try:
-        # Actions that start side by side on an unfilled cache would each compute it.
-        rows.persist().select().write.format("noop").mode("append").save()
+        rows.persist()
+        if fill:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 
 from luxfield import schemas
 from luxfield.operators.latest import SLOTS
+from luxfield.operators.live import HISTORY_KEYS
 from luxfield.schemas import BOOLEAN, DOUBLE, INT, JSON, LONG, TEXT, TIME, columns
 from luxfield.sources.bookmarks import Bookmark
 from luxfield.sources.table import Layout, Table
@@ -27,6 +28,7 @@ _FIRST_SAMPLE = columns(
 _LIVE_READING = columns(schemas.LIVE_READINGS, arrival=schemas.ARRIVAL)
 _SESSION = columns(session_start=TIME, session_end=TIME, event_count=LONG, next_start=TIME)
 _JUDGED_BODY = columns(schemas.RAW_MESSAGES, payload_bytes=LONG, verdict=TEXT, reading_count=LONG)
+_LAST_VALUES = Layout(schemas.LATEST_STATE, keys=("sensor_id",))
 _REJECTS = Layout(schemas.REJECTS, keys=("source_id", "position", "reason"))
 
 LAYOUTS = {
@@ -83,14 +85,15 @@ LAYOUTS = {
         "hour_start",
     ),
     # Live path
-    "live_readings": Layout(_LIVE_READING, "reading_time", ("sensor_id", "reading_time")),
+    "live_readings": Layout(_LIVE_READING, "reading_time", HISTORY_KEYS, cluster_by=("sensor_id",)),
     "unstored_readings": Layout(_LIVE_READING, "ingestion_time"),
     "latest_state": Layout(
         columns(schemas.LATEST_STATE, precedence=columns(**dict.fromkeys(SLOTS, schemas.ARRIVAL))),
         keys=("sensor_id",),
     ),
-    "latest_by_arrival": Layout(schemas.LATEST_STATE, keys=("sensor_id",)),
-    "published_state": Layout(schemas.LATEST_STATE, keys=("sensor_id",)),
+    "latest_by_arrival": _LAST_VALUES,
+    "polled_state": _LAST_VALUES,
+    "published_state": _LAST_VALUES,
     "change_feed": Layout(
         columns(
             type=TEXT,
@@ -177,13 +180,17 @@ class Lake:
         self.root = str(root).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where something of that name lies in the lake."""
         return f"{self.root}/{name}"
 
     def table(self, name: str) -> Table:
+        """The table with one of the names in ``LAYOUTS``."""
         return Table(self.spark, self.path(name), LAYOUTS[name])
 
     def bookmark(self, job: str) -> Bookmark:
+        """How far an export has got."""
         return Bookmark(self.spark, self.path(f"bookmarks/{job}"))
 
     def checkpoint(self, job: str) -> str:
+        """The checkpoint folder of a streaming job."""
         return self.path(f"checkpoints/{job}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from luxfield import schemas
@@ -24,6 +26,9 @@ INPUT_SCHEMAS = {
     "hourly_weather": schemas.HOURLY_WEATHER,
 }
 
+MESSAGE_TABLES = ("topic_messages", "raw_messages")
+BATCH_BYTES_PER_CORE = 128 << 20
+
 # Spark does not split a scan into smaller parts than this by default.
 SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -39,17 +44,30 @@ class Dataset:
         return None if self.folder.exists(f"{name}.parquet") else Table.find(self.spark, self.folder / name)
 
     def path(self, name: str) -> str:
+        """Where the table lies."""
         return self.folder / (name if self._kept_table(name) else f"{name}.parquet")
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, around: date | None = None) -> DataFrame:
+        """The table. One partitioned by day skips what lies outside the date ``around`` in every time zone."""
         schema = INPUT_SCHEMAS[name]
         if table := self._kept_table(name):
-            return table.read().select(*schema.names)
+            is_narrowed = around and table.layout.time_column
+            days = [str(around + timedelta(days=step)) for step in (-1, 0, 1)] if is_narrowed else None
+            return table.read(days).select(*schema.names)
         return self.spark.read.schema(schema).parquet(self.folder / f"{name}.parquet")
 
-    def stream(self, name: str, **options: str) -> DataFrame:
-        """The table as a stream of its files; ``options`` such as ``maxBytesPerTrigger`` size the batches."""
-        schema = INPUT_SCHEMAS[name]
+    def read_all(self, *names: str) -> list[DataFrame]:
+        """Several tables, in the order named."""
+        return [self.read(name) for name in names]
+
+    def stream(self, name: str) -> DataFrame:
+        """The table as a stream of its files.
+
+        Jobs cache a batch of messages for their several outputs, so a backlog of those comes in portions.
+        """
+        schema, options = INPUT_SCHEMAS[name], {}
+        if name in MESSAGE_TABLES:
+            options["maxBytesPerTrigger"] = str(self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
         if table := self._kept_table(name):
             return table.stream(**options).select(*schema.names)
         # The file source refuses the path of a single file, but accepts a pattern that matches only it.

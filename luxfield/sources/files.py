@@ -24,6 +24,7 @@ class Folder:
         return self._hadoop_path(self / name)
 
     def exists(self, name: str = "") -> bool:
+        """Whether there is such a file or folder."""
         return self._files.exists(self._locate(name))
 
     def size(self, name: str = "") -> int:
@@ -38,6 +39,7 @@ class Folder:
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
     def read_json(self, name: str) -> Any:
+        """The content of a small JSON file."""
         stream = self._files.open(self._locate(name))
         try:
             return json.loads(bytes(stream.readAllBytes()))

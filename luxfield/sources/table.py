@@ -13,7 +13,7 @@ touches, readers never see half a change, and no file is ever overwritten or rem
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from luxfield.operators import keyed
 from luxfield.session import cached, configure
 from luxfield.sources.versions import Versions, draft_name, version_name
 
+# A version's rows lie under one of these names, so that a stream can follow the changes that replaced nothing.
 APPENDED = "appended"
 REWRITTEN = "rewritten"
 
@@ -35,6 +36,9 @@ NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 # Writers per day of a clustered table, before adaptive execution splits the large ones further.
 CLUSTER_LANES = 4
 
+# JSON lines repeat their keys in every record and shrink about tenfold, even at the fastest setting.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -77,10 +81,12 @@ class Layout:
         return (rows.withColumns(lacking) if lacking else rows).selectExpr(*casts)
 
     def describe(self) -> dict:
+        """The layout as it is stored in a manifest."""
         return {**vars(self), "schema": self.schema.jsonValue()}
 
     @classmethod
     def from_description(cls, description: dict) -> Layout:
+        """The reverse of ``describe``."""
         return cls(**{**description, "schema": T.StructType.fromJson(description["schema"])})
 
 
@@ -117,15 +123,21 @@ class Table:
 
     @property
     def path(self) -> str:
+        """The folder that holds all versions."""
         return self._folder.path
 
     def version(self) -> int:
         """How many changes have been published."""
         return self._state().version
 
-    def days(self) -> list[str]:
-        """The days that hold rows."""
-        return sorted(self._state().folders)
+    def last_stamp(self, writer: str) -> int | None:
+        """The greatest number that ``writer`` has stamped a change with."""
+        return self._state().stamps.get(writer)
+
+    def days(self, changed_after: int = 0) -> list[str]:
+        """The days that hold rows, or only those written after the version ``changed_after``."""
+        first_new = version_name(changed_after + 1)
+        return sorted(day for day, folders in self._state().folders.items() if max(folders) >= first_new)
 
     def days_of(self, rows: DataFrame) -> list[str]:
         """The days that ``rows`` fall in. The list is bounded by the calendar, not by the rows."""
@@ -176,7 +188,7 @@ class Table:
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> DataFrame:
         """Add rows without a shuffle, which suits input in order of arrival. Returns the added rows."""
-        return self._scan(self._publish(self._state(), rows, (), stamp, APPENDED, regroup=False))
+        return self._scan(self._publish(self._state(), rows, (), stamp, regroup=False))
 
     def overwrite(
         self,
@@ -185,8 +197,13 @@ class Table:
         stamp: Stamp | None = None,
         regroup: bool = True,
     ) -> None:
-        """Replace the given days, or the whole table. Rows in time order need no ``regroup`` by day."""
+        """Replace the given days, or the whole table. Rows in time order need no ``regroup`` by day.
+
+        A table replaced in full without a stamp, as by a restore, forgets the stamps of its old content.
+        """
         state = self._state()
+        if days is None and stamp is None:
+            state = replace(state, stamps={})
         self._publish(state, rows, state.folders if days is None else days, stamp, regroup=regroup)
 
     def merge(self, rows: DataFrame, combine: Combine, stamp: Stamp | None = None) -> None:
@@ -223,10 +240,10 @@ class Table:
         """Add the rows whose key is not stored yet, and return them. Stored rows never change."""
         state = self._state()
         if not state.folders:
-            return self._scan(self._publish(state, rows, (), None, APPENDED))
+            return self._scan(self._publish(state, rows, (), None))
         with cached(rows):
             missing = keyed.missing_from(rows, self._scan(state.folders_of(self.days_of(rows))), self.layout.keys)
-            return self._scan(self._publish(state, missing, (), None, APPENDED))
+            return self._scan(self._publish(state, missing, (), None))
 
     def compact(self, most_folders: int = 16) -> list[str]:
         """Rewrite the days that appends have spread over many folders, and name them."""
@@ -263,21 +280,17 @@ class Table:
             rows = rows.withColumn("_lane", lane).hint("rebalance", *partitions, "_lane").drop("_lane")
         if layout.cluster_by:
             rows = rows.sortWithinPartitions(*partitions, *layout.cluster_by)
-        rows.write.format(layout.file_format).partitionBy(*partitions).save(self._folder / folder)
+        options = GZIP if layout.file_format == "json" else {}
+        rows.write.format(layout.file_format).partitionBy(*partitions).save(self._folder / folder, **options)
 
     def _publish(
-        self,
-        base: _State,
-        rows: DataFrame,
-        replaced_days: Collection[str],
-        stamp: Stamp | None,
-        kind: str = REWRITTEN,
-        regroup: bool = True,
+        self, base: _State, rows: DataFrame, replaced_days: Collection[str], stamp: Stamp | None, regroup: bool = True
     ) -> list[str]:
         """Write ``rows`` as the version after ``base`` and return the new folders."""
         if base.has_seen(stamp):
             return []
         draft, version = draft_name(), base.version + 1
+        kind = REWRITTEN if base.folders_of(replaced_days) else APPENDED
         self._write(rows, f"{draft}/{kind}", regroup)
         added = {
             day: f"{version_name(version)}/{kind}/{partition}".rstrip("/")
@@ -317,3 +330,14 @@ def rows_after(source: Source, column: str, moment: datetime) -> DataFrame:
 def rows_beside(source: Source, some_rows: DataFrame) -> DataFrame:
     """At least the rows that share a day with ``some_rows``. A table skips its other days."""
     return source.read(source.days_of(some_rows)) if isinstance(source, Table) else source
+
+
+def unseen_days(source: Source, target: Table) -> tuple[DataFrame, Stamp | None]:
+    """The rows of the days that a table has changed since ``target`` last took the stamp that comes with them.
+
+    A plain DataFrame has no history, so all its rows are unseen.
+    """
+    if not isinstance(source, Table):
+        return source, None
+    stamp = Stamp(source.path, source.version())
+    return source.read(source.days(changed_after=target.last_stamp(stamp.writer) or 0)), stamp

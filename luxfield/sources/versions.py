@@ -13,6 +13,7 @@ MANIFEST = "_manifest.json"
 
 
 def version_name(number: int) -> str:
+    """The folder of a version. Names sort as their numbers do."""
     return f"v{number:08d}"
 
 

@@ -11,13 +11,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from luxfield.operators.keyed import missing_from
-from luxfield.operators.live import open_messages
+from luxfield.operators.live import distinct_messages
 from luxfield.sources.table import Stamp, Table
 
 
+def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+
+
+def append_to_folder(stream: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Start appending a stream to plain Parquet, each row once. See ``run_batches`` for ``every``."""
+    return _writer(stream, checkpoint, every).start(folder, "parquet")
+
+
 def run_batches(
     stream: DataFrame,
     checkpoint: str,
@@ -28,22 +37,23 @@ def run_batches(
     """Start calling ``handle(rows, stamp)`` on each batch.
 
     With ``every``, such as ``"1 minute"``, the query keeps running; without, it ends once it has caught up.
+    Rows that come out of Spark's state store must be read even in a replay, or the state would not move on,
+    so their handler should write by key and without the stamp.
     """
 
     def on_batch(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, Stamp(query_id or checkpoint, number))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    return _writer(stream, checkpoint, every).outputMode(output_mode).foreachBatch(on_batch).start()
 
 
 def unseen_messages(deliveries: DataFrame, ledger: Table) -> DataFrame:
-    """The messages whose id ``ledger`` lacks, each once and decoded.
+    """The messages whose id ``ledger`` lacks, each once.
 
     A redelivery repeats the publish time, so only the ledger's days of this batch can hold the original.
     """
-    if ledger.days():
-        deliveries = missing_from(deliveries, ledger.read(ledger.days_of(deliveries)), ["message_id"])
-    return open_messages(deliveries)
+    messages = distinct_messages(deliveries)
+    if not ledger.days():
+        return messages
+    return messages.join(ledger.read(ledger.days_of(deliveries)), "message_id", "left_anti")

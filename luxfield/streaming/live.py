@@ -5,14 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from luxfield.functions.times import wall_clock
 from luxfield.jobs.live import store_history, store_last_values
-from luxfield.operators import feed, keyed, live, status
+from luxfield.operators import feed, live, status
 from luxfield.operators.latest import latest_by_arrival
+from luxfield.operators.messages import decode_deliveries
 from luxfield.session import StepsFailed, cached, run_independently
 from luxfield.sources.catalog import Lake
 from luxfield.sources.table import Stamp
@@ -36,7 +38,7 @@ def classify_statuses(deliveries: DataFrame, lake: Lake, every: str | None = Non
     table = lake.table("status_reports")
 
     def handle(batch: DataFrame, _: Stamp) -> None:
-        table.insert_missing(status.status_reports(live.open_messages(batch)).drop("element"))
+        table.insert_missing(status.status_reports(status.status_messages(batch)))
 
     return run_batches(deliveries, lake.checkpoint("classify_statuses"), handle, every)
 
@@ -46,8 +48,12 @@ def keep_last_values(history: DataFrame, lake: Lake, every: str | None = None) -
 
     One row per sensor is bounded state, so it lives in Spark's state store and only changed rows come out.
     """
-    upsert = lake.table("latest_by_arrival").upsert
-    return run_batches(latest_by_arrival(history), lake.checkpoint("keep_last_values"), upsert, every, "update")
+    table = lake.table("latest_by_arrival")
+
+    def handle(changed: DataFrame, _: Stamp) -> None:
+        table.upsert(changed)
+
+    return run_batches(latest_by_arrival(history), lake.checkpoint("keep_last_values"), handle, every, "update")
 
 
 def publish_changes(
@@ -55,16 +61,14 @@ def publish_changes(
 ) -> StreamingQuery:
     """Append to ``change_feed``, for every batch and set, an update with its full snapshot or a heartbeat.
 
-    The feed is written before the snapshot moves on, so a replayed batch finds the same changes.
+    The feed is written before the published snapshot moves on, so a replayed batch finds the same changes.
     """
-    snapshot, records = lake.table("published_state"), lake.table("change_feed")
+    current, published, records = map(lake.table, ("polled_state", "published_state", "change_feed"))
 
     def handle(changed: DataFrame, stamp: Stamp) -> None:
-        with cached(changed):
-            old = snapshot.read()
-            new = keyed.upsert(old, changed, ["sensor_id"])
-            records.append(feed.poll_records(old, new, clock()), stamp)
-            snapshot.overwrite(new, stamp=stamp)
+        current.upsert(changed)
+        records.append(feed.poll_records(published.read(), current.read(), clock()), stamp)
+        published.overwrite(current.read(), stamp=stamp)
 
     return run_batches(latest_by_arrival(history), lake.checkpoint("publish_changes"), handle, every, "update")
 
@@ -102,16 +106,17 @@ def process_messages(
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
         with (
-            cached(unseen_messages(batch, outcomes).drop("payload_base64")) as messages,
-            cached(live.check_readings(live.message_elements(messages))) as checked,
+            cached(decode_deliveries(unseen_messages(batch, outcomes)).drop("payload_base64")) as messages,
+            cached(live.check_readings(live.message_elements(messages)), fill=True) as checked,
         ):
-            steps = {
-                "outbox": lambda: lake.table("outbox").append(status.notifications(messages), stamp),
-                "log": lambda: lake.table("action_log").append(status.action_log(checked), stamp),
-                "failures": lambda: lake.table("failed_readings").append(live.failed_readings(checked), stamp),
+            outputs = {
+                "outbox": status.notifications(status.may_hold_status(messages)),
+                "action_log": status.action_log(status.signals(checked)),
+                "failed_readings": live.failed_readings(checked),
             }
+            steps = {name: partial(lake.table(name).append, rows, stamp) for name, rows in outputs.items()}
             if store_readings:
-                steps["readings"] = lambda: _store_readings(live.accepted_readings(checked), lake, stamp)
+                steps["readings"] = partial(_store_readings, live.accepted_readings(checked), lake, stamp)
             run_independently(lake.spark, steps)
             outcomes.append(live.message_outcomes(checked), stamp)
 

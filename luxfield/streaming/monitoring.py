@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from luxfield.functions.times import wall_clock
 from luxfield.operators import status
-from luxfield.operators.live import message_elements
 from luxfield.operators.messages import decode_deliveries
 from luxfield.operators.sequences import activity_spans, join_spans
 from luxfield.operators.status import SERIES_KEYS, SILENCE_SECONDS
@@ -31,7 +30,7 @@ def count_pings(deliveries: DataFrame, lake: Lake, every: str | None = None) ->
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
         messages = unseen_messages(batch, ledger)
-        metrics.merge(status.ping_metrics(status.monitored_pings(message_elements(messages))), add_up, stamp)
+        metrics.merge(status.ping_metrics(status.monitored_pings(decode_deliveries(messages))), add_up, stamp)
         ledger.append(messages.select("message_id", "publish_time"), stamp)
 
     return run_batches(deliveries, lake.checkpoint("count_pings"), handle, every)
@@ -85,5 +84,5 @@ def watch_pings(
         _extend_sessions(sessions, batch, SERIES_KEYS, "publish_time", stamp)
         refresh_alerts(lake, clock())
 
-    pings = status.monitored_pings(message_elements(decode_deliveries(deliveries)))
+    pings = status.monitored_pings(decode_deliveries(deliveries))
     return run_batches(pings, lake.checkpoint("watch_pings"), handle, every)

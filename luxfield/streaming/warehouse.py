@@ -21,7 +21,7 @@ def land_messages(deliveries: DataFrame, lake: Lake, every: str | None = None) -
     raw, quarantine = lake.table("raw_messages"), lake.table("rejected_deliveries")
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch):
+        with cached(batch, fill=True):
             landed = batch.filter(F.isnotnull("payload")).withColumnRenamed("publish_time", "ingestion_time")
             rejects = batch.filter(F.isnull("payload")).withColumns(
                 {"source_id": F.col("message_id"), "arrived_at": F.col("publish_time"), "reason": F.lit("undecodable")}
@@ -41,7 +41,7 @@ def clean_messages(messages: DataFrame, lake: Lake, every: str | None = None) ->
     readings, quarantine = lake.table("light_readings"), lake.table("rejected_readings")
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
-        with cached(batch):
+        with cached(batch, fill=True):
             usable = usable_readings(batch).withColumn("last_updated", F.current_timestamp())
             run_independently(
                 lake.spark,
@@ -104,7 +104,7 @@ def downsample_with_marks(readings: DataFrame, lake: Lake, every: str | None = N
     def handle(batch: DataFrame, stamp: Stamp) -> None:
         with (
             cached(marks.candidates(batch)) as candidates,
-            cached(marks.mark_timeline(candidates, known.read())) as timeline,
+            cached(marks.mark_timeline(candidates, known.read()), fill=True) as timeline,
         ):
             accepted, dropped = marks.judge(candidates, timeline)
             run_independently(

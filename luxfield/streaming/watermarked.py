@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import MINUTE, plus_seconds
 from luxfield.operators.keyed import least_row
-from luxfield.operators.live import message_elements
 from luxfield.operators.messages import decode_deliveries
 from luxfield.operators.minutes import SAMPLE_ORDER
 from luxfield.operators.status import SERIES_KEYS, SILENCE_SECONDS, monitored_pings
@@ -51,7 +50,7 @@ def closed_quarter_hours(readings: DataFrame, delay: str) -> DataFrame:
             F.rint(F.avg("light_intensity")).try_cast("long").alias("smoothed_light_intensity"),
         )
         .withColumn("observation_minute", F.col("window.start"))
-        .drop("window")
+        .select("sensor_id", "sensor_set_id", "observation_minute", "minute_count", "smoothed_light_intensity")
     )
 
 
@@ -61,7 +60,7 @@ def first_deliveries(deliveries: DataFrame, delay: str) -> DataFrame:
 
 
 def _pings(deliveries: DataFrame) -> DataFrame:
-    return monitored_pings(message_elements(decode_deliveries(deliveries)))
+    return monitored_pings(decode_deliveries(deliveries))
 
 
 def closed_ping_metrics(deliveries: DataFrame, delay: str) -> DataFrame:

@@ -106,7 +106,8 @@ def _topic_messages(random: Random) -> list:
         seconds = random.randrange(12) * 900 + _mostly(random, 0, 0.001, 59, 450)
         row = delivery(message_id, after(seconds, at("2025-04-09T22:30")), _message_text(random))
         rows.append((*row[:2], _mostly(random, row[2], None, "%%", "//6A", "W10", share=0.1)))
-    return rows + random.sample(rows, 30)
+    retries = [(1000 + n, after(30 * (n % 3), time), payload) for n, (_, time, payload) in enumerate(rows[:12] * 2)]
+    return rows + retries + random.sample(rows, 30)
 
 
 def _light_readings(random: Random) -> list:
@@ -119,7 +120,8 @@ def _light_readings(random: Random) -> list:
             arrived = _mostly(random, min(after(random.choice([0, 300, 900]), moment), at("14:00")), None, at("12:15"))
             clock = _mostly(random, moment, at("1970-01-01T00:00"), at("1969-12-31T23:59:30"), share=0.02)
             clock = _mostly(random, clock, at("2036-02-07T06:28:16"), at("2025-04-10T00:45"), share=0.02)
-            rows.append((sensor, clock, value, _mostly(random, "yard", *SET_IDS), arrived, _mostly(random, moment, None)))
+            home = _mostly(random, "yard", *SET_IDS)
+            rows.append((sensor, clock, value, home, arrived, _mostly(random, moment, None)))
     return rows + random.sample(rows, 100)
 
 
@@ -176,7 +178,7 @@ def _latest_state(random: Random) -> list:
         seen = random.choice([None, at("12:00"), at("11:45"), at("11:44:59.999")])
         values = _metrics(random)
         times = {f"{name}_timestamp": at("11:00:00.25") for name, value in values.items() if value is not None}
-        rows.append({"sensor_id": sensor, "sensor_set_id": random.choice(SET_IDS), "last_seen": seen, **values, **times})
+        rows.append({"sensor_id": sensor, "sensor_set_id": random.choice(SET_IDS), "last_seen": seen} | values | times)
     return rows
 
 

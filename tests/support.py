@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -85,34 +86,48 @@ class Stopped(RuntimeError):
 
 
 @contextmanager
-def stop_before_write(table_name: str, version: int | None = None) -> Iterator[None]:
-    """Stop a job when it has written files for the named table but not yet published them."""
+def _stop_at_write(table_name: str, published: bool) -> Iterator[None]:
     publish = Versions.publish
 
-    def publish_or_stop(versions: Versions, number: int, *rest) -> None:
-        if versions.folder.path.endswith(f"/{table_name}") and version in (None, number):
+    def publish_or_stop(versions: Versions, *arguments) -> None:
+        stops = versions.folder.path.endswith(f"/{table_name}")
+        if published or not stops:
+            publish(versions, *arguments)
+        if stops:
             Stopped.now()
-        publish(versions, number, *rest)
 
     with patch.object(Versions, "publish", publish_or_stop):
         yield
 
 
+def stop_before_write(table_name: str) -> AbstractContextManager[None]:
+    """Stop a job when it has written files for the named table but not yet published them."""
+    return _stop_at_write(table_name, published=False)
+
+
+def stop_after_write(table_name: str) -> AbstractContextManager[None]:
+    """Stop a job right after it has changed the named table."""
+    return _stop_at_write(table_name, published=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change settings that are otherwise at Spark's defaults, for the length of the block."""
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in values:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def json_lines(folder: Path | str) -> list[dict]:
     """Every record in the JSON files that Spark wrote below ``folder``."""
-    return [json.loads(line) for path in Path(folder).rglob("part-*.json") for line in path.read_bytes().splitlines()]
+    plain = [path.read_bytes() for path in Path(folder).rglob("part-*.json")]
+    packed = [gzip.decompress(path.read_bytes()) for path in Path(folder).rglob("part-*.json.gz")]
+    return [json.loads(line) for content in plain + packed for line in content.splitlines()]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

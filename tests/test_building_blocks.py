@@ -56,7 +56,8 @@ def test_runs_do_not_depend_on_chunks(rows, series, chunk_seconds):
         keep=F.col("row_count") > 1,
         chunk_seconds=chunk_seconds,
     )
-    shown = tuples(found.withColumn("end", F.col("last.time")), "key", "first.time", "end", "row_count", "three", "next_start")
+    found = found.withColumn("end", F.col("last.time"))
+    shown = tuples(found, "key", "first.time", "end", "row_count", "three", "next_start")
     assert shown == in_order(run for run in expected if run[3] > 1)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from luxfield.cli import main
 from luxfield.sources.pattern import light_pattern
-from tests.support import at, json_lines, tuples
+from tests.support import assert_same_rows, at, json_lines, tuples
 
 
 def test_the_pattern_starts_each_day_at_local_midnight(spark):
@@ -67,3 +67,27 @@ def test_weather_live_and_housekeeping_commands(run, lake, awkward, awkward_dir,
     run("restore", tmp_path / "snapshots" / "backup_20250409T000000Z")
     assert lake.table("raw_messages").read().count() == len(awkward["raw_messages"])
     assert run("drop-snapshots", "--snapshots", tmp_path / "snapshots", now="2026-01-01").endswith("T000000Z")
+
+
+def test_screened_bodies_go_on_to_cleaning(run, lake, awkward, awkward_dir):
+    for _ in range(2):
+        run("screen", f"{awkward_dir}/raw_messages.parquet")
+    passed, refused = (lake.table(name).read() for name in ("raw_messages", "refused_bodies"))
+    assert passed.count() + refused.count() == len(awkward["raw_messages"])
+    assert passed.filter("ingestion_time IS NULL").isEmpty() and int(run("clean"))
+
+
+def test_streams_follow_a_loaded_topic(spark, run, lake, awkward_dir, tmp_path):
+    run("load", "--data", awkward_dir, "topic_messages")
+    run("stream", "last-values")
+    run("emit", "distinct-messages", "--out", tmp_path / "once")
+    assert lake.table("latest_by_arrival").read().count()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "once")), lake.table("topic_messages").read().distinct())
+
+
+def test_a_query_takes_the_options_that_it_has(run, awkward_dir):
+    assert "reporting_gaps: Every gap" in run("queries")
+    shown = run("query", "daily_weather_display", "--data", awkward_dir, "--set", "yard", "--day", "2025-04-06")
+    assert shown.count("|2025-") == 1 and "|2025-04-06" in shown
+    with pytest.raises(SystemExit, match="does not take --day"):
+        run("query", "fleet_health", "--data", awkward_dir, "--day", "2025-04-06")

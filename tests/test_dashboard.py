@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from luxfield.operators import charts, heatmap, quality
+from luxfield.plans import dashboard
 from luxfield.plans.expected import expected_sql
 from luxfield.sources.datasets import Dataset
 from tests.support import assert_same_rows, at, duck, frame, records, tuples
@@ -27,7 +28,8 @@ def test_a_day_as_a_table_and_as_maps(spark, sets):
         {"frame_time": at("13:00"), "a": 150, "b.2": None},
         {"frame_time": at("14:00"), "a": 250, "b.2": 260},
     ]
-    assert [row.levels for row in charts.frame_maps(docs, sets, DAY, "s").collect()] == [{"a": 150}, {"a": 250, "b.2": 260}]
+    maps = charts.frame_maps(docs, sets, DAY, "s").collect()
+    assert [row.levels for row in maps] == [{"a": 150}, {"a": 250, "b.2": 260}]
 
 
 def test_radiation_is_carried_forward_with_its_nulls(spark, sets):
@@ -38,7 +40,8 @@ def test_radiation_is_carried_forward_with_its_nulls(spark, sets):
         "sensor_set_id string, weather_time timestamp, direct_radiation double, shortwave_radiation double",
         [("s", at(time), *values) for time, *values in hours],
     )
-    series = charts.chart_series(docs, sets, frame(spark, "sensor_id string, sensor_set_id string", [("z", "s")]), hourly)
+    sensors = frame(spark, "sensor_id string, sensor_set_id string", [("z", "s")])
+    series = charts.chart_series(docs, sets, sensors, hourly)
     assert tuples(series, "point_time", "levels", "direct_radiation", "shortwave_radiation") == [
         (at("09:45"), [1], None, None),
         (at("10:00"), [], 30.0, 40.0),
@@ -62,19 +65,18 @@ def test_ties_between_sun_frames(spark, sets, sunrise, sunset, indexes):
 
 def test_drawing_a_chosen_frame(spark, sets):
     spots = [("a", 0.5, 0.5), ("b", 0.5, 2.5), ("blind", 0.5, 1.5)]
-    sensors = frame(
-        spark, "sensor_id string, position_x_ft double, position_y_ft double, sensor_set_id string", [(*s, "s") for s in spots]
-    )
+    placed = "sensor_id string, position_x_ft double, position_y_ft double, sensor_set_id string"
+    sensors = frame(spark, placed, [(*spot, "s") for spot in spots])
     docs = docs_of(spark, ("a", "12:00", 100), ("b", "12:00", 0), ("blind", "12:00", None), ("unlisted", "20:00", 200))
-    raster = heatmap.frame_raster(docs, sensors, sets, "s", at("12:00"))
+    raster = heatmap.rasters_at(docs, sensors, sets, at("12:00"))
     cells = {(row["cell_x"], row["cell_y"]): row for row in records(raster)}
     assert len(cells) == 133 * 33
     assert cells[0, 0]["intensity"] == pytest.approx(400 / 4.25)
     assert [cells[1, 0][name] for name in ("intensity", "red", "green", "blue")] == [50, 87, 91, 76]
-    assert heatmap.frame_raster(docs, sensors, sets, "s", at("20:00")).count() == 0
+    assert heatmap.rasters_at(docs, sensors, sets, at("20:00")).count() == 0
 
 
-SMALL_TILES = heatmap.Grid(block_size=2, tile_seconds=4 * 3600)
+SMALL_TILES = heatmap.Grid(block_size=2, yard_tile_seconds=4 * 3600, block_tile_seconds=4 * 3600)
 IN_SMALL_BLOCKS = {
     "heatmap_field_per_frame": lambda points, *_: heatmap.field_summaries(points, SMALL_TILES),
     "yard_exposure_map": lambda points, *_: heatmap.exposure_map(points, SMALL_TILES),
@@ -93,3 +95,21 @@ def test_splitting_a_yard_into_blocks_changes_nothing(spark, awkward_dir, name):
     assert tuples(points.select("blocks").distinct()) == [(1,), (2,)]
     expected = duck(awkward_dir).sql(expected_sql(name)).to_arrow_table()
     assert_same_rows(IN_SMALL_BLOCKS[name](points, docs, sensors, sets), expected)
+
+
+@pytest.mark.parametrize(
+    "name", ["levels_chart_series", "chart_day_axes", "sunrise_sunset_frames", "heatmap_frame_points"]
+)
+def test_one_set_and_day_is_that_part_of_the_whole(spark, awkward_dir, name):
+    whole = duck(awkward_dir).sql(expected_sql(name))
+    expected = whole.filter("sensor_set_id = 'Yard' AND local_date = '2025-04-06'").to_arrow_table()
+    assert expected.num_rows
+    assert_same_rows(getattr(dashboard, name)(spark, awkward_dir, "Yard", date(2025, 4, 6)), expected)
+
+
+def test_a_day_of_a_kept_table_lists_only_the_days_around_it(spark, awkward_dir, lake):
+    for name in ("level_docs", "sensor_sets"):
+        lake.table(name).append(Dataset(spark, awkward_dir).read(name))
+    found = dashboard.local_day_levels(spark, lake.root)
+    assert_same_rows(found, duck(awkward_dir).sql(expected_sql("local_day_levels")).to_arrow_table())
+    assert all("day=2025-03" in path for path in found.inputFiles() if "level_docs" in path)

@@ -2,10 +2,11 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from luxfield import schemas
-from luxfield.functions import display, times
+from luxfield.functions import display, sun, times
 from luxfield.functions import json_values as J
 from tests.support import at, frame, records
 
@@ -65,19 +66,34 @@ def test_only_whole_strict_documents_are_json(spark):
 
 
 def test_base64_must_be_standard_and_hold_utf8(spark):
-    cases = {"W10=": "[]", "": "", "4piA": "☀"} | dict.fromkeys(["W10", "%%%%", "//6A", "W10=\n", "=W10", None])
+    broken = ["W10", "W10 ", "%%%%", "//6A", "W10=\n", "W1\r\n\r\n0=", "=W10", "Nw==Nw==", "====", None]
+    cases = {"W10=": "[]", "Nw==": "7", "": "", "4piA": "☀"} | dict.fromkeys(broken)
     check(spark, "string", J.decode_base64_text, cases)
 
 
-def test_values_keep_their_json_kind(spark):
-    def of_document(read):
-        return lambda text: read(J.read_json(text, "variant"))
+def check_member(spark, read, cases):
+    """Apply ``read`` to an object that holds each key of ``cases`` as its JSON value under ``k``."""
+    objects = frame(spark, "given string", [(f'{{"k": {given}}}',) for given in cases])
+    parsed = objects.withColumn("object", J.read_json(F.col("given"), "variant"))
+    rows = parsed.withColumn("texts", J.member_texts(F.col("object"), ["k"]))
+    found = records(rows.select(read(J.Members("object", "texts")).alias("result")))
+    assert dict(zip(cases, (row["result"] for row in found), strict=True)) == cases
 
+
+def test_values_keep_their_json_kind(spark):
     no_numbers = dict.fromkeys(['"NaN"', '"1d"', '"0x10"', "1e999", "true", "[1]", '""', "null"])
-    check(spark, "string", of_document(J.lenient_number), {"2e3": 2000, '"-12.5"': -12.5, "20000.0": 20000} | no_numbers)
+    numbers = {"2e3": 2000, "20000.0": 20000, "0.00000001": 1e-8, "0.1234567890123456789": 0.1234567890123456789}
+    check_member(spark, lambda sent: sent.lenient_number("k"), numbers | no_numbers | {'"-12.5"': -12.5})
+    check_member(spark, lambda sent: sent.typed("k", schemas.DOUBLE), numbers | no_numbers | {'"-12.5"': None})
     no_integers = dict.fromkeys(["85.5", '"85"', "true", "4000000000"])
-    check(spark, "string", of_document(lambda value: J.typed_value(value, schemas.INT)), {"-85": -85} | no_integers)
-    check(spark, "string", of_document(J.scalar_text), {'"{x"': "{x", "12": "12", "true": "true", '{"k":1}': None})
+    check_member(spark, lambda sent: sent.typed("k", schemas.INT), {"-85": -85} | no_integers)
+    check_member(spark, lambda sent: sent.scalar("k"), {'"{x"': "{x", "12": "12", "true": "true", '{"k":1}': None})
+
+
+def test_a_string_is_told_from_a_value_that_reads_the_same(spark):
+    values = ["12", "-0.5", "1e20", "1e-20", "0.00000001", "-1e999", "1" * 50, "true", "false", "null", "[]", "{}"]
+    strings = {f'"{text}"': text for text in (*values, "", "Infinity", "lx-1")}
+    check_member(spark, lambda sent: sent.string("k"), dict.fromkeys(values) | strings)
 
 
 def test_display_text(spark):
@@ -85,3 +101,16 @@ def test_display_text(spark):
     check(spark, "double", display.plain_number, {12000.0: "12000", 0.245: "0.245", 1e-5: "0.00001", 2e7: "20000000"})
     check(spark, "double", display.both_temperatures, {22.0: "71.6 °F (22.0 °C)", -17.75: "0.1 °F (-17.8 °C)"})
     check(spark, "double", display.clock_duration, {3661.9: "01:01:01", 86400.0: "00:00:00", None: None})
+
+
+@pytest.mark.parametrize(
+    ("time", "site", "elevation", "azimuth"),
+    [
+        ("2025-03-20T12:07:20", (51.48, 0.0), 38.6, 180.0),
+        ("2025-06-21T06:01:50", (0.0, 0.0), 0.0, 66.6),
+        ("2003-10-17T19:30:30", (39.742, -105.179), 39.9, 194.3),
+    ],
+)
+def test_the_sun_at_an_equinox_noon_a_solstice_sunrise_and_in_autumn(spark, time, site, elevation, azimuth):
+    position = sun.sun_position(times.instant(at(time)), *map(F.lit, site))
+    assert tuple(spark.range(1).select(*position.values()).first()) == pytest.approx((elevation, azimuth), abs=0.1)

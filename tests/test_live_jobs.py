@@ -21,7 +21,14 @@ ARRIVALS = [
     delivery(2, at("12:06"), reading("12:05", light_intensity=None, wifi_dbm=-60, sensor_set_id="", status="")),
     delivery(3, at("12:06"), [reading("12:00", wifi_dbm="weak"), reading("11:00", light_intensity=7)]),
 ]
-LAST_VALUES = ("sensor_set_id", "reading_time", "light_intensity", "light_intensity_timestamp", "battery_percent", "status")
+LAST_VALUES = (
+    "sensor_set_id",
+    "reading_time",
+    "light_intensity",
+    "light_intensity_timestamp",
+    "battery_percent",
+    "status",
+)
 
 
 @pytest.mark.parametrize("batches", [[[0, 1, 2]], [[2], [0], [1], [0]]])
@@ -130,4 +137,5 @@ def test_kafka_records_become_deliveries(spark):
     text = "[" + "1, " * 100 + '"☀"]'
     rows = [(0, 5, at("12:00"), text.encode()), (1, 5, at("12:00"), None)]
     kafka = frame(spark, "partition int, offset long, timestamp timestamp, value binary", rows)
-    assert tuples(live.open_messages(kafka_deliveries(kafka)), "message_id", "payload") == [(5, text), (2**48 + 5, None)]
+    messages = live.open_messages(kafka_deliveries(kafka))
+    assert tuples(messages, "message_id", "payload") == [(5, text), (2**48 + 5, None)]

@@ -56,7 +56,11 @@ def test_a_missing_list_loads_nothing(sites, tmp_path):
 
 def test_backup_and_restore_round_trip(spark, awkward, awkward_dir, sites, lake, tmp_path):
     root = str(tmp_path / "snapshots")
-    paths = {"gone": lake.path("gone"), "sensor_sets": sites.path, "raw_messages": f"{awkward_dir}/raw_messages.parquet"}
+    paths = {
+        "gone": lake.path("gone"),
+        "sensor_sets": sites.path,
+        "raw_messages": f"{awkward_dir}/raw_messages.parquet",
+    }
     report = maintenance.backup_tables(spark, paths, root, NOW)
     messages = len(awkward["raw_messages"])
     assert tuples(report, "table_name", "outcome", "row_count") == [

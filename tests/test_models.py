@@ -54,7 +54,9 @@ def test_small_counts_of_active_sensors_are_exact(spark, data_dir):
 
 
 def test_large_counts_of_active_sensors_are_close_and_ignore_repeats(spark):
-    readings = spark.range(300_000).selectExpr("string(id div 3) AS sensor_id", "timestamp_seconds(id % 3 * 60) AS reading_time")
+    readings = spark.range(300_000).selectExpr(
+        "string(id div 3) AS sensor_id", "timestamp_seconds(id % 3 * 60) AS reading_time"
+    )
     once, twice = (
         tuples(traffic.active_sensors(rows), "active_sensors", "sensor_minutes")
         for rows in (readings.coalesce(1), readings.union(readings).repartition(7))
@@ -65,7 +67,7 @@ def test_large_counts_of_active_sensors_are_close_and_ignore_repeats(spark):
 @pytest.mark.parametrize("limits", [TileLimits(sensors=2), TileLimits(levels=100)])
 def test_zones_of_split_yards(spark, awkward_dir, limits):
     found = zones.light_zones(Dataset(spark, awkward_dir).read("level_docs"), limits)
-    assert_same_rows(found.select("sensor_set_id", "sensor_id", "zone_id", "zone_size"), duck(awkward_dir).sql(expected_sql("light_zones")).to_arrow_table())
+    assert_same_rows(found, duck(awkward_dir).sql(expected_sql("light_zones")).to_arrow_table())
 
 
 @pytest.fixture
@@ -73,7 +75,8 @@ def relay():
     """Twelve sensors that each overlap only with the next, a constant one, and a pair apart from all."""
     random = Random(4)
     sun = [random.randrange(1000, 30000) for _ in range(400)]
-    shifts = {f"r{(7 * n) % 12:02}": range(20 * n, 20 * n + 40) for n in range(12)} | dict.fromkeys("xy", range(300, 319))
+    shifts = {f"r{(7 * n) % 12:02}": range(20 * n, 20 * n + 40) for n in range(12)}
+    shifts |= dict.fromkeys("xy", range(300, 319))
     rows = [
         (sensor, after(900 * step), round(sun[step] * (1 + n / 10) * random.uniform(0.98, 1.02)), "s")
         for n, (sensor, steps) in enumerate(shifts.items())
@@ -105,7 +108,8 @@ def least_squares_gains(rows):
         target.append(logs - logs.mean())
         counts += indicators.sum(axis=0)
     gains = np.exp(np.linalg.lstsq(np.vstack(design), np.concatenate(target), rcond=1e-10)[0])
-    return [(*key, count, pytest.approx(gain, rel=1e-8)) for key, count, gain in zip(sensors, counts, gains, strict=True)]
+    solved = zip(sensors, counts, gains, strict=True)
+    return [(*key, count, pytest.approx(gain, rel=1e-8)) for key, count, gain in solved]
 
 
 @pytest.mark.parametrize("limits", [TileLimits(), TileLimits(sensors=3)])
@@ -155,7 +159,8 @@ def test_clusters_are_settled_and_repeatable(spark, data_dir, lake):
 
 
 def test_there_are_no_more_clusters_than_distinct_profiles(spark):
-    rows = [("a", at("08:00"), 5, "s"), ("b", at("08:00"), 9, "s"), ("c", at("16:00"), 1, "s"), ("dark", at("08:00"), 0, "s")]
+    levels = [("a", "08:00", 5), ("b", "08:00", 9), ("c", "16:00", 1), ("dark", "08:00", 0)]
+    rows = [(sensor, at(time), level, "s") for sensor, time, level in levels]
     shapes = profiles.day_profiles(frame(spark, "level_docs", rows), frame(spark, "sensor_sets", [("s",)]))
     members, means = profiles.cluster_profiles(shapes)
     a, b, c = (cluster for _, cluster in tuples(members, "sensor_id", "cluster_id"))
@@ -183,7 +188,9 @@ def test_imputation_keeps_known_levels_and_skips_clock_jumps(spark, data_dir):
     assert_same_rows(filled.filter("NOT is_imputed").select(*docs.columns), docs.dropna(subset=LEVEL))
     assert filled.count() == filled.select("sensor_id", "observation_minute").distinct().count()
     year = F.year("observation_minute").alias("year")
-    spans = docs.groupBy(year).agg(F.min("observation_minute").alias("first"), F.max("observation_minute").alias("last"))
+    spans = docs.groupBy(year).agg(
+        F.min("observation_minute").alias("first"), F.max("observation_minute").alias("last")
+    )
     dated = filled.select("observation_minute", year).join(spans, "year", "left")
     assert dated.filter("(observation_minute BETWEEN first AND last) IS NOT TRUE").isEmpty()
     assert filled.filter(f"is_imputed AND ({LEVEL} IS NULL OR {LEVEL} < 0)").isEmpty()
@@ -203,7 +210,10 @@ def test_a_failed_sensor_is_filled_only_while_it_is_listed(spark):
 def test_planted_faults_are_visited_first(spark):
     random = Random(6)
     sun = [random.uniform(50, 900) for _ in range(48)]
-    hourly = [{"weather_time": after(3600 * n), "sensor_set_id": "s", "shortwave_radiation": w} for n, w in enumerate(sun)]
+    hourly = [
+        {"weather_time": after(3600 * hour), "sensor_set_id": "s", "shortwave_radiation": watts}
+        for hour, watts in enumerate(sun)
+    ]
     docs, history = [("only levels", after(0), None, None)], [("only history", after(0), None, after(0))]
     for sensor in [*anomalies.SYMPTOMS, *map(str, range(30))]:
         gain = 5 if sensor == "light_too_dim" else random.uniform(55, 65)

@@ -1,5 +1,7 @@
 """Every ready-made query against its independent statement in SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from luxfield.plans.directory import named_queries
@@ -7,12 +9,25 @@ from luxfield.plans.expected import expected_sql, names_with_sql
 from tests.support import assert_same_rows, duck
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The result of every selected case. One small query leaves most cores idle, so several run side by side."""
+
+    def compute(name, data_dir):
+        return named_queries()[name](spark, data_dir).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compute, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", names_with_sql())
-def test_query_equals_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = duck(data_dir).sql(expected_sql(name)).to_arrow_table()
-    assert_same_rows(named_queries()[name](spark, data_dir), expected)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_query_equals_its_sql(results, request, name, tables):
+    expected = duck(request.getfixturevalue(tables)).sql(expected_sql(name)).to_arrow_table()
+    assert_same_rows(results[name, tables].result(), expected)
     assert expected.num_rows or tables == "empty_dir"
 
 

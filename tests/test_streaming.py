@@ -11,9 +11,9 @@ from luxfield.plans import streams, workspace
 from luxfield.plans.expected import expected_sql
 from luxfield.sources.datasets import INPUT_SCHEMAS, Dataset
 from luxfield.streaming import live, monitoring, watermarked
-from tests.support import arrow_table, assert_same_rows, at, delivery, duck, stop_before_write, tuples
+from tests.support import arrow_table, assert_same_rows, at, delivery, duck, stop_after_write, stop_before_write, tuples
 
-# Each query with its input, and the table whose second write fails.
+# Each query with its input, and the table at whose writes it is stopped.
 INTERRUPTIONS = [
     ("land_topic_messages", "topic_messages", "rejected_deliveries"),
     ("stream_clean_readings", "raw_messages", "rejected_readings"),
@@ -53,7 +53,7 @@ def inbox(spark, tmp_path):
 
 @pytest.fixture
 def run_in_pieces(spark, awkward, inbox, lake, monkeypatch):
-    """Run a query on one lake after each third of its input, failing once during the second."""
+    """Run a query on one lake after each third of its input, stopping once before a write and once after."""
     monkeypatch.setattr(workspace, "work_folder", lambda _: lake.root)
     inbox.add("hourly_weather", awkward["hourly_weather"])
 
@@ -61,10 +61,10 @@ def run_in_pieces(spark, awkward, inbox, lake, monkeypatch):
         query, rows = getattr(streams, name), Random(5).sample(awkward[table], len(awkward[table]))
         if name == "stream_per_sensor_marks":
             rows.sort(key=lambda row: row[4] or at("12:00"))
-        for piece in range(3):
+        for piece, stop in enumerate((None, stop_before_write, stop_after_write)):
             inbox.add(table, rows[piece * len(rows) // 3 : (piece + 1) * len(rows) // 3])
-            if piece == 1:
-                with stop_before_write(failing), pytest.raises(StreamingQueryException, match="stopped on purpose"):
+            if stop:
+                with stop(failing), pytest.raises(StreamingQueryException, match="stopped on purpose"):
                     query(spark, str(inbox.folder))
             result = query(spark, str(inbox.folder))
         return result

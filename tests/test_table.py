@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from luxfield.functions.times import EPOCH
 from luxfield.sources.table import Stamp, Table, rows_after

@@ -17,12 +17,17 @@ def sample(time, value, **others):
     return {"sensor_id": "a", "timestamp": f"2025-04-07T{time}Z", "light_intensity": value, **others}
 
 
+def minutes_of(spark, rows):
+    return frame(spark, "minute_readings", [("a", at(time), value, "s", at(written)) for time, value, written in rows])
+
+
 @pytest.fixture
 def raw(spark):
+    unusable = [sample("12:01:00", None), sample("12:01:00", 1, sensor_id={"k": 1}), sample("bad", 1)]
     rows = [
         (json.dumps([sample("12:00:10", 1.5, sensor_set_id="s"), 5, "x", None]), at("12:05")),
         (json.dumps([sample("12:00:25", "12.5")]), at("12:05")),
-        (json.dumps([sample("12:01:00", None), sample("12:01:00", 1, sensor_id={"k": 1}), sample("bad", 1)]), at("12:06")),
+        (json.dumps(unusable), at("12:06")),
         (json.dumps(sample("12:02:00", 1)), at("12:07")),
         ("[{bad", at("12:07")),
         (json.dumps([sample("12:03:00", 3)]), None),
@@ -113,7 +118,7 @@ def test_backfill_recovers_what_a_mark_shut_out(spark, lake):
 @pytest.mark.parametrize(("whole_buckets", "level"), [(False, 9), (True, 4)])
 def test_a_partly_changed_quarter_hour(spark, lake, whole_buckets, level):
     rows = [("12:00", 1.0, "12:15"), ("12:01", 2.0, "12:15"), ("12:14", 9.0, "12:30")]
-    source = frame(spark, "minute_readings", [("a", at(time), value, "s", at(written)) for time, value, written in rows])
+    source = minutes_of(spark, rows)
     store, bookmark = lake.table("level_docs"), lake.bookmark("levels")
     bookmark.store(at("12:15"), 1, NOW)
     exports.export_levels(source, store, bookmark, NOW, whole_buckets)
@@ -122,7 +127,7 @@ def test_a_partly_changed_quarter_hour(spark, lake, whole_buckets, level):
 
 def test_the_level_bookmark_moves_only_after_the_documents(spark, lake, monkeypatch):
     rows = [("12:00", 100.5, "12:15"), ("12:15", 101.5, "12:30"), ("12:30", None, "12:45")]
-    source = frame(spark, "minute_readings", [("a", at(time), value, "s", at(written)) for time, value, written in rows])
+    source = minutes_of(spark, rows)
     store, bookmark = lake.table("level_docs"), lake.bookmark("levels")
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(Bookmark, "store", Stopped.now)
@@ -137,7 +142,8 @@ def test_the_level_bookmark_moves_only_after_the_documents(spark, lake, monkeypa
 
 def test_a_page_takes_all_ties_of_its_last_row(spark):
     written = {"a": "12:15", "b": "12:30", "c": "12:30", "d": "12:30", "e": "12:45"}
-    source = frame(spark, "minute_readings", [(name, at("12:00"), 1.0, None, at(time)) for name, time in written.items()])
+    rows = [(sensor, at("12:00"), 1.0, None, at(time)) for sensor, time in written.items()]
+    source = frame(spark, "minute_readings", rows)
     page = documents.next_level_page(minutes.dated_quarter_hours(source), page_size=2)
     assert tuples(page, "sensor_id", "in_plain_page") == [("a", True), ("b", True), ("c", False), ("d", False)]
 
@@ -149,3 +155,22 @@ def test_paged_exports_end_with_every_document(spark, lake):
     source.append(frame(spark, "minute_readings", rows))
     runs = [exports.export_levels(source, store, lake.bookmark("levels"), NOW, True, page_size=2) for _ in range(3)]
     assert runs == [3, 1, 0] and store.read().count() == 4
+
+
+def test_downsampling_a_table_reads_only_the_days_written_since(spark, lake):
+    source, target = lake.table("light_readings"), lake.table("minute_readings")
+
+    def run(now, *samples):
+        if samples:
+            source.append(frame(spark, "light_readings", [(sensor, at(time), 1.0) for sensor, time in samples]))
+        warehouse.downsample_new_readings(source, target, at(now))
+        return tuples(target.read(), "sensor_id", "observation_minute", "last_updated")
+
+    sunday = ("a", at("2025-04-06T12:00"), at("13:00"))
+    assert run("13:00", ("a", "2025-04-06T12:00:10")) == [sunday]
+    others = [("b", at("12:00"), at("14:00")), ("c", at("2025-01-01T08:00"), at("14:00"))]
+    late = ("a", "2025-01-01T08:00:10")
+    assert run("14:00", ("b", "12:00:10"), ("c", "2025-01-01T08:00:10"), late) == [sunday, *others]
+    assert run("15:00") == [sunday, *others]
+    target.overwrite(frame(spark, "minute_readings", []))
+    assert len(run("16:00")) == 4

@@ -13,7 +13,12 @@ from luxfield.session import StepsFailed
 from tests.support import at, frame, records, stop_before_write, tuples
 
 NOW = at("2025-04-10T01:00")
-ONE_DAY = {"time": ["2025-04-07"], "sunrise": ["none"], "sunset": ["2025-04-08T01:45"], **dict.fromkeys(DAILY_NUMBERS, [None])}
+ONE_DAY = {
+    "time": ["2025-04-07"],
+    "sunrise": ["none"],
+    "sunset": ["2025-04-08T01:45"],
+    **{name: [None] for name in DAILY_NUMBERS},
+}
 THREE_HOURS = {"time": ["2025-04-07T00:00", "bad", "2025-04-07T02:00"], "temperature_2m": [1.0, 2.0]}
 
 
@@ -110,5 +115,5 @@ def test_only_an_export_by_update_time_carries_corrections(spark, hourly, lake,
 def test_looking_up_one_set_and_day(daily, hourly, sets):
     day = weather_views.daily_view(daily, sets, "s", date(2025, 4, 6))
     assert tuples(day, "sunrise", "sunset") == [("6:05:00 AM (America/Chicago)", "N/A")]
-    hours = records(weather_views.hourly_view_of_day(hourly, sets, "s", date(2025, 4, 7)))
+    hours = records(weather_views.hourly_view(hourly, sets, "s", date(2025, 4, 7)))
     assert [hour["local_clock"] for hour in hours] == ["00:00", "23:00", "23:30"]
