@@ -21,6 +21,7 @@ from luxfield.session import build_session
 from luxfield.sources import pattern, topic
 from luxfield.sources.catalog import LAYOUTS, Lake
 from luxfield.sources.datasets import INPUT_SCHEMAS, Dataset
+from luxfield.sources.responses import read_response_files
 from luxfield.sources.table import Stamp
 from luxfield.streaming import live as live_streams
 from luxfield.streaming import monitoring, watermarked
@@ -175,10 +176,13 @@ def export_levels(lake: Lake, args: Namespace):
     return exports.export_levels(minutes, store, lake.bookmark("levels"), args.now, args.whole_buckets, args.page_size)
 
 
-@command(DATA, GRAINS)
+@command(DATA, GRAINS, ("--files", {"help": "read the responses from sensor_set_id=<set>/*.json in this folder"}))
 def import_weather(lake: Lake, args: Namespace):
     """Merge landed weather responses into the weather tables."""
-    responses = _inputs(lake, args).read("weather_responses")
+    if args.files:
+        responses = read_response_files(lake.spark, args.files)
+    else:
+        responses = _inputs(lake, args).read("weather_responses")
     return weather.import_weather(responses, lake.table("sensor_sets").read(), lake, args.grains)
 
 

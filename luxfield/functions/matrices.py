@@ -9,15 +9,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def numbers(tile: pa.Table, name: str) -> np.ndarray:
-    """A column without nulls as doubles."""
-    return tile[name].to_numpy().astype(np.float64, copy=False)
-
-
-def distinct(tile: pa.Table, name: str) -> tuple[pa.Array, np.ndarray]:
+def distinct(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """A column's distinct values in order, and each row's index among them."""
-    values = pc.unique(tile[name]).sort()
-    return values, pc.index_in(tile[name], value_set=values).to_numpy()
+    values = pc.unique(column).sort()
+    return values, pc.index_in(column, value_set=values).to_numpy()
 
 
 def scatter(shape: tuple[int, ...], indexes: tuple[np.ndarray, ...], values: np.ndarray | float) -> np.ndarray:

@@ -14,6 +14,8 @@ from datetime import UTC, datetime, timedelta
 from functools import partial
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -94,16 +96,28 @@ def drop_old_snapshots(
     return [folder / name for name in expired]
 
 
+def _working_rows(spark: SparkSession, path: str) -> int | None:
+    """How many rows a working table has: 0 if it is missing, None if its files cannot be read."""
+    table = Table.find(spark, path)
+    try:
+        return table.read().count() if table else 0
+    except (PySparkException, Py4JJavaError):
+        log.warning("%s cannot be read", path)
+        return None
+
+
 def restore_tables(spark: SparkSession, snapshot: str, target_root: str) -> DataFrame:
-    """Replace the tables under ``target_root`` by their copies in ``snapshot``, creating missing ones."""
+    """Replace the tables under ``target_root`` by their copies in ``snapshot``, however damaged or missing.
+
+    Reports each table's rows before and after.
+    """
     folder = Folder(configure(spark), snapshot)
     if folder.exists(DROPPED) or not folder.exists(MANIFEST):
         raise FileNotFoundError(f"{snapshot} is no snapshot, or has been dropped")
 
     def restore(name: str) -> tuple[str, int, int]:
         path = f"{str(target_root).rstrip('/')}/{name}"
-        rows, damaged = spark.read.parquet(folder / name), Table.find(spark, path)
-        rows_before = damaged.read().count() if damaged else 0
+        rows, rows_before = spark.read.parquet(folder / name), _working_rows(spark, path)
         table = Table(spark, path, replace(LAYOUTS.get(name, Layout(rows.schema)), schema=rows.schema))
         table.overwrite(rows, regroup=False)
         return name, rows_before, table.read().count()

@@ -9,45 +9,35 @@ means: of the log gains on the left, of the log levels on the right.
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luxfield.functions.matrices import distinct, least_connected, numbers, row_slices, scatter
-from luxfield.models.yards import FRAMES_PER_MATRIX, TileLimits, lit_levels, split_by_size
+from luxfield.functions.matrices import least_connected
+from luxfield.models.yards import SENSOR_KEYS, USUAL_LIMITS, TileLimits, lit_series, split_by_size
 from luxfield.operators.charts import FRAME_KEYS
 from luxfield.operators.components import connected_components
 from luxfield.operators.joins import lookup
+from luxfield.operators.tiles import Tile, per_tile, unpack_levels
 from luxfield.session import materialize
 
-SENSOR_KEYS = ["sensor_set_id", "sensor_id"]
-
 # Iteration ends when no log gain is off by more than this, given the others.
 TOLERANCE = 1e-11
 MOST_ITERATIONS = 10_000
 
 
-def _gains_of_yard(tile: pa.Table) -> pa.Table:
-    (_, frame), (sensors, sensor) = distinct(tile, "frame_time"), distinct(tile, "sensor_id")
-    size, count = np.bincount(frame), len(sensors)
-    logs = np.log(numbers(tile, "level"))
+def _gains_of_yard(tile: Tile) -> dict:
+    frame, sensor = tile.frame, tile.sensor
+    size, logs = np.bincount(frame), np.log(tile.level)
     deviations = np.bincount(sensor, logs - (np.bincount(frame, logs) / size)[frame])
-    overlap = np.zeros((count, count))
-    for rows in row_slices(frame, FRAMES_PER_MATRIX):
-        at = (frame[rows] % FRAMES_PER_MATRIX, sensor[rows])
-        shares = scatter((at[0].max() + 1, count), at, size[frame[rows]] ** -0.5)
-        overlap += shares.T @ shares
+    overlap = sum(shares.T @ shares for shares in tile.matrix_parts(size[frame] ** -0.5))
     roots = least_connected(overlap > 0)
     # Adding each connected group's sum of log gains to its equations pins that sum to zero.
     system = np.diag(np.bincount(sensor)) - overlap + np.equal.outer(roots, roots)
-    doc_count = np.bincount(sensor[size[frame] > 1], minlength=count)
-    gains = {
-        "sensor_set_id": pa.repeat(tile["sensor_set_id"][0], count),
-        "sensor_id": sensors,
-        "doc_count": doc_count,
+    return {
+        "sensor_id": tile.sensors,
+        "doc_count": np.bincount(sensor[size[frame] > 1], minlength=len(tile.sensors)),
         "gain": np.exp(np.linalg.solve(system, deviations)),
     }
-    return pa.table(gains).filter(doc_count > 0)
 
 
 def _summed_deviations(valued: DataFrame, value: str, name: str) -> DataFrame:
@@ -111,12 +101,12 @@ def _gains_of_large_yards(levels: DataFrame) -> DataFrame:
     return lookup(solved, centres, group_keys).select(*SENSOR_KEYS, "doc_count", gain.alias("gain"))
 
 
-def sensor_gains(docs: DataFrame, limits: TileLimits = TileLimits()) -> DataFrame:
+def sensor_gains(docs: DataFrame, limits: TileLimits = USUAL_LIMITS) -> DataFrame:
     """Per set and sensor, its gain; the gains of sensors connected by shared frames multiply to one.
 
     A yard within ``limits`` is solved directly in one task, a larger one by distributed iteration.
     """
-    small, large = split_by_size(lit_levels(docs), limits)
-    schema = "sensor_set_id string, sensor_id string, doc_count long, gain double"
-    gains = small.groupBy("sensor_set_id").applyInArrow(_gains_of_yard, schema)
-    return gains if large is None else gains.unionByName(_gains_of_large_yards(large))
+    small, large = split_by_size(materialize(lit_series(docs)), limits)
+    solved = per_tile(small, [], _gains_of_yard, "sensor_id string, doc_count long, gain double")
+    gains = solved.filter(F.col("doc_count") > 0)
+    return gains if large is None else gains.unionByName(_gains_of_large_yards(unpack_levels(large)))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import DAY, HOUR, QUARTER_HOUR, floor_time, plus_seconds, seconds_between, slot_of_day
 from luxfield.models.prediction import quarter_hour_radiation, with_next_radiation
+from luxfield.models.yards import SENSOR_KEYS
 from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import lookup
@@ -19,7 +20,6 @@ from luxfield.operators.quality import CLOCK_JUMP_SECONDS
 from luxfield.operators.sequences import find_runs, one_step_apart, sessions
 from luxfield.session import materialize
 
-SENSOR_KEYS = ["sensor_set_id", "sensor_id"]
 MOMENT_KEYS = ["sensor_set_id", "observation_minute"]
 
 # Added to both sides of a ratio to keep it near one in the dark.

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from luxfield.operators.charts import LEVEL
 from luxfield.operators.exposure import LIT_LUX
 from luxfield.operators.joins import BLOCK_SIZE
+from luxfield.operators.tiles import pack_levels
 from luxfield.session import materialize
 
-# Frames per dense matrix inside a tile, which bounds its memory however long the history is.
-FRAMES_PER_MATRIX = 2048
+SENSOR_KEYS = ["sensor_set_id", "sensor_id"]
 
 
 @dataclass(frozen=True)
@@ -24,24 +24,24 @@ class TileLimits:
     levels: int = 2_000_000
 
 
-def lit_levels(docs: DataFrame) -> DataFrame:
-    """The daylight levels of sensors that name a set."""
-    lit = docs.filter(F.isnotnull("sensor_set_id") & (F.col(LEVEL) >= LIT_LUX))
-    return lit.select(
-        "sensor_set_id", "sensor_id", F.col("observation_minute").alias("frame_time"), F.col(LEVEL).alias("level")
-    )
+USUAL_LIMITS = TileLimits()
+
+
+def lit_series(docs: DataFrame) -> DataFrame:
+    """The packed daylight levels of sensors that name a set."""
+    return pack_levels(docs.filter(F.col(LEVEL) >= LIT_LUX))
 
 
-def split_by_size(levels: DataFrame, limits: TileLimits) -> tuple[DataFrame, DataFrame | None]:
-    """The levels of yards that fit one tile, and those of the others, if any, with their number of ``blocks``."""
-    tiles = F.greatest(F.count("*") / limits.sensors, F.sum("count") / limits.levels)
+def split_by_size(series: DataFrame, limits: TileLimits) -> tuple[DataFrame, DataFrame | None]:
+    """The series of yards that fit one tile, and those of the others, if any, with their number of ``blocks``."""
+    tiles = F.greatest(F.count("*") / limits.sensors, F.sum("levels") / limits.levels)
     large = materialize(
-        levels.groupBy("sensor_set_id", "sensor_id")
-        .count()
+        series.groupBy(*SENSOR_KEYS)
+        .agg(F.sum(F.size("points")).alias("levels"))
         .groupBy("sensor_set_id")
         .agg(F.ceil(tiles).cast("int").alias("blocks"))
         .filter(F.col("blocks") > 1)
     )
     if large.isEmpty():
-        return levels, None
-    return levels.join(large, "sensor_set_id", "left_anti"), levels.join(large, "sensor_set_id")
+        return series, None
+    return series.join(large, "sensor_set_id", "left_anti"), series.join(large, "sensor_set_id")

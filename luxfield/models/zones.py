@@ -3,31 +3,32 @@
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from luxfield.functions.matrices import distinct, least_connected, numbers, row_slices, scatter
-from luxfield.models.yards import FRAMES_PER_MATRIX, TileLimits, lit_levels, split_by_size
+from luxfield.functions.matrices import least_connected
+from luxfield.models.yards import SENSOR_KEYS, USUAL_LIMITS, TileLimits, lit_series, split_by_size
 from luxfield.operators.components import connected_components
 from luxfield.operators.joins import block_of, in_block_pairs, lookup
+from luxfield.operators.tiles import Tile, per_tile
+from luxfield.session import materialize
 
 # Two sensors are linked if they correlate this well over at least this many shared frames.
 LEAST_CORRELATION = 0.9
 LEAST_SHARED_FRAMES = 20
 
+_ZONES = "sensor_id string, zone_id string, zone_size long"
 
-def _links(frame: np.ndarray, sensor: np.ndarray, level: np.ndarray, sensors: int) -> np.ndarray:
+
+def _links(tile: Tile) -> np.ndarray:
     """Which sensors are linked. Entry (i, j) of each sum covers the frames that both i and j reported."""
+    sensors = len(tile.sensors)
     floor = np.full(sensors, np.inf)
-    np.minimum.at(floor, sensor, level)
-    # Whole numbers stay whole, so the sums are exact and a constant series has no variance at all.
-    level = level - floor[sensor]
+    np.minimum.at(floor, tile.sensor, tile.level)
     shared, total, squares, products = np.zeros((4, sensors, sensors))
-    for rows in row_slices(frame, FRAMES_PER_MATRIX):
-        at = (frame[rows] % FRAMES_PER_MATRIX, sensor[rows])
-        shape = (at[0].max() + 1, sensors)
-        present, values = scatter(shape, at, 1.0), scatter(shape, at, level[rows])
+    # Counting each series from one keeps the sums small, whole and exact, and leaves zero for a missing level.
+    for values in tile.matrix_parts(tile.level - floor[tile.sensor] + 1):
+        present = np.sign(values)
         shared += present.T @ present
         total += values.T @ present
         squares += (values**2).T @ present
@@ -38,33 +39,30 @@ def _links(frame: np.ndarray, sensor: np.ndarray, level: np.ndarray, sensors: in
     return (shared >= LEAST_SHARED_FRAMES) & (spread > 0) & (covariance >= LEAST_CORRELATION * spread)
 
 
-def _zones_of_tile(tile: pa.Table) -> pa.Table:
-    (_, frame), (sensors, sensor) = distinct(tile, "frame_time"), distinct(tile, "sensor_id")
-    roots = least_connected(_links(frame, sensor, numbers(tile, "level"), len(sensors)))
-    return pa.table(
-        {
-            "sensor_set_id": pa.repeat(tile["sensor_set_id"][0], len(sensors)),
-            "sensor_id": sensors,
-            "zone_id": sensors.take(roots),
-            "zone_size": np.bincount(roots)[roots],
-        }
-    )
+def _zones_of_tile(tile: Tile) -> dict:
+    roots = least_connected(_links(tile))
+    return {"sensor_id": tile.sensors, "zone_id": tile.sensors.take(roots), "zone_size": np.bincount(roots)[roots]}
+
 
+def _zones_of_large_yards(series: DataFrame) -> DataFrame:
+    """Blocks of sensors meet two at a time, and the zones found there are connected afterwards."""
+    paired = in_block_pairs(series.withColumn("block", block_of("sensor_id")))
+    parts = per_tile(paired, ["block_pair"], _zones_of_tile, _ZONES)
+    joined = connected_components(parts, "sensor_set_id", "sensor_id", "zone_id").withColumnRenamed("root", "zone_id")
+    zone_keys = ["sensor_set_id", "zone_id"]
+    return lookup(joined, joined.groupBy(*zone_keys).agg(F.count("*").alias("zone_size")), zone_keys)
 
-def light_zones(docs: DataFrame, limits: TileLimits = TileLimits()) -> DataFrame:
+
+def light_zones(docs: DataFrame, limits: TileLimits = USUAL_LIMITS) -> DataFrame:
     """Per set and sensor, its zone, named after the zone's least sensor, and the zone's size.
 
     Correlations are matrix products inside a tile, and a tile gives one row per sensor, never one per pair.
-    The blocks of a yard too large for one tile meet two at a time, and their zones are then connected.
+    A sensor with too few levels for any link is a zone of its own and enters no tile.
     """
-    schema = "sensor_set_id string, sensor_id string, zone_id string, zone_size long"
-    small, large = split_by_size(lit_levels(docs), limits)
-    zones = small.groupBy("sensor_set_id").applyInArrow(_zones_of_tile, schema)
-    if large is None:
-        return zones
-    tiles = in_block_pairs(large.withColumn("block", block_of("sensor_id"))).select(*small.columns, "block_pair")
-    parts = tiles.groupBy("sensor_set_id", "block_pair").applyInArrow(_zones_of_tile, schema)
-    joined = connected_components(parts, "sensor_set_id", "sensor_id", "zone_id").withColumnRenamed("root", "zone_id")
-    zone_keys = ["sensor_set_id", "zone_id"]
-    sizes = joined.groupBy(*zone_keys).agg(F.count("*").alias("zone_size"))
-    return zones.unionByName(lookup(joined, sizes, zone_keys))
+    levels = F.sum(F.size("points")).over(Window.partitionBy(*SENSOR_KEYS))
+    series = materialize(lit_series(docs).withColumn("can_link", levels >= LEAST_SHARED_FRAMES))
+    alone = {"zone_id": F.col("sensor_id"), "zone_size": F.lit(1)}
+    loners = series.filter(~F.col("can_link")).select(*SENSOR_KEYS).distinct().withColumns(alone)
+    small, large = split_by_size(series.filter("can_link"), limits)
+    zones = per_tile(small, [], _zones_of_tile, _ZONES).unionByName(loners)
+    return zones if large is None else zones.unionByName(_zones_of_large_yards(large))

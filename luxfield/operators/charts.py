@@ -130,7 +130,7 @@ def frame_points(
         numbered_frames(docs, sensor_sets), map_positions(sensors), "sensor_set_id", "sensor_id", block_size
     )
     readings = docs.withColumnsRenamed({"observation_minute": "frame_time", LEVEL: "light_level"})
-    return places.join(readings.withColumn("found", F.lit(True)).hint("merge"), keys, "left").select(
+    return places.join(readings.withColumn("found", F.lit(True)), keys, "left").select(
         *keys, "local_date", "frame_index", "x", "y", "light_level", F.isnotnull("found").alias("has_marker")
     )
 

@@ -76,8 +76,8 @@ def update_records(
     ends = numbered.select("sensor_set_id", F.col("poll_time").alias("next_poll"), F.col("number").alias("end"))
     numbers = F.sequence("first_number", F.coalesce(F.col("end") - 1, "last_number"))
     members = (
-        sighted.join(starts, ["sensor_set_id", "poll_time"])
-        .join(ends, ["sensor_set_id", "next_poll"], "left")
+        sighted.join(ends, ["sensor_set_id", "next_poll"], "left")
+        .join(starts, ["sensor_set_id", "poll_time"])
         .withColumn("reading", F.struct("sensor_id", iso_text("last_seen").alias("last_seen")))
         .select("sensor_set_id", "reading", F.explode(numbers).alias("number"))
     )

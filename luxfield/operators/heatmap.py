@@ -1,9 +1,8 @@
 """Light maps: inverse-distance interpolation of each frame's levels over the yard.
 
-A frame's field is two matrix products, weighted levels over weights, so Spark cuts the points into tiles
-of one set, one span of time and one block of sensors, and NumPy multiplies within each tile. An ordinary
-yard fits one block and is finished there. For a larger set the tiles' sums are added up across blocks,
-so no task ever holds more than a tile.
+A frame's field is two matrix products, weighted levels over weights. They are taken in tiles of one set,
+one span of time and one block of sensors. An ordinary yard fits one block and is finished there. For a
+larger set the tiles' sums are added up across blocks, so no task ever holds more than a tile.
 """
 
 from __future__ import annotations
@@ -13,13 +12,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from luxfield.functions.matrices import distinct, list_column, numbers, scatter
+from luxfield.functions.matrices import list_column
 from luxfield.functions.times import DAY, QUARTER_HOUR, instant, plus_seconds, slot_of_day
 from luxfield.operators.charts import (
     DAY_KEYS,
@@ -34,6 +30,7 @@ from luxfield.operators.exposure import BRIGHT_LUX, FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import BLOCK_SIZE, in_block_pairs, in_blocks
 from luxfield.operators.keyed import first_per_key
 from luxfield.operators.sites import with_local_date
+from luxfield.operators.tiles import SPAN_SECONDS, Tile, array_sum, pack_levels, per_tile, unpack_levels
 from luxfield.session import materialize
 
 # The ends of the colour scale, for no light and for the day's greatest level.
@@ -52,33 +49,29 @@ FRAMES_PER_PRODUCT = 16
 
 @dataclass(frozen=True)
 class Grid:
-    """The yard in one-foot cells, how influence fades with distance, and the size of a tile.
-
-    A tile of a whole yard usually has a few sensors and can span longer than one of a full block.
-    """
+    """The yard in one-foot cells, how influence fades with distance, and the size of a tile."""
 
     length: int = 133
     width: int = 33
     power: float = 2.0
     least_distance: float = 0.5
     block_size: int = BLOCK_SIZE
-    yard_tile_seconds: int = 28 * DAY
-    block_tile_seconds: int = DAY
+    span_seconds: int = SPAN_SECONDS
 
     @property
     def cells(self) -> int:
         """The number of cells."""
         return self.length * self.width
 
-    def weights(self, x: np.ndarray, y: np.ndarray, at_x: np.ndarray, at_y: np.ndarray) -> np.ndarray:
-        """The weight of each point (rows) at each place (columns)."""
-        squared = np.subtract.outer(x, at_x) ** 2 + np.subtract.outer(y, at_y) ** 2
-        return np.maximum(squared, self.least_distance**2) ** (-self.power / 2)
+    def weights(self, along: np.ndarray, across: np.ndarray) -> np.ndarray:
+        """The weights of points that lie so far ``along`` and ``across`` the yard from a place."""
+        return np.maximum(along**2 + across**2, self.least_distance**2) ** (-self.power / 2)
 
     def cell_weights(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """The weight of each point at the centre of each cell, numbered ``cell_x * width + cell_y``."""
-        cell_x, cell_y = np.divmod(np.arange(self.cells), self.width)
-        return self.weights(x, y, cell_x + 0.5, cell_y + 0.5)
+        along = np.subtract.outer(x, np.arange(self.length) + 0.5)
+        across = np.subtract.outer(y, np.arange(self.width) + 0.5)
+        return self.weights(along[:, :, None], across[:, None, :]).reshape(len(x), self.cells)
 
     def per_cell(self, rows: DataFrame) -> DataFrame:
         """Spread the array ``field`` into rows with ``cell_x``, ``cell_y`` and ``value``."""
@@ -90,84 +83,58 @@ class Grid:
 YARD = Grid()
 
 
-class _Tile:
-    """A tile's points as matrices with a row per frame and a column per sensor."""
-
-    def __init__(self, points: pa.Table):
-        self._points = points
-        times, frame = distinct(points, "frame_time")
-        # Spark labels the times it sends with the session's zone, but wants them back labelled UTC.
-        self.times = times.cast(pa.timestamp("us", "UTC"))
-        self.sensors, self._sensor = distinct(points, "sensor_id")
-        shape = (len(self.times), len(self.sensors))
-        self.levels = scatter(shape, (frame, self._sensor), numbers(points, "level"))
-        self.present = scatter(shape, (frame, self._sensor), 1.0)
-        self.x, self.y = self.per_sensor("x"), self.per_sensor("y")
-        self.point_count = self.present.sum(axis=1).astype(np.int64)
+class _Frames:
+    """A tile's frames: their levels, which sensors are present, and those sensors' weights on the cells."""
+
+    def __init__(self, tile: Tile, grid: Grid):
+        self.times = tile.times
+        self.levels, self.present = tile.matrix(tile.level), tile.matrix(1.0)
+        self.weights = grid.cell_weights(tile.per_sensor("x"), tile.per_sensor("y"))
+        self.point_count = np.bincount(tile.frame)
         self.least = np.where(self.present > 0, self.levels, np.inf).min(axis=1)
         self.greatest = np.where(self.present > 0, self.levels, -np.inf).max(axis=1)
 
-    def per_sensor(self, name: str) -> np.ndarray:
-        """A column that is the same for all points of a sensor."""
-        return scatter((len(self.sensors),), (self._sensor,), numbers(self._points, name))
+    def fields(self, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """The fields of the given frames, a row each."""
+        fields = self.levels[rows] @ self.weights
+        fields /= self.present[rows] @ self.weights
+        return fields
 
-    def uneven_fields(self, grid: Grid) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def uneven_fields(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Frame numbers and their fields, skipping frames whose points all agree, as they do at night."""
-        weights = grid.cell_weights(self.x, self.y)
         uneven = np.flatnonzero(self.least < self.greatest)
-        step = max(FRAMES_PER_PRODUCT, len(self.sensors) // 4)
+        step = max(FRAMES_PER_PRODUCT, len(self.weights) // 4)
         for start in range(0, len(uneven), step):
             rows = uneven[start : start + step]
-            fields = self.levels[rows] @ weights
-            fields /= self.present[rows] @ weights
-            yield rows, fields
-
-
-def map_points(docs: DataFrame, sensors: DataFrame, grid: Grid = YARD) -> DataFrame:
-    """The levels that can be drawn: those of sensors listed in the document's set with both positions."""
-    placed = materialize(in_blocks(map_positions(sensors).dropna(), "sensor_set_id", "sensor_id", grid.block_size))
-    levels = docs.withColumnsRenamed({"observation_minute": "frame_time", LEVEL: "level"})
-    return levels.select("sensor_id", *FRAME_KEYS, "level").dropna().join(placed, ["sensor_id", "sensor_set_id"])
+            yield rows, self.fields(rows)
 
 
-def _per_tile(
-    points: DataFrame, grid: Grid, work: Callable[[_Tile], dict], schema: str, block: str = "block"
-) -> DataFrame:
-    """Apply ``work`` to every tile; it returns the columns of ``schema``, to which the set is added."""
-
-    def on_tile(key, rows):
-        result = pa.table(work(_Tile(rows)))
-        return result.add_column(0, "sensor_set_id", pa.repeat(key[0], result.num_rows))
-
-    keys = ["sensor_set_id", "span", block]
-    # Tiles cost far more time than bytes, so adaptive execution must not merge their partitions by size.
-    partitions = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seconds = F.when(F.col("blocks") == 1, grid.yard_tile_seconds).otherwise(grid.block_tile_seconds)
-    tiled = points.withColumn("span", F.floor(F.unix_seconds("frame_time") / seconds)).drop("blocks")
-    return tiled.repartition(partitions, *keys).groupBy(*keys).applyInArrow(on_tile, f"sensor_set_id string, {schema}")
+def map_series(docs: DataFrame, sensors: DataFrame, grid: Grid = YARD) -> DataFrame:
+    """The packed levels that can be drawn: those of sensors listed in the document's set with both positions."""
+    placed = in_blocks(map_positions(sensors).dropna(), "sensor_set_id", "sensor_id", grid.block_size)
+    return pack_levels(docs, grid.span_seconds).join(placed, ["sensor_id", "sensor_set_id"])
 
 
-def _by_set_size(points: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The points of sets that fit one block, and those of the others."""
-    return points.filter(F.col("blocks") == 1), points.filter(F.col("blocks") > 1)
+def _per_block(series: DataFrame, grid: Grid, work: Callable[[_Frames], dict], schema: str) -> DataFrame:
+    return per_tile(series, ["span", "block"], lambda tile: work(_Frames(tile, grid)), schema)
 
 
-def _array_sum(name: str) -> Column:
-    return vector_to_array(Summarizer.sum(array_to_vector(F.col(name)))).alias(name)
+def _by_set_size(series: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The series of sets that fit one block, and those of the others."""
+    return series.filter(F.col("blocks") == 1), series.filter(F.col("blocks") > 1)
 
 
-def _fields_across_blocks(points: DataFrame, grid: Grid) -> DataFrame:
+def _fields_across_blocks(series: DataFrame, grid: Grid) -> DataFrame:
     """Like ``frame_fields`` for sets of several blocks, whose sums are added up before they are divided."""
 
-    def block_sums(tile: _Tile) -> dict:
-        weights = grid.cell_weights(tile.x, tile.y)
+    def block_sums(tile: _Frames) -> dict:
         return {
             "frame_time": tile.times,
             "point_count": tile.point_count,
             "least": tile.least,
             "greatest": tile.greatest,
-            "weighted": list_column(tile.levels @ weights),
-            "weight": list_column(tile.present @ weights),
+            "weighted": list_column(tile.levels @ tile.weights),
+            "weight": list_column(tile.present @ tile.weights),
         }
 
     def mean(weighted: Column, weight: Column) -> Column:
@@ -179,41 +146,39 @@ def _fields_across_blocks(points: DataFrame, grid: Grid) -> DataFrame:
         "weighted array<double>, weight array<double>"
     )
     return (
-        _per_tile(points, grid, block_sums, schema)
+        _per_block(series, grid, block_sums, schema)
         .groupBy(*FRAME_KEYS)
         .agg(
             F.sum("point_count").alias("point_count"),
             F.min("least").alias("least"),
             F.max("greatest").alias("greatest"),
-            _array_sum("weighted"),
-            _array_sum("weight"),
+            array_sum("weighted"),
+            array_sum("weight"),
         )
         .select(*FRAME_KEYS, "point_count", F.zip_with("weighted", "weight", mean).alias("field"))
     )
 
 
-def frame_fields(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+def frame_fields(series: DataFrame, grid: Grid = YARD) -> DataFrame:
     """Per frame, its ``point_count`` and its ``field`` as an array over the cells."""
 
-    def fields(tile: _Tile) -> dict:
-        weights = grid.cell_weights(tile.x, tile.y)
-        means = (tile.levels @ weights) / (tile.present @ weights)
-        field = list_column(means.clip(tile.least[:, None], tile.greatest[:, None]))
+    def fields(tile: _Frames) -> dict:
+        field = list_column(tile.fields().clip(tile.least[:, None], tile.greatest[:, None]))
         return {"frame_time": tile.times, "point_count": tile.point_count, "field": field}
 
-    small, large = _by_set_size(points)
-    of_small = _per_tile(small, grid, fields, "frame_time timestamp, point_count long, field array<double>")
+    small, large = _by_set_size(series)
+    of_small = _per_block(small, grid, fields, "frame_time timestamp, point_count long, field array<double>")
     return of_small.unionByName(_fields_across_blocks(large, grid))
 
 
-def field_summaries(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+def field_summaries(series: DataFrame, grid: Grid = YARD) -> DataFrame:
     """Per frame, the range and mean of its field and how many cells are bright to the nearest lux."""
     bright = BRIGHT_LUX - 0.5
 
-    def summarise(tile: _Tile) -> dict:
+    def summarise(tile: _Frames) -> dict:
         least, mean, greatest = (tile.least.copy() for _ in range(3))
         bright_cells = np.where(tile.least >= bright, grid.cells, 0)
-        for rows, fields in tile.uneven_fields(grid):
+        for rows, fields in tile.uneven_fields():
             least[rows], mean[rows], greatest[rows] = fields.min(axis=1), fields.mean(axis=1), fields.max(axis=1)
             bright_cells[rows] = [np.count_nonzero(cells) for cells in fields >= bright]
         return {
@@ -229,7 +194,7 @@ def field_summaries(points: DataFrame, grid: Grid = YARD) -> DataFrame:
         "frame_time timestamp, point_count long, "
         "min_intensity double, mean_intensity double, max_intensity double, bright_cells long"
     )
-    small, large = _by_set_size(points)
+    small, large = _by_set_size(series)
     of_large = _fields_across_blocks(large, grid).select(
         *FRAME_KEYS,
         "point_count",
@@ -238,90 +203,86 @@ def field_summaries(points: DataFrame, grid: Grid = YARD) -> DataFrame:
         F.array_max("field").alias("max_intensity"),
         F.size(F.filter("field", lambda cell: cell >= bright)).cast("long").alias("bright_cells"),
     )
-    return _per_tile(small, grid, summarise, schema).unionByName(of_large)
+    return _per_block(small, grid, summarise, schema).unionByName(of_large)
 
 
-def _sum_over_frames(points: DataFrame, grid: Grid, at_least: float | None = None) -> DataFrame:
+def _sum_over_frames(series: DataFrame, grid: Grid, at_least: float | None = None) -> DataFrame:
     """Per set, its ``frame_count`` and the sum of its fields, or of the times they reach ``at_least``."""
 
     def counted(lux: np.ndarray) -> np.ndarray:
         return lux if at_least is None else lux >= at_least
 
-    def total(tile: _Tile) -> dict:
+    def total(tile: _Frames) -> dict:
         cells = np.full(grid.cells, float(counted(tile.least[tile.least == tile.greatest]).sum()))
-        for _, fields in tile.uneven_fields(grid):
+        for _, fields in tile.uneven_fields():
             cells += counted(fields).sum(axis=0)
         return {"frame_count": [len(tile.times)], "field": list_column(cells[None, :])}
 
-    small, large = _by_set_size(points)
+    small, large = _by_set_size(series)
     field = F.col("field") if at_least is None else F.transform("field", lambda lux: (lux >= at_least).cast("double"))
     of_large = _fields_across_blocks(large, grid).select(
         "sensor_set_id", F.lit(1).alias("frame_count"), field.alias("field")
     )
     return (
-        _per_tile(small, grid, total, "frame_count long, field array<double>")
+        _per_block(small, grid, total, "frame_count long, field array<double>")
         .unionByName(of_large)
         .groupBy("sensor_set_id")
-        .agg(F.sum("frame_count").alias("frame_count"), _array_sum("field"))
+        .agg(F.sum("frame_count").alias("frame_count"), array_sum("field"))
     )
 
 
-def exposure_map(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+def exposure_map(series: DataFrame, grid: Grid = YARD) -> DataFrame:
     """Per set and cell, the light received over all frames, each standing for a quarter hour."""
     lux_hours = (F.col("value") / FRAMES_PER_HOUR).alias("lux_hours")
-    return grid.per_cell(_sum_over_frames(points, grid)).select(*CELL_KEYS, "frame_count", lux_hours)
+    return grid.per_cell(_sum_over_frames(series, grid)).select(*CELL_KEYS, "frame_count", lux_hours)
 
 
-def sun_hours_map(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+def sun_hours_map(series: DataFrame, grid: Grid = YARD) -> DataFrame:
     """Per set and cell, the daily hours of direct sun, and the class that a plant label would call them.
 
     A yard's number of days is how often it was seen lit at its best-covered time of day. That needs no
     time zone, and days on which the whole yard was silent do not dilute the mean.
     """
-    lit_frames = points.filter(F.col("level") >= LIT_LUX).select(*FRAME_KEYS).distinct()
+    lit_frames = unpack_levels(series).filter(F.col("level") >= LIT_LUX).select(*FRAME_KEYS).distinct()
     days = (
         lit_frames.groupBy("sensor_set_id", slot_of_day("frame_time", QUARTER_HOUR))
         .count()
         .groupBy("sensor_set_id")
         .agg(F.max("count").alias("day_count"))
     )
-    totals = _sum_over_frames(points, grid, DIRECT_SUN_LUX - 0.5).join(days, "sensor_set_id")
+    totals = _sum_over_frames(series, grid, DIRECT_SUN_LUX - 0.5).join(days, "sensor_set_id")
     hours = F.col("value") / FRAMES_PER_HOUR / F.col("day_count")
     sun_class = F.coalesce(*(F.when(hours >= least, name) for name, least in SUN_CLASSES.items()))
     return grid.per_cell(totals).select(*CELL_KEYS, "day_count", hours.alias("sun_hours"), sun_class.alias("sun_class"))
 
 
-def cross_check(points: DataFrame, grid: Grid = YARD) -> DataFrame:
+def cross_check(series: DataFrame, grid: Grid = YARD) -> DataFrame:
     """Per sensor, how well the other points of its frames predict its level.
 
     Every point weighs on every other, but pairs exist only as entries of a tile's weight matrix. The
     blocks of a large set meet two at a time, and each sensor's sums are added up afterwards.
     """
 
-    def sums_from_others(tile: _Tile) -> dict:
-        weights = grid.weights(tile.x, tile.y, tile.x, tile.y)
+    def sums_from_others(tile: Tile) -> dict:
+        x, y, levels = tile.per_sensor("x"), tile.per_sensor("y"), tile.matrix(tile.level)
+        weights = grid.weights(np.subtract.outer(x, x), np.subtract.outer(y, y))
         weights *= np.equal.outer(tile.per_sensor("block"), tile.per_sensor("partner"))
         np.fill_diagonal(weights, 0)
-        frame, sensor = np.nonzero(tile.present)
         return {
-            "sensor_id": tile.sensors.take(sensor),
-            "frame_time": tile.times.take(frame),
-            "level": tile.levels[frame, sensor],
-            "weighted": (tile.levels @ weights)[frame, sensor],
-            "weight": (tile.present @ weights)[frame, sensor],
+            "sensor_id": tile.series["sensor_id"],
+            "span": tile.series["span"],
+            "level": tile.per_series(levels),
+            "weighted": tile.per_series(levels @ weights),
+            "weight": tile.per_series(tile.matrix(1.0) @ weights),
         }
 
-    schema = "sensor_id string, frame_time timestamp, level double, weighted double, weight double"
-    complete, partial = (
-        _per_tile(in_block_pairs(part), grid, sums_from_others, schema, "block_pair")
-        for part in _by_set_size(points)
-    )
-    completed = partial.groupBy(*FRAME_KEYS, "sensor_id", "level").agg(
-        F.sum("weighted").alias("weighted"), F.sum("weight").alias("weight")
-    )
+    schema = "sensor_id string, span long, level array<double>, weighted array<double>, weight array<double>"
     estimate = F.col("weighted") / F.col("weight")
     return (
-        complete.unionByName(completed)
+        per_tile(in_block_pairs(series), ["span", "block_pair"], sums_from_others, schema)
+        .groupBy("sensor_id", "sensor_set_id", "span")
+        .agg(F.first("level").alias("level"), array_sum("weighted"), array_sum("weight"))
+        .select("sensor_id", "sensor_set_id", F.inline_outer(F.arrays_zip("level", "weighted", "weight")))
         .filter(F.col("weight") > 0)
         .groupBy("sensor_id", "sensor_set_id")
         .agg(
@@ -356,10 +317,10 @@ def colours(intensity: Column, colour_max: Column) -> list[Column]:
 
 def _draw(chosen: DataFrame, docs: DataFrame, sensors: DataFrame, grid: Grid) -> DataFrame:
     chosen = materialize(chosen)
-    framed = docs.withColumnRenamed("observation_minute", "frame_time")
-    points = map_points(framed.join(chosen, list(FRAME_KEYS), "left_semi"), sensors, grid)
+    moments = chosen.select("sensor_set_id", F.col("frame_time").alias("observation_minute"))
+    series = map_series(docs.join(moments, moments.columns, "left_semi"), sensors, grid)
     intensity = F.col("value")
-    return grid.per_cell(frame_fields(points, grid).join(chosen, list(FRAME_KEYS))).select(
+    return grid.per_cell(frame_fields(series, grid).join(chosen, list(FRAME_KEYS))).select(
         *CELL_KEYS, "frame_time", intensity.alias("intensity"), *colours(intensity, F.col("colour_max"))
     )
 

@@ -31,7 +31,8 @@ def levels_chart_series(
 ) -> DataFrame:
     """The day charts: sensor levels side by side per time, with the most recent solar radiation."""
     chosen = Selection(spark, data_dir, sensor_set_id, day)
-    return charts.chart_series(*chosen.read_all("level_docs", "sensor_sets", "sensors", "hourly_weather"))
+    points = charts.chart_series(*chosen.read_all("level_docs", "sensor_sets", "sensors", "hourly_weather"))
+    return points if day is None else points.orderBy("sensor_set_id", "point_time")
 
 
 def chart_day_axes(
@@ -82,27 +83,27 @@ def heatmap_raster(
     return heatmap.brightest_rasters(*tables) if frame_time is None else heatmap.rasters_at(*tables, frame_time)
 
 
-def _map_points(chosen: Selection) -> DataFrame:
-    return heatmap.map_points(*chosen.read_all("level_docs", "sensors"))
+def _map_series(chosen: Selection) -> DataFrame:
+    return heatmap.map_series(*chosen.read_all("level_docs", "sensors"))
 
 
 def heatmap_field_per_frame(
     spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
 ) -> DataFrame:
     """The range, mean and brightly lit area of the light map of every frame of every yard."""
-    return heatmap.field_summaries(_map_points(Selection(spark, data_dir, sensor_set_id, day)))
+    return heatmap.field_summaries(_map_series(Selection(spark, data_dir, sensor_set_id, day)))
 
 
 def yard_exposure_map(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """The light that each square foot of every yard received over the whole history."""
-    return heatmap.exposure_map(_map_points(Selection(spark, data_dir, sensor_set_id)))
+    return heatmap.exposure_map(_map_series(Selection(spark, data_dir, sensor_set_id)))
 
 
 def yard_sun_hours(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """The daily hours of direct sun on each square foot of every yard, classed for choosing what to plant."""
-    return heatmap.sun_hours_map(_map_points(Selection(spark, data_dir, sensor_set_id)))
+    return heatmap.sun_hours_map(_map_series(Selection(spark, data_dir, sensor_set_id)))
 
 
 def interpolation_cross_check(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """How well the light map predicts each sensor from the others, which shows where it can be trusted."""
-    return heatmap.cross_check(_map_points(Selection(spark, data_dir, sensor_set_id)))
+    return heatmap.cross_check(_map_series(Selection(spark, data_dir, sensor_set_id)))

@@ -76,12 +76,12 @@ def test_drawing_a_chosen_frame(spark, sets):
     assert heatmap.rasters_at(docs, sensors, sets, at("20:00")).count() == 0
 
 
-SMALL_TILES = heatmap.Grid(block_size=2, yard_tile_seconds=4 * 3600, block_tile_seconds=4 * 3600)
+SMALL_TILES = heatmap.Grid(block_size=2, span_seconds=4 * 3600)
 IN_SMALL_BLOCKS = {
-    "heatmap_field_per_frame": lambda points, *_: heatmap.field_summaries(points, SMALL_TILES),
-    "yard_exposure_map": lambda points, *_: heatmap.exposure_map(points, SMALL_TILES),
-    "yard_sun_hours": lambda points, *_: heatmap.sun_hours_map(points, SMALL_TILES),
-    "interpolation_cross_check": lambda points, *_: heatmap.cross_check(points, SMALL_TILES),
+    "heatmap_field_per_frame": lambda series, *_: heatmap.field_summaries(series, SMALL_TILES),
+    "yard_exposure_map": lambda series, *_: heatmap.exposure_map(series, SMALL_TILES),
+    "yard_sun_hours": lambda series, *_: heatmap.sun_hours_map(series, SMALL_TILES),
+    "interpolation_cross_check": lambda series, *_: heatmap.cross_check(series, SMALL_TILES),
     "heatmap_raster": lambda _, *tables: heatmap.brightest_rasters(*tables, SMALL_TILES),
     "heatmap_frame_points": lambda _, *tables: charts.frame_points(*tables, block_size=2),
     "sensor_daily_coverage": lambda _, *tables: quality.daily_coverage(*tables, block_size=2),
@@ -91,10 +91,10 @@ IN_SMALL_BLOCKS = {
 @pytest.mark.parametrize("name", IN_SMALL_BLOCKS)
 def test_splitting_a_yard_into_blocks_changes_nothing(spark, awkward_dir, name):
     docs, sensors, sets = map(Dataset(spark, awkward_dir).read, ("level_docs", "sensors", "sensor_sets"))
-    points = heatmap.map_points(docs, sensors, SMALL_TILES)
-    assert tuples(points.select("blocks").distinct()) == [(1,), (2,)]
+    series = heatmap.map_series(docs, sensors, SMALL_TILES)
+    assert tuples(series.select("blocks").distinct()) == [(1,), (2,)]
     expected = duck(awkward_dir).sql(expected_sql(name)).to_arrow_table()
-    assert_same_rows(IN_SMALL_BLOCKS[name](points, docs, sensors, sets), expected)
+    assert_same_rows(IN_SMALL_BLOCKS[name](series, docs, sensors, sets), expected)
 
 
 @pytest.mark.parametrize(

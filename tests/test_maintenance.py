@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -79,6 +80,15 @@ def test_backup_and_restore_round_trip(spark, awkward, awkward_dir, sites, lake,
     assert_same_rows(lake.table("raw_messages").read().drop("message_id"), spark.read.parquet(paths["raw_messages"]))
 
 
+def test_a_table_with_corrupt_files_is_restored(spark, sites, lake, tmp_path):
+    maintenance.backup_tables(spark, {"sensor_sets": sites.path}, str(tmp_path / "snapshots"), NOW)
+    for path in Path(sites.path).rglob("part-*.parquet"):
+        path.write_bytes(b"no longer Parquet")
+    report = maintenance.restore_tables(spark, str(tmp_path / "snapshots" / "backup_20250410T010000Z"), lake.root)
+    assert tuples(report) == [("sensor_sets", None, 1)]
+    assert tuples(sites.read(), "sensor_set_id") == [("stale",)]
+
+
 def test_only_old_snapshots_are_dropped(spark, sites, lake, tmp_path):
     root = tmp_path / "snapshots"
     for age in (timedelta(days=30, seconds=1), timedelta(days=30)):

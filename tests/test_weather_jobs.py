@@ -10,6 +10,7 @@ from luxfield.jobs.weather import import_weather
 from luxfield.operators import weather_views
 from luxfield.schemas import DAILY_NUMBERS
 from luxfield.session import StepsFailed
+from luxfield.sources.responses import read_response_files
 from tests.support import at, frame, records, stop_before_write, tuples
 
 NOW = at("2025-04-10T01:00")
@@ -58,6 +59,25 @@ def test_importing_twice_changes_nothing(responses, sets, lake):
         assert lake.table("weather_outcomes").read().count() == 4
 
 
+def test_responses_saved_as_files_are_imported(spark, sets, lake, tmp_path):
+    texts = {"s": json.dumps({"daily": ONE_DAY, "hourly": THREE_HOURS}, indent=1), "t": "<html>", "007": "{}"}
+    for set_id, text in texts.items():
+        folder = tmp_path / "landed" / f"sensor_set_id={set_id}"
+        folder.mkdir(parents=True)
+        (folder / "monday.json").write_text(text)
+    responses = read_response_files(spark, str(tmp_path / "landed"))
+    assert import_weather(responses, sets, lake) == {"daily": 1, "hourly": 2}
+    outcomes = tuples(lake.table("weather_outcomes").read(), "sensor_set_id", "outcome")
+    assert outcomes == [("007", "unknown_set"), ("s", "ok"), ("t", "bad_json")]
+
+
+def test_what_is_no_array_counts_as_a_missing_one(spark, sets, lake):
+    hourly = {"uv_index": {"deep": [1]}, "visibility": "far", **THREE_HOURS}
+    responses = frame(spark, "weather_responses", [(1, "s", NOW, 200, json.dumps({"daily": [5], "hourly": hourly}))])
+    assert import_weather(responses, sets, lake) == {"daily": 0, "hourly": 2}
+    assert tuples(lake.table("hourly_weather").read(), "temperature_2m", "uv_index") == [(0.0, 0.0), (1.0, 0.0)]
+
+
 def test_missing_numbers_can_stay_null(responses, sets, lake):
     import_weather(responses, sets, lake, ["hourly"], missing=None)
     assert tuples(lake.table("hourly_weather").read(), "temperature_2m") == [(None,), (1.0,)]
