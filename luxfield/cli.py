@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from luxfield.functions.times import instant, wall_clock
 from luxfield.jobs import exports, ingest, maintenance, metadata, warehouse, weather
+from luxfield.jobs.cycle import run_cycle
 from luxfield.operators.documents import with_level_doc_id
 from luxfield.operators.live import live_readings
 from luxfield.plans.directory import named_queries
@@ -176,6 +177,12 @@ def export_levels(lake: Lake, args: Namespace):
     return exports.export_levels(minutes, store, lake.bookmark("levels"), args.now, args.whole_buckets, args.page_size)
 
 
+@command()
+def cycle(lake: Lake, args: Namespace):
+    """Clean, downsample and export levels back to back."""
+    return run_cycle(lake.table("raw_messages"), lake, args.now)
+
+
 @command(DATA, GRAINS, ("--files", {"help": "read the responses from sensor_set_id=<set>/*.json in this folder"}))
 def import_weather(lake: Lake, args: Namespace):
     """Merge landed weather responses into the weather tables."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import HOUR, floor_time, plus_seconds
 from luxfield.operators.keyed import all_of
+from luxfield.session import materialize
 
 # Members of a group that one task handles together.
 BLOCK_SIZE = 1024
@@ -102,15 +103,18 @@ def asof_join(
 
     # A key has about two rows per slot here, however many events it has.
     in_order = Window.partitionBy(*keys).orderBy("_from", F.col("_state").isNotNull())
-    in_force = (
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_force = materialize(
         changes.unionByName(openings, allowMissingColumns=True)
         .select(
             *slot_keys,
             "_from",
             F.least(F.lead("_from").over(in_order), plus_seconds("_slot", slot_seconds)).alias("_until"),
-            F.last("_state", True).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("_state"),
+            F.last("_state", True).over(so_far).alias("_state"),
+            F.last(F.when(F.isnull("_state"), F.col("_slot")), True).over(so_far).alias("_opened"),
         )
-        .filter((F.col("_from") < F.col("_until")) & F.col("_state").isNotNull())
+        .filter((F.col("_opened") == F.col("_slot")) & (F.col("_from") < F.col("_until")) & F.isnotnull("_state"))
+        .drop("_opened")
     )
     during = (F.col(event_time) >= F.col("_from")) & (F.col(event_time) < F.col("_until"))
     matched = lookup_where(events, in_force, slot_keys, during, "left")

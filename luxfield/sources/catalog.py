@@ -178,6 +178,7 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._tables: dict[str, Table] = {}
 
     def path(self, name: str) -> str:
         """Where something of that name lies in the lake."""
@@ -185,7 +186,9 @@ class Lake:
 
     def table(self, name: str) -> Table:
         """The table with one of the names in ``LAYOUTS``."""
-        return Table(self.spark, self.path(name), LAYOUTS[name])
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self.path(name), LAYOUTS[name])
+        return self._tables[name]
 
     def bookmark(self, job: str) -> Bookmark:
         """How far an export has got."""

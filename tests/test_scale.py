@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from luxfield import session
-from luxfield.operators import joins, quality
+from luxfield.operators import joins, minutes, quality
 from luxfield.plans import dashboard, health, light, warehouse
 from luxfield.plans.directory import named_queries
-from tests.support import settings
+from tests.support import NOON, settings
 
 READ_ONLY_MODULES = {module.__name__ for module in (dashboard, health, light)}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -56,6 +56,8 @@ def skewed(spark):
         "if(id % 3 = 0, 'hot', string(id % 1000)) AS sensor_id",
         "timestamp_millis(id * 1151) AS reading_time",
         "double(hash(id)) AS light_intensity",
+        "'yard' AS sensor_set_id",
+        "timestamp_seconds(id) AS ingestion_time",
     )
 
 
@@ -67,6 +69,13 @@ def test_a_hot_key_is_split_in_a_lookup(spark, skewed):
         assert "skew=true" in plan_of(joined)
 
 
+def test_new_samples_are_thinned_out_before_they_are_shuffled_by_minute(spark, skewed):
+    stored = skewed.select("sensor_id", F.col("reading_time").alias("observation_minute")).limit(1000)
+    with settings(spark, NO_BROADCASTS):
+        firsts = minutes.first_samples(minutes.after_marks(skewed, stored, NOON))
+        assert re.search(r"Exchange hashpartitioning.*observation_minute.*\n.*GroupLimit.*Partial", plan_of(firsts))
+
+
 @pytest.mark.parametrize("operator", [quality.spikes, quality.stuck_runs])
 def test_samples_are_never_sorted_by_sensor_alone(skewed, operator):
     assert not re.search(r"hashpartitioning\(sensor_id#\d+, \d+\)", plan_of(operator(skewed)))

@@ -5,8 +5,10 @@ import json
 import pytest
 
 from luxfield.jobs import exports, ingest, warehouse
+from luxfield.jobs.cycle import run_cycle
 from luxfield.operators import documents, messages, minutes
 from luxfield.sources.bookmarks import Bookmark
+from luxfield.sources.catalog import Lake
 from luxfield.sources.table import Stamp
 from tests.support import Stopped, at, frame, stop_before_write, tuples
 
@@ -174,3 +176,22 @@ def test_downsampling_a_table_reads_only_the_days_written_since(spark, lake):
     assert run("15:00") == [sunday, *others]
     target.overwrite(frame(spark, "minute_readings", []))
     assert len(run("16:00")) == 4
+
+
+def test_cycles_end_with_the_levels_of_a_rebuild_wherever_they_split(spark, lake, tmp_path):
+    uploads = {"12:02": ["12:00:10", "12:01:00"], "12:16": ["12:01:30", "12:15:00"], "12:31": ["12:15:40", "12:20:00"]}
+    raw = lake.table("raw_messages")
+    for arrival, times in uploads.items():
+        payload = json.dumps([sample(time, int(time.replace(":", ""))) for time in times])
+        raw.append(frame(spark, "raw_messages", [(payload, at(arrival))]))
+        if arrival == "12:16":
+            with stop_before_write("minute_readings"), pytest.raises(Stopped):
+                run_cycle(raw, lake, at(arrival))
+        else:
+            assert run_cycle(raw, lake, at(arrival))["readings"] == 2
+    rebuilt = Lake(spark, str(tmp_path / "rebuilt"))
+    warehouse.rebuild_levels(raw, rebuilt, NOW)
+    shown = ("observation_minute", "smoothed_light_intensity")
+    levels = [(at("12:00"), 120055), (at("12:15"), 121750)]
+    assert tuples(lake.table("level_docs").read(), *shown) == levels
+    assert tuples(rebuilt.table("quarter_hours").read(), *shown) == levels
