@@ -115,7 +115,7 @@ def load(lake: Lake, args: Namespace):
 @command(("table", {"choices": ("sensors", "sensor_sets")}), ("file", {"help": "a JSON array of objects"}))
 def reload(lake: Lake, args: Namespace):
     """Replace the device list or the site list from a JSON file."""
-    return metadata.reload_list(args.file, lake.table(args.table))
+    return "loaded" if metadata.reload_list(args.file, lake.table(args.table)) else "no such file; nothing changed"
 
 
 @command(("bodies", {"help": "Parquet with payload and ingestion_time; each path is screened once"}))

@@ -27,14 +27,13 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return rows.join(summary.hint("rebalance"), list(keys), how)
 
 
-def lookup_where(
+def join_where(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner"
 ) -> DataFrame:
-    """Like ``lookup``, with null as a key value and a further condition on the matched rows."""
+    """Join rows to a written summary by ``keys``, null being a value, and by a further condition."""
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    summary = summary.withColumnsRenamed(renamed).hint("rebalance")
-    return rows.join(summary, same_key & condition, how).drop(*renamed.values())
+    return rows.join(summary.withColumnsRenamed(renamed), same_key & condition, how).drop(*renamed.values())
 
 
 def block_of(member: str) -> Column:
@@ -117,5 +116,5 @@ def asof_join(
         .drop("_opened")
     )
     during = (F.col(event_time) >= F.col("_from")) & (F.col(event_time) < F.col("_until"))
-    matched = lookup_where(events, in_force, slot_keys, during, "left")
+    matched = join_where(events, in_force, slot_keys, during, "left")
     return matched.select("*", "_state.*").drop("_slot", "_from", "_until", "_state")

@@ -55,7 +55,7 @@ def marks_to_keep(timeline: DataFrame) -> DataFrame:
     )
 
 
-def judge(minute_candidates: DataFrame, timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_off_late(minute_candidates: DataFrame, timeline: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted minutes, and how many rows each sensor had dropped in each run."""
     marked = minute_candidates.join(timeline, ["sensor_id", "run"])
     is_late = (F.col("observation_minute") < F.col("mark")).eqNullSafe(True)

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from luxfield.operators.joins import lookup, lookup_where
+from luxfield.operators.joins import join_where, lookup
 from luxfield.operators.sequences import before
 from luxfield.session import materialize
 
@@ -62,6 +62,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     for size in sorted(sizes):
         shifts[size["_range"]] = rows_ahead + 1 - size["first"]
         rows_ahead += size["rows"]
+    # One text literal instead of a literal per partition keeps the plan small.
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
     return ranged.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
 
@@ -91,7 +92,7 @@ def exact_percentiles(
 
     def narrowed(targets: DataFrame, bin_number: Column) -> DataFrame:
         inside = F.col(value).between(F.col("_low"), F.col("_high"))
-        candidates = lookup_where(rows.select(*keys, value), targets, keys, inside)
+        candidates = join_where(rows.select(*keys, value), targets, keys, inside)
         return bin_of_place(candidates.groupBy(*target_keys, "_totals", "_place", bin_number).agg(*bin_summary))
 
     group = Window.partitionBy(*keys)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import DAY, HOUR, MINUTE, floor_time, utc_date
 
+HOUR_KEYS = ("sensor_set_id", "hour_start")
 QUANTILES = {"p10": 0.10, "p50": 0.50, "p90": 0.90, "p99": 0.99}
 
 
@@ -51,3 +52,27 @@ def heavy_senders(readings: DataFrame, share: float = 0.01) -> DataFrame:
     counts = readings.groupBy("sensor_id").agg(F.count("*").alias("estimated_rows"))
     total = readings.agg(F.count("*")).scalar()
     return counts.withColumn("total_rows", total).filter(F.col("estimated_rows") > share * F.col("total_rows"))
+
+
+def as_hours(readings: DataFrame) -> DataFrame:
+    """Each reading that names a set as an hour of one sample, for ``add_up_hours`` to combine."""
+    return readings.filter(F.isnotnull("sensor_set_id")).select(
+        "sensor_set_id",
+        floor_time("reading_time", HOUR).alias("hour_start"),
+        F.lit(1).alias("reading_count"),
+        F.col("light_intensity").alias("total_intensity"),
+        F.col("light_intensity").alias("max_intensity"),
+    )
+
+
+def add_up_hours(parts: DataFrame) -> DataFrame:
+    """Per set and UTC hour, the count, total, mean and peak of its parts. The result is valid input again."""
+    return (
+        parts.groupBy(*HOUR_KEYS)
+        .agg(
+            F.sum("reading_count").alias("reading_count"),
+            F.sum("total_intensity").alias("total_intensity"),
+            F.max("max_intensity").alias("max_intensity"),
+        )
+        .withColumn("mean_intensity", F.col("total_intensity") / F.col("reading_count"))
+    )

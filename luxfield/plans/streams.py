@@ -128,4 +128,6 @@ def stream_closed_quarter_hours(spark: SparkSession, data_dir: str, delay: str =
 def stream_fired_alerts(spark: SparkSession, data_dir: str, delay: str = "5 minutes") -> DataFrame:
     """Emit each silence alert once, ``delay`` after it is due by the topic's own time, for a pager to consume."""
     work = Workspace(spark, data_dir)
-    return _emitted(work, watermarked.fired_alerts(work.stream_texts("topic_messages"), delay))
+    # Files need not be in time order, and only within one batch can none of their rows be late.
+    deliveries = work.spread("topic_messages", work.stream("topic_messages", in_portions=False))
+    return _emitted(work, watermarked.fired_alerts(deliveries, delay))

@@ -69,14 +69,14 @@ def configure(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder that lasts as long as
-    the process.
+    Only a session on one machine may leave the setting out; it then gets a temporary folder that lasts as
+    long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     scratch = tempfile.TemporaryDirectory(prefix="luxfield-", ignore_cleanup_errors=True)
     atexit.register(scratch.cleanup)

@@ -70,7 +70,7 @@ LAYOUTS = {
     ),
     "sensor_marks": Layout(columns(sensor_id=TEXT, run=TIME, mark=TIME)),
     "late_rows": Layout(columns(sensor_id=TEXT, run=TIME, dropped_rows=LONG)),
-    "online_sessions": Layout(columns(columns(sensor_id=TEXT), _SESSION), "session_end"),
+    "online_sessions": Layout(columns(columns(sensor_id=TEXT), _SESSION), "next_start"),
     "hourly_light": Layout(
         columns(
             sensor_set_id=TEXT,
@@ -145,9 +145,9 @@ LAYOUTS = {
         columns(sensor_set_id=TEXT, sensor_id=TEXT, minute_start=TIME, ping_count=LONG, data_points=LONG),
         "minute_start",
     ),
-    "ping_sessions": Layout(columns(columns(sensor_set_id=TEXT, sensor_id=TEXT), _SESSION), "session_end"),
+    "ping_sessions": Layout(columns(columns(sensor_set_id=TEXT, sensor_id=TEXT), _SESSION), "next_start"),
     "absence_alerts": Layout(
-        columns(sensor_set_id=TEXT, sensor_id=TEXT, last_ping=TIME, fired_at=TIME, resolved_at=TIME), "last_ping"
+        columns(sensor_set_id=TEXT, sensor_id=TEXT, last_ping=TIME, fired_at=TIME, resolved_at=TIME), "resolved_at"
     ),
     # Weather path
     "daily_weather": Layout(schemas.DAILY_WEATHER, "weather_date", ("weather_date", "sensor_set_id")),

@@ -60,13 +60,13 @@ class Dataset:
         """Several tables, in the order named."""
         return [self.read(name) for name in names]
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, in_portions: bool = True) -> DataFrame:
         """The table as a stream of its files.
 
-        Jobs cache a batch of messages for their several outputs, so a backlog of those comes in portions.
+        Jobs cache a batch of messages for their several outputs, so a backlog of those comes ``in_portions``.
         """
         schema, options = INPUT_SCHEMAS[name], {}
-        if name in MESSAGE_TABLES:
+        if in_portions and name in MESSAGE_TABLES:
             options["maxBytesPerTrigger"] = str(self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
         if table := self._kept_table(name):
             return table.stream(**options).select(*schema.names)

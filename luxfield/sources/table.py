@@ -166,7 +166,9 @@ class Table:
             return None if micros is None else from_micros(micros)
 
         folders = self._state().folders_of()
-        newest = max(folders, default="").partition("/")[0]
+        if not folders:
+            return None
+        newest = max(folders).partition("/")[0]
         bound = greatest_in(self._scan([name for name in folders if name.startswith(newest)]))
         older = [name for name in folders if not name.startswith(newest)]
         if not older:
@@ -228,9 +230,6 @@ class Table:
 
     def revise(self, old: DataFrame, new: DataFrame, stamp: Stamp | None = None) -> None:
         """Exchange the stored rows ``old`` for ``new``, rewriting only the days in which the two differ."""
-        if not self.days():
-            self.overwrite(new, stamp=stamp)
-            return
         old, new = self.layout.conform(old), self.layout.conform(new)
         changes = keyed.differences(old, new)
         removed, added = (changes.filter(F.col("is_new") == side).drop("is_new") for side in (False, True))

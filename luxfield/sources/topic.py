@@ -10,6 +10,9 @@ from luxfield.session import configure
 # A message id is the partition number followed by this many bits of offset.
 OFFSET_BITS = 48
 
+# A backlog is worked off in batches of this many messages per core.
+BATCH_MESSAGES_PER_CORE = 500_000
+
 
 def kafka_deliveries(records: DataFrame) -> DataFrame:
     """Records of one Kafka topic as ``message_id``, ``publish_time`` and ``payload_base64``."""
@@ -22,5 +25,11 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
     """Subscribe to a topic. The session needs Spark's ``spark-sql-kafka-0-10`` package."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest", **options}
+    settings = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE),
+        **options,
+    }
     return kafka_deliveries(configure(spark).readStream.format("kafka").options(**settings).load())

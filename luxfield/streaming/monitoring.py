@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
@@ -16,9 +17,11 @@ from luxfield.operators.sequences import activity_spans, join_spans
 from luxfield.operators.status import SERIES_KEYS, SILENCE_SECONDS
 from luxfield.session import cached
 from luxfield.sources.catalog import Lake
-from luxfield.sources.table import Stamp, Table
+from luxfield.sources.table import NO_DAY, Stamp, Table
 from luxfield.streaming.batches import run_batches, unseen_messages
 
+log = logging.getLogger(__name__)
+
 
 def count_pings(deliveries: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep ``ping_metrics`` at the pings and data points per sensor and minute, each message counted once."""
@@ -36,16 +39,26 @@ def count_pings(deliveries: DataFrame, lake: Lake, every: str | None = None) ->
     return run_batches(deliveries, lake.checkpoint("count_pings"), handle, every)
 
 
+def _reopened_sessions(table: Table, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored sessions that new spans can change: of each key, those from just before its earliest span.
+
+    Sessions are stored under the day of their ``next_start``, and each key's last one under no day, so
+    the days before a batch are not read.
+    """
+    first_day = min(table.days_of(spans.withColumnRenamed("session_start", "next_start")), default=NO_DAY)
+    recent = table.read({NO_DAY, *(day for day in table.days() if day >= first_day)})
+    earliest = spans.groupBy(*keys).agg(F.min("session_start").alias("earliest"))
+    return recent.join(earliest, list(keys)).filter(F.isnull("next_start") | (F.col("next_start") >= F.col("earliest")))
+
+
 def _extend_sessions(table: Table, events: DataFrame, keys: Sequence[str], time: str, stamp: Stamp) -> None:
-    """Join events to the stored sessions. Of each key, those from just before its earliest event are reopened."""
+    """Join events to the stored sessions."""
     spans = activity_spans(events, keys, time, SILENCE_SECONDS)
-    earliest = spans.groupBy(*keys).agg(F.min("session_start").alias("earliest"))
-    reopened = (
-        table.read()
-        .join(earliest, list(keys))
-        .filter(F.isnull("next_start") | (F.col("next_start") >= F.col("earliest")))
-    )
+    if not table.days():
+        table.overwrite(join_spans(spans, keys, SILENCE_SECONDS), stamp=stamp)
+        return
     with cached(spans):
+        reopened = _reopened_sessions(table, spans, keys)
         rejoined = join_spans(spans.unionByName(reopened.select(*spans.columns)), keys, SILENCE_SECONDS)
         table.revise(reopened, rejoined, stamp)
 
@@ -64,10 +77,19 @@ def track_sessions(readings: DataFrame, lake: Lake, every: str | None = None) ->
 def refresh_alerts(lake: Lake, now: datetime) -> None:
     """Bring ``absence_alerts`` up to ``now``.
 
-    Schedule this too: when every sensor falls silent, no batch arrives to call it.
+    An alert is stored under the same day as the session that it follows, so only the open ones and the
+    days whose sessions changed are worked out again. Schedule this too: when every sensor falls silent,
+    no batch arrives to call it.
     """
-    alerts = lake.table("absence_alerts")
-    alerts.revise(alerts.read(), status.absence_alerts(lake.table("ping_sessions").read(), now))
+    sessions, alerts = lake.table("ping_sessions"), lake.table("absence_alerts")
+    version, seen = sessions.version(), alerts.last_stamp(sessions.path) or 0
+    emptied = set(alerts.days()) - set(sessions.days())
+    days = {NO_DAY, *sessions.days(changed_after=seen), *emptied}
+    stamp = Stamp(sessions.path, version) if version > seen else None
+    try:
+        alerts.overwrite(status.absence_alerts(sessions.read(days), now), days, stamp)
+    except FileExistsError:
+        log.info("another run has just refreshed the alerts; the next one covers whatever it missed")
 
 
 def watch_pings(

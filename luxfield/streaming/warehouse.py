@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from luxfield.functions.times import HOUR, floor_time
 from luxfield.operators import marks
 from luxfield.operators.messages import decode_deliveries, rejected_readings, unpack_messages, usable_readings
 from luxfield.operators.minutes import SAMPLE_ORDER, first_samples, quarter_hours
+from luxfield.operators.traffic import HOUR_KEYS, add_up_hours, as_hours
 from luxfield.session import cached, run_independently
 from luxfield.sources.catalog import Lake
-from luxfield.sources.table import Source, Stamp, Table, rows_of
+from luxfield.sources.table import Source, Stamp, Table, rows_beside
 from luxfield.streaming.batches import run_batches
 
 
@@ -106,7 +106,7 @@ def downsample_with_marks(readings: DataFrame, lake: Lake, every: str | None = N
             cached(marks.candidates(batch)) as candidates,
             cached(marks.mark_timeline(candidates, known.read()), fill=True) as timeline,
         ):
-            accepted, dropped = marks.judge(candidates, timeline)
+            accepted, dropped = marks.split_off_late(candidates, timeline)
             run_independently(
                 lake.spark,
                 {
@@ -126,31 +126,16 @@ def keep_hourly_light(
 
     The weather is the lake's own unless another is given.
     """
-    table, keys = lake.table("hourly_light"), ["sensor_set_id", "hour_start"]
-    if hourly_weather is None:
-        hourly_weather = lake.table("hourly_weather")
-
-    def summarise(parts: DataFrame) -> DataFrame:
-        weather = rows_of(hourly_weather).withColumnRenamed("weather_time", "hour_start")
-        return (
-            parts.groupBy(*keys)
-            .agg(
-                F.sum("reading_count").alias("reading_count"),
-                F.sum("total_intensity").alias("total_intensity"),
-                F.max("max_intensity").alias("max_intensity"),
-            )
-            .withColumn("mean_intensity", F.col("total_intensity") / F.col("reading_count"))
-            .join(weather, keys, "left")
-        )
+    table = lake.table("hourly_light")
+    weather_source = lake.table("hourly_weather") if hourly_weather is None else hourly_weather
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
+        of_same_days = rows_beside(weather_source, batch.withColumnRenamed("hour_start", "weather_time"))
+        weather = of_same_days.withColumnRenamed("weather_time", "hour_start")
+
+        def summarise(parts: DataFrame) -> DataFrame:
+            return add_up_hours(parts).join(weather, list(HOUR_KEYS), "left")
+
         table.merge(summarise(batch), lambda old, new: summarise(old.unionByName(new)), stamp)
 
-    parts = readings.filter(F.isnotnull("sensor_set_id")).select(
-        "sensor_set_id",
-        floor_time("reading_time", HOUR).alias("hour_start"),
-        F.lit(1).alias("reading_count"),
-        F.col("light_intensity").alias("total_intensity"),
-        F.col("light_intensity").alias("max_intensity"),
-    )
-    return run_batches(parts, lake.checkpoint("keep_hourly_light"), handle, every)
+    return run_batches(as_hours(readings), lake.checkpoint("keep_hourly_light"), handle, every)

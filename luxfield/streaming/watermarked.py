@@ -16,7 +16,8 @@ from luxfield.operators.messages import decode_deliveries
 from luxfield.operators.minutes import SAMPLE_ORDER
 from luxfield.operators.status import SERIES_KEYS, SILENCE_SECONDS, monitored_pings
 
-# How far a device clock may run ahead of arrival. One reading from 2036 would close every window.
+# One reading from 2036 would close every window, so only readings with an arrival time count, and only if
+# their clock runs at most this far ahead of it.
 CLOCK_TOLERANCE_SECONDS = MINUTE
 
 

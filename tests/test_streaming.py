@@ -142,6 +142,18 @@ def test_an_alert_fires_resolves_and_is_withdrawn(inbox, lake):
     assert alerts_after(ping(3, "12:15:00"), "12:32") == []
 
 
+def test_a_new_ping_leaves_the_alerts_of_earlier_days_alone(inbox, lake):
+    def alerts_after(day):
+        time = at(f"2025-04-0{day}T12:00")
+        inbox.add("topic_messages", [delivery(day, time, {"sensor_id": "a"})])
+        monitoring.watch_pings(inbox.stream("topic_messages"), lake, clock=lambda: time).awaitTermination()
+        return lake.table("absence_alerts").read()
+
+    *_, before, after = map(alerts_after, (1, 2, 3))
+    assert tuples(after, "resolved_at") == [(at("2025-04-02T12:00"),), (at("2025-04-03T12:00"),)]
+    assert set() < set(before.inputFiles()) < set(after.inputFiles())
+
+
 def test_the_change_feed_sends_updates_and_heartbeats(inbox, lake):
     def poll(time):
         live.publish_changes(inbox.stream("live_readings"), lake, clock=lambda: at(time)).awaitTermination()
