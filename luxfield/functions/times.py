@@ -75,9 +75,11 @@ def midnight(day: Column | str) -> Column:
 
 
 def utc_text(time: Column | str, pattern: str) -> Column:
-    """``time`` as a UTC clock shows it."""
-    zoneless_epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(time), zoneless_epoch), pattern)
+    """``time`` as a UTC clock shows it, in a ``pattern`` without commas.
+
+    ``date_format`` always goes through the session's zone, whereas the CSV formatter can be given its own.
+    """
+    return F.when(F.isnotnull(time), F.to_csv(F.struct(time), {"timestampFormat": pattern, "timeZone": "UTC"}))
 
 
 def iso_text(time: Column | str) -> Column:

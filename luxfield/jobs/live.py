@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.operators import live, status
-from luxfield.operators.latest import last_values, merge_last_values
+from luxfield.operators.latest import apply_readings
 from luxfield.sources.table import Table
 
 
@@ -21,7 +21,7 @@ def store_history(readings: DataFrame, history: Table) -> None:
 
 def store_last_values(readings: DataFrame, latest: Table) -> None:
     """Overwrite each sensor's last values with those that live readings carry, and no others."""
-    latest.merge(last_values(readings, F.col("arrival")), merge_last_values)
+    latest.overwrite(apply_readings(latest.read(), readings, F.col("arrival")))
 
 
 def queue_notifications(deliveries: DataFrame, outbox: Table) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.functions.times import DAY, seconds_between, utc_date
-from luxfield.operators.charts import LEVEL
+from luxfield.operators.charts import LEVEL, level_sum
 from luxfield.operators.exposure import daytime_pairs
 from luxfield.operators.fleet import discharge_cycles, is_reboot
 from luxfield.operators.ranking import number_rows
@@ -42,7 +42,7 @@ def vital_signs(docs: DataFrame, history: DataFrame, hourly: DataFrame) -> DataF
         .agg(
             F.count("*").alias("pairs"),
             F.when(F.stddev_pop(radiation) > 0, F.coalesce(correlation, F.lit(0.0))).alias("sun_correlation"),
-            (F.sum(level) / F.sum(radiation)).alias("lux_per_watt"),
+            (level_sum() / F.sum(radiation)).alias("lux_per_watt"),
         )
         .filter(F.col("pairs") >= LEAST_DAYTIME_LEVELS)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from luxfield.functions.times import DAY, HOUR, QUARTER_HOUR, floor_time, plus_seconds, seconds_between, slot_of_day
 from luxfield.models.prediction import quarter_hour_radiation, with_next_radiation
 from luxfield.models.yards import SENSOR_KEYS
-from luxfield.operators.charts import LEVEL
+from luxfield.operators.charts import LEVEL, level_sum
 from luxfield.operators.exposure import FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import lookup
 from luxfield.operators.quality import CLOCK_JUMP_SECONDS
@@ -89,7 +89,7 @@ def _with_evidence(wanted: DataFrame, known: DataFrame, hourly: DataFrame) -> Da
     sensor_slot, yard_slot = [*SENSOR_KEYS, "slot"], ["sensor_set_id", "slot"]
     usual = materialize(known.groupBy(*sensor_slot).agg(F.avg(LEVEL).alias("usual")))
     usual_in_yard = usual.groupBy(*yard_slot).agg(F.avg("usual").alias("usual_in_yard"))
-    brightness = (F.sum(LEVEL) + LIT_LUX) / (F.sum(F.abs("usual")) + LIT_LUX)
+    brightness = (level_sum() + LIT_LUX) / (F.sum(F.abs("usual")) + LIT_LUX)
     neighbours = known.join(usual, sensor_slot).groupBy(*MOMENT_KEYS).agg(brightness.alias("by_neighbours"))
     with_usual = lookup(wanted.join(usual, sensor_slot, "left"), usual_in_yard, yard_slot, "left")
     return lookup(with_usual, neighbours, MOMENT_KEYS, "left").join(_weather_brightness(hourly), MOMENT_KEYS, "left")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxfield.functions.times import HOUR, QUARTER_HOUR, instant, plus_seconds, seconds_between, slot_of_day
-from luxfield.operators.charts import LEVEL
+from luxfield.operators.charts import LEVEL, level_sum
 from luxfield.operators.exposure import daytime_pairs
 
 MODEL_SCHEMA = "sensor_id string, mean_level double, overall_rate double, rates map<int, double>"
@@ -59,7 +59,7 @@ def train(docs: DataFrame, hourly: DataFrame, before: datetime) -> DataFrame:
     slots = (
         _examples(docs.filter(F.col("observation_minute") < instant(before)), hourly)
         .groupBy("sensor_id", "slot")
-        .agg(F.count("*").alias("pairs"), F.sum("actual_level").alias("lux"), F.sum(milliwatts).alias("milliwatts"))
+        .agg(F.count("*").alias("pairs"), level_sum("actual_level").alias("lux"), F.sum(milliwatts).alias("milliwatts"))
     )
 
     def rate(_: Column, seen: Column) -> Column:

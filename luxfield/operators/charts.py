@@ -26,6 +26,11 @@ LEVEL_STEP, DEFAULT_LEVEL_MAX = 1000, 10000
 RADIATION_STEP, DEFAULT_RADIATION_MAX = 100, 1000
 
 
+def level_sum(name: str = LEVEL) -> Column:
+    """Aggregate levels to their sum. As a double it is exact for real light, and garbage cannot overflow it."""
+    return F.sum(F.col(name).cast("double"))
+
+
 def frames(docs: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per set and ``frame_time``, with ``aggregates`` over the frame's documents."""
     framed = docs.withColumnRenamed("observation_minute", "frame_time")
@@ -181,7 +186,7 @@ def daylight_frames(docs: DataFrame, sensor_sets: DataFrame, daily: DataFrame) -
 
 def axis_end(peak: Column, default: int, step: int = 1) -> Column:
     """``peak`` raised to a multiple of ``step``, or ``default`` if it is not positive."""
-    return F.when(peak > 0, peak + F.pmod(-peak, F.lit(step))).otherwise(default).try_cast("long")
+    return F.when(peak > 0, F.try_add(peak, F.pmod(-peak, F.lit(step)))).otherwise(default).try_cast("long")
 
 
 def day_axes(docs: DataFrame, sensor_sets: DataFrame, sensors: DataFrame, hourly: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.sun import sun_position
 from luxfield.functions.times import DAY, HOUR, MINUTE, QUARTER_HOUR, floor_time, plus_seconds, seconds_between
-from luxfield.operators.charts import DAY_KEYS, LEVEL, frames
+from luxfield.operators.charts import DAY_KEYS, LEVEL, frames, level_sum
 from luxfield.operators.joins import lookup
 from luxfield.operators.ranking import rank_descending
 from luxfield.operators.sequences import find_runs, one_step_apart
@@ -27,13 +27,13 @@ _MOMENT_KEYS = ("sensor_set_id", "observation_minute")
 def daily_exposure(docs: DataFrame, sensor_sets: DataFrame) -> DataFrame:
     """Per set, sensor and local day: the light received, its peak, and the sensor's rank in its yard."""
     level = F.col(LEVEL)
-    earliest_peak = F.min(F.struct(-level, "observation_minute"))["observation_minute"]
+    earliest_peak = F.min(F.struct(F.bitwise_not(level), "observation_minute"))["observation_minute"]
     totals = (
         with_local_date(docs.filter(level.isNotNull()), sensor_sets, "observation_minute")
         .groupBy("sensor_id", *DAY_KEYS)
         .agg(
             F.count("*").alias("doc_count"),
-            (F.sum(level) / FRAMES_PER_HOUR).alias("lux_hours"),
+            (level_sum() / FRAMES_PER_HOUR).alias("lux_hours"),
             (F.count_if(level >= BRIGHT_LUX) / FRAMES_PER_HOUR).alias("bright_hours"),
             F.max(level).alias("peak_level"),
             earliest_peak.alias("peak_time"),
@@ -58,7 +58,7 @@ def shade_episodes(docs: DataFrame) -> DataFrame:
     shaded = (
         lookup(docs, _bright_frames(docs), _MOMENT_KEYS)
         .filter(_is_shaded())
-        .withColumn("lost_lux", F.col("yard_level") - F.col(LEVEL))
+        .withColumn("lost_lux", F.col("yard_level").cast("double") - F.col(LEVEL))
     )
     episodes = find_runs(
         shaded,

@@ -24,6 +24,7 @@ from luxfield.operators.charts import (
     LEVEL,
     axis_end,
     frames,
+    level_sum,
     map_positions,
 )
 from luxfield.operators.exposure import BRIGHT_LUX, FRAMES_PER_HOUR, LIT_LUX
@@ -296,8 +297,10 @@ def cross_check(series: DataFrame, grid: Grid = YARD) -> DataFrame:
 
 def _drawable_frames(docs: DataFrame, sensors: DataFrame, sensor_sets: DataFrame) -> DataFrame:
     """Frames with points: their ``brightness``, the sum of those points, and their day's ``colour_max``."""
-    placed = docs.join(map_positions(sensors).dropna(), ["sensor_id", "sensor_set_id"], "left")
-    brightness = F.sum(F.when(F.isnotnull("x"), F.col(LEVEL))).alias("brightness")
+    placed = docs.join(map_positions(sensors).dropna(), ["sensor_id", "sensor_set_id"], "left").withColumn(
+        "point_level", F.when(F.isnotnull("x"), F.col(LEVEL))
+    )
+    brightness = level_sum("point_level").alias("brightness")
     day_peak = F.max("peak").over(Window.partitionBy(*DAY_KEYS))
     return (
         with_local_date(frames(placed, brightness, F.max(LEVEL).alias("peak")), sensor_sets, "frame_time")

@@ -55,20 +55,21 @@ def _winners(offers: DataFrame, eligible: Column, **overrides: Column) -> DataFr
     )
 
 
-def last_values(readings: DataFrame, precedence: Column) -> DataFrame:
-    """One row per sensor, each metric taken from the reading of greatest ``precedence`` that carries it."""
-    return _winners(_offers(readings, precedence), F.lit(False))
+def apply_readings(stored: DataFrame, readings: DataFrame, precedence: Column) -> DataFrame:
+    """The stored last values, each overwritten by the reading of greatest ``precedence`` that carries it.
 
-
-def merge_last_values(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Combine two results of ``last_values``. Stored values of unknown precedence yield to any new one."""
-    offers = stored.withColumn("_stored", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    A stored value keeps the precedence that it came with; one of unknown precedence yields to any reading.
+    """
+    offers = stored.withColumn("_stored", F.lit(True)).unionByName(
+        _offers(readings, precedence).select(*stored.columns, F.lit(False).alias("_stored"))
+    )
     return _winners(offers, F.col("_stored"))
 
 
 def latest_by_arrival(history: DataFrame) -> DataFrame:
     """Last values in order of arrival: a late reading moves ``reading_time`` back. Works on streams too."""
-    return last_values(history, F.struct("ingestion_time", "reading_time")).drop("precedence")
+    offers = _offers(history, F.struct("ingestion_time", "reading_time"))
+    return _winners(offers, F.lit(False)).drop("precedence")
 
 
 def latest_by_device_time(history: DataFrame) -> DataFrame:

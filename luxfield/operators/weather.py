@@ -15,15 +15,15 @@ from luxfield import schemas
 from luxfield.functions import json_values as J
 from luxfield.functions.times import HOUR, parse_date, parse_utc_minute, slot_of_day, utc_date
 from luxfield.operators.keyed import any_of, first_per_key
-from luxfield.operators.projections import compute_once
 from luxfield.operators.sequences import before
 from luxfield.schemas import DAILY_NUMBERS, HOURLY_NUMBERS, SUN_EVENTS
 
 # The name of the weather service, as stored with every row.
 DATA_SOURCE = "open-meteo"
 
-# Per section, its arrays of text and its arrays of numbers.
+# Per section, its arrays of text and its arrays of numbers, and how its times are written.
 SECTIONS = {"daily": (("time", *SUN_EVENTS), DAILY_NUMBERS), "hourly": (("time",), HOURLY_NUMBERS)}
+_PERIOD_READERS = {"daily": parse_date, "hourly": parse_utc_minute}
 
 RESPONSE_SCHEMA = schemas.columns(
     **{
@@ -39,10 +39,12 @@ _UNTYPED_RESPONSE = "struct<daily: map<string, variant>, hourly: map<string, var
 
 
 def _positions(section: str) -> Column:
-    """A section's arrays zipped into one struct per element of ``time``; a missing array is empty."""
+    """A section's arrays zipped into one struct per ``time``, read as ``period``; a missing array is empty."""
     texts, numbers = SECTIONS[section]
     arrays = (F.expr(f"coalesce(body.{section}.{name}, array()) AS {name}") for name in (*texts, *numbers))
-    return F.slice(F.arrays_zip(*arrays), 1, F.array_size(f"body.{section}.time"))
+    times = F.col(f"body.{section}.time")
+    periods = F.transform(times, _PERIOD_READERS[section]).alias("period")
+    return F.slice(F.arrays_zip(periods, *arrays), 1, F.array_size(times))
 
 
 def _is_mistyped(section: str) -> Column:
@@ -90,12 +92,11 @@ def _daily_positions(parsed: DataFrame) -> DataFrame:
     flaw = F.when(F.isnull("weather_date"), "bad_date").when(
         F.col("position") >= F.col("complete_days"), "short_daily_array"
     )
-    dated = compute_once(_explode(parsed, "daily"), weather_date=parse_date(F.col("values.time")))
-    return dated.withColumn("flaw", flaw)
+    return _explode(parsed, "daily").withColumn("weather_date", F.col("values.period")).withColumn("flaw", flaw)
 
 
 def _hourly_positions(parsed: DataFrame) -> DataFrame:
-    timed = compute_once(_explode(parsed, "hourly"), weather_time=parse_utc_minute(F.col("values.time")))
+    timed = _explode(parsed, "hourly").withColumn("weather_time", F.col("values.period"))
     return timed.withColumn("flaw", F.when(F.isnull("weather_time"), "bad_hour"))
 
 
@@ -145,12 +146,10 @@ def rejected_weather(parsed: DataFrame) -> DataFrame:
 
 def response_outcomes(parsed: DataFrame) -> DataFrame:
     """Per response, the first thing that went wrong, or ``ok``, and the rows it gave."""
-    good_days = F.filter("daily", lambda day, at: parse_date(day["time"]).isNotNull() & (at < F.col("complete_days")))
-    good_hours = F.filter("hourly", lambda hour: parse_utc_minute(hour["time"]).isNotNull())
-    counted = compute_once(
-        parsed,
-        daily_rows=F.coalesce(F.array_size(good_days), F.lit(0)).cast("long"),
-        hourly_rows=F.coalesce(F.array_size(good_hours), F.lit(0)).cast("long"),
+    good_days = F.filter("daily", lambda day, at: day["period"].isNotNull() & (at < F.col("complete_days")))
+    good = {"daily_rows": good_days, "hourly_rows": F.array_compact("hourly.period")}
+    counted = parsed.withColumns(
+        {name: F.coalesce(F.array_size(positions), F.lit(0)).cast("long") for name, positions in good.items()}
     )
     outcome = (
         F.when(F.isnotnull("refusal"), F.col("refusal"))

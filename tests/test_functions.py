@@ -45,6 +45,10 @@ def test_iso_text_shows_a_fraction_only_if_there_is_one(spark):
     check(spark, "timestamp", times.iso_text, cases)
 
 
+def test_utc_text_holds_for_a_clock_time_that_the_session_zone_skips(spark):
+    check(spark, "timestamp", times.iso_text, {at("2025-09-28T03:00"): "2025-09-28T03:00:00"})
+
+
 def test_unknown_zones_fall_back_to_utc(spark):
     unknown = dict.fromkeys(["Europe/Berlinn", "", None, "Europe/Berlin ", "+02:00"], "UTC")
     known = {name: name for name in ("America/Argentina/Buenos_Aires", "Etc/GMT+5", "Japan")}

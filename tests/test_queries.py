@@ -6,7 +6,7 @@ import pytest
 
 from luxfield.plans.directory import named_queries
 from luxfield.plans.expected import expected_sql, names_with_sql
-from tests.support import assert_same_rows, duck
+from tests.support import after, assert_same_rows, duck, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -34,3 +34,10 @@ def test_query_equals_its_sql(results, request, name, tables):
 @pytest.mark.parametrize("name", sorted(set(named_queries()) - set(names_with_sql())))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert named_queries()[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", ["chart_day_axes", "daily_light_exposure", "heatmap_raster", "shade_episodes"])
+def test_absurd_levels_do_not_fail_a_query(spark, awkward, tmp_path, name):
+    levels = {"a": 2**63 - 1, "A": 2**63 - 1, "a ": -(2**63)}
+    docs = [(sensor, after(seconds), level, "yard") for sensor, level in levels.items() for seconds in (0, 900)]
+    assert named_queries()[name](spark, write_tables(tmp_path, awkward | {"level_docs": docs})).collect()

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from luxfield.operators import status
 from luxfield.plans import streams, workspace
 from luxfield.plans.expected import expected_sql
 from luxfield.sources.datasets import INPUT_SCHEMAS, Dataset
@@ -142,6 +143,20 @@ def test_an_alert_fires_resolves_and_is_withdrawn(inbox, lake):
     assert alerts_after(ping(3, "12:15:00"), "12:32") == []
 
 
+def test_a_refresh_of_alerts_gives_way_to_one_that_overtakes_it(inbox, lake, monkeypatch):
+    inbox.add("topic_messages", [ping(1, "12:00:00")])
+    monitoring.watch_pings(inbox.stream("topic_messages"), lake, clock=lambda: at("12:01")).awaitTermination()
+
+    def overtaken(sessions, now):
+        monkeypatch.undo()
+        monitoring.refresh_alerts(lake, at("12:20"))
+        return status.absence_alerts(sessions, now)
+
+    monkeypatch.setattr(status, "absence_alerts", overtaken)
+    monitoring.refresh_alerts(lake, at("12:10"))
+    assert tuples(lake.table("absence_alerts").read(), "fired_at") == [(at("12:15"),)]
+
+
 def test_a_new_ping_leaves_the_alerts_of_earlier_days_alone(inbox, lake):
     def alerts_after(day):
         time = at(f"2025-04-0{day}T12:00")
