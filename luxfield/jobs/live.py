@@ -21,7 +21,8 @@ def store_history(readings: DataFrame, history: Table) -> None:
 
 def store_last_values(readings: DataFrame, latest: Table) -> None:
     """Overwrite each sensor's last values with those that live readings carry, and no others."""
-    latest.overwrite(apply_readings(latest.read(), readings, F.col("arrival")))
+    version = latest.version()
+    latest.overwrite(apply_readings(latest.read(), readings, F.col("arrival")), based_on=version)
 
 
 def queue_notifications(deliveries: DataFrame, outbox: Table) -> DataFrame:

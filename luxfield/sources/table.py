@@ -198,12 +198,16 @@ class Table:
         days: Collection[str] | None = None,
         stamp: Stamp | None = None,
         regroup: bool = True,
+        based_on: int | None = None,
     ) -> None:
         """Replace the given days, or the whole table. Rows in time order need no ``regroup`` by day.
 
-        A table replaced in full without a stamp, as by a restore, forgets the stamps of its old content.
+        Rows worked out from the table itself name that version as ``based_on``, and are refused if it has
+        changed since. A table replaced in full without a stamp, as by a restore, forgets its old stamps.
         """
         state = self._state()
+        if based_on not in (None, state.version):
+            raise FileExistsError(f"{self.path} was changed by someone else")
         if days is None and stamp is None:
             state = replace(state, stamps={})
         self._publish(state, rows, state.folders if days is None else days, stamp, regroup=regroup)

@@ -82,12 +82,13 @@ def refresh_alerts(lake: Lake, now: datetime) -> None:
     no batch arrives to call it.
     """
     sessions, alerts = lake.table("ping_sessions"), lake.table("absence_alerts")
+    based_on = alerts.version()
     version, seen = sessions.version(), alerts.last_stamp(sessions.path) or 0
     emptied = set(alerts.days()) - set(sessions.days())
     days = {NO_DAY, *sessions.days(changed_after=seen), *emptied}
     stamp = Stamp(sessions.path, version) if version > seen else None
     try:
-        alerts.overwrite(status.absence_alerts(sessions.read(days), now), days, stamp)
+        alerts.overwrite(status.absence_alerts(sessions.read(days), now), days, stamp, based_on=based_on)
     except FileExistsError:
         log.info("another run has just refreshed the alerts; the next one covers whatever it missed")
 

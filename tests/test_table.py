@@ -77,6 +77,14 @@ def test_of_two_concurrent_writers_the_second_fails(table, lake, minutes):
     assert tuples(table.read().select("sensor_id").distinct()) == [("a",), ("b",), ("first",)]
 
 
+def test_rows_worked_out_from_an_older_version_are_refused(table, minutes):
+    version, rows = table.version(), table.read()
+    table.append(minutes(("c", MONDAY, 0.0)))
+    with pytest.raises(FileExistsError):
+        table.overwrite(rows, based_on=version)
+    assert table.read().count() == 4
+
+
 def test_a_stamp_makes_a_write_count_once(table, minutes):
     for stamp in (Stamp("one", 0), Stamp("one", 0), Stamp("two", 0), Stamp("one", 1), Stamp("one", 0)):
         table.append(minutes(("c", MONDAY, 0.0)), stamp)
