@@ -34,6 +34,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution coalesce and split the last stage of a cached plan too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows vary widely in size, so batches for Python are bounded by bytes as well as by rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Merge a flooding sensor's session windows before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Keep streaming state off the heap, and upload only its changes with each batch.
@@ -43,6 +45,9 @@ SESSION_DEFAULTS = {
     ),
 }
 
+# Frees a query's shuffle files when it ends, not when the JVM next happens to collect its garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the library. Without ``master`` the launcher decides where it runs."""
@@ -93,11 +98,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Unlike ``DataFrame.checkpoint``, a written table has a known size, so later joins are planned by what
-    it really holds, and size estimates do not compound from one iteration of a loop to the next.
+    it really holds, and size estimates do not compound from one iteration of a loop to the next. The
+    shuffles that led to it are never read again, so their disk space is given back at once.
     """
-    folder = work_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = work_folder(spark)
+    with _by_default(spark, SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _by_default(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Use a setting inside the block, unless the session has its own."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
 
 
 @contextmanager
