@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from luxfield.llm.decontamination import flag_contaminated
 from luxfield.llm.exact_dedup import find_copies
 from luxfield.llm.jaccard_join import similar_groups
+from luxfield.llm.page_differencing import extract_main_text
+from luxfield.llm.piece_lattice import decode, encode
+from luxfield.llm.piece_model import PieceModel
+from luxfield.llm.quality import KEEP_FROM, quality_score, train_quality_model
 from luxfield.llm.substring_dedup import remove_repeated_passages
 from luxfield.llm.suffix_dedup import remove_repeated_bytes
+from luxfield.llm.texts import id_and_text
+from luxfield.llm.vocabularies import vocabulary_path
 from luxfield.session import configure
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+# What ``exact_dedup`` returns, stated independently for DuckDB.
+COPY_GROUPS_SQL = r"""
+WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents),
+contents AS (SELECT doc_id, length(text) AS size, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS content FROM texts)
+SELECT doc_id,
+       first(doc_id) OVER (PARTITION BY content ORDER BY size DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY content) AS group_size,
+       doc_id = keep_id AS kept,
+       sha256(content) AS text_sha256
+FROM contents
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
@@ -44,3 +65,49 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of documents that are linked by sharing 80% of their five-word shingles."""
     return similar_groups(read_table(spark, folder, "documents"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score and predicted label, and whether its own label was held out from training."""
+    docs = read_table(spark, folder, "documents")
+    model = train_quality_model(docs, training_labels(spark, folder))
+    scored = docs.select("doc_id", _is_held_out().alias("held_out"), quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains benchmark items, and which."""
+    return flag_contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sentencepiece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """The token ids of every document, and whether they decode to its text."""
+    return encode_and_verify(read_table(spark, folder, "documents"))
+
+
+def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``doc_id``, ``token_ids``, ``n_tokens``, the ``decoded_sha256`` and whether that makes a ``round_trip``."""
+    model = PieceModel.load(vocabulary_path(PIECE_MODEL, tokenizer_dir))
+    encoded = encode(id_and_text(docs).withColumn("digest", F.sha2("text", 256)), model, keep=["doc_id", "digest"])
+    decoded = encoded.withColumn("decoded_sha256", F.sha2(decode("token_ids", model), 256))
+    return decoded.select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        "decoded_sha256",
+        (F.col("decoded_sha256") == F.col("digest")).alias("round_trip"),
+    )
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learned from. A fifth are held out to measure the result."""
+    return read_table(spark, folder, "labels").filter(~_is_held_out())
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
