@@ -7,6 +7,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,12 @@ from luxfield.sources.table import Stamp
 from luxfield.streaming import live as live_streams
 from luxfield.streaming import monitoring, watermarked
 from luxfield.streaming import warehouse as warehouse_streams
-from luxfield.streaming.batches import append_to_folder
+from luxfield.streaming.batches import append_to_folder, emit_all
 
 
 def _from_topic(start: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
     """A job on live readings, fed straight from the topic: the history table is rewritten and cannot be followed."""
-    return lambda deliveries, lake, every: start(live_readings(deliveries), lake, every)
+    return wraps(start)(lambda deliveries, lake, every: start(live_readings(deliveries), lake, every))
 
 
 # Each streaming job with the table that it reads.
@@ -59,7 +60,6 @@ EMITTERS = {
     "quarter-hours": (watermarked.closed_quarter_hours, "light_readings"),
     "distinct-messages": (watermarked.first_deliveries, "topic_messages"),
     "ping-counts": (watermarked.closed_ping_metrics, "topic_messages"),
-    "ping-alerts": (watermarked.fired_alerts, "topic_messages"),
 }
 
 Option = tuple[str, dict]
@@ -148,8 +148,7 @@ def clean(lake: Lake, args: Namespace):
 @command(_switch("--inclusive", "also take samples exactly at a sensor's mark"))
 def downsample(lake: Lake, args: Namespace):
     """Merge the first sample of each new minute into the minute table."""
-    source, target = lake.table("light_readings"), lake.table("minute_readings")
-    warehouse.downsample_new_readings(source, target, args.now, args.inclusive)
+    warehouse.downsample_new_readings(lake.table("light_readings"), lake, args.now, args.inclusive)
 
 
 @command()
@@ -206,16 +205,16 @@ def export_latest(lake: Lake, args: Namespace):
     exports.export_latest_values(lake.table("latest_state"), args.out, args.sensor_set_id)
 
 
-@command(OUT)
+@command(OUT, ("--sensors-per-record", {"type": int, "help": "split updates into parts of about this size"}))
 def export_feed(lake: Lake, args: Namespace):
     """Write each set's change feed as JSON lines."""
-    exports.export_change_feed(lake.table("live_readings"), args.out)
+    exports.export_change_feed(lake.table("live_readings"), args.out, args.sensors_per_record)
 
 
 @command()
 def refresh_alerts(lake: Lake, args: Namespace):
-    """Raise the silence alerts that have become due."""
-    monitoring.refresh_alerts(lake, args.now)
+    """Raise the silence alerts that have become due, and list those that the pager has not had yet."""
+    return monitoring.fire_alerts(lake, args.now)
 
 
 @command(SNAPSHOTS, ("tables", {"nargs": "+", "metavar": "table"}))
@@ -243,9 +242,17 @@ def expire(lake: Lake, args: Namespace):
     return maintenance.expire_rows(lake.table("raw_messages"), args.now, args.keep_days)
 
 
+@command(("sensor_set_id", {}), ("--tables", {"nargs": "+", "choices": LAYOUTS, "metavar": "table"}))
+def purge(lake: Lake, args: Namespace):
+    """Remove one set from the given tables, or from all that name sets or hold messages."""
+    holding = (name for name, layout in LAYOUTS.items() if {"sensor_set_id", "payload"} & set(layout.schema.names))
+    tables = {name: lake.table(name) for name in args.tables or holding if lake.table(name).version()}
+    return maintenance.purge_set(lake.spark, tables, args.sensor_set_id)
+
+
 @command(TABLE)
 def compact(lake: Lake, args: Namespace):
-    """Rewrite the days of a table that appends have spread over many folders."""
+    """Rewrite the days or hours of a table that appends have spread over many folders."""
     return lake.table(args.table).compact()
 
 
@@ -255,19 +262,21 @@ def superseded(lake: Lake, args: Namespace):
     return lake.table(args.table).superseded_folders()
 
 
-def _input_stream(lake: Lake, args: Namespace, table: str) -> DataFrame:
+def _input_stream(lake: Lake, args: Namespace, table: str, checkpoint: str, in_portions: bool) -> DataFrame:
     if not args.kafka:
-        return _inputs(lake, args).stream(table)
+        return _inputs(lake, args).stream(table, checkpoint, in_portions)
     if table != "topic_messages":
         raise SystemExit(f"{args.job} reads {table}, which does not come from Kafka")
-    return topic.stream_kafka(lake.spark, *args.kafka)
+    return topic.stream_kafka(lake.spark, *args.kafka, in_portions)
 
 
 @command(("job", {"choices": STREAMS}), DATA, KAFKA, EVERY)
 def stream(lake: Lake, args: Namespace):
     """Run a streaming job that keeps tables of the lake up to date, however late rows arrive."""
     start, table = STREAMS[args.job]
-    start(_input_stream(lake, args, table), lake, every=args.every).awaitTermination()
+    judges_lateness = start is warehouse_streams.downsample_with_marks
+    rows = _input_stream(lake, args, table, lake.checkpoint(start.__name__), in_portions=not judges_lateness)
+    start(rows, lake, every=args.every).awaitTermination()
 
 
 @command(
@@ -281,8 +290,15 @@ def stream(lake: Lake, args: Namespace):
 def emit(lake: Lake, args: Namespace):
     """Run a watermarked stream that appends each result to a Parquet folder once it is final."""
     results, table = EMITTERS[args.job]
-    rows = results(_input_stream(lake, args, table), args.delay)
-    append_to_folder(rows, args.out, lake.checkpoint(f"emit-{args.job}"), args.every).awaitTermination()
+    checkpoint, quarantine = lake.checkpoint(f"emit-{args.job}"), None
+    rows = _input_stream(lake, args, table, checkpoint, in_portions=False)
+    if table == "light_readings":
+        rows, misdated = watermarked.split_by_clock(rows, F.current_timestamp() if args.every else instant(args.now))
+        quarantine = append_to_folder(misdated, lake.path(f"misdated/{args.job}"), f"{checkpoint}/misdated", args.every)
+    dropped = emit_all(results(rows, args.delay), args.out, checkpoint, args.every)
+    if quarantine:
+        quarantine.awaitTermination()
+    return f"{dropped} late rows dropped"
 
 
 @command()

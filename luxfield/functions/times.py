@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from datetime import UTC, datetime, timedelta
+from functools import cache
+from zoneinfo import available_timezones
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
+EARLIEST_READING = datetime(2000, 1, 1, tzinfo=UTC)
 MICROS = 1_000_000
 
 # Spans, in seconds.
@@ -111,10 +115,26 @@ def parse_utc_minute(text: Column) -> Column:
     return F.when(well_formed, F.concat(text, F.lit(":00Z"))).try_cast("timestamp")
 
 
+def is_believable(time: Column | str, now: datetime) -> Column:
+    """Whether a device clock that shows ``time`` can be right. Unset ones start in 1970, overflowed ones in 2036."""
+    micros = F.unix_micros(time)
+    return micros.between(F.unix_micros(instant(EARLIEST_READING)), F.unix_micros(plus_seconds(instant(now), DAY)))
+
+
+@cache
+def _plain_zone_names() -> str:
+    """A pattern for the IANA names that have no area, such as ``UTC`` and ``Japan``."""
+    return "|".join(re.escape(name) for name in sorted(available_timezones()) if "/" not in name)
+
+
 def usable_zone(name: Column) -> Column:
-    """``name`` if it names a time zone, else ``UTC``. Spark's zone functions fail on unknown names."""
+    """``name`` if it is an IANA time zone, else ``UTC``.
+
+    Spark fails on unknown names, but also takes offsets and abbreviations, reading ``BST`` as Bangladesh.
+    """
     resolves = F.concat(F.lit("2000-01-01 00:00:00 "), name).try_cast("timestamp").isNotNull()
-    return F.when(name.rlike(r"^[A-Za-z][\w/+-]+\z") & resolves, name).otherwise("UTC")
+    is_iana = name.rlike(rf"^(?:{_plain_zone_names()}|(?!SystemV)[A-Za-z]+/[\w/+-]+)\z")
+    return F.when(is_iana & resolves, name).otherwise("UTC")
 
 
 def local_date(time: Column | str, zone: Column) -> Column:

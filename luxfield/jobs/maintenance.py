@@ -1,4 +1,4 @@
-"""Snapshots, restores and retention.
+"""Snapshots, restores, retention and purges.
 
 Nothing here removes files. Expired rows and snapshots stop being read at once; the folders that held them
 are reported, for the storage's lifecycle rules or an operator to reclaim.
@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -20,10 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxfield.functions.times import as_utc, instant, utc_date
-from luxfield.session import StepsFailed, configure, materialize, run_independently
-from luxfield.sources.catalog import LAYOUTS
+from luxfield.operators import purge
+from luxfield.session import StepsFailed, cached, configure, materialize, run_independently
+from luxfield.sources.catalog import layout_for
 from luxfield.sources.files import Folder
-from luxfield.sources.table import Layout, Table
+from luxfield.sources.table import Table
 from luxfield.sources.versions import MANIFEST, draft_name
 
 log = logging.getLogger(__name__)
@@ -106,23 +106,31 @@ def _working_rows(spark: SparkSession, path: str) -> int | None:
         return None
 
 
+def _is_plain_parquet(root: Folder, name: str) -> bool:
+    is_version = (re.fullmatch(r"v\d{8}", child) for child in root.children(name))
+    return root.exists(f"{name}.parquet") or not all(is_version)
+
+
 def restore_tables(spark: SparkSession, snapshot: str, target_root: str) -> DataFrame:
     """Replace the tables under ``target_root`` by their copies in ``snapshot``, however damaged or missing.
 
-    Reports each table's rows before and after.
+    Reports each table's rows before and after. Plain Parquet cannot be replaced without deleting it, so if any
+    target is such a table, nothing is restored.
     """
     folder = Folder(configure(spark), snapshot)
     if folder.exists(DROPPED) or not folder.exists(MANIFEST):
         raise FileNotFoundError(f"{snapshot} is no snapshot, or has been dropped")
+    names, targets = folder.read_json(MANIFEST)["row_counts"], Folder(spark, target_root)
+    if plain := [name for name in names if _is_plain_parquet(targets, name)]:
+        raise FileExistsError(f"{target_root} holds {', '.join(plain)} as plain Parquet; restore into a lake instead")
 
     def restore(name: str) -> tuple[str, int, int]:
-        path = f"{str(target_root).rstrip('/')}/{name}"
+        path = targets / name
         rows, rows_before = spark.read.parquet(folder / name), _working_rows(spark, path)
-        table = Table(spark, path, replace(LAYOUTS.get(name, Layout(rows.schema)), schema=rows.schema))
+        table = Table(spark, path, layout_for(name, rows.schema))
         table.overwrite(rows, regroup=False)
         return name, rows_before, table.read().count()
 
-    names = folder.read_json(MANIFEST)["row_counts"]
     rows = list(run_independently(spark, {name: partial(restore, name) for name in names}).values())
     return _report(spark, rows, table_name=pa.string(), rows_before=pa.int64(), rows_after=pa.int64())
 
@@ -130,8 +138,7 @@ def restore_tables(spark: SparkSession, snapshot: str, target_root: str) -> Data
 def expire_rows(table: Table, now: datetime, keep_days: int = RAW_RETENTION_DAYS) -> DataFrame:
     """Remove the rows older than ``keep_days``, and report per day how many went and how many stay.
 
-    A row without a time counts as new. Days wholly before the limit leave the table without being read
-    again; only the day that holds the limit is rewritten.
+    A row without a time counts as new. Days after the limit are left untouched.
     """
     limit = as_utc(now) - timedelta(days=keep_days)
     time = F.coalesce(table.layout.time_column, instant(now))
@@ -141,8 +148,27 @@ def expire_rows(table: Table, now: datetime, keep_days: int = RAW_RETENTION_DAYS
         .groupBy(utc_date(time).alias(table.layout.day_name))
         .agg(F.count_if(expired).alias("expired_rows"), F.count_if(~expired).alias("kept_rows"))
     )
-    limit_day = limit.date().isoformat()
-    affected = [day for day in table.days() if day <= limit_day]
-    if affected:
-        table.overwrite(table.read([limit_day]).filter(~expired), affected, regroup=False)
+    table.retain([day for day in table.days() if day <= limit.date().isoformat()], ~expired)
     return report
+
+
+def purge_set(spark: SparkSession, tables: Mapping[str, Table], sensor_set_id: str) -> DataFrame:
+    """Remove a set's rows from tables with a ``sensor_set_id``, and its readings from those with a ``payload``.
+
+    Each table changes in one step and only in the periods that hold the set, so a stopped run can be repeated.
+    Reports the rows before, removed, changed and after.
+    """
+
+    def purge_table(name: str) -> tuple:
+        table = tables[name]
+        version, rows = table.version(), table.read()
+        with cached(purge.rows_of_set(rows, sensor_set_id)) as affected:
+            touched, periods, before = affected.count(), table.periods_of(affected), rows.count()
+        if periods:
+            table.overwrite(purge.without_set(table.read(periods), sensor_set_id), periods, based_on=version)
+        after = table.read().count() if periods else before
+        return name, before, before - after, touched - (before - after), after
+
+    rows = list(run_independently(spark, {name: partial(purge_table, name) for name in tables}).values())
+    counts = dict.fromkeys(("rows_before", "rows_removed", "rows_changed", "rows_after"), pa.int64())
+    return _report(spark, rows, table_name=pa.string(), **counts)

@@ -20,14 +20,10 @@ PACKETS = "address long, records int, payload binary"
 # Text whose records make up one route. A task holds one route in memory at a time.
 ROUTE_BYTES = 4 << 20
 
-# Routes are hashed to partitions, so it takes several to fill each partition evenly.
-ROUTES_PER_PARTITION = 3
-
 
 def route_count(spark: SparkSession, corpus_bytes: int) -> int:
-    """Enough routes to keep each one small and every shuffle partition busy."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(-(-corpus_bytes // ROUTE_BYTES), ROUTES_PER_PARTITION * partitions)
+    """Enough routes to keep each one small and every core busy. More would only make more and smaller packets."""
+    return max(-(-corpus_bytes // ROUTE_BYTES), spark.sparkContext.defaultParallelism)
 
 
 def records_of(layout: np.dtype, route: np.ndarray, **fields: np.ndarray | int) -> np.ndarray:
@@ -54,17 +50,17 @@ class Exchange(NamedTuple):
 
     def pack(self, records: np.ndarray, sender: int) -> pa.RecordBatch:
         """Records as rows of ``PACKETS``. ``sender`` is any number that tells this chunk or route from most others."""
-        return _pack(records, self._strides()[0], int(self.route_of(np.array([sender]))[0]))
+        return _pack(records, self.strides()[0], int(self.route_of(np.array([sender]))[0]))
 
     def deliver(
         self, packets: DataFrame, layout: np.dtype, receive: Callable[[int, np.ndarray], pa.RecordBatch], schema: str
     ) -> DataFrame:
         """The rows that ``receive(route, records)`` returns for every route that has records."""
-        for stride in self._strides()[1:]:
+        for stride in self.strides()[1:]:
             packets = _per_address(packets, layout, lambda at, records, s=stride: _pack(records, s, at), PACKETS)
         return _per_address(packets, layout, receive, schema)
 
-    def _strides(self) -> list[int]:
+    def strides(self) -> list[int]:
         """For each hop, how many neighbouring routes it does not tell apart yet."""
         strides = [1]
         while strides[0] * self.fan_out < self.routes:

@@ -20,14 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from luxfield.llm.arrays import offsets_of, ranges
+from luxfield.llm.arrays import offsets_of, ranges, runs
 from luxfield.llm.piece_model import Piece, PieceModel
 from luxfield.llm.texts import Texts, chunks, lists_of
 from luxfield.session import configure
 
 # A shard is a compressed list of words and a compressed part for each chunk. Unpacked, it takes this much memory.
 SHARD_PARTS = "shard long, lists_words boolean, part binary"
-SHARD_BYTES = 64 << 20
+SHARD_BYTES = 40 << 20
 
 # A fold copies its paths at every step. Longer words go through ``PieceModel.best_path``, with the same result.
 LONGEST_FOLDED_BYTES = 128
@@ -35,6 +35,11 @@ LONGEST_FOLDED_BYTES = 128
 # Partitions of shards that share one lattice per word, which bounds the list of shards waiting for a common word.
 COHORT_PARTITIONS = 1024
 
+# Slots are given out by frequency, and those below this number take one byte.
+RARE = 255
+
+DECODED_AT_ONCE = 128
+
 
 def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep`` of every row, and the ``token_ids`` of its whole ``text``.
@@ -46,33 +51,34 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
     spark, breaks, longest = configure(docs.sparkSession), model.breaks(), model.longest()
     rows = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
 
-    def assemble(shard: pa.Table, spelled: pa.Table) -> pa.Table:
-        return _assemble(shard, spelled, lambda word: model.best_path(word, longest))
+    def assemble(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        return _assemble(shard, answers, lambda word: model.best_path(word, longest))
 
     # Shards and words both swell many times over once they are read, so their partitions must not be merged.
     partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = rows.sortWithinPartitions("text").mapInArrow(lambda batches: _shards(batches, breaks), SHARD_PARTS)
     shards = shards.repartition(partitions, "shard")
     asked = shards.mapInArrow(_list_words, "shard long, slot int, word string")
-    asked = asked.withColumn("cohort", F.pmod("shard", F.lit(partitions // COHORT_PARTITIONS + 1)))
-    words = asked.repartition(partitions, "word", "cohort").groupBy("word", "cohort")
-    spelled = segment_words(words.agg(F.collect_list(F.struct("shard", "slot")).alias("askers")), model)
+    asked = asked.withColumn("lane", F.hash("word", F.pmod("shard", F.lit(partitions // COHORT_PARTITIONS + 1))))
+    words = asked.repartition(partitions, "lane").groupBy("lane", "word")
+    spelled = _segment(words.agg(F.collect_list(F.struct("shard", "slot")).alias("askers")), model)
 
-    answers = spelled.select(F.inline("askers"), "ids").repartition(partitions, "shard")
+    answers = spelled.select(F.inline("askers"), "ids").sortWithinPartitions("shard", "slot")
+    answers = answers.mapInArrow(_pack_answers, "shard long, part binary").repartition(partitions, "shard")
     schema = T.StructType().add("kept", rows.schema["kept"].dataType).add("token_ids", T.ArrayType(T.IntegerType()))
     encoded = shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(assemble, schema)
     return encoded.select("kept.*", "token_ids")
 
 
-def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The ``askers`` of every distinct ``word`` and ``cohort``, with the ``ids`` on the best path of its lattice."""
+def _segment(words: DataFrame, model: PieceModel) -> DataFrame:
+    """The ``askers`` of every ``word``, and the ``ids`` on the best path of its lattice. No row leaves its ``lane``."""
     columns = dict(zip(Piece._fields, map(list, zip(*model.pieces.values()))))
     schema = "piece string, id int, score double, number int, head int, least int, most int"
     pieces = words.sparkSession.createDataFrame(pa.table({"piece": list(model.pieces), **columns}), schema)
 
     word, start, end = F.col("word"), F.col("start"), F.col("end")
     substrings = (
-        words.withColumn("length", F.length(word))
+        words.withColumns({"serial": F.monotonically_increasing_id(), "length": F.length(word)})
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
         .withColumn("end", F.explode(F.sequence(start + 1, F.least("length", start + model.longest()))))
         .withColumn("piece", F.substr(word, start + 1, end - start))
@@ -80,14 +86,14 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     # A vocabulary has a fixed size. A character outside it is an edge all the same, to be spelled in bytes.
     edges = substrings.join(F.broadcast(pieces), "piece", "left").filter(F.isnotnull("id") | (end == start + 1))
     fields = [F.coalesce(name, F.lit(unknown)).alias(name) for name, unknown in model.unknown._asdict().items()]
-    edges = edges.select(
-        word, "cohort", F.struct(end, start, *fields).alias("edge"), F.when(end == 1, F.col("askers")).alias("askers")
-    )
-    # The hash comes first because edges are sorted to be grouped, and words often start alike.
-    lattices = edges.groupBy(F.xxhash64(word), word, "cohort").agg(
-        F.collect_list("edge").alias("edges"), F.first("askers", ignorenulls=True).alias("askers")
+    once_per_word = F.when(end == 1, F.struct(word, "askers")).alias("asked")
+    edges = edges.select("serial", "lane", F.struct(end, start, *fields).alias("edge"), once_per_word)
+    # Spark sorts edges to group them, which costs next to nothing by a number that they are in order of already.
+    lattices = edges.groupBy("serial", "lane").agg(
+        F.collect_list("edge").alias("edges"), F.first("asked", ignorenulls=True).alias("asked")
     )
-    return lattices.select("askers", _viterbi(word, F.sort_array("edges"), model).alias("ids"))
+    best = _viterbi(F.sort_array("edges"), edges.schema["edge"].dataType, model)
+    return lattices.select("asked.askers", _trace_back(best, F.col("asked.word"), model).alias("ids"))
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -97,39 +103,55 @@ def decode(token_ids: Column | str, model: PieceModel) -> Column:
     """
     surfaces = pa.array([*model.surfaces, b""], pa.binary())
 
-    @F.arrow_udf("binary")
     def spell(ids: pa.Array) -> pa.Array:
         known = np.minimum(ids.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(surfaces) - 1)
         pieces = Texts.of(surfaces.take(known))
         return pieces.cut_at(pieces.offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
 
-    text = F.make_valid_utf8(spell(token_ids).cast("string"))
+    @F.arrow_udf("binary")
+    def spell_all(ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays([spell(ids[at : at + DECODED_AT_ONCE]) for at in range(0, len(ids) + 1, DECODED_AT_ONCE)])
+
+    text = F.make_valid_utf8(spell_all(token_ids).cast("string"))
     return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold edges, ordered by their end and longest first, into the best path to each position; return the last."""
-    byte_ids = F.split(F.lit(",".join(map(str, model.byte_ids))), ",").cast("array<int>")
+def _viterbi(edges: Column, edge_type: T.DataType, model: PieceModel) -> Column:
+    """Fold edges, ordered by their end and longest first, into the score and last edge of each position's best path."""
+
+    def arrival(score: Column, edge: Column) -> Column:
+        return F.struct(score.alias("score"), edge.alias("edge"))
+
+    def relax(best: Column, edge: Column) -> Column:
+        score = best[edge["start"]]["score"] + edge["score"]
+        at_head = best[edge["start"] + edge["head"]]["edge"]["number"]
+        is_open = (edge["head"] == 0) | (at_head >= edge["least"]) & (at_head <= edge["most"])
+        relaxed = F.when((F.size(best) == edge["end"]) & is_open, F.concat(best, F.array(arrival(score, edge))))
+        if any(piece.score for piece in model.pieces.values()):
+            improved = F.concat(F.slice(best, 1, edge["end"]), F.array(arrival(score, edge)))
+            relaxed = relaxed.when(score > F.get(best, edge["end"])["score"], improved)
+        return relaxed.otherwise(best)
+
+    return F.aggregate(edges, F.array(arrival(F.lit(0.0), F.lit(None).cast(edge_type))), relax)
 
-    def path(score: Column, number: Column, ids: Column) -> Column:
-        return F.struct(score.alias("score"), number.alias("number"), ids.alias("ids"))
+
+def _trace_back(best: Column, word: Column, model: PieceModel) -> Column:
+    """The ids on the path that leads to the last position."""
+    byte_ids = F.split(F.lit(",".join(map(str, model.byte_ids))), ",").cast("array<int>")
 
     def in_bytes(character: Column) -> Column:
         digits = F.regexp_extract_all(F.hex(character), F.lit(".."), 0)
         return F.transform(digits, lambda byte: F.get(byte_ids, F.conv(byte, 16, 10).cast("int")))
 
-    def relax(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["start"])
-        score = before["score"] + edge["score"]
-        is_better = (F.size(best) == edge["end"]) | (score > F.get(best, edge["end"])["score"])
-        at_head = F.get(best, edge["start"] + edge["head"])["number"]
-        ids = F.when(F.isnull(edge["id"]), in_bytes(F.substr(word, edge["end"], F.lit(1)))).otherwise(F.array(edge["id"]))
-        arrival = path(score, edge["number"], F.concat(before["ids"], ids))
-        is_taken = is_better & (at_head >= edge["least"]) & (at_head <= edge["most"])
-        return F.when(is_taken, F.concat(F.slice(best, 1, edge["end"]), F.array(arrival))).otherwise(best)
+    def traced(start: Column, ids: Column) -> Column:
+        return F.struct(start.alias("start"), ids.alias("ids"))
 
-    origin = F.array(path(F.lit(0.0), F.lit(0), F.array().cast("array<int>")))
-    return F.aggregate(edges, origin, relax, lambda best: F.element_at(best, -1)["ids"])
+    def step_back(path: Column, arrival: Column) -> Column:
+        edge = arrival["edge"]
+        ids = F.when(F.isnotnull(edge["id"]), F.array(edge["id"])).otherwise(in_bytes(word.substr(edge["end"], F.lit(1))))
+        return F.when(edge["end"] == path["start"], traced(edge["start"], F.concat(ids, path["ids"]))).otherwise(path)
+
+    return F.aggregate(F.reverse(best), traced(F.length(word), F.array().cast("array<int>")), step_back)["ids"]
 
 
 def _words(column: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
@@ -150,8 +172,8 @@ def _shards(batches: Iterator[pa.RecordBatch], breaks: np.ndarray) -> Iterator[p
         words, offsets = _words(chunk["text"], breaks)
         # A copy of the kept columns lets go of the buffer that they share with the texts.
         kept = chunk["kept"].take(np.arange(len(chunk)))
-        waiting.append((words, kept, offsets))
-        size += words.nbytes + kept.nbytes
+        waiting.append((coded := words.dictionary_encode(), kept, offsets))
+        size += coded.nbytes + kept.nbytes
         if size >= SHARD_BYTES:
             yield _write_shard(*zip(*waiting))
             waiting, size = [], 0
@@ -161,18 +183,31 @@ def _shards(batches: Iterator[pa.RecordBatch], breaks: np.ndarray) -> Iterator[p
 
 def _write_shard(words: Sequence[pa.Array], kept: Sequence[pa.Array], offsets: Sequence[np.ndarray]) -> pa.RecordBatch:
     """A shard is named after its list of words, so slots can only ever meet the ids of the list that they index."""
-    coded = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    slots = np.split(coded.indices.to_numpy(), np.cumsum([len(part) for part in words])[:-1])
-    parts = [_compressed(word=coded.dictionary.view(pa.string()))]
-    # The slots' bytes are regrouped by significance, because the upper ones are mostly 0.
-    planes = (lists_of(_transposed(part, (len(part), 4)), starts) for part, starts in zip(slots, offsets))
-    parts += [_compressed(kept=columns, planes=part) for columns, part in zip(kept, planes)]
+    listed = pa.concat_arrays([part.dictionary for part in words]).dictionary_encode()
+    counts = np.concatenate([np.bincount(part.indices.to_numpy()) for part in words])
+    by_frequency = np.argsort(-np.bincount(listed.indices.to_numpy(), counts), kind="stable")
+    slots = np.argsort(by_frequency).astype(np.int32)[listed.indices.to_numpy()]
+    firsts = offsets_of([len(part.dictionary) for part in words])
+
+    parts = [_compressed(word=listed.dictionary.take(by_frequency).view(pa.string()))]
+    for coded, first, columns, starts in zip(words, firsts, kept, offsets):
+        parts.append(_compressed(kept=columns, **_split_slots(slots[first:][coded.indices.to_numpy()], starts)))
     name = int.from_bytes(hashlib.sha256(parts[0]).digest()[:8], signed=True)
     return pa.record_batch({"shard": [name] * len(parts), "lists_words": np.arange(len(parts)) == 0, "part": parts})
 
 
-def _transposed(numbers: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    return numbers.view(np.uint8).reshape(shape).T.flatten().view(np.int32)
+def _split_slots(slots: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """A byte for every slot, and the rare slots in full, their bytes regrouped by significance to compress better."""
+    is_rare = slots >= RARE
+    rare = slots[is_rare].view(np.uint8).reshape(-1, 4).T.flatten().view(np.int32)
+    common = np.minimum(slots, RARE).astype(np.uint8)
+    return {"common": lists_of(common, offsets), "rare": lists_of(rare, offsets_of(is_rare)[offsets])}
+
+
+def _joined_slots(part: pa.RecordBatch) -> np.ndarray:
+    slots = part["common"].values.to_numpy().astype(np.int32)
+    slots[slots == RARE] = part["rare"].values.to_numpy().view(np.uint8).reshape(4, -1).T.flatten().view(np.int32)
+    return slots
 
 
 def _compressed(**columns: pa.Array) -> bytes:
@@ -183,10 +218,14 @@ def _compressed(**columns: pa.Array) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
+def _opened(part: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(part.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
+
+
 def _parts(rows: pa.RecordBatch | pa.Table, lists_words: bool) -> Iterator[tuple[int, pa.RecordBatch]]:
     rows = rows.filter(pc.equal(rows["lists_words"], lists_words))
     for shard, part in zip(rows["shard"].to_pylist(), rows["part"]):
-        yield shard, pa.ipc.open_stream(part.as_py()).read_next_batch()
+        yield shard, _opened(part)
 
 
 def _is_folded(words: pa.Array) -> np.ndarray:
@@ -201,9 +240,20 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"shard": np.full(len(slots), shard), "slot": slots, "word": words})
 
 
-def _assemble(shard: pa.Table, spelled: pa.Table, spell_long_word: Callable[[str], list[int]]) -> pa.Table:
+def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        firsts, counts = runs(batch["shard"].to_numpy())
+        answers = map(batch.slice, firsts, counts)
+        parts = pa.array([_compressed(slot=rows["slot"], ids=rows["ids"]) for rows in answers], pa.binary())
+        yield pa.record_batch({"shard": batch["shard"].take(firsts), "part": parts})
+
+
+def _assemble(shard: pa.Table, answers: pa.Table, spell_long_word: Callable[[str], list[int]]) -> pa.Table:
     """Put the ids of a shard's words in place of their slots."""
     _, listed = next(_parts(shard, lists_words=True))
+    spelled = pa.table({"slot": pa.array([], pa.int32()), "ids": pa.array([], pa.list_(pa.int32()))})
+    if answers.num_rows:
+        spelled = pa.Table.from_batches(map(_opened, answers["part"]))
     long = np.flatnonzero(~_is_folded(listed["word"]))
     paths = pa.array(map(spell_long_word, listed["word"].take(long).to_pylist()), spelled["ids"].type)
     _, by_slot = np.unique(np.concatenate([spelled["slot"].to_numpy(), long]), return_index=True)
@@ -213,8 +263,7 @@ def _assemble(shard: pa.Table, spelled: pa.Table, spell_long_word: Callable[[str
     ids, starts, lengths = words.values.to_numpy(), words.offsets.to_numpy(), words.value_lengths().to_numpy()
 
     def fill_in(part: pa.RecordBatch) -> pa.RecordBatch:
-        planes, offsets = part["planes"].values.to_numpy(), part["planes"].offsets.to_numpy()
-        slots = _transposed(planes, (4, len(planes)))
+        slots, offsets = _joined_slots(part), part["common"].offsets.to_numpy()
         counts = lengths[slots]
         tokens = lists_of(ids[ranges(starts[slots], counts)], offsets_of(counts)[offsets])
         return pa.record_batch({"kept": part["kept"], "token_ids": tokens})

@@ -17,9 +17,9 @@ from __future__ import annotations
 
 import zlib
 from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,10 +41,13 @@ TILE = 1 << 16
 RUN_SUFFIXES = 1 << 16
 RUN_TEXT_BYTES = 8 << 20
 
-# Cores sampled for each splitter.
+# Cores sampled for each range.
 OVERSAMPLING = 32
 
-RUNS = "range long, is_settled boolean, entries int, size int, payload binary"
+# The most runs that a chunk is cut into, and the most splitters. More ranges are reached by merging in levels.
+FAN_OUT = 1 << 14
+
+RUNS = "address long, is_settled boolean, entries int, size int, payload binary"
 
 
 class _Suffix(NamedTuple):
@@ -52,17 +55,26 @@ class _Suffix(NamedTuple):
     lead: bytes
     doc: int
     position: int
+    range: int = 0
 
 
 class _Ranges(NamedTuple):
-    """Where suffixes are sorted: between ``splitters``, or for a crowded core in one of the ``spare`` ranges."""
+    """Where suffixes are sorted: in one of the ``lanes`` between two ``splitters``, chosen by the core's checksum.
+
+    The windows of a core with a ``crowded`` checksum go to the ``spare`` ranges after those.
+    """
 
     splitters: list[bytes]
-    crowded: frozenset[bytes]
+    lanes: int
+    crowded: frozenset[int]
     spare: int
 
+    @property
+    def ordinary(self) -> int:
+        return (len(self.splitters) + 1) * self.lanes
+
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 400, fan_out: int = FAN_OUT) -> DataFrame:
     """Remove every byte within a string of ``length`` bytes that also starts anywhere else in the corpus.
 
     Texts count as UTF-8. All occurrences go, overlapping ones and those in one document too; no string crosses
@@ -77,26 +89,39 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     docs = id_and_text(docs)
     named, corpus_bytes = docs.dropna(subset="doc_id"), text_bytes(docs)
     exchange = Exchange(route_count(docs.sparkSession, corpus_bytes))
-    ranges = _choose_ranges(named, length, exchange.routes, corpus_bytes)
+    ranges = _choose_ranges(named, length, exchange.routes, corpus_bytes, fan_out)
+    first_stride, *later_strides = Exchange(ranges.ordinary + ranges.spare, fan_out).strides()
 
     def send_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, RUN_TEXT_BYTES):
+            sender = exchange.route_of(chunk["doc_id"].to_numpy())[0]
             for suffixes, settled in _distinct_suffixes(chunk, length):
-                rows = [_encode_run(at, run) for at, run in _sorted_runs(suffixes, ranges, length) if run]
-                if settled.size:
-                    rows.append(_row(exchange.route_of(settled[0])[0], True, settled, []))
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, _run_type()))
+                yield _as_batch([_row(sender, True, settled, [])])
+                placed = _with_ranges(suffixes, ranges, length)
+                while run := sorted(islice(placed, RUN_SUFFIXES)):
+                    yield _as_batch(_cut_runs(run, first_stride, sender))
+
+    def relay(stride: int) -> Callable[[pa.Table], pa.Table]:
+        def merge_onward(runs: pa.Table) -> pa.Table:
+            rows = runs.to_pylist()
+            suffixes = (_Suffix(string, *carried) for string, _, carried in _merged(rows))
+            settled = [tuple(row.values()) for row in rows if row["is_settled"]]
+            return pa.Table.from_batches([_as_batch([*_cut_runs(suffixes, stride, rows[0]["address"]), *settled])])
+
+        return merge_onward
 
     def merge_range(runs: pa.Table) -> pa.Table:
         rows = runs.to_pylist()
-        suffix_array = merge_runs([_decode_run(row) for row in rows if not row["is_settled"]])
-        found = [span for group in _sharing(suffix_array, _core_length(length)) for span in _repeats(group, length)]
+        found = [span for group in _sharing(_merged(rows), _core_length(length)) for span in _repeats(group, length)]
         spans = [np.array(found, np.int64).reshape(-1, 3).T, *(_open(row, 3)[0] for row in rows if row["is_settled"])]
-        return pa.Table.from_batches([send_spans(exchange, rows[0]["range"], *np.hstack(spans))])
+        return pa.Table.from_batches([send_spans(exchange, rows[0]["address"], *np.hstack(spans))])
 
     runs = in_fixed_order(named).mapInArrow(send_runs, RUNS)
-    removed = materialize(gather_spans(exchange, runs.groupBy("range").applyInArrow(merge_range, PACKETS)))
-    return docs.join(removed, "doc_id", "left").mapInArrow(_cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
+    for stride in later_strides:
+        runs = runs.groupBy("address").applyInArrow(relay(stride), RUNS)
+    removed = materialize(gather_spans(exchange, runs.groupBy("address").applyInArrow(merge_range, PACKETS)))
+    marked = docs.join(removed, "doc_id", "left")
+    return marked.mapInArrow(_cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
 
 
 def _core_length(length: int) -> int:
@@ -153,8 +178,12 @@ def _distinct_suffixes(chunk: pa.RecordBatch, length: int) -> Iterator[tuple[lis
         yield [_Suffix(*content, *place) for content, place in zip(seen, places)], np.stack(settled)
 
 
-def _choose_ranges(docs: DataFrame, length: int, count: int, corpus_bytes: int) -> _Ranges:
-    """About ``count`` splitters from a sorted sample of cores. Only the splitters are collected."""
+def _choose_ranges(docs: DataFrame, length: int, count: int, corpus_bytes: int, fan_out: int) -> _Ranges:
+    """About ``count`` ranges, from a sample of cores.
+
+    Collected are ``OVERSAMPLING`` cores for each of at most ``fan_out`` splitters, and the checksums of the cores
+    that would fill a range alone, which cannot be more than the ranges.
+    """
     core = _core_length(length)
     windows_per_suffix = (length - core + 2) // 2
     share = min(1.0, OVERSAMPLING * count * windows_per_suffix / max(corpus_bytes, 1))
@@ -168,35 +197,43 @@ def _choose_ranges(docs: DataFrame, length: int, count: int, corpus_bytes: int)
                 yield pa.record_batch({"core": pa.array([suffixes[i].string[:core] for i in drawn], pa.binary())})
 
     cores = materialize(docs.sample(doc_share, seed=0).mapInArrow(sample_cores, "core binary"))
-    numbered = cores.orderBy("core").withColumn("number", F.monotonically_increasing_id())
-    picked = numbered.filter(F.col("number") % OVERSAMPLING == OVERSAMPLING // 2)
-    splitters = Counter(bytes(row.core) for row in picked.collect())
-    crowded = frozenset(splitter for splitter, times in splitters.items() if times > 1)
-    return _Ranges(sorted(splitters), crowded, sum(splitters[core] for core in crowded) * windows_per_suffix)
-
-
-def _sorted_runs(suffixes: list[_Suffix], ranges: _Ranges, length: int) -> Iterator[tuple[int, list[_Suffix]]]:
-    """Sort suffixes and deal them out to ranges. The spare ranges have negative numbers."""
-    core, ordinary, spare = _core_length(length), [], defaultdict(list)
-    for suffix in suffixes:
-        if suffix.string[:core] not in ranges.crowded:
-            ordinary.append(suffix)
+    wanted = min(count, fan_out)
+    drawn = sorted(cores.orderBy(F.rand(0)).limit(OVERSAMPLING * wanted).toArrow()["core"].to_pylist())
+    splitters = sorted({drawn[len(drawn) * number // wanted] for number in range(1, wanted) if drawn})
+    crowded = dict(cores.groupBy(F.crc32("core")).count().filter(F.col("count") >= OVERSAMPLING).collect())
+    spare = sum(crowded.values()) * windows_per_suffix // OVERSAMPLING
+    return _Ranges(splitters, -(-count // wanted), frozenset(crowded), spare)
+
+
+def _with_ranges(suffixes: list[_Suffix], ranges: _Ranges, length: int) -> Iterator[_Suffix]:
+    """Each suffix with the number of its range, or if its core is crowded, each of its windows."""
+    size = _core_length(length)
+    for string, lead, doc, position, _ in suffixes:
+        if (checksum := zlib.crc32(core := string[:size])) not in ranges.crowded:
+            number = bisect_left(ranges.splitters, core) * ranges.lanes + checksum % ranges.lanes
+            yield _Suffix(string, lead, doc, position, number)
             continue
-        whole, origin = suffix.lead + suffix.string, suffix.position - len(suffix.lead)
+        whole, origin = lead + string, position - len(lead)
         for start in range(len(whole) - length + 1):
             window = whole[start : start + length]
-            spare[-1 - zlib.crc32(window) % ranges.spare].append(_Suffix(window, b"", suffix.doc, origin + start))
-    yield from ((at, sorted(run)) for at, run in spare.items())
+            yield _Suffix(window, b"", doc, origin + start, ranges.ordinary + zlib.crc32(window) % ranges.spare)
+
+
+def _cut_runs(suffixes: Iterable[_Suffix], stride: int, sender: int) -> list[tuple]:
+    """Deal sorted suffixes into one run for every ``stride`` ranges. Senders spread theirs over those ranges."""
+    runs = defaultdict(list)
+    for suffix in suffixes:
+        runs[suffix.range // stride].append(suffix)
+    return [_encode_run(group * stride + sender % stride, run) for group, run in runs.items()]
+
 
-    ordinary.sort()
-    numbers = np.array([bisect_left(ranges.splitters, suffix.string[:core]) for suffix in ordinary], np.int64)
-    for start, end in pairwise([*np.flatnonzero(run_heads(numbers)), len(ordinary)]):
-        yield numbers[start], ordinary[start:end]
+def _merged(rows: list[dict]) -> Iterator[Entry]:
+    return merge_runs([_decode_run(row) for row in rows if not row["is_settled"]])
 
 
-def _run_type() -> pa.StructType:
-    fields = {"range": pa.int64(), "is_settled": pa.bool_(), "entries": pa.int32(), "size": pa.int32()}
-    return pa.struct({**fields, "payload": pa.binary()})
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    fields = {"address": pa.int64(), "is_settled": pa.bool_(), "entries": pa.int32(), "size": pa.int32()}
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct({**fields, "payload": pa.binary()})))
 
 
 def _row(at: int, is_settled: bool, numbers: np.ndarray, strings: Iterable[bytes]) -> tuple:
@@ -212,18 +249,18 @@ def _open(row: dict, numbers_per_entry: int) -> tuple[np.ndarray, bytes]:
 
 
 def _encode_run(at: int, run: list[_Suffix]) -> tuple:
-    strings, leads, docs, positions = zip(*run)
+    strings, leads, *places = zip(*run)
     shared, tails = front_code(strings)
-    numbers = np.array([shared, docs, positions, list(map(len, tails)), list(map(len, leads))])
+    numbers = np.array([shared, *places, list(map(len, tails)), list(map(len, leads))])
     return _row(at, False, numbers, [*tails, *leads])
 
 
 def _decode_run(row: dict) -> Iterator[Entry]:
-    """The entries of a run, each carrying its lead, document and position."""
-    numbers, strings = _open(row, 5)
-    shared, docs, positions = numbers[:3].tolist()
-    parts = [strings[start:end] for start, end in pairwise(offsets_of(numbers[3:].ravel()).tolist())]
-    return front_decode(shared, parts[: len(docs)], zip(parts[len(docs) :], docs, positions))
+    """The entries of a run, each carrying the other fields of its suffix."""
+    numbers, strings = _open(row, 6)
+    shared, *places = numbers[:4].tolist()
+    parts = [strings[start:end] for start, end in pairwise(offsets_of(numbers[4:].ravel()).tolist())]
+    return front_decode(shared, parts[: len(shared)], zip(parts[len(shared) :], *places))
 
 
 def _sharing(suffix_array: Iterator[Entry], least: int) -> Iterator[list[Entry]]:
@@ -254,7 +291,7 @@ def _repeats(group: list[Entry], length: int) -> Iterator[tuple[int, int, int]]:
         between = [0, *(min(shared[one + 1 : other + 1]) for one, other in pairwise(members)), 0]
         parts = defaultdict(list)
         for member, ahead in zip(members, map(max, between, between[1:])):
-            _, doc, position = group[member][2]
+            _, doc, position, _ = group[member][2]
             if behind + ahead >= length:
                 yield doc, position - behind, position + ahead
             if len(leads[member]) > behind and len(leads[member]) + ahead >= length:

@@ -18,7 +18,7 @@ from luxfield.operators.charts import FRAME_KEYS
 from luxfield.operators.components import connected_components
 from luxfield.operators.joins import lookup
 from luxfield.operators.tiles import Tile, per_tile, unpack_levels
-from luxfield.session import materialize
+from luxfield.session import Scratch, materialize
 
 # Iteration ends when no log gain is off by more than this, given the others.
 TOLERANCE = 1e-11
@@ -56,13 +56,16 @@ def _solve_iteratively(shared: DataFrame) -> DataFrame:
     residual, probe, response = F.col("residual"), F.col("probe"), F.col("response")
     start = {name: F.lit(0.0) for name in ("log_gain", "direction", "effect", "energy", "step")}
     state = _summed_deviations(shared.withColumn("log", F.log("level")), "log", "residual").withColumns(start)
+    scratch = Scratch()
     for _ in range(MOST_ITERATIONS):
-        state = materialize(state.withColumn("probe", residual / F.col("doc_count")))
-        if state.filter(F.abs(probe) > TOLERANCE).isEmpty():
+        state = scratch.replace(state.withColumn("probe", residual / F.col("doc_count")))
+        unsettled = state.filter(F.abs(probe) > TOLERANCE).select("sensor_set_id")
+        if unsettled.isEmpty():
             return state
-        probed = shared.join(state.select(*SENSOR_KEYS, "probe"), SENSOR_KEYS)
+        probes = state.join(unsettled.distinct(), "sensor_set_id", "left_semi").select(*SENSOR_KEYS, "probe")
+        probed = shared.join(probes, SENSOR_KEYS)
         responses = _summed_deviations(probed, "probe", "response").drop("doc_count")
-        state = materialize(state.join(responses, SENSOR_KEYS))
+        state = scratch.replace(state.join(responses, SENSOR_KEYS, "left").fillna({"response": 0.0}))
         sums = state.groupBy("sensor_set_id").agg(
             F.sum(residual * probe).alias("new_energy"),
             F.sum(response * probe).alias("curvature"),

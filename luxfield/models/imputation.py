@@ -7,16 +7,26 @@ dark the weather tells it; and without either the day counts as a usual one.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from luxfield.functions.times import DAY, HOUR, QUARTER_HOUR, floor_time, plus_seconds, seconds_between, slot_of_day
+from luxfield.functions.times import (
+    DAY,
+    HOUR,
+    QUARTER_HOUR,
+    floor_time,
+    is_believable,
+    plus_seconds,
+    seconds_between,
+    slot_of_day,
+)
 from luxfield.models.prediction import quarter_hour_radiation, with_next_radiation
 from luxfield.models.yards import SENSOR_KEYS
 from luxfield.operators.charts import LEVEL, level_sum
 from luxfield.operators.exposure import FRAMES_PER_HOUR, LIT_LUX
 from luxfield.operators.joins import lookup
-from luxfield.operators.quality import CLOCK_JUMP_SECONDS
 from luxfield.operators.sequences import find_runs, one_step_apart, sessions
 from luxfield.session import materialize
 
@@ -56,17 +66,15 @@ def _stops(docs: DataFrame, sensors: DataFrame) -> DataFrame:
 def outages(docs: DataFrame, sensors: DataFrame) -> DataFrame:
     """Per outage, the sensor's ``last_known`` time and level before it and the quarter hours ``missing``.
 
-    An outage ends with the sensor's next level. If none follows but the sensor is still listed in its set,
-    it lasts for as long as that set goes on reporting.
+    An outage ends with the sensor's next level, however much later. If none follows but the sensor is still
+    listed in its set, it lasts for as long as that set goes on reporting.
     """
-    set_periods = sessions(docs, ["sensor_set_id"], "observation_minute", CLOCK_JUMP_SECONDS)
-    resumes = seconds_between("last_known", "resumed") <= CLOCK_JUMP_SECONDS
-    period_over = F.least("resumed", plus_seconds("session_end", QUARTER_HOUR))
-    end = F.when(resumes, F.col("resumed")).when(F.col("listed_set") == F.col("sensor_set_id"), period_over)
+    after_last = plus_seconds(F.max("observation_minute"), QUARTER_HOUR)
+    set_ends = docs.groupBy("sensor_set_id").agg(after_last.alias("set_end"))
+    end = F.coalesce("resumed", F.when(F.col("listed_set") == F.col("sensor_set_id"), F.col("set_end")))
     missing = F.ceil(seconds_between("last_known", end) / QUARTER_HOUR) - 1
     return (
-        lookup(_stops(docs, sensors), set_periods, ["sensor_set_id"])
-        .filter(F.col("last_known").between(F.col("session_start"), F.col("session_end")))
+        lookup(_stops(docs, sensors), set_ends, ["sensor_set_id"])
         .select(*SENSOR_KEYS, "last_known", "last_level", missing.cast("int").alias("missing"))
         .filter(F.col("missing") > 0)
     )
@@ -95,15 +103,16 @@ def _with_evidence(wanted: DataFrame, known: DataFrame, hourly: DataFrame) -> Da
     return lookup(with_usual, neighbours, MOMENT_KEYS, "left").join(_weather_brightness(hourly), MOMENT_KEYS, "left")
 
 
-def impute_levels(docs: DataFrame, sensors: DataFrame, hourly: DataFrame) -> DataFrame:
+def impute_levels(docs: DataFrame, sensors: DataFrame, hourly: DataFrame, now: datetime) -> DataFrame:
     """All known levels, and an estimate for every quarter hour of every outage.
 
     ``method`` is ``observed``, or says what an estimate rests on: ``neighbours``, ``weather``,
     ``time_of_day``, or ``last_level`` at a time of day for which the whole yard has no level at all.
+    Levels dated by a broken clock are passed on, but neither start nor end an outage.
     """
     known = _with_slot(docs.filter(F.isnotnull(LEVEL)))
     wanted = _with_slot(
-        outages(docs, sensors)
+        outages(docs.filter(is_believable("observation_minute", now)), sensors)
         .withColumn("step", F.explode(F.sequence(F.lit(1), "missing")))
         .withColumn("observation_minute", plus_seconds("last_known", F.col("step") * QUARTER_HOUR))
     )

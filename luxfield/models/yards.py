@@ -33,14 +33,18 @@ def lit_series(docs: DataFrame) -> DataFrame:
 
 
 def split_by_size(series: DataFrame, limits: TileLimits) -> tuple[DataFrame, DataFrame | None]:
-    """The series of yards that fit one tile, and those of the others, if any, with their number of ``blocks``."""
-    tiles = F.greatest(F.count("*") / limits.sensors, F.sum("levels") / limits.levels)
+    """The series of yards that fit one tile, and those of the others, if any.
+
+    The latter come with their yard's number of ``blocks`` of sensors, which a longer history does not raise.
+    """
+    blocks = F.ceil(F.count("*") / limits.sensors).cast("int")
     large = materialize(
         series.groupBy(*SENSOR_KEYS)
         .agg(F.sum(F.size("points")).alias("levels"))
         .groupBy("sensor_set_id")
-        .agg(F.ceil(tiles).cast("int").alias("blocks"))
-        .filter(F.col("blocks") > 1)
+        .agg(blocks.alias("blocks"), F.sum("levels").alias("levels"))
+        .filter((F.col("blocks") > 1) | (F.col("levels") > limits.levels))
+        .drop("levels")
     )
     if large.isEmpty():
         return series, None

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from luxfield.functions.matrices import least_connected
 from luxfield.models.yards import SENSOR_KEYS, USUAL_LIMITS, TileLimits, lit_series, split_by_size
 from luxfield.operators.components import connected_components
 from luxfield.operators.joins import block_of, in_block_pairs, lookup
-from luxfield.operators.tiles import Tile, per_tile
+from luxfield.operators.tiles import Tile, over_spans, per_tile
 from luxfield.session import materialize
 
 # Two sensors are linked if they correlate this well over at least this many shared frames.
@@ -20,34 +23,39 @@ LEAST_SHARED_FRAMES = 20
 _ZONES = "sensor_id string, zone_id string, zone_size long"
 
 
-def _links(tile: Tile) -> np.ndarray:
-    """Which sensors are linked. Entry (i, j) of each sum covers the frames that both i and j reported."""
-    sensors = len(tile.sensors)
-    floor = np.full(sensors, np.inf)
-    np.minimum.at(floor, tile.sensor, tile.level)
-    shared, total, squares, products = np.zeros((4, sensors, sensors))
-    # Counting each series from one keeps the sums small, whole and exact, and leaves zero for a missing level.
-    for values in tile.matrix_parts(tile.level - floor[tile.sensor] + 1):
-        present = np.sign(values)
-        shared += present.T @ present
-        total += values.T @ present
-        squares += (values**2).T @ present
-        products += values.T @ values
+def _pair_sums(tiles: Iterable[Tile]) -> tuple[pa.Array, np.ndarray]:
+    """The sorted sensors, and four matrices whose entry (i, j) sums over the frames that both i and j reported."""
+    numbers, origins, sums = {}, np.empty(0), np.zeros((4, 0, 0))
+    for tile in tiles:
+        known = len(numbers)
+        sensor = np.array([numbers.setdefault(name, len(numbers)) for name in tile.sensors.to_pylist()])
+        if new := len(numbers) - known:
+            origins, sums = np.pad(origins, (0, new)), np.pad(sums, ((0, 0), (0, new), (0, new)))
+        # Counting each series from a level of its own keeps the sums small, whole and exact.
+        of_point = sensor[tile.sensor]
+        origins[of_point[of_point >= known]] = tile.level[of_point >= known]
+        matrices = tile.matrix_parts(tile.level - origins[of_point]), tile.matrix_parts(np.ones(len(of_point)))
+        for values, present in zip(*matrices, strict=True):
+            factors = (present, present), (values, present), (values**2, present), (values, values)
+            for total, (left, right) in zip(sums, factors, strict=True):
+                total[np.ix_(sensor, sensor)] += left.T @ right
+    order = [numbers[name] for name in sorted(numbers)]
+    return pa.array(sorted(numbers)), sums[np.ix_(range(4), order, order)]
+
+
+def _zones_of_tiles(tiles: Iterable[Tile]) -> dict:
+    sensors, (shared, total, squares, products) = _pair_sums(tiles)
     variance = np.maximum(shared * squares - total**2, 0)
     spread = np.sqrt(variance * variance.T)
     covariance = shared * products - total * total.T
-    return (shared >= LEAST_SHARED_FRAMES) & (spread > 0) & (covariance >= LEAST_CORRELATION * spread)
-
-
-def _zones_of_tile(tile: Tile) -> dict:
-    roots = least_connected(_links(tile))
-    return {"sensor_id": tile.sensors, "zone_id": tile.sensors.take(roots), "zone_size": np.bincount(roots)[roots]}
+    roots = least_connected((shared >= LEAST_SHARED_FRAMES) & (spread > 0) & (covariance >= LEAST_CORRELATION * spread))
+    return {"sensor_id": sensors, "zone_id": sensors.take(roots), "zone_size": np.bincount(roots)[roots]}
 
 
 def _zones_of_large_yards(series: DataFrame) -> DataFrame:
-    """Blocks of sensors meet two at a time, and the zones found there are connected afterwards."""
+    """Blocks of sensors meet two at a time, week by week, and the zones found there are connected afterwards."""
     paired = in_block_pairs(series.withColumn("block", block_of("sensor_id")))
-    parts = per_tile(paired, ["block_pair"], _zones_of_tile, _ZONES)
+    parts = over_spans(paired, "block_pair", _zones_of_tiles, _ZONES)
     joined = connected_components(parts, "sensor_set_id", "sensor_id", "zone_id").withColumnRenamed("root", "zone_id")
     zone_keys = ["sensor_set_id", "zone_id"]
     return lookup(joined, joined.groupBy(*zone_keys).agg(F.count("*").alias("zone_size")), zone_keys)
@@ -64,5 +72,5 @@ def light_zones(docs: DataFrame, limits: TileLimits = USUAL_LIMITS) -> DataFrame
     alone = {"zone_id": F.col("sensor_id"), "zone_size": F.lit(1)}
     loners = series.filter(~F.col("can_link")).select(*SENSOR_KEYS).distinct().withColumns(alone)
     small, large = split_by_size(series.filter("can_link"), limits)
-    zones = per_tile(small, [], _zones_of_tile, _ZONES).unionByName(loners)
+    zones = per_tile(small, [], lambda tile: _zones_of_tiles([tile]), _ZONES).unionByName(loners)
     return zones if large is None else zones.unionByName(_zones_of_large_yards(large))

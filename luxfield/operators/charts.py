@@ -47,19 +47,31 @@ def _levels_by_sensor() -> Column:
     return F.sort_array(F.collect_list(F.struct("sensor_id", LEVEL)))
 
 
-def frame_maps(docs: DataFrame, sensor_sets: DataFrame, day: date, sensor_set_id: str) -> DataFrame:
-    """One set's frames of one local day in time order, each with a map from sensor to level."""
-    of_day = on_local_day(docs, sensor_sets, "observation_minute", day, sensor_set_id)
-    return frames(of_day, F.map_from_entries(_levels_by_sensor()).alias("levels")).orderBy("frame_time")
+def _charted_sets(sensor_sets: DataFrame, sensors: DataFrame) -> DataFrame:
+    return sensor_sets.join(sensors.select("sensor_set_id").distinct(), "sensor_set_id", "left_semi")
 
 
-def level_table(
-    docs: DataFrame, sensor_sets: DataFrame, day: date, sensor_set_id: str, sensor_ids: Sequence[str]
-) -> DataFrame:
-    """One set's local day with a row per time and a column for each of ``sensor_ids``."""
-    of_day = on_local_day(docs, sensor_sets, "observation_minute", day, sensor_set_id)
-    by_time = of_day.groupBy(F.col("observation_minute").alias("frame_time"))
-    return by_time.pivot("sensor_id", list(sensor_ids)).agg(F.max(LEVEL)).orderBy("frame_time")
+def frame_maps(docs: DataFrame, sensor_sets: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The numbered frames of the sets that have listed sensors, each with its ``levels`` as a map by sensor id.
+
+    A null level is an entry; a sensor without a document has none.
+    """
+    levels = F.map_from_entries(_levels_by_sensor()).alias("levels")
+    numbered = numbered_frames(docs, _charted_sets(sensor_sets, sensors), levels)
+    return numbered.select(*FRAME_KEYS, "local_date", "frame_index", "levels")
+
+
+def level_table(docs: DataFrame, sensors: DataFrame, most_columns: int = 10_000) -> DataFrame:
+    """The documents of one set with a row per time, in order, and a column per sensor that is listed or has any.
+
+    Columns bear the exact ids. Where those differ only in case, select them with ``spark.sql.caseSensitive`` on.
+    """
+    named = sensors.select("sensor_id").union(docs.select("sensor_id")).distinct()
+    sensor_ids = sorted(row.sensor_id for row in named.limit(most_columns + 1).collect())
+    if len(sensor_ids) > most_columns:
+        raise ValueError(f"more than {most_columns} sensors do not fit one table; use the frame maps")
+    by_time = frames(docs, F.map_from_entries(_levels_by_sensor()).alias("levels")).orderBy("frame_time")
+    return by_time.select("frame_time", *(F.col("levels")[sensor_id].alias(sensor_id) for sensor_id in sensor_ids))
 
 
 def day_levels(docs: DataFrame, sensor_sets: DataFrame, day: date, sensor_set_id: str | None = None) -> DataFrame:
@@ -91,7 +103,7 @@ def _timeline(framed: DataFrame, hourly: DataFrame, sensor_sets: DataFrame, metr
 def chart_series(docs: DataFrame, sensor_sets: DataFrame, sensors: DataFrame, hourly: DataFrame) -> DataFrame:
     """The points of every day chart: the sensors' levels side by side, and the most recent radiation."""
     radiation = ["direct_radiation", "shortwave_radiation"]
-    charted_sets = sensor_sets.join(sensors.select("sensor_set_id").distinct(), "sensor_set_id", "left_semi")
+    charted_sets = _charted_sets(sensor_sets, sensors)
     return (
         _timeline(frames(docs, _levels_by_sensor().alias("docs")), hourly, charted_sets, radiation)
         .withColumn("day_has_frames", F.max("is_frame").over(Window.partitionBy(*DAY_KEYS)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.operators.joins import lookup
-from luxfield.session import materialize
+from luxfield.session import Scratch, materialize
 
 
 def connected_components(links: DataFrame, key: str, node: str, other: str) -> DataFrame:
@@ -18,8 +18,9 @@ def connected_components(links: DataFrame, key: str, node: str, other: str) -> D
     links = materialize(links.select(key, node, other))
     edges = links.select(key, F.greatest(node, other).alias("high"), F.least(node, other).alias("low"))
     edges = edges.filter(F.col("high") != F.col("low")).distinct()
+    scratch = Scratch()
     while not _only_stars(edges, key):
-        edges = materialize(_small_star(materialize(_large_star(edges, key)), key))
+        edges = scratch.replace(_small_star(scratch.replace(_large_star(edges, key)), key))
     roots = edges.select(key, F.col("high").alias(node), "low")
     nodes = links.select(key, node).distinct()
     return nodes.join(roots, [key, node], "left").select(key, node, F.coalesce("low", node).alias("root"))

@@ -7,15 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from luxfield.functions.times import MICROS, MINUTE, instant, iso_text, plus_seconds, seconds_between
+from luxfield import schemas
+from luxfield.functions.times import MICROS, MINUTE, instant, iso_text, seconds_between
 from luxfield.operators.joins import lookup
+from luxfield.operators.keyed import differences, first_per_key
 from luxfield.operators.latest import published_values
 from luxfield.operators.projections import names_a_set
 from luxfield.operators.sequences import so_far
 
-# The snapshot of a larger set is sent as several records of about this many sensors.
-SENSORS_PER_RECORD = 10_000
-
 
 def sightings(history: DataFrame, poll_seconds: int = MINUTE) -> DataFrame:
     """One row per sensor and poll that finds news of it, once it has named a set.
@@ -63,10 +62,11 @@ def set_updates(sighted: DataFrame, poll_seconds: int = MINUTE) -> DataFrame:
     )
 
 
-def update_records(
-    sighted: DataFrame, updates: DataFrame, sensors_per_record: int = SENSORS_PER_RECORD
-) -> DataFrame:
-    """Each update as a record whose ``readings`` are the set's full snapshot at that poll."""
+def update_records(sighted: DataFrame, updates: DataFrame, sensors_per_record: int | None = None) -> DataFrame:
+    """Each update as a record whose ``readings`` are the set's full snapshot at that poll.
+
+    For a consumer that limits a record's size, ``sensors_per_record`` sends it as numbered parts instead.
+    """
     numbered = updates.withColumn(
         "number", F.row_number().over(Window.partitionBy("sensor_set_id").orderBy("poll_time"))
     ).withColumn("last_number", F.max("number").over(Window.partitionBy("sensor_set_id")))
@@ -82,41 +82,27 @@ def update_records(
         .select("sensor_set_id", "reading", F.explode(numbers).alias("number"))
     )
     headers = numbered.select("sensor_set_id", "number", "poll_time", "sensor_count")
-    return _as_records(headers, members, ["sensor_set_id", "number"], sensors_per_record)
-
-
-def _as_records(headers: DataFrame, members: DataFrame, keys: list[str], sensors_per_record: int) -> DataFrame:
-    """Gather the ``reading`` of each update's members into numbered parts of bounded size."""
+    if sensors_per_record is None:
+        return _as_records(members, headers, ["sensor_set_id", "number"]).drop("number")
     parts = F.greatest(F.ceil(F.col("sensor_count") / sensors_per_record), F.lit(1)).cast("int")
-    headers = headers.select(*keys, "poll_time", parts.alias("parts"))
+    headers = headers.withColumn("parts", parts)
+    members = lookup(members, headers, ["sensor_set_id", "number"])
     # Every part is sent, even an empty one, so that a reader knows when it has the whole snapshot.
-    all_parts = headers.withColumn("part", F.explode(F.sequence(F.lit(1), "parts")))
-    return (
-        lookup(members, headers, keys)
-        .withColumn("part", F.pmod(F.hash("reading.sensor_id"), "parts") + 1)
-        .unionByName(all_parts, allowMissingColumns=True)
-        .groupBy("sensor_set_id", "poll_time", "part", "parts")
-        .agg(F.sort_array(F.collect_list("reading")).alias("readings"))
-        .select(
-            F.lit("update").alias("type"),
-            "sensor_set_id",
-            iso_text("poll_time").alias("timestamp"),
-            "part",
-            "parts",
-            "readings",
-        )
-    )
+    return _as_records(
+        members.withColumn("part", F.pmod(F.hash("reading.sensor_id"), "parts") + 1),
+        headers.withColumn("part", F.explode(F.sequence(F.lit(1), "parts"))),
+        ["sensor_set_id", "number", "part", "parts"],
+    ).drop("number")
 
 
-def feed_events(updates: DataFrame, poll_seconds: int = MINUTE) -> DataFrame:
-    """What a subscriber hears at every poll: ``connected`` once, then an ``update`` or a ``heartbeat``."""
-    heard = updates.withColumn("polls_back", F.explode(F.sequence(F.lit(0).cast("long"), "heartbeats"))).select(
-        "sensor_set_id",
-        plus_seconds("poll_time", -F.col("polls_back") * poll_seconds).alias("poll_time"),
-        F.when(F.col("polls_back") == 0, "update").otherwise("heartbeat").alias("type"),
+def _as_records(members: DataFrame, headers: DataFrame, keys: list[str]) -> DataFrame:
+    """One update for each header, with the ``reading`` of all its members."""
+    return (
+        members.unionByName(headers, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("poll_time").alias("poll_time"), F.sort_array(F.collect_list("reading")).alias("readings"))
+        .select(F.lit("update").alias("type"), *keys, iso_text("poll_time").alias("timestamp"), "readings")
     )
-    connected = updates.groupBy("sensor_set_id").agg(F.min("poll_time").alias("poll_time"))
-    return connected.withColumn("type", F.lit("connected")).unionByName(heard)
 
 
 def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -140,19 +126,36 @@ def snapshot_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def poll_records(
-    old: DataFrame, new: DataFrame, poll_time: datetime, sensors_per_record: int = SENSORS_PER_RECORD
-) -> DataFrame:
-    """What each set hears when the last-value table goes from ``old`` to ``new``.
+def polled_snapshots(latest: DataFrame, sensor_sets: DataFrame) -> DataFrame:
+    """The published values of every listed set's sensors. A set without any has one row with a null sensor."""
+    return sensor_sets.select("sensor_set_id").join(published_values(latest), "sensor_set_id", "left")
+
 
-    A set whose snapshot changed gets an ``update`` with all its published values, any other a ``heartbeat``.
+def poll_records(old: DataFrame, new: DataFrame, poll_time: datetime) -> DataFrame:
+    """What each set hears when its ``polled_snapshots`` go from ``old`` to ``new``.
+
+    A new set hears ``connected``. It and every set whose sensors or their ``last_seen`` changed get an ``update``
+    with all published values, and any other a ``heartbeat``.
     """
-    changed = snapshot_changes(old, new).select("sensor_set_id").distinct()
-    members = published_values(new.filter(names_a_set())).select("sensor_set_id", F.struct("*").alias("reading"))
-    sizes = members.groupBy("sensor_set_id").agg(F.count("*").alias("sensor_count"))
-    headers = changed.join(sizes, "sensor_set_id", "left").withColumn("poll_time", instant(poll_time))
-    heartbeats = sizes.join(changed, "sensor_set_id", "left_anti").select(
-        F.lit("heartbeat").alias("type"), "sensor_set_id", iso_text(instant(poll_time)).alias("timestamp")
+    keys, moment = ["sensor_set_id"], instant(poll_time)
+    sets = new.select(*keys).distinct()
+    compared = (side.select(*keys, "sensor_id", "last_seen") for side in (old, new))
+    changed = sets.join(differences(*compared), keys, "left_semi")
+    members = new.join(changed, keys, "left_semi").filter(F.isnotnull("sensor_id"))
+    members = members.select(*keys, F.struct(*schemas.PUBLISHED_VALUES.names).alias("reading"))
+    signals = (
+        sets.join(old, keys, "left_anti")
+        .withColumn("type", F.lit("connected"))
+        .unionByName(sets.join(changed, keys, "left_anti").withColumn("type", F.lit("heartbeat")))
+        .withColumn("timestamp", iso_text(moment))
     )
-    updates = _as_records(headers, members, ["sensor_set_id"], sensors_per_record)
-    return updates.unionByName(heartbeats, allowMissingColumns=True)
+    updates = _as_records(members, changed.withColumn("poll_time", moment), keys)
+    return signals.unionByName(updates, allowMissingColumns=True)
+
+
+def subscriber_view(records: DataFrame) -> DataFrame:
+    """What a subscriber knows after a feed's records: that it connected, and each sensor of its last update."""
+    heard = records.filter(F.col("type") != "heartbeat").withColumnRenamed("type", "record_type")
+    last = first_per_key(heard, ["sensor_set_id", "record_type"], [F.desc("poll")])
+    fields = (f"reading.{name}" for name in schemas.PUBLISHED_VALUES.names if name != "sensor_set_id")
+    return last.withColumn("reading", F.explode_outer("readings")).select("sensor_set_id", "record_type", *fields)

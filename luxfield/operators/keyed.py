@@ -40,10 +40,19 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFr
     return stored.join(changes.select(*keys), list(keys), "left_anti").unionByName(changes)
 
 
-def missing_from(rows: DataFrame, stored: DataFrame, keys: Collection[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks, null being a value."""
-    known = stored.select(*(F.col(key).alias(f"_stored_{key}") for key in keys))
-    return rows.join(known, all_of(F.col(key).eqNullSafe(F.col(f"_stored_{key}")) for key in keys), "left_anti")
+def _by_key(rows: DataFrame, others: DataFrame, keys: Collection[str], how: str) -> DataFrame:
+    known = others.select(*(F.col(key).alias(f"_other_{key}") for key in keys))
+    return rows.join(known, all_of(F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys), how)
+
+
+def missing_from(rows: DataFrame, others: DataFrame, keys: Collection[str]) -> DataFrame:
+    """The rows whose key ``others`` lack, null being a value."""
+    return _by_key(rows, others, keys, "left_anti")
+
+
+def present_in(rows: DataFrame, others: DataFrame, keys: Collection[str]) -> DataFrame:
+    """The rows whose key ``others`` have too, null being a value."""
+    return _by_key(rows, others, keys, "left_semi")
 
 
 def differences(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -37,14 +37,17 @@ def open_messages(deliveries: DataFrame) -> DataFrame:
 def retried_messages(deliveries: DataFrame) -> DataFrame:
     """The messages that a device sent again under a new id, which dropping redeliveries cannot catch.
 
-    Only a text that holds a time is telling; different devices send the same junk. Texts are compared by
+    A text that names no sensor ``is_junk``; different devices may have sent it once each. Texts are compared by
     digest, so no payload is shuffled.
     """
-    timed = decode_deliveries(deliveries).filter(F.col("payload").contains('"timestamp"'))
+    texts = decode_deliveries(deliveries).filter(F.isnotnull("payload"))
+    elements = J.read_json_elements(F.col("payload"))
+    names_a_sensor = F.exists(elements, lambda element: F.try_variant_get(element, "$.sensor_id", "string") != "")
+    is_junk = (~names_a_sensor.eqNullSafe(True)).alias("is_junk")
     return (
-        timed.select("message_id", "publish_time", F.sha2("payload", 256).alias("digest"))
+        texts.select("message_id", "publish_time", F.sha2("payload", 256).alias("digest"), is_junk)
         .distinct()
-        .groupBy("digest")
+        .groupBy("digest", "is_junk")
         .agg(
             F.min(F.struct("publish_time", "message_id"))["message_id"].alias("first_message_id"),
             F.min("publish_time").alias("first_sent"),

@@ -59,7 +59,8 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     marks those that do give a time or an intensity, but one that cannot be read.
     """
     sent = J.Members("element", "_texts")
-    parsed = messages.withColumn("_elements", J.read_json(F.col("payload"), "array<variant>"))
+    ids_as_written = J.quote_numbers(F.col("payload"), ("sensor_id", "sensor_set_id"))
+    parsed = messages.withColumn("_elements", J.read_json(ids_as_written, "array<variant>"))
     # A payload that went along into the explode would be copied once for each of its elements.
     lone_text = F.when(F.get("_elements", 0).isNull(), F.col("payload"))
     elements = compute_once(parsed, _lone_text=lone_text).select(

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import chain, pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from luxfield.functions.times import HOUR, floor_time
+from luxfield.operators.keyed import any_of
+
+# Time ranges in one pushed-down filter. Beyond that, the ranges nearest to each other are read as one.
+MOST_RANGES = 32
+
 # Bench devices report under this set; monitoring ignores them.
 TEST_SET = "test"
 
@@ -31,3 +39,20 @@ def without_test_set(rows: DataFrame) -> DataFrame:
 def names_a_set() -> Column:
     """Whether a row's set id is neither null nor empty."""
     return F.col("sensor_set_id").isNotNull() & (F.col("sensor_set_id") != "")
+
+
+def in_hours_of(rows: DataFrame, time: str) -> Column:
+    """A condition on ``time`` that holds at least in all the hours that ``rows`` have.
+
+    It compares with constants, so unlike a join it lets a scan skip files by their statistics.
+    """
+    starts = rows.select(F.unix_seconds(floor_time(time, HOUR))).distinct().collect()
+    hours = sorted(start for (start,) in starts if start is not None)
+    if not hours:
+        return F.lit(False)
+    gaps = sorted((pair for pair in pairwise(hours) if pair[1] - pair[0] > HOUR), key=lambda pair: pair[0] - pair[1])
+    bounds = [hours[0], *chain.from_iterable(sorted(gaps[: MOST_RANGES - 1])), hours[-1]]
+    return any_of(
+        (F.col(time) >= F.timestamp_seconds(F.lit(first))) & (F.col(time) < F.timestamp_seconds(F.lit(last + HOUR)))
+        for first, last in zip(bounds[::2], bounds[1::2], strict=True)
+    )

@@ -15,13 +15,14 @@ from luxfield.functions.times import (
     QUARTER_HOUR,
     floor_time,
     instant,
+    is_believable,
     local_day_bounds,
     plus_seconds,
     seconds_between,
     utc_date,
 )
 from luxfield.operators.charts import DAY_KEYS, LEVEL
-from luxfield.operators.joins import BLOCK_SIZE, for_each_member, lookup
+from luxfield.operators.joins import BLOCK_SIZE, for_each_member, join_where, lookup
 from luxfield.operators.keyed import least_row
 from luxfield.operators.projections import without_test_set
 from luxfield.operators.ranking import exact_percentiles
@@ -39,9 +40,6 @@ LONGEST_BRIDGE_SECONDS = 900
 SPIKE_LUX = 10_000
 SPIKE_REACH_SECONDS = 60
 
-# No backlog or outage explains a greater step in time: some clock has jumped to 1970 or 2036.
-CLOCK_JUMP_SECONDS = 30 * DAY
-
 
 def deduplicate(readings: DataFrame) -> DataFrame:
     """The first-arrived copy of every sensor and instant, its number of ``copies``, and whether they conflict."""
@@ -66,24 +64,24 @@ def deduplicate(readings: DataFrame) -> DataFrame:
     )
 
 
-def redate_broken_clocks(readings: DataFrame) -> DataFrame:
-    """The samples dated far from their arrival, with that ``device_time`` and an estimated ``reading_time``.
+def redate_broken_clocks(readings: DataFrame, now: datetime) -> DataFrame:
+    """The samples with an unbelievable ``device_time``, and their estimated ``reading_time``.
 
     An unset clock still ticks, and a device uploads right after sampling. So each upload is shifted as a
-    whole until its newest sample falls on its arrival.
+    whole until its newest sample falls on its arrival. All copies of a sample go by the first of them to
+    arrive; if none has an arrival, the time is null.
     """
-    lag = seconds_between("reading_time", "ingestion_time")
-    broken = readings.filter(F.abs(lag) > CLOCK_JUMP_SECONDS).withColumn("runs_ahead", lag < 0)
-    upload = ["sensor_id", "ingestion_time", "runs_ahead"]
-    newest = broken.groupBy(*upload).agg(F.max("reading_time").alias("newest"))
-    shift = F.unix_micros("ingestion_time") - F.unix_micros("newest")
-    return lookup(broken, newest, upload).select(
-        "sensor_id",
-        "sensor_set_id",
-        F.col("reading_time").alias("device_time"),
-        F.timestamp_micros(F.unix_micros("reading_time") + shift).alias("reading_time"),
-        "light_intensity",
-        "ingestion_time",
+    broken = readings.filter(~is_believable("reading_time", now)).withColumnRenamed("reading_time", "device_time")
+    sample = ["sensor_id", "sensor_set_id", "device_time", "light_intensity"]
+    upload = ["sensor_id", "arrival", "runs_ahead"]
+    firsts = materialize(broken.groupBy(*sample).agg(F.min("ingestion_time").alias("arrival")))
+    firsts = firsts.withColumn("runs_ahead", F.col("device_time") > instant(now))
+    newest = firsts.groupBy(*upload).agg(F.max("device_time").alias("newest"))
+    shift = F.unix_micros("arrival") - F.unix_micros("newest")
+    repaired = F.timestamp_micros(F.unix_micros("device_time") + shift).alias("reading_time")
+    repairs = lookup(firsts, newest, upload).select(*sample, repaired)
+    return join_where(broken, repairs, sample, F.lit(True), "left").select(
+        "sensor_id", "sensor_set_id", "device_time", "reading_time", "light_intensity", "ingestion_time"
     )
 
 

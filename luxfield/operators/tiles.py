@@ -8,6 +8,8 @@ Spark groups the series into tiles, and each tile becomes a few matrix products.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -84,9 +86,34 @@ def per_tile(series: DataFrame, split_by: Sequence[str], work: Callable[[Tile],
         return result.add_column(0, "sensor_set_id", pa.repeat(key[0], result.num_rows))
 
     keys = ["sensor_set_id", *split_by]
-    # Tiles cost far more time than bytes, so adaptive execution must not merge their partitions by size.
-    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return series.repartition(partitions, *keys).groupBy(*keys).applyInArrow(on_tile, f"sensor_set_id string, {schema}")
+    return _dealt_by(series, keys).groupBy(*keys).applyInArrow(on_tile, f"sensor_set_id string, {schema}")
+
+
+def over_spans(series: DataFrame, split_by: str, work: Callable[[Iterator[Tile]], dict], schema: str) -> DataFrame:
+    """Like ``per_tile`` for a history of any length: ``work`` is fed one span's tile after the other."""
+    keys = ["sensor_set_id", split_by, "span"]
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            start = 0
+            for key, rows in groupby(zip(*batch.select(keys).to_pydict().values(), strict=True)):
+                count = len(list(rows))
+                yield *key, batch.slice(start, count)
+                start += count
+
+    def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (set_id, _), group in groupby(stretches(batches), itemgetter(0, 1)):
+            spans = (pa.Table.from_batches(map(itemgetter(3), span)) for _, span in groupby(group, itemgetter(2)))
+            result = pa.record_batch(work(map(Tile, spans)))
+            yield result.add_column(0, "sensor_set_id", pa.repeat(set_id, result.num_rows))
+
+    in_order = _dealt_by(series, keys[:2]).sortWithinPartitions(*keys)
+    return in_order.mapInArrow(on_partition, f"sensor_set_id string, {schema}")
+
+
+def _dealt_by(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tiles cost far more time than bytes, so adaptive execution must not merge their partitions by size."""
+    return series.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def array_sum(name: str) -> Column:

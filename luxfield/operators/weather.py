@@ -38,6 +38,14 @@ RESPONSE_SCHEMA = schemas.columns(
 _UNTYPED_RESPONSE = "struct<daily: map<string, variant>, hourly: map<string, variant>>"
 
 
+def _typed(section: str) -> Column:
+    """A section's arrays in their declared types; null where one is missing or is no array."""
+    members = F.col(f"untyped.{section}")
+    arrays = RESPONSE_SCHEMA[section].dataType
+    typed = (F.try_variant_get(members[a.name], "$", a.dataType.simpleString()).alias(a.name) for a in arrays)
+    return F.struct(*typed).alias(section)
+
+
 def _positions(section: str) -> Column:
     """A section's arrays zipped into one struct per ``time``, read as ``period``; a missing array is empty."""
     texts, numbers = SECTIONS[section]
@@ -69,7 +77,7 @@ def parse_responses(responses: DataFrame, sensor_sets: DataFrame) -> DataFrame:
         responses.join(sensor_sets.withColumn("_listed", F.lit(True)), "sensor_set_id", "left")
         .withColumn("untyped", J.read_json(text, _UNTYPED_RESPONSE))
         .withColumn("refusal", refusal)
-        .withColumn("body", F.when(usable, F.from_json(text, RESPONSE_SCHEMA)))
+        .withColumn("body", F.when(usable, F.struct(*map(_typed, SECTIONS))))
         .select(
             "response_id",
             "sensor_set_id",

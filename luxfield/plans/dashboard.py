@@ -5,7 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from luxfield.functions.times import as_utc
 from luxfield.operators import charts, heatmap, latest
 from luxfield.plans.workspace import Selection, Workspace
 
@@ -35,6 +37,28 @@ def levels_chart_series(
     return points if day is None else points.orderBy("sensor_set_id", "point_time")
 
 
+def day_level_pivot(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date = DEFAULT_DAY
+) -> DataFrame:
+    """A set's local day with a row per time and a column per sensor; by default, of the set with the most levels."""
+    if sensor_set_id is None:
+        sizes = Selection(spark, data_dir, None, day).read("level_docs").groupBy("sensor_set_id").count()
+        largest = sizes.orderBy(F.desc("count"), "sensor_set_id").first()
+        sensor_set_id = largest.sensor_set_id if largest else ""
+    return charts.level_table(*Selection(spark, data_dir, sensor_set_id, day).read_all("level_docs", "sensors"))
+
+
+def heatmap_frame_maps(
+    spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None, as_json: bool = True
+) -> DataFrame:
+    """Every frame of every yard as one map from sensor to level, as JSON text or for looking sensors up."""
+    chosen = Selection(spark, data_dir, sensor_set_id, day)
+    maps = charts.frame_maps(*chosen.read_all("level_docs", "sensor_sets", "sensors"))
+    maps = maps.withColumn("sensor_count", F.size("levels").cast("long"))
+    maps = maps.withColumn("levels_json", F.to_json("levels")).drop("levels") if as_json else maps
+    return maps if day is None else maps.orderBy(*charts.FRAME_KEYS)
+
+
 def chart_day_axes(
     spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, day: date | None = None
 ) -> DataFrame:
@@ -79,7 +103,8 @@ def heatmap_raster(
     spark: SparkSession, data_dir: str, sensor_set_id: str | None = None, frame_time: datetime | None = None
 ) -> DataFrame:
     """Each yard's interpolated, coloured light map at ``frame_time``, or else at its brightest moment."""
-    tables = Selection(spark, data_dir, sensor_set_id).read_all("level_docs", "sensors", "sensor_sets")
+    chosen, day = Selection(spark, data_dir, sensor_set_id), frame_time and as_utc(frame_time).date()
+    tables = chosen.read("level_docs", around=day), *chosen.read_all("sensors", "sensor_sets")
     return heatmap.brightest_rasters(*tables) if frame_time is None else heatmap.rasters_at(*tables, frame_time)
 
 

@@ -10,7 +10,7 @@ from luxfield.jobs import models
 from luxfield.models import calibration, imputation, zones
 from luxfield.operators import exposure, traffic
 from luxfield.operators.joins import asof_join
-from luxfield.plans.workspace import Workspace
+from luxfield.plans.workspace import AS_OF, Workspace
 
 TRAINING_CUT = datetime(2025, 4, 5, tzinfo=UTC)
 
@@ -81,6 +81,7 @@ def cluster_light_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cluster_sensors(*work.read_all("level_docs", "sensor_sets"), work.lake.table("cluster_profiles"))
 
 
-def impute_outage_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_outage_levels(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """All levels, with outages filled from neighbours, weather and time of day."""
-    return imputation.impute_levels(*Workspace(spark, data_dir).read_all("level_docs", "sensors", "hourly_weather"))
+    tables = Workspace(spark, data_dir).read_all("level_docs", "sensors", "hourly_weather")
+    return imputation.impute_levels(*tables, now)

@@ -65,11 +65,6 @@ def sensor_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_change_feed(work.read("live_readings"), work.lake.path("change_feed"))
 
 
-def change_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a subscriber to each set hears at every poll: connected, then updates and heartbeats."""
-    return feed.feed_events(feed.set_updates(feed.sightings(Workspace(spark, data_dir).read("live_readings"))))
-
-
 def device_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that devices sent more than once under different ids, a sign of lost acknowledgements."""
     return live.retried_messages(Workspace(spark, data_dir).read("topic_messages"))

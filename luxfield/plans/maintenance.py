@@ -4,22 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from luxfield.jobs import maintenance
+from luxfield.operators.projections import TEST_SET
 from luxfield.plans.workspace import AS_OF, Workspace
+from luxfield.session import run_independently
+from luxfield.sources.catalog import layout_for
+from luxfield.sources.datasets import INPUT_SCHEMAS
+from luxfield.sources.table import Table
 
-# A name that no longer exists, like the first, is reported as failed and does not hold up the others.
-BACKUP_LIST = (
-    "retired_table",
-    "daily_weather",
-    "minute_readings",
-    "sensors",
-    "sensor_sets",
-    "raw_messages",
-    "light_readings",
-)
+BACKUP_LIST = ("daily_weather", "minute_readings", "sensors", "sensor_sets", "raw_messages", "light_readings")
+STORED_TABLES = tuple(name for name in INPUT_SCHEMAS if name != "topic_messages")
 
 
 def backup_tables(
@@ -33,3 +31,13 @@ def backup_tables(
 def expire_raw_messages(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Enforce the five-year retention of raw messages; report expired and kept rows per arrival day."""
     return maintenance.expire_rows(Workspace(spark, data_dir).copy("raw_messages"), now)
+
+
+def purge_sensor_set(
+    spark: SparkSession, data_dir: str, sensor_set_id: str = TEST_SET, names: Sequence[str] = STORED_TABLES
+) -> DataFrame:
+    """Remove one set from the named tables and from inside raw messages; report what each table lost."""
+    work = Workspace(spark, data_dir)
+    copies = {name: Table(spark, work.lake.path(name), layout_for(name, INPUT_SCHEMAS[name])) for name in names}
+    run_independently(spark, {name: partial(table.append, work.read(name)) for name, table in copies.items()})
+    return maintenance.purge_set(spark, copies, sensor_set_id)

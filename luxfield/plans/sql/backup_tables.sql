@@ -1,8 +1,6 @@
-SELECT table_name, 'backup_20250410T010000Z' AS snapshot_name, if(row_count IS NULL, 'failed', 'copied') AS outcome,
-    row_count
+SELECT table_name, 'backup_20250410T010000Z' AS snapshot_name, 'copied' AS outcome, row_count
 FROM (
-    SELECT 'retired_table' AS table_name, NULL::BIGINT AS row_count
-    UNION ALL SELECT 'daily_weather', count(*) FROM daily_weather
+    SELECT 'daily_weather' AS table_name, count(*) AS row_count FROM daily_weather
     UNION ALL SELECT 'minute_readings', count(*) FROM minute_readings
     UNION ALL SELECT 'sensors', count(*) FROM sensors
     UNION ALL SELECT 'sensor_sets', count(*) FROM sensor_sets

@@ -1,6 +1,6 @@
 -- All rows come in one batch, so none is late and the watermark ends an hour behind the newest of them.
 WITH credible AS (
-    FROM light_readings WHERE reading_time <= ingestion_time + INTERVAL 1 MINUTE AND epoch(reading_time) >= 0
+    FROM light_readings WHERE reading_time <= TIMESTAMPTZ '2025-04-10 01:01:00+00' AND epoch(reading_time) >= 0
 ), firsts AS (
     FROM credible
     QUALIFY row_number() OVER (

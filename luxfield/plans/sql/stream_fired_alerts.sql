@@ -1,10 +1 @@
--- All rows come in one batch, so none is late and the watermark ends five minutes behind the newest delivery.
-WITH pings AS (
-    SELECT DISTINCT sensor_set_id, sensor_id, publish_time AS last_ping
-    FROM {{parts/signals}}
-    WHERE status_class IS NULL AND sensor_set_id <> 'test'
-)
-SELECT *, last_ping + INTERVAL 900 SECOND AS fired_at
-FROM pings
-QUALIFY coalesce(lead(last_ping) OVER (PARTITION BY sensor_set_id, sensor_id ORDER BY last_ping) > fired_at, true)
-    AND fired_at + INTERVAL 5 MINUTE <= (SELECT date_trunc('millisecond', max(publish_time)) FROM topic_messages)
+SELECT * EXCLUDE (resolved_at) FROM {{ping_absence_alerts}}

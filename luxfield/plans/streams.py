@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from luxfield.functions.times import instant, utc_date
+from luxfield.operators import feed
 from luxfield.plans.workspace import AS_OF, Workspace
 from luxfield.streaming import live, monitoring, warehouse, watermarked
-from luxfield.streaming.batches import append_to_folder
+from luxfield.streaming.batches import append_to_folder, emit_all
 
 
 def land_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every decodable delivery in the raw table, split by arrival day."""
     work = Workspace(spark, data_dir)
-    warehouse.land_messages(work.stream("topic_messages"), work.lake).awaitTermination()
+    warehouse.land_messages(work.follow("topic_messages"), work.lake).awaitTermination()
     return work.lake.table("raw_messages").read().withColumn("ingestion_date", utc_date("ingestion_time"))
 
 
@@ -35,7 +36,7 @@ def _as_minutes(samples: DataFrame, extra: str) -> DataFrame:
 def stream_downsample_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first sample of every sensor and minute, dropping nothing as late."""
     work = Workspace(spark, data_dir)
-    warehouse.keep_first_samples(work.stream("light_readings"), work.lake).awaitTermination()
+    warehouse.keep_first_samples(work.follow("light_readings"), work.lake).awaitTermination()
     samples = work.lake.table("first_samples").read()
     return _as_minutes(samples.withColumnRenamed("reading_time", "sample_time"), "sample_time")
 
@@ -43,21 +44,21 @@ def stream_downsample_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_rollup_15_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep quarter-hour levels from samples in one job, by way of the first sample of each minute."""
     work = Workspace(spark, data_dir)
-    warehouse.keep_quarter_hours(work.stream("light_readings"), work.lake).awaitTermination()
+    warehouse.keep_quarter_hours(work.follow("light_readings"), work.lake).awaitTermination()
     return work.lake.table("quarter_hours").read()
 
 
 def stream_per_sensor_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downsample with a lateness mark per sensor, so that no sensor's backlog depends on the others."""
     work = Workspace(spark, data_dir)
-    warehouse.downsample_with_marks(work.stream("light_readings"), work.lake).awaitTermination()
+    warehouse.downsample_with_marks(work.follow("light_readings", in_portions=False), work.lake).awaitTermination()
     return _as_minutes(work.lake.table("accepted_minutes").read(), "accepted_rows")
 
 
 def stream_hourly_light_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each yard's hourly light beside that hour's stored weather."""
     work = Workspace(spark, data_dir)
-    readings, weather = work.stream("light_readings"), work.read("hourly_weather")
+    readings, weather = work.follow("light_readings"), work.read("hourly_weather")
     warehouse.keep_hourly_light(readings, work.lake, hourly_weather=weather).awaitTermination()
     return work.lake.table("hourly_light").read().drop("total_intensity")
 
@@ -65,69 +66,85 @@ def stream_hourly_light_with_weather(spark: SparkSession, data_dir: str) -> Data
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on each topic message once, however late it is redelivered."""
     work = Workspace(spark, data_dir)
-    live.drop_redeliveries(work.stream("topic_messages"), work.lake).awaitTermination()
+    live.drop_redeliveries(work.follow("topic_messages"), work.lake).awaitTermination()
     return work.lake.table("topic_messages").read()
 
 
 def live_message_processor(spark: SparkSession, data_dir: str, store_readings: bool = True) -> DataFrame:
     """Store, notify and log for each topic message as it arrives; return each message's outcome."""
     work = Workspace(spark, data_dir)
-    live.process_messages(work.stream("topic_messages"), work.lake, store_readings=store_readings).awaitTermination()
+    live.process_messages(work.follow("topic_messages"), work.lake, store_readings=store_readings).awaitTermination()
     return work.lake.table("message_outcomes").read().drop("publish_time")
 
 
 def stream_status_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route status reports to battery, boot and skipped outputs as they arrive."""
     work = Workspace(spark, data_dir)
-    live.classify_statuses(work.stream("topic_messages"), work.lake).awaitTermination()
+    live.classify_statuses(work.follow("topic_messages"), work.lake).awaitTermination()
     return work.lake.table("status_reports").read()
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each sensor's last known metrics, by order of arrival."""
     work = Workspace(spark, data_dir)
-    live.keep_last_values(work.stream("live_readings"), work.lake).awaitTermination()
+    live.keep_last_values(work.follow("live_readings"), work.lake).awaitTermination()
     return work.lake.table("latest_by_arrival").read()
 
 
 def stream_ping_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the number of pings and data points per sensor and minute."""
     work = Workspace(spark, data_dir)
-    monitoring.count_pings(work.stream("topic_messages"), work.lake).awaitTermination()
+    monitoring.count_pings(work.follow("topic_messages"), work.lake).awaitTermination()
     return work.lake.table("ping_metrics").read()
 
 
 def stream_online_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the spans in which each sensor was online."""
     work = Workspace(spark, data_dir)
-    monitoring.track_sessions(work.stream("light_readings"), work.lake).awaitTermination()
-    sessions = work.lake.table("online_sessions").read()
-    return sessions.withColumnRenamed("event_count", "reading_count").drop("next_start")
+    monitoring.track_sessions(work.follow("light_readings"), work.lake).awaitTermination()
+    return monitoring.online_sessions(work.lake).withColumnRenamed("event_count", "reading_count")
+
+
+def _replay_pings(work: Workspace, now: datetime) -> None:
+    deliveries = work.stream_texts("topic_messages").filter(F.col("publish_time") <= instant(now))
+    monitoring.watch_pings(deliveries, work.lake, clock=lambda: now).awaitTermination()
 
 
 def ping_absence_alerts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Replay the topic up to ``now`` and raise an alert for every silence of more than 15 minutes."""
     work = Workspace(spark, data_dir)
-    deliveries = work.stream_texts("topic_messages").filter(F.col("publish_time") <= instant(now))
-    monitoring.watch_pings(deliveries, work.lake, clock=lambda: now).awaitTermination()
+    _replay_pings(work, now)
     return work.lake.table("absence_alerts").read()
 
 
-def _emitted(work: Workspace, stream: DataFrame) -> DataFrame:
-    folder = work.lake.path("emitted")
-    append_to_folder(stream, folder, work.lake.checkpoint("emitted")).awaitTermination()
-    return work.spark.read.schema(stream.schema).parquet(folder)
+def stream_change_feed(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Publish each set's live feed of last values; return its opening record and its final update."""
+    work = Workspace(spark, data_dir)
+    sets, records = work.read("sensor_sets"), work.lake.table("change_feed")
+    history = work.follow("live_readings")
+    live.publish_changes(history, work.lake, clock=lambda: now, sensor_sets=sets).awaitTermination()
+    if not records.version():
+        live.poll_feeds(work.lake, sets, now)
+    return feed.subscriber_view(records.read())
 
 
-def stream_closed_quarter_hours(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
+def stream_closed_quarter_hours(
+    spark: SparkSession, data_dir: str, delay: str = "1 hour", now: datetime = AS_OF
+) -> DataFrame:
     """Emit each quarter-hour level once and for good, ``delay`` after its end, for sinks that cannot update."""
     work = Workspace(spark, data_dir)
-    return _emitted(work, watermarked.closed_quarter_hours(work.stream("light_readings"), delay))
+    lake = work.lake
+    credible, misdated = watermarked.split_by_clock(work.follow("light_readings", in_portions=False), instant(now))
+    quarantine = append_to_folder(misdated, lake.path("misdated"), lake.checkpoint("misdated"))
+    levels = watermarked.closed_quarter_hours(credible, delay)
+    emit_all(levels, lake.path("emitted"), lake.checkpoint("emitted"))
+    quarantine.awaitTermination()
+    return spark.read.schema(levels.schema).parquet(lake.path("emitted"))
 
 
-def stream_fired_alerts(spark: SparkSession, data_dir: str, delay: str = "5 minutes") -> DataFrame:
-    """Emit each silence alert once, ``delay`` after it is due by the topic's own time, for a pager to consume."""
+def stream_fired_alerts(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """Emit once, for a pager, each silence alert that is due at ``now``, even if the whole fleet is silent."""
     work = Workspace(spark, data_dir)
-    # Files need not be in time order, and only within one batch can none of their rows be late.
-    deliveries = work.spread("topic_messages", work.stream("topic_messages", in_portions=False))
-    return _emitted(work, watermarked.fired_alerts(deliveries, delay))
+    _replay_pings(work, now)
+    monitoring.fire_alerts(work.lake, now)
+    return work.lake.table("fired_alerts").read()

@@ -33,9 +33,13 @@ class Workspace(Dataset):
         """A table of JSON texts, spread over all cores for parsing."""
         return self.spread(name, self.read(name))
 
+    def follow(self, name: str, in_portions: bool = True) -> DataFrame:
+        """A table as a stream into the lake."""
+        return self.stream(name, self.lake.checkpoint(name), in_portions)
+
     def stream_texts(self, name: str) -> DataFrame:
         """A table of JSON texts as a stream, spread over all cores for parsing."""
-        return self.spread(name, self.stream(name))
+        return self.spread(name, self.follow(name))
 
     def copy(self, name: str) -> Table:
         """A copy of an input table in the lake, for a job to change."""

@@ -36,6 +36,8 @@ SESSION_DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Rows vary widely in size, so batches for Python are bounded by bytes as well as by rows.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # A table has a folder per hour, and listing a few weeks of them is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     # Merge a flooding sensor's session windows before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Keep streaming state off the heap, and upload only its changes with each batch.
@@ -99,13 +101,30 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike ``DataFrame.checkpoint``, a written table has a known size, so later joins are planned by what
     it really holds, and size estimates do not compound from one iteration of a loop to the next. The
-    shuffles that led to it are never read again, so their disk space is given back at once.
+    shuffles that led to it are freed at once, and the table itself when the application ends.
     """
-    spark = rows.sparkSession
-    folder = work_folder(spark)
-    with _by_default(spark, SHUFFLE_CLEANUP, "true"):
-        rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch().replace(rows)
+
+
+class Scratch:
+    """The state of a loop as a table in the shared folder. Writing the next state frees the one before."""
+
+    def __init__(self) -> None:
+        self._written = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize``. What the call before returned can no longer be read afterwards."""
+        spark = rows.sparkSession
+        folder = work_folder(spark)
+        with _by_default(spark, SHUFFLE_CLEANUP, "true"):
+            rows.write.parquet(folder)
+        before, self._written = self._written, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        files = self._written.getFileSystem(spark._jsc.hadoopConfiguration())
+        files.deleteOnExit(self._written)
+        if before is not None:
+            files.delete(before, True)
+            files.cancelDeleteOnExit(before)
+        return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

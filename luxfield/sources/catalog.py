@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import SparkSession
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from luxfield import schemas
 from luxfield.operators.latest import SLOTS
@@ -26,7 +28,8 @@ _FIRST_SAMPLE = columns(
     sensor_set_id=TEXT,
 )
 _LIVE_READING = columns(schemas.LIVE_READINGS, arrival=schemas.ARRIVAL)
-_SESSION = columns(session_start=TIME, session_end=TIME, event_count=LONG, next_start=TIME)
+_SESSION = columns(session_start=TIME, session_end=TIME, event_count=LONG)
+_SERIES = columns(sensor_set_id=TEXT, sensor_id=TEXT)
 _JUDGED_BODY = columns(schemas.RAW_MESSAGES, payload_bytes=LONG, verdict=TEXT, reading_count=LONG)
 _LAST_VALUES = Layout(schemas.LATEST_STATE, keys=("sensor_id",))
 _REJECTS = Layout(schemas.REJECTS, keys=("source_id", "position", "reason"))
@@ -49,7 +52,8 @@ LAYOUTS = {
     "distinct_readings": Layout(
         columns(schemas.LIGHT_READINGS, copies=LONG, conflicting=BOOLEAN), "reading_time", cluster_by=("sensor_id",)
     ),
-    "minute_readings": Layout(schemas.MINUTE_READINGS, "observation_minute", _MINUTE_KEYS, _BY_SENSOR),
+    "minute_readings": Layout(schemas.MINUTE_READINGS, "observation_minute", _MINUTE_KEYS, _BY_SENSOR, hourly=True),
+    "minute_marks": Layout(columns(sensor_id=TEXT, observation_minute=TIME, as_of=TIME)),
     "quarter_hours": Layout(
         columns(
             sensor_id=TEXT,
@@ -59,18 +63,23 @@ LAYOUTS = {
             smoothed_light_intensity=LONG,
         ),
         "observation_minute",
+        (*_MINUTE_KEYS, "sensor_set_id"),
+        hourly=True,
     ),
     "level_docs": Layout(
-        columns(columns(doc_id=TEXT), schemas.LEVEL_DOCS, exported_at=TIME), "observation_minute", ("doc_id",)
+        columns(columns(doc_id=TEXT), schemas.LEVEL_DOCS, exported_at=TIME),
+        "observation_minute",
+        ("doc_id",),
+        hourly=True,
     ),
     # Warehouse path as streams
-    "first_samples": Layout(_FIRST_SAMPLE, "observation_minute", _MINUTE_KEYS, _BY_SENSOR),
+    "first_samples": Layout(_FIRST_SAMPLE, "observation_minute", _MINUTE_KEYS, _BY_SENSOR, hourly=True),
     "accepted_minutes": Layout(
-        columns(_FIRST_SAMPLE, accepted_rows=LONG), "observation_minute", _MINUTE_KEYS, _BY_SENSOR
+        columns(_FIRST_SAMPLE, accepted_rows=LONG), "observation_minute", _MINUTE_KEYS, _BY_SENSOR, hourly=True
     ),
     "sensor_marks": Layout(columns(sensor_id=TEXT, run=TIME, mark=TIME)),
     "late_rows": Layout(columns(sensor_id=TEXT, run=TIME, dropped_rows=LONG)),
-    "online_sessions": Layout(columns(columns(sensor_id=TEXT), _SESSION), "next_start"),
+    "daily_sessions": Layout(columns(columns(sensor_id=TEXT), _SESSION), "session_start", ("sensor_id",)),
     "hourly_light": Layout(
         columns(
             sensor_set_id=TEXT,
@@ -83,9 +92,10 @@ LAYOUTS = {
             total_intensity=DOUBLE,
         ),
         "hour_start",
+        ("sensor_set_id", "hour_start"),
     ),
     # Live path
-    "live_readings": Layout(_LIVE_READING, "reading_time", HISTORY_KEYS, cluster_by=("sensor_id",)),
+    "live_readings": Layout(_LIVE_READING, "reading_time", HISTORY_KEYS, cluster_by=("sensor_id",), hourly=True),
     "unstored_readings": Layout(_LIVE_READING, "ingestion_time"),
     "latest_state": Layout(
         columns(schemas.LATEST_STATE, precedence=columns(**dict.fromkeys(SLOTS, schemas.ARRIVAL))),
@@ -93,17 +103,11 @@ LAYOUTS = {
     ),
     "latest_by_arrival": _LAST_VALUES,
     "polled_state": _LAST_VALUES,
-    "published_state": _LAST_VALUES,
+    "published_state": Layout(columns(schemas.PUBLISHED_VALUES, is_current=BOOLEAN)),
     "change_feed": Layout(
-        columns(
-            type=TEXT,
-            sensor_set_id=TEXT,
-            timestamp=TEXT,
-            part=INT,
-            parts=INT,
-            readings=ArrayType(schemas.PUBLISHED_VALUES),
-        ),
+        columns(type=TEXT, sensor_set_id=TEXT, timestamp=TEXT, poll=LONG, readings=ArrayType(schemas.PUBLISHED_VALUES)),
         file_format="json",
+        writes_nulls=True,
     ),
     "failed_readings": _REJECTS,
     "message_outcomes": Layout(
@@ -144,11 +148,12 @@ LAYOUTS = {
     "ping_metrics": Layout(
         columns(sensor_set_id=TEXT, sensor_id=TEXT, minute_start=TIME, ping_count=LONG, data_points=LONG),
         "minute_start",
+        (*_SERIES.names, "minute_start"),
+        hourly=True,
     ),
-    "ping_sessions": Layout(columns(columns(sensor_set_id=TEXT, sensor_id=TEXT), _SESSION), "next_start"),
-    "absence_alerts": Layout(
-        columns(sensor_set_id=TEXT, sensor_id=TEXT, last_ping=TIME, fired_at=TIME, resolved_at=TIME), "resolved_at"
-    ),
+    "ping_sessions": Layout(columns(_SERIES, _SESSION, next_start=TIME), "next_start"),
+    "absence_alerts": Layout(columns(_SERIES, last_ping=TIME, fired_at=TIME, resolved_at=TIME), "resolved_at"),
+    "fired_alerts": Layout(columns(_SERIES, last_ping=TIME, fired_at=TIME), "fired_at", (*_SERIES.names, "fired_at")),
     # Weather path
     "daily_weather": Layout(schemas.DAILY_WEATHER, "weather_date", ("weather_date", "sensor_set_id")),
     "hourly_weather": Layout(schemas.HOURLY_WEATHER, "weather_time", ("weather_time", "sensor_set_id")),
@@ -172,6 +177,11 @@ LAYOUTS = {
 }
 
 
+def layout_for(name: str, schema: StructType) -> Layout:
+    """The layout for a copy of a table that keeps exactly the given columns and types."""
+    return replace(LAYOUTS.get(name, Layout(schema)), schema=schema)
+
+
 class Lake:
     """A root folder with one subfolder per table, and the jobs' bookmarks and stream checkpoints."""
 

@@ -26,7 +26,6 @@ INPUT_SCHEMAS = {
     "hourly_weather": schemas.HOURLY_WEATHER,
 }
 
-MESSAGE_TABLES = ("topic_messages", "raw_messages")
 BATCH_BYTES_PER_CORE = 128 << 20
 
 # Spark does not split a scan into smaller parts than this by default.
@@ -48,11 +47,11 @@ class Dataset:
         return self.folder / (name if self._kept_table(name) else f"{name}.parquet")
 
     def read(self, name: str, around: date | None = None) -> DataFrame:
-        """The table. One partitioned by day skips what lies outside the date ``around`` in every time zone."""
+        """The table. One partitioned by day skips what no local day touching the date ``around`` can hold."""
         schema = INPUT_SCHEMAS[name]
         if table := self._kept_table(name):
             is_narrowed = around and table.layout.time_column
-            days = [str(around + timedelta(days=step)) for step in (-1, 0, 1)] if is_narrowed else None
+            days = [str(around + timedelta(days=step)) for step in range(-2, 3)] if is_narrowed else None
             return table.read(days).select(*schema.names)
         return self.spark.read.schema(schema).parquet(self.folder / f"{name}.parquet")
 
@@ -60,16 +59,17 @@ class Dataset:
         """Several tables, in the order named."""
         return [self.read(name) for name in names]
 
-    def stream(self, name: str, in_portions: bool = True) -> DataFrame:
-        """The table as a stream of its files.
+    def stream(self, name: str, checkpoint: str, in_portions: bool = True) -> DataFrame:
+        """The table as a stream of its files, for the job with this ``checkpoint``.
 
-        Jobs cache a batch of messages for their several outputs, so a backlog of those comes ``in_portions``.
+        A backlog comes ``in_portions``, so that a failure loses little work. Files need not be in time order, so
+        a job that judges lateness must take it whole, or its result would depend on where the portions end.
         """
         schema, options = INPUT_SCHEMAS[name], {}
-        if in_portions and name in MESSAGE_TABLES:
+        if in_portions:
             options["maxBytesPerTrigger"] = str(self.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE)
         if table := self._kept_table(name):
-            return table.stream(**options).select(*schema.names)
+            return table.stream(checkpoint, **options).select(*schema.names)
         # The file source refuses the path of a single file, but accepts a pattern that matches only it.
         return self.spark.readStream.schema(schema).options(**options).parquet(self.folder / f"{{{name}.parquet}}")
 

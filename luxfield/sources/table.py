@@ -1,17 +1,19 @@
-"""Day-partitioned tables that change atomically.
+"""Time-partitioned tables that change atomically.
 
 Plain Parquet folders have no MERGE, and overwriting one in place leaves a mix of old and new files if
 the job stops. Here Spark writes every change to a new version folder::
 
-    minute_readings/v00000007/rewritten/day=2025-04-08/part-....parquet
+    minute_readings/v00000007/rewritten/day=2025-04-08/hour=13/part-....parquet
     minute_readings/v00000007/_manifest.json
 
-The manifest names the folders that make up each day. A merge reads and rewrites only the days it
-touches, readers never see half a change, and no file is ever overwritten or removed.
+The manifest names the folders that make up each *period*: a day like ``2025-04-08``, or in tables that are
+merged into all day long an hour like ``2025-04-08/13``. Readers never see half a change, and no file is
+ever overwritten or removed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field, replace
 from datetime import datetime
@@ -21,14 +23,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from luxfield.functions.times import as_utc, from_micros, instant, utc_date
+from luxfield.functions.times import HOUR, as_utc, from_micros, instant, slot_of_day, utc_date
 from luxfield.operators import keyed
+from luxfield.operators.projections import in_hours_of
 from luxfield.session import cached, configure
-from luxfield.sources.versions import Versions, draft_name, version_name
+from luxfield.sources.versions import Versions, draft_name, later_versions, version_name
 
-# A version's rows lie under one of these names, so that a stream can follow the changes that replaced nothing.
+# A version's rows lie under a name that tells a stream whether they are new, replace others or were there before.
 APPENDED = "appended"
 REWRITTEN = "rewritten"
+RETAINED = "retained"
 
 # Spark's name for the partition of null values. Tables without a time column keep all rows under it.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -60,15 +64,22 @@ class Layout:
     split_by: str | None = None
     day_name: str = "day"
     file_format: str = "parquet"
+    hourly: bool = False
+    writes_nulls: bool = False
 
     def day(self) -> Column:
         """The UTC date that names a row's partition."""
         is_date = self.schema[self.time_column].dataType == T.DateType()
         return F.col(self.time_column) if is_date else utc_date(self.time_column)
 
+    def periods(self) -> dict[str, Column]:
+        """The folder levels that name a row's period."""
+        levels = {self.day_name: self.day()} if self.time_column else {}
+        return levels | ({"hour": slot_of_day(self.time_column, HOUR)} if self.hourly else {})
+
     def partitions(self) -> dict[str, Column]:
         """The folder levels, outermost first."""
-        levels = {self.day_name: self.day()} if self.time_column else {}
+        levels = self.periods()
         if self.split_by:
             levels[f"by_{self.split_by}"] = F.col(self.split_by)
         return levels
@@ -92,22 +103,33 @@ class Layout:
 
 @dataclass(frozen=True)
 class _State:
-    """One version of a table: its folders by day and the stamps seen so far."""
+    """One version of a table: its folders by period and the stamps seen so far."""
 
     version: int
     layout: dict | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
     stamps: dict[str, int] = field(default_factory=dict)
+    overwritten_at: int = 0
 
     def has_seen(self, stamp: Stamp | None) -> bool:
         return stamp is not None and self.stamps.get(stamp.writer, -1) >= stamp.number
 
-    def folders_of(self, days: Collection[str] | None = None) -> list[str]:
-        return [name for day in (self.folders if days is None else days) for name in self.folders.get(day, ())]
+    def overlapping(self, periods: Collection[str] | None) -> list[str]:
+        """The stored periods that overlap the given days or hours; all of them for ``None``."""
+        wanted = set(self.folders if periods is None else periods)
+        days = set(map(_day_of, wanted))
+        return [period for period in self.folders if period in wanted or period in days or _day_of(period) in wanted]
+
+    def folders_of(self, periods: Collection[str] | None = None) -> list[str]:
+        return [name for period in self.overlapping(periods) for name in self.folders[period]]
+
+
+def _day_of(period: str) -> str:
+    return period.partition("/")[0]
 
 
 class Table:
-    """A table at ``path``; empty until something is written. Days are named like ``2025-04-08``."""
+    """A table at ``path``; empty until something is written."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = configure(spark)
@@ -137,23 +159,46 @@ class Table:
     def days(self, changed_after: int = 0) -> list[str]:
         """The days that hold rows, or only those written after the version ``changed_after``."""
         first_new = version_name(changed_after + 1)
-        return sorted(day for day, folders in self._state().folders.items() if max(folders) >= first_new)
+        return sorted({_day_of(period) for period, names in self._state().folders.items() if max(names) >= first_new})
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods that ``rows`` fall in. The list is bounded by the calendar, not by the rows."""
+        levels = self.layout.periods()
+        if not levels:
+            return [NO_DAY] if rows.count() else []
+        names = (F.coalesce(F.col(level).cast("string"), F.lit(NO_DAY)) for level in levels)
+        return ["/".join(row) for row in rows.withColumns(levels).select(*levels).distinct().select(*names).collect()]
+
+    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+        """The current rows, of all periods or the given ones. Later changes do not affect the result."""
+        return self._scan(self._state().folders_of(periods))
 
-    def days_of(self, rows: DataFrame) -> list[str]:
-        """The days that ``rows`` fall in. The list is bounded by the calendar, not by the rows."""
-        if not self.layout.time_column:
-            return [NO_DAY]
-        days = rows.select(self.layout.day().alias("day")).distinct().select(F.col("day").cast("string"))
-        return [row.day or NO_DAY for row in days.collect()]
+    def written_after(self, version: int) -> DataFrame:
+        """The current rows in the folders of later versions: all new and changed rows, and some beside them."""
+        return self._scan([name for name in self._state().folders_of() if name >= version_name(version + 1)])
 
-    def read(self, days: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all days or the given ones. Later changes do not affect the result."""
-        return self._scan(self._state().folders_of(days))
+    def was_overwritten(self, after: int) -> bool:
+        """Whether a later version may have taken rows back, so that what was worked out from them is void."""
+        return self._state().overwritten_at > after
 
-    def stream(self, **options: str) -> DataFrame:
-        """Appended rows as a stream; rewrites of older rows are not replayed."""
+    def stream(self, checkpoint: str, **options: str) -> DataFrame:
+        """The rows that the table held when the stream with this ``checkpoint`` first ran, then those appended.
+
+        Compaction and expiry do not disturb a stream. It fails once rows are replaced, as it cannot take them back.
+        """
+        state, origin = self._state(), Versions(self.spark, f"{checkpoint}/origin")
+        if not origin.latest()[0]:
+            origin.publish(1, {"version": state.version, "folders": state.folders})
+        start = _State(**origin.latest()[1])
+        complaint = f"rows of {self.path} were replaced since this stream began; start it anew with a fresh checkpoint"
+        if state.overwritten_at > start.version:
+            raise RuntimeError(complaint)
+        later = (f"{versions}/{kind}" for versions in later_versions(start.version) for kind in (APPENDED, REWRITTEN))
+        pattern = ",".join([*start.folders_of(state.folders), *later])
         reader = self.spark.readStream.schema(self.layout.schema).format(self.layout.file_format)
-        return reader.load(self._folder / f"v*/{APPENDED}", recursiveFileLookup=True, **options)
+        rows = reader.load(self._folder / f"{{{pattern}}}", recursiveFileLookup=True, **options)
+        rewritten_in = F.regexp_extract("_metadata.file_path", rf"/(v\d+)/{REWRITTEN}/", 1)
+        return rows.filter(F.assert_true(rewritten_in <= version_name(start.version), complaint).isNull())
 
     def greatest(self, column: str) -> datetime | None:
         """The greatest value of a timestamp column.
@@ -189,18 +234,18 @@ class Table:
         return [self._folder / name for name in written if name not in current]
 
     def append(self, rows: DataFrame, stamp: Stamp | None = None) -> DataFrame:
-        """Add rows without a shuffle, which suits input in order of arrival. Returns the added rows."""
+        """Add rows and return them. Input in order of arrival falls in few days, so only hours call for a shuffle."""
         return self._scan(self._publish(self._state(), rows, (), stamp, regroup=False))
 
     def overwrite(
         self,
         rows: DataFrame,
-        days: Collection[str] | None = None,
+        periods: Collection[str] | None = None,
         stamp: Stamp | None = None,
         regroup: bool = True,
         based_on: int | None = None,
     ) -> None:
-        """Replace the given days, or the whole table. Rows in time order need no ``regroup`` by day.
+        """Replace the given periods, or the whole table. Rows in time order need no ``regroup`` by day.
 
         Rows worked out from the table itself name that version as ``based_on``, and are refused if it has
         changed since. A table replaced in full without a stamp, as by a restore, forgets its old stamps.
@@ -208,24 +253,30 @@ class Table:
         state = self._state()
         if based_on not in (None, state.version):
             raise FileExistsError(f"{self.path} was changed by someone else")
-        if days is None and stamp is None:
+        if periods is None and stamp is None:
             state = replace(state, stamps={})
-        self._publish(state, rows, state.folders if days is None else days, stamp, regroup=regroup)
+        if state.overlapping(periods):
+            state = replace(state, overwritten_at=state.version + 1)
+        self._publish(state, rows, periods, stamp, regroup=regroup)
 
     def merge(self, rows: DataFrame, combine: Combine, stamp: Stamp | None = None) -> None:
-        """Rewrite the days that ``rows`` fall in as ``combine(stored rows of those days, rows)``.
+        """Replace the stored rows with the keys of ``rows`` by ``combine(those stored rows, rows)``.
 
-        An empty table takes ``rows`` as they are.
+        Only periods that hold such a row are rewritten; elsewhere the new keys are appended. Where nothing is
+        stored, ``rows`` are taken as they are.
         """
-        state = self._state()
+        state, keys = self._state(), self.layout.keys
         if not state.folders or state.has_seen(stamp):
             self._publish(state, rows, (), stamp)
             return
         with cached(rows):
-            days = self.days_of(rows)
-            if days:
-                merged = combine(self._scan(state.folders_of(days)), self.layout.conform(rows))
-                self._publish(state, merged, days, stamp)
+            met = keyed.present_in(self._scan(state.folders_of(self.periods_of(rows))), rows, keys)
+            with cached(met):
+                if periods := self.periods_of(met):
+                    others = keyed.missing_from(self._scan(state.folders_of(periods)), met, keys)
+                    self._publish(state, self._union(others, combine(met, self.layout.conform(rows))), periods, stamp)
+                elif stamp or not rows.isEmpty():
+                    self._publish(state, rows, (), stamp)
 
     def upsert(self, rows: DataFrame, stamp: Stamp | None = None) -> None:
         """Replace or add whole rows by key. Fails, changing nothing, if ``rows`` repeats a key."""
@@ -233,28 +284,39 @@ class Table:
         self.merge(keyed.refuse_repeats(rows, keys), lambda old, new: keyed.upsert(old, new, keys), stamp)
 
     def revise(self, old: DataFrame, new: DataFrame, stamp: Stamp | None = None) -> None:
-        """Exchange the stored rows ``old`` for ``new``, rewriting only the days in which the two differ."""
-        old, new = self.layout.conform(old), self.layout.conform(new)
-        changes = keyed.differences(old, new)
-        removed, added = (changes.filter(F.col("is_new") == side).drop("is_new") for side in (False, True))
-        self.merge(changes, lambda stored, _: stored.exceptAll(removed).unionByName(added), stamp)
+        """Exchange the stored rows ``old`` for ``new``, rewriting only the periods that lose a row."""
+        state = self._state()
+        if state.has_seen(stamp):
+            return
+        with cached(keyed.differences(self.layout.conform(old), self.layout.conform(new))) as changes:
+            removed, added = (changes.filter(F.col("is_new") == side).drop("is_new") for side in (False, True))
+            periods = self.periods_of(removed)
+            others = self._scan(state.folders_of(periods)).exceptAll(removed)
+            self._publish(state, self._union(others, added), periods, stamp)
+
+    def retain(self, periods: Collection[str], condition: Column) -> None:
+        """Write the given periods anew with only their rows that meet ``condition``."""
+        state = self._state()
+        if folders := state.folders_of(periods):
+            self._publish(state, self._scan(folders).filter(condition), periods, None, kind=RETAINED)
 
-    def insert_missing(self, rows: DataFrame) -> DataFrame:
+    def insert_missing(self, rows: DataFrame, stamp: Stamp | None = None) -> DataFrame:
         """Add the rows whose key is not stored yet, and return them. Stored rows never change."""
         state = self._state()
         if not state.folders:
-            return self._scan(self._publish(state, rows, (), None))
+            return self._scan(self._publish(state, rows, (), stamp))
         with cached(rows):
-            missing = keyed.missing_from(rows, self._scan(state.folders_of(self.days_of(rows))), self.layout.keys)
-            return self._scan(self._publish(state, missing, (), None))
+            missing = keyed.missing_from(rows, self._scan(state.folders_of(self.periods_of(rows))), self.layout.keys)
+            return self._scan(self._publish(state, missing, (), stamp))
 
     def compact(self, most_folders: int = 16) -> list[str]:
-        """Rewrite the days that appends have spread over many folders, and name them."""
-        state = self._state()
-        days = [day for day, folders in state.folders.items() if len(folders) > most_folders]
-        if days:
-            self._publish(state, self._scan(state.folders_of(days)), days, None)
-        return days
+        """Rewrite the periods that appends have spread over many folders, and name them."""
+        periods = [period for period, folders in self._state().folders.items() if len(folders) > most_folders]
+        self.retain(periods, F.lit(True))
+        return periods
+
+    def _union(self, rows: DataFrame, more: DataFrame) -> DataFrame:
+        return rows.unionByName(self.layout.conform(more))
 
     def _state(self) -> _State:
         version, manifest = self._versions.latest()
@@ -267,46 +329,55 @@ class Table:
         return reader.load([self._folder / name for name in folders], recursiveFileLookup=True)
 
     def _partitions_in(self, written: str) -> dict[str, str]:
-        """The subfolder of each day in a folder that Spark wrote."""
+        """The subfolder of each period in a folder that Spark wrote."""
         children = self._folder.children(written)
-        prefix = f"{self.layout.day_name}="
-        by_day = {name.removeprefix(prefix): name for name in children if name.startswith(prefix)}
-        return by_day or ({NO_DAY: ""} if children else {})
+        names = [name for name in children if name.startswith(f"{self.layout.day_name}=")]
+        if self.layout.hourly:
+            hours = {day: [n for n in self._folder.children(f"{written}/{day}") if "hour=" in n] for day in names}
+            names = [f"{day}/{hour}".rstrip("/") for day in names for hour in hours[day] or [""]]
+        return {re.sub(r"\w+=", "", name): name for name in names} or ({NO_DAY: ""} if children else {})
 
     def _write(self, rows: DataFrame, folder: str, regroup: bool) -> None:
         layout = self.layout
         partitions = layout.partitions()
         rows = layout.conform(rows).withColumns(partitions)
-        if regroup and partitions:
-            # Shuffled rows would leave a small file per task and day; a rebalance also splits large days.
-            lane = F.pmod(F.hash(*layout.cluster_by), F.lit(CLUSTER_LANES)) if layout.cluster_by else F.lit(0)
+        if layout.hourly or regroup and partitions:
+            # Shuffled rows would leave a small file per task and period; a rebalance also splits large periods.
+            has_lanes = layout.cluster_by and not layout.hourly
+            lane = F.pmod(F.hash(*layout.cluster_by), F.lit(CLUSTER_LANES)) if has_lanes else F.lit(0)
             rows = rows.withColumn("_lane", lane).hint("rebalance", *partitions, "_lane").drop("_lane")
         if layout.cluster_by:
             rows = rows.sortWithinPartitions(*partitions, *layout.cluster_by)
-        options = GZIP if layout.file_format == "json" else {}
+        options = {**GZIP, "ignoreNullFields": not layout.writes_nulls} if layout.file_format == "json" else {}
         rows.write.format(layout.file_format).partitionBy(*partitions).save(self._folder / folder, **options)
 
     def _publish(
-        self, base: _State, rows: DataFrame, replaced_days: Collection[str], stamp: Stamp | None, regroup: bool = True
+        self,
+        base: _State,
+        rows: DataFrame,
+        periods: Collection[str] | None,
+        stamp: Stamp | None,
+        regroup: bool = True,
+        kind: str = REWRITTEN,
     ) -> list[str]:
-        """Write ``rows`` as the version after ``base`` and return the new folders."""
+        """Write ``rows`` in place of ``periods`` as the version after ``base``, and return the new folders."""
         if base.has_seen(stamp):
             return []
-        draft, version = draft_name(), base.version + 1
-        kind = REWRITTEN if base.folders_of(replaced_days) else APPENDED
+        draft, version, replaced = draft_name(), base.version + 1, set(base.overlapping(periods))
+        kind = kind if replaced else APPENDED
         self._write(rows, f"{draft}/{kind}", regroup)
         added = {
-            day: f"{version_name(version)}/{kind}/{partition}".rstrip("/")
-            for day, partition in self._partitions_in(f"{draft}/{kind}").items()
+            period: f"{version_name(version)}/{kind}/{partition}".rstrip("/")
+            for period, partition in self._partitions_in(f"{draft}/{kind}").items()
         }
-        replaced = set(replaced_days)
-        folders = {day: names for day, names in base.folders.items() if day not in replaced}
-        for day, name in added.items():
-            folders[day] = [*folders.get(day, ()), name]
+        folders = {period: names for period, names in base.folders.items() if period not in replaced}
+        for period, name in added.items():
+            folders[period] = [*folders.get(period, ()), name]
         manifest = {
             "layout": self.layout.describe(),
             "folders": folders,
             "stamps": {**base.stamps, **dict([stamp] if stamp else [])},
+            "overwritten_at": base.overwritten_at,
         }
         self._versions.publish(version, manifest, draft)
         return list(added.values())
@@ -330,17 +401,18 @@ def rows_after(source: Source, column: str, moment: datetime) -> DataFrame:
     return rows.filter(F.col(column) > (F.lit(day) if is_date else instant(moment)))
 
 
-def rows_beside(source: Source, some_rows: DataFrame) -> DataFrame:
-    """At least the rows that share a day with ``some_rows``. A table skips its other days."""
-    return source.read(source.days_of(some_rows)) if isinstance(source, Table) else source
+def rows_beside(source: Source, some_rows: DataFrame, time: str) -> DataFrame:
+    """At least the rows whose ``time`` is in an hour that ``some_rows`` have. A table skips its other periods."""
+    rows = source.read(source.periods_of(some_rows)) if isinstance(source, Table) else source
+    return rows.filter(in_hours_of(some_rows, time))
 
 
-def unseen_days(source: Source, target: Table) -> tuple[DataFrame, Stamp | None]:
-    """The rows of the days that a table has changed since ``target`` last took the stamp that comes with them.
+def unseen_rows(source: Source, target: Table) -> tuple[DataFrame, Stamp | None]:
+    """The rows that a table has written since ``target`` last took the stamp that comes with them.
 
     A plain DataFrame has no history, so all its rows are unseen.
     """
     if not isinstance(source, Table):
         return source, None
     stamp = Stamp(source.path, source.version())
-    return source.read(source.days(changed_after=target.last_stamp(stamp.writer) or 0)), stamp
+    return source.written_after(target.last_stamp(stamp.writer) or 0), stamp

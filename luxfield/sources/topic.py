@@ -23,13 +23,9 @@ def kafka_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """Subscribe to a topic. The session needs Spark's ``spark-sql-kafka-0-10`` package."""
-    settings = {
-        "kafka.bootstrap.servers": servers,
-        "subscribe": topic,
-        "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": str(spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE),
-        **options,
-    }
-    return kafka_deliveries(configure(spark).readStream.format("kafka").options(**settings).load())
+def stream_kafka(spark: SparkSession, servers: str, topic: str, in_portions: bool = True, **options: str) -> DataFrame:
+    """Subscribe to a topic; see ``Dataset.stream`` for ``in_portions``. Needs the ``spark-sql-kafka-0-10`` package."""
+    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    if in_portions:
+        settings["maxOffsetsPerTrigger"] = str(spark.sparkContext.defaultParallelism * BATCH_MESSAGES_PER_CORE)
+    return kafka_deliveries(configure(spark).readStream.format("kafka").options(**(settings | options)).load())

@@ -17,6 +17,13 @@ def version_name(number: int) -> str:
     return f"v{number:08d}"
 
 
+def later_versions(number: int) -> list[str]:
+    """Glob patterns for the folders of all versions after one: those with a greater digit at each place."""
+    name = version_name(number)
+    places = (at for at, digit in enumerate(name) if "0" <= digit < "9")
+    return [f"{name[:at]}[{int(name[at]) + 1}-9]*" for at in places]
+
+
 def draft_name() -> str:
     """A fresh folder name that readers overlook."""
     return f"_draft-{uuid.uuid4().hex}"

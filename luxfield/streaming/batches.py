@@ -2,12 +2,13 @@
 
 Devices upload backlogs a week late and broken clocks say 2036, so no watermark can bound the state of a
 job that must lose nothing. Such jobs keep their state in the table they maintain: each batch is
-aggregated and merged into the days it touches. Spark replays an interrupted batch under the same number,
+aggregated and merged with the stored rows of its keys. Spark replays an interrupted batch under the same number,
 and tables recognise that number.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from luxfield.operators.live import distinct_messages
 from luxfield.sources.table import Stamp, Table
 
+log = logging.getLogger(__name__)
+
+REPORT_SECONDS = 10
+
 
 def _writer(stream: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -27,6 +32,23 @@ def append_to_folder(stream: DataFrame, folder: str, checkpoint: str, every: str
     return _writer(stream, checkpoint, every).start(folder, "parquet")
 
 
+def emit_all(stream: DataFrame, folder: str, checkpoint: str, every: str | None = None) -> int:
+    """Append a watermarked stream to a folder until it ends. Logs the late rows it drops, and returns their number.
+
+    Spark counts them after adding up each task's rows, so one may stand for several of a key and window.
+    """
+    query, dropped = append_to_folder(stream, folder, checkpoint, every), {}
+    while True:
+        has_ended = query.awaitTermination(REPORT_SECONDS)
+        for batch in query.recentProgress:
+            late = sum(step.numRowsDroppedByWatermark for step in batch.stateOperators)
+            if late and batch.batchId not in dropped:
+                dropped[batch.batchId] = late
+                log.warning("batch %d dropped %d rows behind the watermark", batch.batchId, late)
+        if has_ended:
+            return sum(dropped.values())
+
+
 def run_batches(
     stream: DataFrame,
     checkpoint: str,
@@ -56,4 +78,4 @@ def unseen_messages(deliveries: DataFrame, ledger: Table) -> DataFrame:
     messages = distinct_messages(deliveries)
     if not ledger.days():
         return messages
-    return messages.join(ledger.read(ledger.days_of(deliveries)), "message_id", "left_anti")
+    return messages.join(ledger.read(ledger.periods_of(deliveries)), "message_id", "left_anti")

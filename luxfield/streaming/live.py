@@ -8,6 +8,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from luxfield.functions.times import wall_clock
@@ -17,7 +18,7 @@ from luxfield.operators.latest import latest_by_arrival
 from luxfield.operators.messages import decode_deliveries
 from luxfield.session import StepsFailed, cached, run_independently
 from luxfield.sources.catalog import Lake
-from luxfield.sources.table import Stamp
+from luxfield.sources.table import NO_DAY, Source, Stamp, rows_of
 from luxfield.streaming.batches import run_batches, unseen_messages
 
 log = logging.getLogger(__name__)
@@ -56,19 +57,45 @@ def keep_last_values(history: DataFrame, lake: Lake, every: str | None = None) -
     return run_batches(latest_by_arrival(history), lake.checkpoint("keep_last_values"), handle, every, "update")
 
 
+def poll_feeds(lake: Lake, sensor_sets: Source, now: datetime, stamp: Stamp | None = None) -> None:
+    """Append to ``change_feed`` what each listed set hears about ``polled_state`` since the poll before.
+
+    ``published_state`` holds the snapshots of the last two polls, and each of its versions gives records once.
+    So a poll that stopped between the two writes is completed by the next.
+    """
+    published, records = lake.table("published_state"), lake.table("change_feed")
+
+    def send_records() -> None:
+        poll, both = published.version(), published.read()
+        if poll > (records.last_stamp(published.path) or 0):
+            heard = feed.poll_records(both.filter("NOT is_current"), both.filter("is_current"), now)
+            in_order = heard.withColumn("poll", F.lit(poll)).repartition("sensor_set_id").sortWithinPartitions("type")
+            records.append(in_order, Stamp(published.path, poll))
+
+    send_records()
+    before = published.read().filter("is_current").select("sensor_set_id", "sensor_id", "last_seen")
+    current = feed.polled_snapshots(lake.table("polled_state").read(), rows_of(sensor_sets))
+    both = current.withColumn("is_current", F.lit(True)).unionByName(before, allowMissingColumns=True)
+    published.overwrite(both.fillna({"is_current": False}), [NO_DAY], stamp)
+    send_records()
+
+
 def publish_changes(
-    history: DataFrame, lake: Lake, every: str | None = None, clock: Callable[[], datetime] = wall_clock
+    history: DataFrame,
+    lake: Lake,
+    every: str | None = None,
+    clock: Callable[[], datetime] = wall_clock,
+    sensor_sets: Source | None = None,
 ) -> StreamingQuery:
-    """Append to ``change_feed``, for every batch and set, an update with its full snapshot or a heartbeat.
+    """Keep each sensor's last values, and poll them for the sets' feeds after every batch.
 
-    The feed is written before the published snapshot moves on, so a replayed batch finds the same changes.
+    The sets are the lake's own unless others are given.
     """
-    current, published, records = map(lake.table, ("polled_state", "published_state", "change_feed"))
+    sets = lake.table("sensor_sets") if sensor_sets is None else sensor_sets
 
     def handle(changed: DataFrame, stamp: Stamp) -> None:
-        current.upsert(changed)
-        records.append(feed.poll_records(published.read(), current.read(), clock()), stamp)
-        published.overwrite(current.read(), stamp=stamp)
+        lake.table("polled_state").upsert(changed)
+        poll_feeds(lake, sets, clock(), stamp)
 
     return run_batches(latest_by_arrival(history), lake.checkpoint("publish_changes"), handle, every, "update")
 

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from luxfield.functions.times import wall_clock
+from luxfield.functions.times import utc_date, wall_clock
 from luxfield.operators import status
+from luxfield.operators.keyed import present_in
 from luxfield.operators.messages import decode_deliveries
 from luxfield.operators.sequences import activity_spans, join_spans
 from luxfield.operators.status import SERIES_KEYS, SILENCE_SECONDS
 from luxfield.session import cached
 from luxfield.sources.catalog import Lake
-from luxfield.sources.table import NO_DAY, Stamp, Table
+from luxfield.sources.table import NO_DAY, Stamp, Table, unseen_rows
 from luxfield.streaming.batches import run_batches, unseen_messages
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,7 @@ def _reopened_sessions(table: Table, spans: DataFrame, keys: Sequence[str]) -> D
     Sessions are stored under the day of their ``next_start``, and each key's last one under no day, so
     the days before a batch are not read.
     """
-    first_day = min(table.days_of(spans.withColumnRenamed("session_start", "next_start")), default=NO_DAY)
+    first_day = min(table.periods_of(spans.withColumnRenamed("session_start", "next_start")), default=NO_DAY)
     recent = table.read({NO_DAY, *(day for day in table.days() if day >= first_day)})
     earliest = spans.groupBy(*keys).agg(F.min("session_start").alias("earliest"))
     return recent.join(earliest, list(keys)).filter(F.isnull("next_start") | (F.col("next_start") >= F.col("earliest")))
@@ -64,16 +65,30 @@ def _extend_sessions(table: Table, events: DataFrame, keys: Sequence[str], time:
 
 
 def track_sessions(readings: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Keep ``online_sessions`` at the spans in which each sensor sampled. A late row can join two of them."""
-    table = lake.table("online_sessions")
+    """Keep ``daily_sessions`` at the spans in which each sensor sampled. A late row can join two of them.
+
+    Spans are stored cut at UTC midnight, so a batch reads only its own days, however far apart they lie.
+    """
+    table = lake.table("daily_sessions")
+
+    def by_day(spans: DataFrame) -> DataFrame:
+        return spans.withColumn("day", utc_date("session_start"))
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
-        _extend_sessions(table, batch, ["sensor_id"], "reading_time", stamp)
+        with cached(activity_spans(batch, ["sensor_id"], "reading_time", SILENCE_SECONDS)) as spans:
+            reopened = present_in(by_day(table.read(table.periods_of(spans))), by_day(spans), ["sensor_id", "day"])
+            rejoined = join_spans(by_day(spans).unionByName(reopened), ["sensor_id", "day"], SILENCE_SECONDS)
+            table.revise(reopened, rejoined, stamp)
 
     times = readings.select("sensor_id", "reading_time")
     return run_batches(times, lake.checkpoint("track_sessions"), handle, every)
 
 
+def online_sessions(lake: Lake) -> DataFrame:
+    """The sessions that ``track_sessions`` keeps, whole across midnight."""
+    return join_spans(lake.table("daily_sessions").read(), ["sensor_id"], SILENCE_SECONDS).drop("next_start")
+
+
 def refresh_alerts(lake: Lake, now: datetime) -> None:
     """Bring ``absence_alerts`` up to ``now``.
 
@@ -93,6 +108,18 @@ def refresh_alerts(lake: Lake, now: datetime) -> None:
         log.info("another run has just refreshed the alerts; the next one covers whatever it missed")
 
 
+def fire_alerts(lake: Lake, now: datetime) -> DataFrame:
+    """Append to ``fired_alerts``, for a pager, each alert that is due at ``now`` and not there yet; return those.
+
+    Time moves by the clock and not by messages, so a fleet that falls silent altogether is paged too. Call this
+    when ``watch_pings`` has caught up, or a backlog that is still being read looks like silence.
+    """
+    refresh_alerts(lake, now)
+    fired = lake.table("fired_alerts")
+    alerts, stamp = unseen_rows(lake.table("absence_alerts"), fired)
+    return fired.insert_missing(alerts, stamp)
+
+
 def watch_pings(
     deliveries: DataFrame, lake: Lake, every: str | None = None, clock: Callable[[], datetime] = wall_clock
 ) -> StreamingQuery:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from luxfield.functions.times import QUARTER_HOUR, floor_time
 from luxfield.operators import marks
 from luxfield.operators.messages import decode_deliveries, rejected_readings, unpack_messages, usable_readings
-from luxfield.operators.minutes import SAMPLE_ORDER, first_samples, quarter_hours
+from luxfield.operators.minutes import SAMPLE_ORDER, first_samples, in_quarter_hours_of, quarter_hours
 from luxfield.operators.traffic import HOUR_KEYS, add_up_hours, as_hours
 from luxfield.session import cached, run_independently
 from luxfield.sources.catalog import Lake
@@ -76,16 +77,23 @@ def keep_first_samples(readings: DataFrame, lake: Lake, every: str | None = None
 def keep_quarter_hours(readings: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep both ``first_samples`` and ``quarter_hours`` up to date.
 
-    Levels are taken afresh from the stored minutes of the touched days, so a displaced sample leaves no trace.
+    The touched quarter hours are taken afresh from the stored minutes, so a displaced sample leaves no trace.
     """
     minutes, levels = lake.table("first_samples"), lake.table("quarter_hours")
 
+    def levels_of(samples: DataFrame) -> DataFrame:
+        return quarter_hours(samples.withColumnRenamed("light_intensity", "smoothed_light_intensity"))
+
     def handle(batch: DataFrame, stamp: Stamp) -> None:
         _merge_first_samples(batch, minutes, stamp)
-        timed = batch.withColumnRenamed("reading_time", "observation_minute")
-        days = levels.days_of(timed) if levels.days() else None
-        chosen = minutes.read(days).withColumnRenamed("light_intensity", "smoothed_light_intensity")
-        levels.overwrite(quarter_hours(chosen), days, stamp)
+        if not levels.days():
+            levels.append(levels_of(minutes.read()), stamp)
+            return
+        bucket = floor_time("reading_time", QUARTER_HOUR).alias("observation_minute")
+        with cached(batch.select("sensor_id", bucket).distinct()) as touched:
+            hours = levels.periods_of(touched)
+            stored, samples = (in_quarter_hours_of(table.read(hours), touched) for table in (levels, minutes))
+            levels.revise(stored, levels_of(samples), stamp)
 
     return run_batches(_samples(readings), lake.checkpoint("keep_quarter_hours"), handle, every)
 
@@ -130,8 +138,8 @@ def keep_hourly_light(
     weather_source = lake.table("hourly_weather") if hourly_weather is None else hourly_weather
 
     def handle(batch: DataFrame, stamp: Stamp) -> None:
-        of_same_days = rows_beside(weather_source, batch.withColumnRenamed("hour_start", "weather_time"))
-        weather = of_same_days.withColumnRenamed("weather_time", "hour_start")
+        nearby = rows_beside(weather_source, batch.withColumnRenamed("hour_start", "weather_time"), "weather_time")
+        weather = nearby.withColumnRenamed("weather_time", "hour_start")
 
         def summarise(parts: DataFrame) -> DataFrame:
             return add_up_hours(parts).join(weather, list(HOUR_KEYS), "left")

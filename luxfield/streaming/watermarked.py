@@ -1,37 +1,44 @@
 """Append-mode streams for consumers that want each result once, final and soon.
 
 These give up on rows more than ``delay`` behind the newest one, in exchange for bounded state and output
-that any sink can take. Each returns a streaming DataFrame; Spark reports the rows it gave up on as
-``numRowsDroppedByWatermark``.
+that any sink can take. Each returns a streaming DataFrame for ``emit_all``, which reports the rows given up
+on. A backlog must reach them as one batch, in which no row is late.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from luxfield.functions.times import MINUTE, plus_seconds
+from luxfield.functions.times import EPOCH, MINUTE, instant, plus_seconds
 from luxfield.operators.keyed import least_row
 from luxfield.operators.messages import decode_deliveries
 from luxfield.operators.minutes import SAMPLE_ORDER
-from luxfield.operators.status import SERIES_KEYS, SILENCE_SECONDS, monitored_pings
+from luxfield.operators.status import SERIES_KEYS, monitored_pings
 
-# One reading from 2036 would close every window, so only readings with an arrival time count, and only if
-# their clock runs at most this far ahead of it.
+# How far ahead of the present a reading's clock may run.
 CLOCK_TOLERANCE_SECONDS = MINUTE
 
 
+def split_by_clock(readings: DataFrame, now: Column) -> tuple[DataFrame, DataFrame]:
+    """The readings that may move a watermark, and the others, for a quarantine.
+
+    One reading from 2036 would close every window, and the watermark starts out beyond those before 1970.
+    """
+    is_credible = F.col("reading_time").between(instant(EPOCH), plus_seconds(now, CLOCK_TOLERANCE_SECONDS))
+    return readings.filter(is_credible), readings.filter(~is_credible)
+
+
 def _minute_windows(readings: DataFrame, delay: str) -> DataFrame:
-    credible = readings.filter(F.col("reading_time") <= plus_seconds("ingestion_time", CLOCK_TOLERANCE_SECONDS))
     return (
-        credible.withWatermark("reading_time", delay)
+        readings.withWatermark("reading_time", delay)
         .groupBy("sensor_id", F.window("reading_time", "1 minute"))
         .agg(least_row(*SAMPLE_ORDER).alias("first"))
     )
 
 
 def closed_minutes(readings: DataFrame, delay: str) -> DataFrame:
-    """The first sample of each sensor and minute."""
+    """The first sample of each sensor and minute, from readings that have passed ``split_by_clock``."""
     return _minute_windows(readings, delay).select(
         "sensor_id",
         F.col("window.start").alias("observation_minute"),
@@ -60,27 +67,13 @@ def first_deliveries(deliveries: DataFrame, delay: str) -> DataFrame:
     return deliveries.withWatermark("publish_time", delay).dropDuplicatesWithinWatermark(["message_id"])
 
 
-def _pings(deliveries: DataFrame) -> DataFrame:
-    return monitored_pings(decode_deliveries(deliveries))
-
-
 def closed_ping_metrics(deliveries: DataFrame, delay: str) -> DataFrame:
     """Per series and minute, the messages that held pings and the pings in them."""
     return (
-        _pings(first_deliveries(deliveries, delay))
+        monitored_pings(decode_deliveries(first_deliveries(deliveries, delay)))
         .groupBy("message_id", *SERIES_KEYS, F.window("publish_time", "1 minute"))
         .count()
         .groupBy(*SERIES_KEYS, "window")
         .agg(F.count("*").alias("ping_count"), F.sum("count").alias("data_points"))
         .select(*SERIES_KEYS, F.col("window.start").alias("minute_start"), "ping_count", "data_points")
     )
-
-
-def fired_alerts(deliveries: DataFrame, delay: str) -> DataFrame:
-    """One row as soon as a sensor has been silent for too long: its session window of pings then closes."""
-    return (
-        _pings(deliveries.withWatermark("publish_time", delay))
-        .groupBy(*SERIES_KEYS, F.session_window("publish_time", f"{SILENCE_SECONDS} seconds"))
-        .agg(F.max("publish_time").alias("last_ping"))
-        .select(*SERIES_KEYS, "last_ping", F.col("session_window.end").alias("fired_at"))
-    )

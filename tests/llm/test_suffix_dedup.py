@@ -32,8 +32,8 @@ def kept_bytes(rows, length):
     return kept
 
 
-def results(docs, length=400):
-    rows = remove_repeated_bytes(docs, length).collect()
+def results(docs, *settings):
+    rows = remove_repeated_bytes(docs, *settings).collect()
     return {row.doc_id: (row.n_bytes, list(map(tuple, row.spans)), bytes(row.kept)) for row in rows}
 
 
@@ -60,11 +60,17 @@ def test_four_hundred_bytes_are_a_repeat_and_one_less_is_none(spark):
     assert [size - len(kept) for _, (size, _, kept) in sorted(found.items())] == [0, 0, 400, 400] * 40
 
 
+def test_merging_in_levels_changes_nothing(spark):
+    rows = patchwork(1, 150, 45)
+    assert results(table(spark, rows, partitions=10), 400, 2) == kept_bytes(rows, 400)
+
+
 def test_a_passage_in_most_documents_is_spread_and_still_exact(spark, monkeypatch):
     rng, chosen, choose = random.Random(4), [], suffix_dedup._choose_ranges
     notice, endings = " ".join(prose(rng, 38)), [" ".join(prose(rng, 15)) for _ in range(300)]
     rows = [(doc_id, f"{rng.random()} {notice} {rng.choice(endings)}") for doc_id in range(400)]
-    monkeypatch.setattr(suffix_dedup, "_choose_ranges", lambda *given: chosen.append(choose(*given[:2], 12, given[3])) or chosen[0])
+    monkeypatch.setattr(suffix_dedup, "route_count", lambda *_: 12)
+    monkeypatch.setattr(suffix_dedup, "_choose_ranges", lambda *given: chosen.append(choose(*given)) or chosen[0])
     assert results(table(spark, rows)) == kept_bytes(rows, 400)
     assert chosen[0].crowded
 

@@ -123,6 +123,13 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def drain(stream: DataFrame, folder: Path) -> DataFrame:
+    """Run a stream until it has caught up, and return all that it has ever written below ``folder``."""
+    writer = stream.writeStream.trigger(availableNow=True)
+    writer.start(str(folder / "out"), checkpointLocation=str(folder / "progress")).awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(str(folder / "out"))
+
+
 def json_lines(folder: Path | str) -> list[dict]:
     """Every record in the JSON files that Spark wrote below ``folder``."""
     plain = [path.read_bytes() for path in Path(folder).rglob("part-*.json")]

@@ -8,7 +8,7 @@ from luxfield.operators import charts, heatmap, quality
 from luxfield.plans import dashboard
 from luxfield.plans.expected import expected_sql
 from luxfield.sources.datasets import Dataset
-from tests.support import assert_same_rows, at, duck, frame, records, tuples
+from tests.support import assert_same_rows, at, duck, frame, records, tuples, write_tables
 
 DAY = date(2025, 4, 7)
 
@@ -22,14 +22,25 @@ def docs_of(spark, *rows):
     return frame(spark, "level_docs", [(sensor, at(time), level, "s") for sensor, time, level in rows])
 
 
-def test_a_day_as_a_table_and_as_maps(spark, sets):
-    docs = docs_of(spark, ("a", "14:00", 250), ("b.2", "14:00", 260), ("a", "13:00", 150), ("a", "03:45", 1))
-    assert records(charts.level_table(docs, sets, DAY, "s", ["a", "b.2"])) == [
-        {"frame_time": at("13:00"), "a": 150, "b.2": None},
-        {"frame_time": at("14:00"), "a": 250, "b.2": 260},
+def test_a_day_as_a_table_and_as_maps(spark, tmp_path):
+    levels = [("a", "14:00", 250), ("b.2", "14:00", 260), ("A", "14:00", None), ("a", "04:00", 150), ("a", "03:45", 1)]
+    tables = {
+        "sensor_sets": [("s", "America/New_York"), ("small", "UTC")],
+        "sensors": [{"sensor_id": name, "sensor_set_id": "s"} for name in ("a", 'q"é')],
+        "level_docs": [*((sensor, at(time), level, "s") for sensor, time, level in levels), ("x", at("14:00"), 1, "small")],
+    }
+    folder = write_tables(tmp_path, tables)
+    assert records(dashboard.day_level_pivot(spark, folder, day=DAY)) == [
+        {"frame_time": at("04:00"), "A": None, "a": 150, "b.2": None, 'q"é': None},
+        {"frame_time": at("14:00"), "A": None, "a": 250, "b.2": 260, 'q"é': None},
+    ]
+    maps = dashboard.heatmap_frame_maps(spark, folder, "s", DAY, as_json=False).collect()
+    assert [row.levels for row in maps] == [{"a": 150}, {"A": None, "a": 250, "b.2": 260}]
+    assert tuples(dashboard.heatmap_frame_maps(spark, folder), "local_date", "frame_index", "levels_json") == [
+        (date(2025, 4, 6), 0, '{"a":1}'),
+        (DAY, 0, '{"a":150}'),
+        (DAY, 1, '{"A":null,"a":250,"b.2":260}'),
     ]
-    maps = charts.frame_maps(docs, sets, DAY, "s").collect()
-    assert [row.levels for row in maps] == [{"a": 150}, {"a": 250, "b.2": 260}]
 
 
 def test_radiation_is_carried_forward_with_its_nulls(spark, sets):

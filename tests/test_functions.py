@@ -51,7 +51,8 @@ def test_utc_text_holds_for_a_clock_time_that_the_session_zone_skips(spark):
 
 def test_unknown_zones_fall_back_to_utc(spark):
     unknown = dict.fromkeys(["Europe/Berlinn", "", None, "Europe/Berlin ", "+02:00"], "UTC")
-    known = {name: name for name in ("America/Argentina/Buenos_Aires", "Etc/GMT+5", "Japan")}
+    unknown |= dict.fromkeys(["BST", "IST", "CST", "PST", "UTC+5", "Z", "SystemV/EST5"], "UTC")
+    known = {name: name for name in ("America/Argentina/Buenos_Aires", "Etc/GMT+5", "Japan", "CET")}
     check(spark, "string", times.usable_zone, unknown | known)
 
 

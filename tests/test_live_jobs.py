@@ -107,30 +107,30 @@ def polled_snapshots(history):
     return changed
 
 
-@pytest.mark.parametrize("sensors_per_record", [2, feed.SENSORS_PER_RECORD])
+@pytest.mark.parametrize("sensors_per_record", [2, None])
 def test_update_records_hold_the_snapshots_that_polling_would_see(spark, awkward, sensors_per_record):
     sighted = feed.sightings(frame(spark, "live_readings", awkward["live_readings"]))
     found, parts = {}, {}
     for record in records(feed.update_records(sighted, feed.set_updates(sighted), sensors_per_record)):
         key = record["sensor_set_id"], at(record["timestamp"])
         found.setdefault(key, {}).update({row["sensor_id"]: at(row["last_seen"]) for row in record["readings"]})
-        parts.setdefault((*key, record["parts"]), []).append(record["part"])
+        parts.setdefault((*key, record.get("parts", 1)), []).append(record.get("part", 1))
     assert found == polled_snapshots(awkward["live_readings"])
     assert {} in found.values()
     assert all(sorted(numbers) == list(range(1, total + 1)) for (*_, total), numbers in parts.items())
 
 
-def test_a_subscriber_hears_something_at_every_poll(spark, tmp_path):
+def test_an_update_counts_the_quiet_polls_before_it(spark, tmp_path):
     history = frame(spark, "live_readings", [("a", at(time), "s", at(time)) for time in ("12:00", "12:02:01")])
     updates = exports.export_change_feed(history, str(tmp_path / "feed"))
     assert [record["type"] for record in json_lines(tmp_path)] == ["update", "update"]
-    assert tuples(feed.feed_events(updates), "poll_time", "type") == [
-        (at("12:00"), "connected"),
-        (at("12:00"), "update"),
-        (at("12:01"), "heartbeat"),
-        (at("12:02"), "heartbeat"),
-        (at("12:03"), "update"),
-    ]
+    assert tuples(updates, "poll_time", "heartbeats") == [(at("12:00"), 0), (at("12:03"), 2)]
+
+
+def test_a_very_large_set_still_gets_one_full_record(spark, tmp_path):
+    history = frame(spark, "live_readings", [(str(number), at("12:00"), "s", at("12:00")) for number in range(10_001)])
+    exports.export_change_feed(history, str(tmp_path / "feed"))
+    assert [len(record["readings"]) for record in json_lines(tmp_path)] == [10_001]
 
 
 def test_kafka_records_become_deliveries(spark):

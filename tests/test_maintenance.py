@@ -2,6 +2,7 @@
 
 import json
 from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,9 @@ from pyspark.errors import PySparkException
 
 from luxfield.jobs import maintenance
 from luxfield.jobs.metadata import reload_list
+from luxfield.jobs.warehouse import rebuild_levels
 from luxfield.operators.sites import list_sets
-from tests.support import Stopped, assert_same_rows, at, frame, stop_before_write, tuples
+from tests.support import Stopped, assert_same_rows, at, drain, frame, stop_before_write, tuples
 
 NOW = at("2025-04-10T01:00")
 
@@ -116,3 +118,63 @@ def test_retention_keeps_exactly_the_newer_rows(spark, lake):
     ]
     assert tuples(table.read(), "payload") == [("limit",), ("limit",), ("new",), ("new",)]
     assert tuples(maintenance.expire_rows(table, NOW), "expired_rows") == [(0,), (0,)]
+
+
+def message(value, time, *set_ids):
+    reading = {"sensor_id": "a", "timestamp": "2025-04-07T12:00:00Z", "light_intensity": value}
+    return json.dumps([{**reading, "sensor_set_id": set_id} for set_id in set_ids or ["s"]]), at(time)
+
+
+def test_a_new_stream_equals_the_table_after_every_kind_of_housekeeping(spark, lake, tmp_path):
+    raw, readings, runs = lake.table("raw_messages"), lake.table("light_readings"), count()
+
+    def check(table, rows):
+        folder = tmp_path / f"stream-{next(runs)}"
+        assert tuples(drain(table.stream(str(folder / "progress")), folder)) == tuples(table.read())
+        assert table.read().count() == rows
+
+    raw.append(frame(spark, "raw_messages", [message(1, "2019-01-01T00:00"), message(2, "12:00")]))
+    maintenance.backup_tables(spark, {"raw_messages": raw.path}, str(tmp_path / "snapshots"), NOW)
+    maintenance.expire_rows(raw, NOW)
+    check(raw, 1)
+    raw.append(frame(spark, "raw_messages", [message(3, "13:00", "test")] * 2))
+    assert raw.compact(most_folders=1)
+    check(raw, 3)
+    rebuild_levels(raw, lake, NOW)
+    maintenance.purge_set(spark, {"raw_messages": raw}, "test")
+    check(raw, 1)
+    maintenance.restore_tables(spark, str(tmp_path / "snapshots" / "backup_20250410T010000Z"), lake.root)
+    check(raw, 2)
+    rebuild_levels(raw, lake, NOW)
+    check(readings, 2)
+    raw.overwrite(frame(spark, "raw_messages", [message(4, "14:00")]))
+    check(raw, 1)
+
+
+@pytest.mark.parametrize("target", ["sensors", "sensors.parquet"])
+def test_a_restore_refuses_plain_parquet_before_it_changes_anything(spark, lake, awkward_dir, tmp_path, target):
+    paths = {name: f"{awkward_dir}/{name}.parquet" for name in ("sensor_sets", "sensors")}
+    maintenance.backup_tables(spark, paths, str(tmp_path / "snapshots"), NOW)
+    frame(spark, "sensors", [("a",)]).write.parquet(lake.path(target))
+    with pytest.raises(FileExistsError, match="sensors as plain Parquet"):
+        maintenance.restore_tables(spark, str(tmp_path / "snapshots" / "backup_20250410T010000Z"), lake.root)
+    assert lake.table("sensor_sets").version() == 0
+
+
+def test_a_purge_cuts_readings_out_of_messages_and_can_be_repeated(spark, lake):
+    own = '{"sensor_set_id": "te\\u0073t"}'
+    others = ['{"sensor_id": 1.50, "z": [1e3, "],"]}', '"test"', "null", f'{{"nested": {own}}}', f"[{own}]"]
+    untouched = ["[]", "[]", f"[{own}", '[{"sensor_set_id": "Test"},\n{"sensor_set_id": null}]']
+    payloads = [own, f"[{own},{own}]", f" [ {own} ,\n{' , '.join(others)}, {own} ]", *untouched]
+    tables = {name: lake.table(name) for name in ("raw_messages", "minute_readings")}
+    tables["raw_messages"].append(frame(spark, "raw_messages", [(text, NOW) for text in payloads]))
+    homes = ["test", "test ", None]
+    tables["minute_readings"].append(frame(spark, "minute_readings", [("a", NOW, 1.0, home) for home in homes]))
+
+    with stop_before_write("raw_messages"), pytest.raises(RuntimeError):
+        maintenance.purge_set(spark, tables, "test")
+    assert tuples(tables["minute_readings"].read(), "sensor_set_id") == [(None,), ("test ",)]
+    assert tuples(maintenance.purge_set(spark, tables, "test")) == [("minute_readings", 2, 0, 0, 2), ("raw_messages", 7, 2, 1, 5)]
+    kept = sorted((text, NOW) for text in [f"[{','.join(others)}]", *untouched])
+    assert tuples(tables["raw_messages"].read(), "payload", "ingestion_time") == kept
+    assert tuples(maintenance.purge_set(spark, tables, "test"))[1] == ("raw_messages", 5, 0, 0, 5)

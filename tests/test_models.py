@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from luxfield.functions.times import instant
 from luxfield.jobs import models
 from luxfield.models import anomalies, calibration, imputation, prediction, profiles, zones
-from luxfield.models.yards import TileLimits
+from luxfield.models.yards import TileLimits, lit_series, split_by_size
 from luxfield.operators import traffic
 from luxfield.operators.charts import LEVEL
 from luxfield.plans.expected import expected_sql
 from luxfield.plans.light import TRAINING_CUT
+from luxfield.plans.workspace import AS_OF
 from luxfield.sources.datasets import Dataset
 from tests.support import after, assert_same_rows, at, duck, frame, json_lines, records, tuples
 
@@ -172,7 +173,7 @@ def test_imputed_levels_are_close_to_hidden_ones(sample, unit, method):
     docs, keys = sample.read("level_docs"), ["sensor_id", "observation_minute"]
     during = F.col("observation_minute").between(instant(at("2025-04-02T00:00")), instant(at("2025-04-03T00:00")))
     hidden = during & (F.pmod(F.xxhash64(unit), F.lit(3)) == 0)
-    filled = imputation.impute_levels(docs.filter(~hidden), sample.read("sensors"), sample.read("hourly_weather"))
+    filled = imputation.impute_levels(docs.filter(~hidden), *sample.read_all("sensors", "hourly_weather"), AS_OF)
     means = docs.filter(~hidden).groupBy("sensor_id").agg(F.avg(LEVEL).alias("mean"))
     truth = docs.filter(hidden).select(*keys, F.col(LEVEL).alias("truth")).dropna().join(means, "sensor_id")
     compared = truth.join(filled, keys, "left").toPandas()
@@ -184,7 +185,7 @@ def test_imputed_levels_are_close_to_hidden_ones(sample, unit, method):
 
 def test_imputation_keeps_known_levels_and_skips_clock_jumps(spark, data_dir):
     docs, sensors, hourly = map(Dataset(spark, data_dir).read, ("level_docs", "sensors", "hourly_weather"))
-    filled = imputation.impute_levels(docs, sensors, hourly).cache()
+    filled = imputation.impute_levels(docs, sensors, hourly, AS_OF).cache()
     assert_same_rows(filled.filter("NOT is_imputed").select(*docs.columns), docs.dropna(subset=LEVEL))
     assert filled.count() == filled.select("sensor_id", "observation_minute").distinct().count()
     year = F.year("observation_minute").alias("year")
@@ -201,12 +202,30 @@ def test_a_failed_sensor_is_filled_only_while_it_is_listed(spark):
     rows = [("steady", after(900 * step), 100, "s") for step in range(4)]
     docs = frame(spark, "level_docs", [*rows, ("failed", after(0), 50, "s"), ("removed", after(0), 50, "s")])
     sensors = frame(spark, "sensor_id string, sensor_set_id string", [("steady", "s"), ("failed", "s")])
-    filled = imputation.impute_levels(docs, sensors, frame(spark, "hourly_weather", []))
+    filled = imputation.impute_levels(docs, sensors, frame(spark, "hourly_weather", []), AS_OF)
     assert tuples(filled.filter("is_imputed"), "sensor_id", "observation_minute", "outage_hours") == [
         ("failed", after(900 * step), 0.75) for step in (1, 2, 3)
     ]
 
 
+def test_a_45_day_outage_of_a_whole_yard_is_filled_but_no_clock_jump(spark):
+    times = ("1970-01-01T00:00", "2025-02-01T12:00", "2025-03-18T12:00", "2036-02-07T06:15")
+    docs = frame(spark, "level_docs", [("alone", at(time), 100, "s") for time in times])
+    filled = imputation.impute_levels(docs, frame(spark, "sensors", []), frame(spark, "hourly_weather", []), AS_OF)
+    extent = filled.filter("is_imputed").agg(F.count("*"), F.min("observation_minute"), F.max("observation_minute"))
+    assert tuples(extent) == [(45 * 96 - 1, at("2025-02-01T12:15"), at("2025-03-18T11:45"))]
+
+
+@pytest.mark.parametrize("weeks", [1, 30])
+def test_a_longer_history_makes_no_more_copies_of_a_series(spark, weeks):
+    steps = range(28 * weeks)
+    shapes = {"a": lambda step: step % 7, "b": lambda step: 3 * (step % 7), "c": lambda step: step % 2}
+    rows = [(name, after(21_600 * step), 500 + shape(step), "s") for name, shape in shapes.items() for step in steps]
+    docs, limits = frame(spark, "level_docs", rows), TileLimits(sensors=2, levels=10)
+    assert tuples(split_by_size(lit_series(docs), limits)[1].select("blocks").distinct()) == [(2,)]
+    assert tuples(zones.light_zones(docs, limits), "sensor_id", "zone_id") == [("a", "a"), ("b", "a"), ("c", "c")]
+
+
 def test_planted_faults_are_visited_first(spark):
     random = Random(6)
     sun = [random.uniform(50, 900) for _ in range(48)]

@@ -3,12 +3,14 @@
 import io
 import re
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from luxfield import session
 from luxfield.operators import joins, minutes, quality
+from luxfield.operators.projections import in_hours_of
 from luxfield.plans import dashboard, health, light, warehouse
 from luxfield.plans.directory import named_queries
 from tests.support import NOON, settings
@@ -45,6 +47,27 @@ def test_time_filters_and_projections_reach_the_scan(spark, awkward_dir):
     assert "ReadSchema: struct<sensor_id:string,reading_time:timestamp,light_intensity:double>" in spikes
 
 
+def test_touched_buckets_read_only_changed_rows_and_their_hours(spark, awkward_dir):
+    pushed = re.findall(r"PushedFilters: (.*)", plan_of(warehouse.rollup_touched_buckets(spark, awkward_dir), "formatted"))
+    assert all("GreaterThanOrEqual(observation_minute" in filters for filters in pushed)
+    assert any("GreaterThan(last_updated" in filters for filters in pushed)
+
+
+def test_scattered_hours_are_covered_by_a_bounded_filter(spark):
+    times = spark.range(-3000, 3000).selectExpr("id", "timestamp_seconds(id * 1800) AS time")
+    wanted = times.filter("abs(id) % 50 = 7 AND abs(id) > 1000")
+    covered = times.filter(in_hours_of(wanted, "time"))
+    assert wanted.exceptAll(covered).isEmpty() and covered.filter("abs(id) < 1000").isEmpty()
+
+
+def test_a_loop_keeps_only_its_newest_table(spark):
+    folder = Path(session.shared_folder(spark).removeprefix("file:"))
+    scratch, rows, before = session.Scratch(), spark.range(3), set(folder.iterdir())
+    for _ in range(4):
+        rows = scratch.replace(rows.selectExpr("id + 1 AS id"))
+    assert len(set(folder.iterdir()) - before) == 1 and sorted(row.id for row in rows.collect()) == [4, 5, 6]
+
+
 def test_a_message_is_parsed_once(spark, awkward_dir):
     assert plan_of(warehouse.explode_message_readings(spark, awkward_dir)).count("parseJson") == 1
 

@@ -7,12 +7,28 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from luxfield import cli
+from luxfield.functions.times import instant
 from luxfield.operators import status
 from luxfield.plans import streams, workspace
 from luxfield.plans.expected import expected_sql
+from luxfield.sources import datasets
 from luxfield.sources.datasets import INPUT_SCHEMAS, Dataset
-from luxfield.streaming import live, monitoring, watermarked
-from tests.support import arrow_table, assert_same_rows, at, delivery, duck, stop_after_write, stop_before_write, tuples
+from luxfield.sources.table import Table
+from luxfield.streaming import live, monitoring, warehouse, watermarked
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    at,
+    delivery,
+    drain,
+    duck,
+    frame,
+    json_lines,
+    stop_after_write,
+    stop_before_write,
+    tuples,
+)
 
 # Each query with its input, and the table at whose writes it is stopped.
 INTERRUPTIONS = [
@@ -22,8 +38,9 @@ INTERRUPTIONS = [
     ("stream_rollup_15_minutes", "light_readings", "quarter_hours"),
     ("stream_per_sensor_marks", "light_readings", "sensor_marks"),
     ("stream_hourly_light_with_weather", "light_readings", "hourly_light"),
-    ("stream_online_sessions", "light_readings", "online_sessions"),
+    ("stream_online_sessions", "light_readings", "daily_sessions"),
     ("stream_latest_readings", "live_readings", "latest_by_arrival"),
+    ("stream_change_feed", "live_readings", "change_feed"),
     ("stream_dedup_messages", "topic_messages", "topic_messages"),
     ("stream_status_classes", "topic_messages", "status_reports"),
     ("stream_ping_metrics", "topic_messages", "counted_messages"),
@@ -44,7 +61,7 @@ class Inbox:
         pq.write_table(arrow_table(INPUT_SCHEMAS[table], rows), target / f"{len(list(target.iterdir()))}.parquet")
 
     def stream(self, table: str):
-        return Dataset(self.spark, str(self.folder)).stream(table)
+        return Dataset(self.spark, str(self.folder)).stream(table, str(self.folder / "progress"))
 
 
 @pytest.fixture
@@ -56,7 +73,8 @@ def inbox(spark, tmp_path):
 def run_in_pieces(spark, awkward, inbox, lake, monkeypatch):
     """Run a query on one lake after each third of its input, stopping once before a write and once after."""
     monkeypatch.setattr(workspace, "work_folder", lambda _: lake.root)
-    inbox.add("hourly_weather", awkward["hourly_weather"])
+    for name in ("hourly_weather", "sensor_sets"):
+        inbox.add(name, awkward[name])
 
     def run(name: str, table: str, failing: str):
         query, rows = getattr(streams, name), Random(5).sample(awkward[table], len(awkward[table]))
@@ -176,27 +194,26 @@ def test_the_change_feed_sends_updates_and_heartbeats(inbox, lake):
         return tuples(heard, "sensor_set_id", "type", "readings.sensor_id", "readings.light_intensity")
 
     homes = {"a": "old", "b": "new", "c": "quiet"}
+    lake.table("sensor_sets").append(frame(lake.spark, "sensor_sets", [(name,) for name in (*homes.values(), "vacant")]))
     inbox.add("live_readings", [(sensor, at("12:00"), home, at("12:00"), 1.0) for sensor, home in homes.items()])
-    assert [kind for _, kind, *_ in poll("12:01")] == ["update"] * 3
+    assert [kind for _, kind, *_ in poll("12:01")] == ["connected", "update"] * 4
+    written = json_lines(lake.path("change_feed"))
+    assert [record["type"] for record in written if record["sensor_set_id"] == "old"] == ["connected", "update"]
+    assert {len(reading) for record in written for reading in record["readings"] or ()} == {12}
     inbox.add("live_readings", [("a", at("12:01"), "new", at("12:01"), 2.0)])
-    with stop_before_write("published_state"), pytest.raises(StreamingQueryException):
+    with stop_after_write("published_state"), pytest.raises(StreamingQueryException):
         poll("12:02")
     assert poll("12:02") == [
         ("new", "update", ["a", "b"], [2.0, 1.0]),
         ("old", "update", [], []),
         ("quiet", "heartbeat", None, None),
+        ("vacant", "heartbeat", None, None),
     ]
 
 
-def drain(stream, folder: Path):
-    writer = stream.writeStream.trigger(availableNow=True)
-    writer.start(str(folder / "out"), checkpointLocation=str(folder / "progress")).awaitTermination()
-    return stream.sparkSession.read.parquet(str(folder / "out"))
-
-
 def test_watermarked_windows_close_once_and_ignore_future_clocks(inbox, tmp_path):
     def closed():
-        readings = inbox.stream("light_readings")
+        readings, _ = watermarked.split_by_clock(inbox.stream("light_readings"), instant(at("13:00")))
         minutes = drain(watermarked.closed_minutes(readings, "5 minutes"), tmp_path / "minutes")
         quarters = drain(watermarked.closed_quarter_hours(readings, "5 minutes"), tmp_path / "quarters")
         return [tuples(rows, "observation_minute", "smoothed_light_intensity") for rows in (minutes, quarters)]
@@ -216,5 +233,73 @@ def test_watermarked_monitoring(inbox, tmp_path):
     inbox.add("topic_messages", [ping(1, "12:00:00"), twice, twice, *steady])
     metrics = drain(watermarked.closed_ping_metrics(inbox.stream("topic_messages"), "1 minute"), tmp_path / "metrics")
     assert tuples(metrics.filter("sensor_id = 'a'")) == [("s", "a", at("12:00"), 2, 3)]
-    alerts = drain(watermarked.fired_alerts(inbox.stream("topic_messages"), "1 minute"), tmp_path / "alerts")
-    assert tuples(alerts) == [("s", "a", at("12:00:30"), at("12:15:30"))]
+
+
+def test_a_silent_fleet_is_paged_once(inbox, lake):
+    def paged(now):
+        return tuples(monitoring.fire_alerts(lake, at(now)), "sensor_id", "fired_at")
+
+    def watch(*pings):
+        inbox.add("topic_messages", list(pings))
+        monitoring.watch_pings(inbox.stream("topic_messages"), lake, clock=lambda: pings[-1][1]).awaitTermination()
+
+    watch(ping(1, "12:00:00"), ping(2, "12:00:30", "b"))
+    assert [paged("12:15:00"), paged("12:15:01")] == [[], [("a", at("12:15"))]]
+    assert [paged("13:00"), paged("14:00")] == [[("b", at("12:15:30"))], []]
+    watch(ping(3, "14:01:00"))
+    assert [paged("14:02"), paged("14:17")] == [[], [("a", at("14:16"))]]
+
+
+@pytest.mark.parametrize("batch_bytes", [1, 1 << 30])
+def test_an_unordered_backlog_is_emitted_whole_at_any_batch_size(inbox, lake, tmp_path, monkeypatch, capsys, batch_bytes):
+    def emit():
+        folders = "--data", inbox.folder, "--out", tmp_path / "out"
+        cli.main(["--lake", lake.root, "--now", "2025-04-07T20:00", "emit", "quarter-hours", *map(str, folders)])
+        levels = lake.spark.read.parquet(str(tmp_path / "out"))
+        return capsys.readouterr().out.strip(), tuples(levels, "observation_minute", "smoothed_light_intensity")
+
+    monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", batch_bytes)
+    monkeypatch.setattr(cli, "build_session", lambda: lake.spark)
+    # The second has no arrival, and the third a clock that is an hour ahead.
+    for time, arrival in (("19:00", at("19:00")), ("12:00", None), ("11:00", at("10:00")), ("2036-02-07T06:28", None)):
+        inbox.add("light_readings", [("a", at(time), 5.0, "s", arrival)])
+    assert emit() == ("0 late rows dropped", [(at("11:00"), 5), (at("12:00"), 5)])
+    misdated = lake.spark.read.parquet(lake.path("misdated/quarter-hours"))
+    assert tuples(misdated, "reading_time") == [(at("2036-02-07T06:28"),)]
+    inbox.add("light_readings", [("a", at("12:01"), 9.0, "s", None)])
+    assert emit() == ("1 late rows dropped", [(at("11:00"), 5), (at("12:00"), 5)])
+
+
+@pytest.mark.parametrize(("name", "table"), [("stream_fired_alerts", "ping_sessions"), ("stream_dedup_messages", "topic_messages")])
+def test_a_backlog_gives_the_same_in_four_batches(spark, awkward, inbox, lake, expected, monkeypatch, name, table):
+    monkeypatch.setattr(workspace, "work_folder", lambda _: lake.root)
+    monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", 1)
+    for start in range(4):
+        inbox.add("topic_messages", awkward["topic_messages"][start::4])
+    assert_same_rows(getattr(streams, name)(spark, str(inbox.folder)), expected(name))
+    assert lake.table(table).version() == 4
+
+
+def test_a_broken_clock_makes_no_batch_read_unrelated_session_days(inbox, lake, monkeypatch):
+    def track(*times):
+        inbox.add("light_readings", [("a", at(time), 1.0) for time in times])
+        monitoring.track_sessions(inbox.stream("light_readings"), lake).awaitTermination()
+
+    track("2025-04-01T12:00", "2025-04-06T23:50", "00:05", "00:35")
+    scanned, scan = [], Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+    track("1970-01-01T00:01", "00:20")
+    assert {Path(folder).name for folder in scanned} == {"day=2025-04-07"}
+    assert tuples(monitoring.online_sessions(lake))[-1] == ("a", at("2025-04-06T23:50"), at("00:35"), 4)
+
+
+def test_a_batch_rolls_up_only_the_quarter_hours_that_it_touches(inbox, lake):
+    def roll_up(*samples):
+        inbox.add("light_readings", [("a", at(time), value, home) for time, value, home in samples])
+        warehouse.keep_quarter_hours(inbox.stream("light_readings"), lake).awaitTermination()
+
+    roll_up(*((f"{hour:02}:00:30", 1.0, "old") for hour in range(12)))
+    roll_up(("03:00:10", 7.0, "new"), ("11:20:00", 9.0, "old"))
+    levels = lake.table("quarter_hours")
+    assert tuples(levels.written_after(1)) == [("a", "new", at("03:00"), 1, 7), ("a", "old", at("11:15"), 1, 9)]
+    assert levels.read().count() == 13

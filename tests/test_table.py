@@ -1,5 +1,7 @@
 """Atomic tables and bookmarks."""
 
+from dataclasses import replace
+from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,8 @@ from pyspark.errors import PySparkException
 
 from luxfield.functions.times import EPOCH
 from luxfield.sources.table import Stamp, Table, rows_after
-from tests.support import at, frame, tuples
+from luxfield.sources.versions import later_versions, version_name
+from tests.support import NOON, at, drain, frame, tuples
 
 MONDAY, TUESDAY = at("2025-04-07T23:59"), at("2025-04-08T00:00")
 SHOWN = ("sensor_id", "observation_minute", "smoothed_light_intensity")
@@ -44,7 +47,26 @@ def test_upsert_rewrites_only_the_days_it_touches(table, minutes):
         ("c", TUESDAY, 4.0),
     ]
     assert files_of(table, "2025-04-07") == monday and not files_of(table, "2025-04-08") & tuesday
-    assert table.superseded_folders() == [f"{table.path}/v00000001/appended/day=2025-04-08"]
+    assert table.superseded_folders() == [f"{table.path}/v00000001/appended/day=2025-04-08/hour=0"]
+
+
+def test_a_new_and_a_late_row_leave_all_other_hours_untouched(table, minutes):
+    table.append(minutes(*((sensor, at(f"{hour:02}:30"), 1.0) for sensor in "ab" for hour in range(12))))
+    before, version = set(table.read().inputFiles()), table.version()
+    table.upsert(minutes(("a", at("11:31"), 2.0), ("a", at("03:30"), 3.0)))
+    assert {Path(name).parent.name for name in before - set(table.read().inputFiles())} == {"hour=3"}
+    assert tuples(table.written_after(version), *SHOWN) == [
+        ("a", at("03:30"), 3.0),
+        ("a", at("11:31"), 2.0),
+        ("b", at("03:30"), 1.0),
+    ]
+
+
+def test_days_written_before_a_table_had_hours_are_merged_too(lake, minutes):
+    table = lake.table("minute_readings")
+    Table(table.spark, table.path, replace(table.layout, hourly=False)).append(minutes(("a", MONDAY, 1.0), ("b", NOON)))
+    table.upsert(minutes(("a", MONDAY, 2.0)))
+    assert tuples(table.read(), *SHOWN) == [("a", MONDAY, 2.0), ("b", NOON, None)]
 
 
 def test_a_failed_write_leaves_the_old_table(table, minutes):
@@ -73,7 +95,7 @@ def test_of_two_concurrent_writers_the_second_fails(table, lake, minutes):
         return stored.unionByName(rows)
 
     with pytest.raises(FileExistsError):
-        table.merge(minutes(("second", MONDAY, 0.0)), overtaken)
+        table.merge(minutes(("a", MONDAY, 0.0), ("second", MONDAY, 0.0)), overtaken)
     assert tuples(table.read().select("sensor_id").distinct()) == [("a",), ("b",), ("first",)]
 
 
@@ -117,14 +139,34 @@ def test_rows_after_does_not_list_earlier_days(table):
     assert rows_after(table, "observation_minute", MONDAY).count() == 2
 
 
+def streamed(table, folder):
+    return tuples(drain(table.stream(str(folder / "progress")), folder))
+
+
 def test_compaction_keeps_the_rows_and_is_not_streamed_again(table, minutes, tmp_path):
+    assert streamed(table, tmp_path / "old") == tuples(table.read())
     table.append(minutes(("c", MONDAY, 0.0)))
     before = tuples(table.read())
-    assert table.compact(most_folders=1) == ["2025-04-07"]
+    assert table.compact(most_folders=1) == ["2025-04-07/23"]
     assert tuples(table.read()) == before
-    writer = table.stream().writeStream.trigger(availableNow=True)
-    writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
-    assert tuples(table.spark.read.parquet(str(tmp_path / "out"))) == before
+    table.append(minutes(("d", MONDAY, 0.0)))
+    assert streamed(table, tmp_path / "old") == streamed(table, tmp_path / "new") == tuples(table.read())
+
+
+def test_a_stream_fails_once_its_rows_are_replaced(table, minutes, tmp_path):
+    running = table.stream(str(tmp_path / "progress"))
+    drain(running, tmp_path)
+    table.overwrite(minutes(("z", MONDAY, 0.0)))
+    with pytest.raises(PySparkException, match="start it anew"):
+        drain(running, tmp_path)
+    with pytest.raises(RuntimeError, match="start it anew"):
+        streamed(table, tmp_path)
+
+
+@pytest.mark.parametrize("number", [0, 8, 9, 10, 99, 190, 1000])
+def test_patterns_match_exactly_the_later_versions(number):
+    later = [n for n in range(1200) if any(fnmatch(version_name(n), glob) for glob in later_versions(number))]
+    assert later == list(range(number + 1, 1200))
 
 
 def test_a_table_is_found_by_its_path_and_no_file_is_ever_removed(table, minutes, tmp_path):

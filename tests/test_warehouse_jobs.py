@@ -9,7 +9,7 @@ from luxfield.jobs.cycle import run_cycle
 from luxfield.operators import documents, messages, minutes
 from luxfield.sources.bookmarks import Bookmark
 from luxfield.sources.catalog import Lake
-from luxfield.sources.table import Stamp
+from luxfield.sources.table import Stamp, Table
 from tests.support import Stopped, at, frame, stop_before_write, tuples
 
 NOW = at("13:00")
@@ -103,7 +103,7 @@ def test_a_sample_exactly_on_the_mark(spark, lake, inclusive, second_run):
     readings = frame(spark, "light_readings", [("a", at(time), n + 1.0) for n, time in enumerate(times)])
     target = lake.table("minute_readings")
     for last_minute in (3.0, second_run):
-        warehouse.downsample_new_readings(readings, target, NOW, inclusive)
+        warehouse.downsample_new_readings(readings, lake, NOW, inclusive)
         stored = tuples(target.read(), "observation_minute", "smoothed_light_intensity")
         assert stored == [(at("12:00"), 1.0), (at("12:01"), last_minute)]
 
@@ -112,9 +112,9 @@ def test_backfill_recovers_what_a_mark_shut_out(spark, lake):
     target = lake.table("minute_readings")
     target.append(frame(spark, "minute_readings", [("a", at("12:30"), None), ("b", at("2036-01-01T00:00"), 1.0)]))
     readings = frame(spark, "light_readings", [(sensor, at("12:00:10"), 2.0) for sensor in "abc"])
-    warehouse.downsample_new_readings(readings, target, NOW)
-    assert tuples(warehouse.backfill_minutes(readings, target, NOW)) == [("a", at("12:00"), 2.0, None, NOW)]
-    assert warehouse.backfill_minutes(readings, target, NOW).count() == 0
+    warehouse.downsample_new_readings(readings, lake, NOW)
+    assert tuples(warehouse.backfill_minutes(readings, lake, NOW)) == [("a", at("12:00"), 2.0, None, NOW)]
+    assert warehouse.backfill_minutes(readings, lake, NOW).count() == 0
 
 
 @pytest.mark.parametrize(("whole_buckets", "level"), [(False, 9), (True, 4)])
@@ -159,13 +159,13 @@ def test_paged_exports_end_with_every_document(spark, lake):
     assert runs == [3, 1, 0] and store.read().count() == 4
 
 
-def test_downsampling_a_table_reads_only_the_days_written_since(spark, lake):
+def test_downsampling_a_table_reads_only_what_was_written_since(spark, lake):
     source, target = lake.table("light_readings"), lake.table("minute_readings")
 
     def run(now, *samples):
         if samples:
             source.append(frame(spark, "light_readings", [(sensor, at(time), 1.0) for sensor, time in samples]))
-        warehouse.downsample_new_readings(source, target, at(now))
+        warehouse.downsample_new_readings(source, lake, at(now))
         return tuples(target.read(), "sensor_id", "observation_minute", "last_updated")
 
     sunday = ("a", at("2025-04-06T12:00"), at("13:00"))
@@ -195,3 +195,28 @@ def test_cycles_end_with_the_levels_of_a_rebuild_wherever_they_split(spark, lake
     levels = [(at("12:00"), 120055), (at("12:15"), 121750)]
     assert tuples(lake.table("level_docs").read(), *shown) == levels
     assert tuples(rebuilt.table("quarter_hours").read(), *shown) == levels
+
+
+def test_marks_come_from_their_own_table_and_history_is_not_read(spark, lake, monkeypatch):
+    source, target = lake.table("light_readings"), lake.table("minute_readings")
+
+    def run(now, *samples):
+        source.append(frame(spark, "light_readings", [(sensor, at(time), value) for sensor, time, value in samples]))
+        warehouse.downsample_new_readings(source, lake, at(now))
+
+    run("12:01", ("idle", "2025-03-01T08:00:10", 1.0), ("a", "2025-03-02T08:00:10", 1.0), ("fast", "12:30:10", 1.0))
+    run("12:02", ("a", "12:01:10", 2.0))
+    scanned, scan = [], Table._scan
+    with monkeypatch.context() as patch:
+        patch.setattr(Table, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+        reopening, late = ("a", "12:01:40", 3.0), [("idle", "2025-02-01T08:00:00", 5.0), ("fast", "12:20:00", 6.0)]
+        run("13:00", reopening, ("a", "12:02:10", 4.0), *late)
+    assert not any("day=2025-03" in folder for folder in scanned)
+    written = target.written_after(2).filter("smoothed_light_intensity > 1")
+    assert tuples(written, "observation_minute", "smoothed_light_intensity") == [(at("12:01"), 2.0), (at("12:02"), 4.0)]
+
+
+def test_numeric_ids_stay_as_written(spark):
+    payload = '[{"sensor_id": 1.50, "sensor_set_id":7.0}, {"sensor_id": 1e3, "sensor_set_id": 7}]'
+    unpacked = messages.unpack_messages(frame(spark, "raw_messages", [(payload,)]))
+    assert tuples(unpacked, "sensor_id", "sensor_set_id") == [("1.50", "7.0"), ("1e3", "7")]
