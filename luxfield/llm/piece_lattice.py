@@ -59,8 +59,9 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
     shards = rows.sortWithinPartitions("text").mapInArrow(lambda batches: _shards(batches, breaks), SHARD_PARTS)
     shards = shards.repartition(partitions, "shard")
     asked = shards.mapInArrow(_list_words, "shard long, slot int, word string")
-    asked = asked.withColumn("lane", F.hash("word", F.pmod("shard", F.lit(partitions // COHORT_PARTITIONS + 1))))
-    words = asked.repartition(partitions, "lane").groupBy("lane", "word")
+    cohort = F.pmod("shard", F.lit(partitions // COHORT_PARTITIONS + 1))
+    asked = asked.withColumn("lane", F.pmod(F.hash("word", cohort), F.lit(partitions)))
+    words = asked.repartitionById(partitions, "lane").groupBy("lane", "word")
     spelled = _segment(words.agg(F.collect_list(F.struct("shard", "slot")).alias("askers")), model)
 
     answers = spelled.select(F.inline("askers"), "ids").sortWithinPartitions("shard", "slot")
@@ -185,7 +186,9 @@ def _write_shard(words: Sequence[pa.Array], kept: Sequence[pa.Array], offsets: S
     """A shard is named after its list of words, so slots can only ever meet the ids of the list that they index."""
     listed = pa.concat_arrays([part.dictionary for part in words]).dictionary_encode()
     counts = np.concatenate([np.bincount(part.indices.to_numpy()) for part in words])
-    by_frequency = np.argsort(-np.bincount(listed.indices.to_numpy(), counts), kind="stable")
+    # Equally frequent words go by their spelling, since neighbours with a common prefix compress well.
+    by_spelling = pc.sort_indices(listed.dictionary).to_numpy()
+    by_frequency = by_spelling[np.argsort(-np.bincount(listed.indices.to_numpy(), counts)[by_spelling], kind="stable")]
     slots = np.argsort(by_frequency).astype(np.int32)[listed.indices.to_numpy()]
     firsts = offsets_of([len(part.dictionary) for part in words])
 
