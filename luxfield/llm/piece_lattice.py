@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,14 +52,15 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
     """
     spark, breaks, longest = configure(docs.sparkSession), model.breaks(), model.longest()
     rows = docs.select(F.struct(*keep).alias("kept"), F.coalesce("text", F.lit("")).alias("text"))
+    # A task that is run again must cut the same shards.
+    rows = rows.sortWithinPartitions("text", F.col("kept").cast("string"))
 
     def assemble(shard: pa.Table, answers: pa.Table) -> pa.Table:
         return _assemble(shard, answers, lambda word: model.best_path(word, longest))
 
     # Shards and words both swell many times over once they are read, so their partitions must not be merged.
     partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shards = rows.sortWithinPartitions("text").mapInArrow(lambda batches: _shards(batches, breaks), SHARD_PARTS)
-    shards = shards.repartition(partitions, "shard")
+    shards = rows.mapInArrow(lambda batches: _shards(batches, breaks), SHARD_PARTS).repartition(partitions, "shard")
     asked = shards.mapInArrow(_list_words, "shard long, slot int, word string")
     cohort = F.pmod("shard", F.lit(partitions // COHORT_PARTITIONS + 1))
     asked = asked.withColumn("lane", F.pmod(F.hash("word", cohort), F.lit(partitions)))
@@ -168,6 +171,7 @@ def _words(column: pa.Array, breaks: np.ndarray) -> tuple[pa.Array, np.ndarray]:
 
 def _shards(batches: Iterator[pa.RecordBatch], breaks: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's documents as rows of ``SHARD_PARTS``."""
+    places = (f"{TaskContext.get().partitionId()}/{number}" for number in count())
     waiting, size = [], 0
     for chunk in chunks(batches):
         words, offsets = _words(chunk["text"], breaks)
@@ -176,14 +180,19 @@ def _shards(batches: Iterator[pa.RecordBatch], breaks: np.ndarray) -> Iterator[p
         waiting.append((coded := words.dictionary_encode(), kept, offsets))
         size += coded.nbytes + kept.nbytes
         if size >= SHARD_BYTES:
-            yield _write_shard(*zip(*waiting))
+            yield _write_shard(next(places), *zip(*waiting))
             waiting, size = [], 0
     if waiting:
-        yield _write_shard(*zip(*waiting))
+        yield _write_shard(next(places), *zip(*waiting))
 
 
-def _write_shard(words: Sequence[pa.Array], kept: Sequence[pa.Array], offsets: Sequence[np.ndarray]) -> pa.RecordBatch:
-    """A shard is named after its list of words, so slots can only ever meet the ids of the list that they index."""
+def _write_shard(
+    place: str, words: Sequence[pa.Array], kept: Sequence[pa.Array], offsets: Sequence[np.ndarray]
+) -> pa.RecordBatch:
+    """A shard is named after its list of words, so slots can only ever meet the ids of the list that they index.
+
+    Its ``place`` in the input is part of the name, or all shards that are full of one text would meet in one task.
+    """
     listed = pa.concat_arrays([part.dictionary for part in words]).dictionary_encode()
     counts = np.concatenate([np.bincount(part.indices.to_numpy()) for part in words])
     # Equally frequent words go by their spelling, since neighbours with a common prefix compress well.
@@ -195,7 +204,7 @@ def _write_shard(words: Sequence[pa.Array], kept: Sequence[pa.Array], offsets: S
     parts = [_compressed(word=listed.dictionary.take(by_frequency).view(pa.string()))]
     for coded, first, columns, starts in zip(words, firsts, kept, offsets):
         parts.append(_compressed(kept=columns, **_split_slots(slots[first:][coded.indices.to_numpy()], starts)))
-    name = int.from_bytes(hashlib.sha256(parts[0]).digest()[:8], signed=True)
+    name = int.from_bytes(hashlib.sha256(place.encode() + parts[0]).digest()[:8], signed=True)
     return pa.record_batch({"shard": [name] * len(parts), "lists_words": np.arange(len(parts)) == 0, "part": parts})
 
 
@@ -259,7 +268,7 @@ def _assemble(shard: pa.Table, answers: pa.Table, spell_long_word: Callable[[str
         spelled = pa.Table.from_batches(map(_opened, answers["part"]))
     long = np.flatnonzero(~_is_folded(listed["word"]))
     paths = pa.array(map(spell_long_word, listed["word"].take(long).to_pylist()), spelled["ids"].type)
-    _, by_slot = np.unique(np.concatenate([spelled["slot"].to_numpy(), long]), return_index=True)
+    by_slot = np.argsort(np.concatenate([spelled["slot"].to_numpy(), long]))
     words = pa.concat_arrays([*spelled["ids"].chunks, paths]).take(by_slot)
     if len(words) != len(listed):
         raise RuntimeError("the documents changed while they were being encoded")
