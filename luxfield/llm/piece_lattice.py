@@ -40,7 +40,7 @@ COHORT_PARTITIONS = 1024
 # Slots are given out by frequency, and those below this number take one byte.
 RARE = 255
 
-DECODED_AT_ONCE = 128
+BEYOND_LATIN_1 = "\u0100"
 
 
 def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -74,6 +74,17 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
     return encoded.select("kept.*", "token_ids")
 
 
+def decode(token_ids: Column | str, model: PieceModel) -> Column:
+    """The text of a column of ids.
+
+    A null list is an empty text. Null, unknown and control ids add nothing, and broken UTF-8 becomes U+FFFD.
+    """
+    # A piece may be part of a character, so its bytes are joined as Latin-1 and only then read as UTF-8.
+    surfaces = F.split(F.lit(BEYOND_LATIN_1.join(piece.decode("latin-1") for piece in model.surfaces)), BEYOND_LATIN_1)
+    joined = F.coalesce(F.array_join(F.transform(token_ids, lambda token: F.get(surfaces, token)), ""), F.lit(""))
+    return F.make_valid_utf8(F.encode(F.regexp_replace(joined, "^ ", ""), "ISO-8859-1").cast("string"))
+
+
 def _segment(words: DataFrame, model: PieceModel) -> DataFrame:
     """The ``askers`` of every ``word``, and the ``ids`` on the best path of its lattice. No row leaves its ``lane``."""
     columns = dict(zip(Piece._fields, map(list, zip(*model.pieces.values()))))
@@ -100,26 +111,6 @@ def _segment(words: DataFrame, model: PieceModel) -> DataFrame:
     return lattices.select("asked.askers", _trace_back(best, F.col("asked.word"), model).alias("ids"))
 
 
-def decode(token_ids: Column | str, model: PieceModel) -> Column:
-    """The text of a column of ids.
-
-    A null list is an empty text. Null, unknown and control ids add nothing, and broken UTF-8 becomes U+FFFD.
-    """
-    surfaces = pa.array([*model.surfaces, b""], pa.binary())
-
-    def spell(ids: pa.Array) -> pa.Array:
-        known = np.minimum(ids.flatten().fill_null(-1).to_numpy().astype(np.uint64), len(surfaces) - 1)
-        pieces = Texts.of(surfaces.take(known))
-        return pieces.cut_at(pieces.offsets[offsets_of(ids.value_lengths().fill_null(0).to_numpy())])
-
-    @F.arrow_udf("binary")
-    def spell_all(ids: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(ids[at : at + DECODED_AT_ONCE]) for at in range(0, len(ids) + 1, DECODED_AT_ONCE)])
-
-    text = F.make_valid_utf8(spell_all(token_ids).cast("string"))
-    return F.when(text.startswith(" "), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def _viterbi(edges: Column, edge_type: T.DataType, model: PieceModel) -> Column:
     """Fold edges, ordered by their end and longest first, into the score and last edge of each position's best path."""
 
