@@ -13,7 +13,7 @@ from luxfield.functions.matrices import least_connected
 from luxfield.models.yards import SENSOR_KEYS, USUAL_LIMITS, TileLimits, lit_series, split_by_size
 from luxfield.operators.components import connected_components
 from luxfield.operators.joins import block_of, in_block_pairs, lookup
-from luxfield.operators.tiles import Tile, over_spans, per_tile
+from luxfield.operators.tiles import Tile, over_tiles, per_tile
 from luxfield.session import materialize
 
 # Two sensors are linked if they correlate this well over at least this many shared frames.
@@ -55,7 +55,7 @@ def _zones_of_tiles(tiles: Iterable[Tile]) -> dict:
 def _zones_of_large_yards(series: DataFrame) -> DataFrame:
     """Blocks of sensors meet two at a time, week by week, and the zones found there are connected afterwards."""
     paired = in_block_pairs(series.withColumn("block", block_of("sensor_id")))
-    parts = over_spans(paired, "block_pair", _zones_of_tiles, _ZONES)
+    parts = over_tiles(paired, ["block_pair"], "span", _zones_of_tiles, _ZONES)
     joined = connected_components(parts, "sensor_set_id", "sensor_id", "zone_id").withColumnRenamed("root", "zone_id")
     zone_keys = ["sensor_set_id", "zone_id"]
     return lookup(joined, joined.groupBy(*zone_keys).agg(F.count("*").alias("zone_size")), zone_keys)

@@ -28,7 +28,7 @@ from luxfield.operators.charts import (
     map_positions,
 )
 from luxfield.operators.exposure import BRIGHT_LUX, FRAMES_PER_HOUR, LIT_LUX
-from luxfield.operators.joins import BLOCK_SIZE, in_block_pairs, in_blocks
+from luxfield.operators.joins import BLOCK_SIZE, in_blocks
 from luxfield.operators.keyed import first_per_key
 from luxfield.operators.sites import with_local_date
 from luxfield.operators.tiles import SPAN_SECONDS, Tile, array_sum, pack_levels, per_tile, unpack_levels
@@ -257,44 +257,6 @@ def sun_hours_map(series: DataFrame, grid: Grid = YARD) -> DataFrame:
     return grid.per_cell(totals).select(*CELL_KEYS, "day_count", hours.alias("sun_hours"), sun_class.alias("sun_class"))
 
 
-def cross_check(series: DataFrame, grid: Grid = YARD) -> DataFrame:
-    """Per sensor, how well the other points of its frames predict its level.
-
-    Every point weighs on every other, but pairs exist only as entries of a tile's weight matrix. The
-    blocks of a large set meet two at a time, and each sensor's sums are added up afterwards.
-    """
-
-    def sums_from_others(tile: Tile) -> dict:
-        x, y, levels = tile.per_sensor("x"), tile.per_sensor("y"), tile.matrix(tile.level)
-        weights = grid.weights(np.subtract.outer(x, x), np.subtract.outer(y, y))
-        weights *= np.equal.outer(tile.per_sensor("block"), tile.per_sensor("partner"))
-        np.fill_diagonal(weights, 0)
-        return {
-            "sensor_id": tile.series["sensor_id"],
-            "span": tile.series["span"],
-            "level": tile.per_series(levels),
-            "weighted": tile.per_series(levels @ weights),
-            "weight": tile.per_series(tile.matrix(1.0) @ weights),
-        }
-
-    schema = "sensor_id string, span long, level array<double>, weighted array<double>, weight array<double>"
-    estimate = F.col("weighted") / F.col("weight")
-    return (
-        per_tile(in_block_pairs(series), ["span", "block_pair"], sums_from_others, schema)
-        .groupBy("sensor_id", "sensor_set_id", "span")
-        .agg(F.first("level").alias("level"), array_sum("weighted"), array_sum("weight"))
-        .select("sensor_id", "sensor_set_id", F.inline_outer(F.arrays_zip("level", "weighted", "weight")))
-        .filter(F.col("weight") > 0)
-        .groupBy("sensor_id", "sensor_set_id")
-        .agg(
-            F.count("*").alias("frame_count"),
-            F.avg("level").alias("mean_level"),
-            F.avg(estimate).alias("mean_estimate"),
-            F.round(F.avg(F.abs(estimate - F.col("level"))), 6).alias("mean_abs_error"),
-        )
-    )
-
-
 def _drawable_frames(docs: DataFrame, sensors: DataFrame, sensor_sets: DataFrame) -> DataFrame:
     """Frames with points: their ``brightness``, the sum of those points, and their day's ``colour_max``."""
     placed = docs.join(map_positions(sensors).dropna(), ["sensor_id", "sensor_set_id"], "left").withColumn(

@@ -49,14 +49,18 @@ class Tile:
 
     def __init__(self, series: pa.Table):
         self.series = series
-        self._lists = series["points"].combine_chunks()
-        points = self._lists.flatten()
-        times, self.frame = distinct(points.field("frame_time"))
+        lists = series["points"].combine_chunks()
+        self._points = lists.flatten()
+        times, self.frame = distinct(self._points.field("frame_time"))
         # Spark labels the times it sends with the session's zone, but wants them back labelled UTC.
         self.times = times.cast(pa.timestamp("us", "UTC"))
         self.sensors, self._sensor_of_series = distinct(series["sensor_id"])
-        self.sensor = self._sensor_of_series[self._lists.value_parent_indices().to_numpy()]
-        self.level = points.field("level").to_numpy().astype(np.float64)
+        self.sensor = self._sensor_of_series[lists.value_parent_indices().to_numpy()]
+        self.level = self.per_point("level")
+
+    def per_point(self, name: str) -> np.ndarray:
+        """A numeric field of the points."""
+        return self._points.field(name).to_numpy().astype(np.float64)
 
     def per_sensor(self, name: str) -> np.ndarray:
         """A numeric column that is the same for all series of a sensor."""
@@ -72,11 +76,6 @@ class Tile:
             rows = self.frame[points] % FRAMES_PER_MATRIX
             yield scatter((rows.max() + 1, len(self.sensors)), (rows, self.sensor[points]), values[points])
 
-    def per_series(self, matrix: np.ndarray) -> pa.Array:
-        """For each series, the list of a matrix's entries at its points."""
-        offsets = self._lists.offsets.to_numpy()
-        return pa.ListArray.from_arrays(offsets - offsets[0], matrix[self.frame, self.sensor])
-
 
 def per_tile(series: DataFrame, split_by: Sequence[str], work: Callable[[Tile], dict], schema: str) -> DataFrame:
     """Apply ``work`` to the series of each set and ``split_by``. It returns the columns of ``schema``."""
@@ -89,25 +88,27 @@ def per_tile(series: DataFrame, split_by: Sequence[str], work: Callable[[Tile],
     return _dealt_by(series, keys).groupBy(*keys).applyInArrow(on_tile, f"sensor_set_id string, {schema}")
 
 
-def over_spans(series: DataFrame, split_by: str, work: Callable[[Iterator[Tile]], dict], schema: str) -> DataFrame:
-    """Like ``per_tile`` for a history of any length: ``work`` is fed one span's tile after the other."""
-    keys = ["sensor_set_id", split_by, "span"]
+def over_tiles(
+    series: DataFrame, split_by: Sequence[str], turn: str, work: Callable[[Iterator[Tile]], dict], schema: str
+) -> DataFrame:
+    """Like ``per_tile`` for any number of series: ``work`` is fed a tile for each ``turn``, one after the other."""
+    keys = ["sensor_set_id", *split_by, turn]
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             start = 0
             for key, rows in groupby(zip(*batch.select(keys).to_pydict().values(), strict=True)):
                 count = len(list(rows))
-                yield *key, batch.slice(start, count)
+                yield key[:-1], key[-1], batch.slice(start, count)
                 start += count
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (set_id, _), group in groupby(stretches(batches), itemgetter(0, 1)):
-            spans = (pa.Table.from_batches(map(itemgetter(3), span)) for _, span in groupby(group, itemgetter(2)))
-            result = pa.record_batch(work(map(Tile, spans)))
+        for (set_id, *_), group in groupby(stretches(batches), itemgetter(0)):
+            turns = (pa.Table.from_batches(map(itemgetter(2), rows)) for _, rows in groupby(group, itemgetter(1)))
+            result = pa.record_batch(work(map(Tile, turns)))
             yield result.add_column(0, "sensor_set_id", pa.repeat(set_id, result.num_rows))
 
-    in_order = _dealt_by(series, keys[:2]).sortWithinPartitions(*keys)
+    in_order = _dealt_by(series, keys[:-1]).sortWithinPartitions(*keys)
     return in_order.mapInArrow(on_partition, f"sensor_set_id string, {schema}")
 
 
