@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import as_utc
 from luxfield.operators import charts, heatmap, latest
+from luxfield.operators.cross_check import cross_check
 from luxfield.plans.workspace import Selection, Workspace
 
 DEFAULT_DAY = date(2025, 3, 30)
@@ -131,4 +132,4 @@ def yard_sun_hours(spark: SparkSession, data_dir: str, sensor_set_id: str | None
 
 def interpolation_cross_check(spark: SparkSession, data_dir: str, sensor_set_id: str | None = None) -> DataFrame:
     """How well the light map predicts each sensor from the others, which shows where it can be trusted."""
-    return heatmap.cross_check(_map_series(Selection(spark, data_dir, sensor_set_id)))
+    return cross_check(_map_series(Selection(spark, data_dir, sensor_set_id)))

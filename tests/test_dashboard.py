@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from luxfield.operators import charts, heatmap, quality
+from luxfield.operators import charts, cross_check, heatmap, quality
 from luxfield.plans import dashboard
 from luxfield.plans.expected import expected_sql
 from luxfield.sources.datasets import Dataset
@@ -92,7 +92,7 @@ IN_SMALL_BLOCKS = {
     "heatmap_field_per_frame": lambda series, *_: heatmap.field_summaries(series, SMALL_TILES),
     "yard_exposure_map": lambda series, *_: heatmap.exposure_map(series, SMALL_TILES),
     "yard_sun_hours": lambda series, *_: heatmap.sun_hours_map(series, SMALL_TILES),
-    "interpolation_cross_check": lambda series, *_: heatmap.cross_check(series, SMALL_TILES),
+    "interpolation_cross_check": lambda series, *_: cross_check.cross_check(series, SMALL_TILES),
     "heatmap_raster": lambda _, *tables: heatmap.brightest_rasters(*tables, SMALL_TILES),
     "heatmap_frame_points": lambda _, *tables: charts.frame_points(*tables, block_size=2),
     "sensor_daily_coverage": lambda _, *tables: quality.daily_coverage(*tables, block_size=2),
@@ -108,6 +108,19 @@ def test_splitting_a_yard_into_blocks_changes_nothing(spark, awkward_dir, name):
     assert_same_rows(IN_SMALL_BLOCKS[name](series, docs, sensors, sets), expected)
 
 
+def test_sensors_on_one_spot_travel_to_other_blocks_as_one(spark, monkeypatch):
+    places = [1.0] * 39 + [3.0]
+    sensors = [(f"a{n}", 1.0, place, None, None, None, None, None, "s") for n, place in enumerate(places)]
+    docs = [(f"a{n}", at("12:00"), 100 if place == 1 else 709, "s") for n, place in enumerate(places)]
+    series = heatmap.map_series(frame(spark, "level_docs", docs), frame(spark, "sensors", sensors), SMALL_TILES)
+    dealt, over_tiles = [], cross_check.over_tiles
+    monkeypatch.setattr(cross_check, "over_tiles", lambda rows, *rest: dealt.append(rows) or over_tiles(rows, *rest))
+    checked = cross_check.cross_check(series, SMALL_TILES)
+    # 38 neighbours weigh 4 each and the one 2 feet away 1/4, so (15200 + 709/4) / 152.25 = 101.
+    assert tuples(checked, "mean_level", "mean_estimate", "mean_abs_error") == [(100, 101, 1)] * 39 + [(709, 100, 609)]
+    assert dealt[0].count() == 40 + 2 * 20
+
+
 @pytest.mark.parametrize(
     "name", ["levels_chart_series", "chart_day_axes", "sunrise_sunset_frames", "heatmap_frame_points"]
 )
