@@ -10,6 +10,7 @@ from luxfield.operators import documents, messages, minutes
 from luxfield.sources.bookmarks import Bookmark
 from luxfield.sources.catalog import Lake
 from luxfield.sources.table import Stamp, Table
+from luxfield.sources.versions import Versions
 from tests.support import Stopped, at, frame, stop_before_write, tuples
 
 NOW = at("13:00")
@@ -113,8 +114,23 @@ def test_backfill_recovers_what_a_mark_shut_out(spark, lake):
     target.append(frame(spark, "minute_readings", [("a", at("12:30"), None), ("b", at("2036-01-01T00:00"), 1.0)]))
     readings = frame(spark, "light_readings", [(sensor, at("12:00:10"), 2.0) for sensor in "abc"])
     warehouse.downsample_new_readings(readings, lake, NOW)
-    assert tuples(warehouse.backfill_minutes(readings, lake, NOW)) == [("a", at("12:00"), 2.0, None, NOW)]
-    assert warehouse.backfill_minutes(readings, lake, NOW).count() == 0
+    assert tuples(warehouse.backfill_minutes(readings, target, NOW)) == [("a", at("12:00"), 2.0, None, NOW)]
+    assert warehouse.backfill_minutes(readings, target, NOW).count() == 0
+
+
+def test_a_backfill_that_loses_a_race_inserts_the_rest_after_the_winner(spark, lake, monkeypatch):
+    target, publish = lake.table("minute_readings"), Versions.publish
+
+    def lose_once(*arguments):
+        monkeypatch.setattr(Versions, "publish", publish)
+        target.append(minutes_of(spark, [("12:01", 9.0, "13:15")]))
+        publish(*arguments)
+
+    monkeypatch.setattr(Versions, "publish", lose_once)
+    readings = frame(spark, "light_readings", [("a", at("12:00:10"), 1.0), ("a", at("12:01:10"), 2.0)])
+    assert warehouse.backfill_minutes(readings, target, NOW).count() == 1
+    stored = tuples(target.read(), "smoothed_light_intensity", "last_updated")
+    assert stored == [(1.0, at("13:15:00.000001")), (9.0, at("13:15"))]
 
 
 @pytest.mark.parametrize(("whole_buckets", "level"), [(False, 9), (True, 4)])
