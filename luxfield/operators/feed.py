@@ -134,12 +134,13 @@ def polled_snapshots(latest: DataFrame, sensor_sets: DataFrame) -> DataFrame:
 def poll_records(old: DataFrame, new: DataFrame, poll_time: datetime) -> DataFrame:
     """What each set hears when its ``polled_snapshots`` go from ``old`` to ``new``.
 
-    A new set hears ``connected``. It and every set whose sensors or their ``last_seen`` changed get an ``update``
-    with all published values, and any other a ``heartbeat``.
+    A new set hears ``connected``. It and every set whose snapshot changed get an ``update`` with all published
+    values, and any other a ``heartbeat``. All values are compared, since a row that comes out of order can change one
+    without moving ``last_seen``.
     """
     keys, moment = ["sensor_set_id"], instant(poll_time)
     sets = new.select(*keys).distinct()
-    compared = (side.select(*keys, "sensor_id", "last_seen") for side in (old, new))
+    compared = (side.select(*schemas.PUBLISHED_VALUES.names) for side in (old, new))
     changed = sets.join(differences(*compared), keys, "left_semi")
     members = new.join(changed, keys, "left_semi").filter(F.isnotnull("sensor_id"))
     members = members.select(*keys, F.struct(*schemas.PUBLISHED_VALUES.names).alias("reading"))

@@ -73,10 +73,9 @@ def poll_feeds(lake: Lake, sensor_sets: Source, now: datetime, stamp: Stamp | No
             records.append(in_order, Stamp(published.path, poll))
 
     send_records()
-    before = published.read().filter("is_current").select("sensor_set_id", "sensor_id", "last_seen")
+    before = published.read().filter("is_current").withColumn("is_current", F.lit(False))
     current = feed.polled_snapshots(lake.table("polled_state").read(), rows_of(sensor_sets))
-    both = current.withColumn("is_current", F.lit(True)).unionByName(before, allowMissingColumns=True)
-    published.overwrite(both.fillna({"is_current": False}), [NO_DAY], stamp)
+    published.overwrite(current.withColumn("is_current", F.lit(True)).unionByName(before), [NO_DAY], stamp)
     send_records()
 
 
