@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import HOUR, floor_time, plus_seconds
 from luxfield.operators.keyed import all_of
-from luxfield.session import materialize
 
 # Members of a group that one task handles together.
 BLOCK_SIZE = 1024
@@ -30,7 +29,7 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 def join_where(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], condition: Column, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a written summary by ``keys``, null being a value, and by a further condition."""
+    """Join rows to a summary by ``keys``, null being a value, and by a further condition."""
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return rows.join(summary.withColumnsRenamed(renamed), same_key & condition, how).drop(*renamed.values())
@@ -103,7 +102,7 @@ def asof_join(
     # A key has about two rows per slot here, however many events it has.
     in_order = Window.partitionBy(*keys).orderBy("_from", F.col("_state").isNotNull())
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_force = materialize(
+    in_force = (
         changes.unionByName(openings, allowMissingColumns=True)
         .select(
             *slot_keys,
