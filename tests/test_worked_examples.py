@@ -30,6 +30,20 @@ def report(time, name="a", home="s", **values):
     return sensor(name, home, reading_time=time, ingestion_time=time, **values)
 
 
+def quarter_hourly(**levels):
+    """Documents of set "s" with each sensor's levels, a quarter hour apart from noon on."""
+    return [(name, after(900 * step), level, "s") for name in levels for step, level in enumerate(levels[name])]
+
+
+def samples_of(**series):
+    """Readings from each sensor's pairs of seconds after noon and value."""
+    return [(name, after(seconds), float(value)) for name, pairs in series.items() for seconds, value in pairs]
+
+
+def rounded(rows):
+    return [tuple(round(value, 6) if isinstance(value, float) else value for value in row) for row in rows]
+
+
 def test_broken_clocks_are_repaired_and_old_backlogs_are_not(run):
     samples = [
         ("1970-01-01T00:00:10", 1.0, at("12:00")),
@@ -233,3 +247,221 @@ def test_exactly_900_seconds_are_no_gap(run):
     times = [at(f"2025-04-10T{clock}") for clock in ("00:14:59", "00:29:59", "00:45:00", "01:30:00")]
     rows = [(name, time, 1.0, home) for name, home in (("a", "s"), ("b", "test")) for time in times]
     assert [gap[:3] for gap in run(health.reporting_gaps, light_readings=rows)] == [("a", times[1], times[2])]
+
+
+def test_a_repeated_key_counts_by_its_last_value_and_a_nested_one_not_at_all(run):
+    messages = [
+        ('[{"a": 1, "A": "1", "n": {"a": 2}}, 7, {"a": null, "a": true}]', at("12:00")),
+        ('{"a": 2.5}', at("13:00")),
+        ('{"a": []}', None),
+        ('[{"a":', at("14:00")),
+    ]
+    assert run(warehouse.payload_field_profile, raw_messages=messages) == [
+        ("A", "string", 1, at("12:00"), at("12:00")),
+        ("a", "array", 1, None, None),
+        ("a", "boolean", 1, at("12:00"), at("12:00")),
+        ("a", "number", 2, at("12:00"), at("13:00")),
+        ("n", "object", 1, at("12:00"), at("12:00")),
+    ]
+
+
+def test_of_copies_the_first_to_arrive_stays_and_nulls_come_last(run):
+    copies = [("a", after(0), 2.0, "s", after(9)), ("a", after(0), 1.0, "s"), ("a", after(0), 2.0, None, after(9))]
+    columns = "sensor_id", "light_intensity", "sensor_set_id", "copies", "conflicting"
+    found = run(warehouse.dedup_readings, *columns, light_readings=copies + [("a ", after(0), 5.0)] * 2)
+    assert found == [("a", 2.0, "s", 3, True), ("a ", 5.0, None, 2, False)]
+
+
+def test_a_sample_exactly_at_its_mark_is_late(run):
+    minutes = [("a", after(0), None), ("a", after(300), 1.0), ("a", at("2025-04-10T01:00"), 1.0)]
+    readings = samples_of(a=[(seconds, 1) for seconds in (30, 190, 220, 300, 301, 301)], b=[(0, 1)])
+    readings.append(("b", at("1970-01-01T00:00"), 1.0))
+    found = run(warehouse.sensor_marks_and_late_rows, minute_readings=minutes, light_readings=readings)
+    assert found == [("a", after(300), 1, 2, 4, 1), ("b", None, 0, 1, 1, 1)]
+
+
+def test_a_null_set_is_unknown_but_no_mismatch(run):
+    senders = [("a", "s"), ("a", "t"), ("a", "t"), ("a", None), ("loose", "t"), ("A", "s")]
+    found = run(
+        health.unregistered_senders,
+        sensors=[sensor("a"), sensor("loose", None)],
+        sensor_sets=[("s",), ("t",)],
+        light_readings=[(name, after(step), 1.0, home) for step, (name, home) in enumerate(senders)],
+    )
+    assert found == [
+        ("A", "s", True, False, False, 1, after(5), after(5)),
+        ("a", None, False, True, False, 1, after(3), after(3)),
+        ("a", "t", False, False, True, 2, after(1), after(2)),
+    ]
+
+
+def test_lag_quantiles_are_rows_and_exactly_900_seconds_are_not_late(run):
+    readings = [("a", after(-lag), 1.0, None, after(0)) for lag in (-0.5, *range(17), 900, 900.5)]
+    found = run(health.ingestion_lag, light_readings=[*readings, ("a", after(0), 1.0)])
+    assert found == [(None, DAY, 20, 8, 900, 900.5, 1, 1)]
+
+
+def test_coverage_of_a_short_day_and_of_a_silent_sensor(run):
+    docs = [("a", "29T23:00", 1), ("a", "30T12:00", None), ("a", "30T21:45", 0), ("unlisted", "30T22:00", 1)]
+    found = run(
+        health.sensor_daily_coverage,
+        *("sensor_id", "local_date", "expected_docs", "coverage"),
+        sensors=[sensor("a"), sensor("b")],
+        sensor_sets=[("s", "Europe/Berlin")],
+        level_docs=[(name, at(f"2025-03-{time}"), level, "s") for name, time, level in docs],
+    )
+    short, usual = date(2025, 3, 30), date(2025, 3, 31)
+    assert found == [("a", short, 92, 2 / 92), ("a", usual, 96, 0), ("b", short, 92, 0), ("b", usual, 96, 0)]
+
+
+def test_fifteen_minutes_are_bridged_and_sixteen_are_not(run):
+    minutes = [("a", after(60 * minute), value) for minute, value in [(0, 0.0), (5, None), (15, 30.0), (31, 5.0)]]
+    line = [("a", after(60 * minute), 2 * minute, 0 < minute < 15) for minute in range(16)]
+    assert rounded(run(health.fill_minute_gaps, minute_readings=minutes)) == [*line, ("a", at("12:31"), 5, False)]
+
+
+def test_a_stuck_run_lasts_900_seconds_and_may_cross_midnight(run):
+    readings = samples_of(
+        stuck=[(42_600, 5), (43_500, 5), (43_500, 6)],
+        brief=[(0, 5), (899, 5)],
+        dark=[(0, 0), (900, 0)],
+        paused=[(0, 5), (901, 5)],
+    )
+    found = run(health.stuck_sensor_runs, light_readings=readings)
+    assert found == [("stuck", at("23:50"), at("2025-04-08T00:05"), 5, 2)]
+
+
+def test_a_spike_exceeds_both_close_neighbours_by_more_than_10000(run):
+    readings = samples_of(
+        first=[(0, 0), (60, 10_001), (120, 0)],
+        second=[(0, 0), (15, 20_000), (30, 5)],
+        low=[(0, 0), (15, 10_001), (30, 1)],
+        far=[(0, 0), (61, 20_000), (62, 0)],
+        doubted=[(0, 0), (15, 20_000), (15, 1), (30, 0)],
+    )
+    found = run(health.light_spikes, light_readings=readings)
+    assert found == [("first", after(60), 10_001, 0, 0, True), ("second", after(15), 20_000, 0, 5, False)]
+
+
+def test_subtotals_differ_from_null_groups_and_the_test_set_only_gives_the_time(run):
+    found = run(
+        health.fleet_health,
+        *("grain", "board", "wifi_antenna", "sensor_count", "never_seen", "offline", "mean_battery_percent"),
+        sensors=[sensor("a", board="x", wifi_antenna="pcb"), sensor("b", board="x"), sensor("c"), sensor("t", "test")],
+        latest_state=[
+            sensor("a", last_seen=after(1), battery_percent=10),
+            sensor("b", last_seen=after(0), battery_percent=21),
+            sensor("t", "test", last_seen=after(901), battery_percent=99),
+        ],
+    )
+    assert found == [
+        ("antenna", None, None, 1, 1, 0, None),
+        ("antenna", "x", None, 1, 0, 1, 21),
+        ("antenna", "x", "pcb", 1, 0, 0, 10),
+        ("board", None, None, 1, 1, 0, None),
+        ("board", "x", None, 2, 0, 1, 15.5),
+        ("fleet", None, None, 3, 1, 1, 15.5),
+    ]
+
+
+def test_equal_exposures_share_a_rank_and_the_first_peak_counts(run):
+    docs = quarter_hourly(a=[10_000, 10_000], b=[9_999, 10_001], c=[4, None])
+    assert run(light.daily_light_exposure, sensor_sets=NEW_YORK, level_docs=docs) == [
+        ("s", "a", DAY, 2, 5000, 0.5, 10_000, after(0), 1),
+        ("s", "b", DAY, 2, 5000, 0.25, 10_001, after(900), 1),
+        ("s", "c", DAY, 1, 1, 0, 4, after(0), 3),
+    ]
+
+
+def test_exactly_half_of_a_bright_yard_is_no_shade(run):
+    docs = quarter_hourly(sun=[10_000] * 4 + [9_999, 20_000], a=[4_999, 0, 5_000, 1_000, 0, None])
+    assert run(light.shade_episodes, level_docs=docs) == [
+        ("a", at("12:00"), "s", at("12:30"), 2, 3750.25),
+        ("a", at("12:45"), "s", at("13:00"), 1, 2250),
+    ]
+
+
+def test_cloud_bands_leave_out_dark_hours_and_unknown_skies(run):
+    skies = {"12:00": (24.9, 100.0), "13:00": (25.0, 50.0), "14:00": (75.0, 0.0), "15:00": (None, 10.0)}
+    levels = {"12:00": 100, "12:45": 300, "13:00": 50, "13:15": None, "14:00": 9, "15:00": 9}
+    found = run(
+        light.light_by_cloud_cover,
+        hourly_weather=[hour(at(time), cloud_cover=sky[0], shortwave_radiation=sky[1]) for time, sky in skies.items()],
+        level_docs=[("a", at(time), level, "s") for time, level in levels.items()],
+    )
+    assert found == [("s", 0, 2, 200, 100, 2), ("s", 1, 1, 50, 50, 1)]
+
+
+def test_light_before_sunrise_and_a_missing_sunset(run):
+    reported = {"weather_date": DAY, "sensor_set_id": "s", "sunrise": at("12:15:30"), "sunshine_duration": 5400.0}
+    docs = quarter_hourly(a=[99, 100, 10_000, 9_999, None])
+    found = run(light.observed_daylight, sensor_sets=NEW_YORK, level_docs=docs, daily_weather=[reported])
+    assert found == [("s", DAY, at("12:15"), at("13:00"), 0.25, -0.5, None, 1.5)]
+
+
+def test_a_line_needs_two_radiations_and_a_flat_one_explains_nothing(run):
+    hours = [hour(after(3600 * step), shortwave_radiation=step + 1.0) for step in range(3)]
+    series = {"a": (1, 3, 2), "flat": (7, 7, 7)}
+    docs = [(name, after(3600 * step), level, "s") for name in series for step, level in enumerate(series[name])]
+    found = run(light.fit_light_to_radiation, hourly_weather=hours, level_docs=docs + quarter_hourly(once=[1, 2]))
+    assert rounded(found) == [("a", 3, 0.5, 1, 0.25), ("flat", 3, 0, 7, None)]
+
+
+def test_points_on_one_spot_give_an_even_field(run):
+    placed = [sensor(name, position_x_ft=40.0, position_y_ft=1.0) for name in "ab"]
+    tables = {
+        "sensors": [*placed, sensor("unplaced", position_x_ft=1.0)],
+        "level_docs": quarter_hourly(a=[100, 10_000], b=[300, None], unplaced=[9, 9, 9]),
+    }
+    assert rounded(run(dashboard.heatmap_field_per_frame, **tables)) == [
+        ("s", after(0), 2, 200, 200, 200, 0),
+        ("s", after(900), 1, 10_000, 10_000, 10_000, 4389),
+    ]
+    assert rounded(run(dashboard.yard_exposure_map, "frame_count", "lux_hours", **tables)) == [(2, 2550)] * 4389
+
+
+def test_a_late_arrival_hides_no_newer_value(run):
+    history = [
+        {**report(at("12:00"), home="old", battery_percent=90, status="boot"), "ingestion_time": at("15:00")},
+        report(at("13:00"), status=""),
+        report(at("14:00"), home=""),
+    ]
+    columns = "sensor_set_id", "reading_time", "last_seen", "battery_percent", "status", "status_timestamp"
+    found = run(live.latest_by_event_time, *columns, live_readings=history)
+    assert found == [("s", at("14:00"), at("15:00"), 90, "", at("13:00"))]
+
+
+def test_corrections_on_either_side_of_the_bookmark(run):
+    bookmark = at("2025-04-08T00:00")
+    later = after(1, bookmark)
+    found = run(
+        weather.export_weather_corrections,
+        *("doc_id", "is_correction"),
+        daily_weather=[{"weather_date": DAY, "sensor_set_id": "s", "last_updated": later}],
+        hourly_weather=[
+            hour(at("21:00")),
+            hour(at("22:00"), last_updated=bookmark),
+            hour(at("23:00"), last_updated=later),
+            hour(at("23:00"), "", last_updated=later),
+            hour(bookmark, last_updated=later),
+        ],
+    )
+    assert found == [("s_2025-04-07", True), ("s_2025-04-07_23", True), ("s_2025-04-08_00", False)]
+
+
+def test_a_day_of_23_hours_counts_the_minutes_that_really_pass(run):
+    times = "29T22:45", "29T23:00", "30T01:00", "30T21:45", "30T22:00"
+    found = run(
+        dashboard.local_day_levels,
+        *("local_clock", "elapsed_minutes"),
+        sensor_sets=[("s", "Europe/Berlin")],
+        level_docs=[("a", at(f"2025-03-{time}"), None, "s") for time in times],
+    )
+    assert found == [("00:00", 0), ("03:00", 120), ("23:45", 1365)]
+
+
+def test_sunrise_and_sunset_between_two_frames_take_the_earlier(run):
+    reported = {"weather_date": DAY, "sensor_set_id": "s", "sunrise": at("12:22:30"), "sunset": at("12:37:30")}
+    tables = {"level_docs": quarter_hourly(a=[1, 2, None, 4, 5], b=[1, 5]), "daily_weather": [reported]}
+    found = run(dashboard.daylight_frames, "frame_index", "mean_level", sensor_sets=NEW_YORK, **tables)
+    assert found == [(1, 3.5), (2, None)]
