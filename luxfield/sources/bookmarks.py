@@ -25,7 +25,11 @@ class Bookmark:
         run = self.last_run()
         return datetime.fromisoformat(run["position"]) if run else EPOCH
 
-    def store(self, position: datetime, rows: int, run_time: datetime) -> None:
+    def exported_version(self, table_path: str) -> int:
+        """The version of a table that was exported in full, so that its folders need not be opened again."""
+        return self.last_run().get("versions", {}).get(table_path, 0)
+
+    def store(self, position: datetime, rows: int, run_time: datetime, versions: dict[str, int] | None = None) -> None:
         """Record a finished run, or move the job by hand to replay or skip a stretch."""
         run = {"position": as_utc(position).isoformat(), "rows": rows, "run_time": as_utc(run_time).isoformat()}
-        self._versions.publish(self._versions.latest()[0] + 1, run)
+        self._versions.publish(self._versions.latest()[0] + 1, run | ({"versions": versions} if versions else {}))

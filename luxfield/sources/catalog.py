@@ -93,6 +93,7 @@ LAYOUTS = {
         ),
         "hour_start",
         ("sensor_set_id", "hour_start"),
+        hourly=True,
     ),
     # Live path
     "live_readings": Layout(_LIVE_READING, "reading_time", HISTORY_KEYS, cluster_by=("sensor_id",), hourly=True),

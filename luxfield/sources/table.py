@@ -200,26 +200,10 @@ class Table:
         rewritten_in = F.regexp_extract("_metadata.file_path", rf"/(v\d+)/{REWRITTEN}/", 1)
         return rows.filter(F.assert_true(rewritten_in <= version_name(start.version), complaint).isNull())
 
-    def greatest(self, column: str) -> datetime | None:
-        """The greatest value of a timestamp column.
-
-        The newest version gives a lower bound, with which file statistics rule out nearly all older rows.
-        """
-
-        def greatest_in(rows: DataFrame) -> datetime | None:
-            micros = rows.agg(F.unix_micros(F.max(column))).first()[0]
-            return None if micros is None else from_micros(micros)
-
-        folders = self._state().folders_of()
-        if not folders:
-            return None
-        newest = max(folders).partition("/")[0]
-        bound = greatest_in(self._scan([name for name in folders if name.startswith(newest)]))
-        older = [name for name in folders if not name.startswith(newest)]
-        if not older:
-            return bound
-        rest = self._scan(older)
-        return greatest_in(rest.filter(F.col(column) > instant(bound)) if bound else rest) or bound
+    def greatest(self, column: str, written_after: int = 0) -> datetime | None:
+        """The greatest value of a timestamp column, in all rows or in the folders of later versions."""
+        micros = self.written_after(written_after).agg(F.unix_micros(F.max(column))).first()[0] if self.days() else None
+        return None if micros is None else from_micros(micros)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the table no longer reads, for the storage's lifecycle rules to reclaim."""

@@ -232,6 +232,22 @@ def test_marks_come_from_their_own_table_and_history_is_not_read(spark, lake, mo
     assert tuples(written, "observation_minute", "smoothed_light_intensity") == [(at("12:01"), 2.0), (at("12:02"), 4.0)]
 
 
+def test_a_cycle_opens_no_folder_of_an_earlier_day_until_its_bookmark_is_set_back(spark, lake, monkeypatch):
+    def cycle(day):
+        reading = {"sensor_id": "a", "timestamp": f"2025-04-0{day}T12:00:10Z", "light_intensity": day}
+        now = at(f"2025-04-0{day}T12:05")
+        lake.table("raw_messages").append(frame(spark, "raw_messages", [(json.dumps([reading, 0]), now)]))
+        return run_cycle(lake.table("raw_messages"), lake, now)
+
+    assert cycle(1) == cycle(2) == {"readings": 1, "quarter_hours": 1}
+    scanned, scan = [], Table._scan
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: scanned.extend(folders) or scan(table, folders))
+    assert cycle(3) == {"readings": 1, "quarter_hours": 1}
+    assert not any(folder.startswith("v00000001") for folder in scanned if "day=" in folder)
+    lake.bookmark("levels").store(at("2025-03-01T00:00"), 0, NOW)
+    assert cycle(4) == {"readings": 1, "quarter_hours": 4}
+
+
 def test_numeric_ids_stay_as_written(spark):
     payload = '[{"sensor_id": 1.50, "sensor_set_id":7.0}, {"sensor_id": 1e3, "sensor_set_id": 7}]'
     unpacked = messages.unpack_messages(frame(spark, "raw_messages", [(payload,)]))
