@@ -27,7 +27,7 @@ def test_a_day_as_a_table_and_as_maps(spark, tmp_path):
     tables = {
         "sensor_sets": [("s", "America/New_York"), ("small", "UTC")],
         "sensors": [{"sensor_id": name, "sensor_set_id": "s"} for name in ("a", 'q"é')],
-        "level_docs": [*((sensor, at(time), level, "s") for sensor, time, level in levels), ("x", at("14:00"), 1, "small")],
+        "level_docs": [*((name, at(time), lux, "s") for name, time, lux in levels), ("x", at("14:00"), 1, "small")],
     }
     folder = write_tables(tmp_path, tables)
     assert records(dashboard.day_level_pivot(spark, folder, day=DAY)) == [

@@ -174,7 +174,8 @@ def test_a_purge_cuts_readings_out_of_messages_and_can_be_repeated(spark, lake):
     with stop_before_write("raw_messages"), pytest.raises(RuntimeError):
         maintenance.purge_set(spark, tables, "test")
     assert tuples(tables["minute_readings"].read(), "sensor_set_id") == [(None,), ("test ",)]
-    assert tuples(maintenance.purge_set(spark, tables, "test")) == [("minute_readings", 2, 0, 0, 2), ("raw_messages", 7, 2, 1, 5)]
+    report = maintenance.purge_set(spark, tables, "test")
+    assert tuples(report) == [("minute_readings", 2, 0, 0, 2), ("raw_messages", 7, 2, 1, 5)]
     kept = sorted((text, NOW) for text in [f"[{','.join(others)}]", *untouched])
     assert tuples(tables["raw_messages"].read(), "payload", "ingestion_time") == kept
     assert tuples(maintenance.purge_set(spark, tables, "test"))[1] == ("raw_messages", 5, 0, 0, 5)

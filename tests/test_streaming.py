@@ -194,7 +194,8 @@ def test_the_change_feed_sends_updates_and_heartbeats(inbox, lake):
         return tuples(heard, "sensor_set_id", "type", "readings.sensor_id", "readings.light_intensity")
 
     homes = {"a": "old", "b": "new", "c": "quiet"}
-    lake.table("sensor_sets").append(frame(lake.spark, "sensor_sets", [(name,) for name in (*homes.values(), "vacant")]))
+    sets = [(name,) for name in (*homes.values(), "vacant")]
+    lake.table("sensor_sets").append(frame(lake.spark, "sensor_sets", sets))
     inbox.add("live_readings", [(sensor, at("12:00"), home, at("12:00"), 1.0) for sensor, home in homes.items()])
     assert [kind for _, kind, *_ in poll("12:01")] == ["connected", "update"] * 4
     written = json_lines(lake.path("change_feed"))
@@ -251,7 +252,9 @@ def test_a_silent_fleet_is_paged_once(inbox, lake):
 
 
 @pytest.mark.parametrize("batch_bytes", [1, 1 << 30])
-def test_an_unordered_backlog_is_emitted_whole_at_any_batch_size(inbox, lake, tmp_path, monkeypatch, capsys, batch_bytes):
+def test_an_unordered_backlog_is_emitted_whole_at_any_batch_size(
+    inbox, lake, tmp_path, monkeypatch, capsys, batch_bytes
+):
     def emit():
         folders = "--data", inbox.folder, "--out", tmp_path / "out"
         cli.main(["--lake", lake.root, "--now", "2025-04-07T20:00", "emit", "quarter-hours", *map(str, folders)])
@@ -270,7 +273,9 @@ def test_an_unordered_backlog_is_emitted_whole_at_any_batch_size(inbox, lake, tm
     assert emit() == ("1 late rows dropped", [(at("11:00"), 5), (at("12:00"), 5)])
 
 
-@pytest.mark.parametrize(("name", "table"), [("stream_fired_alerts", "ping_sessions"), ("stream_dedup_messages", "topic_messages")])
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_fired_alerts", "ping_sessions"), ("stream_dedup_messages", "topic_messages")]
+)
 def test_a_backlog_gives_the_same_in_four_batches(spark, awkward, inbox, lake, expected, monkeypatch, name, table):
     monkeypatch.setattr(workspace, "work_folder", lambda _: lake.root)
     monkeypatch.setattr(datasets, "BATCH_BYTES_PER_CORE", 1)

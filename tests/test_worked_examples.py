@@ -60,7 +60,8 @@ def test_broken_clocks_are_repaired_and_old_backlogs_are_not(run):
 
 def test_a_retry_needs_no_timestamp_and_a_redelivery_is_none(run):
     boot, once = {"sensor_id": "a", "status": "[boot]"}, {"sensor_id": "b"}
-    sent = [(2, 0, boot), (1, 0, boot), (3, 9, boot), (3, 9, boot), (4, 0, once), (4, 0, once), (5, 0, "{"), (6, 1, "{")]
+    sent = [(2, 0, boot), (1, 0, boot), (3, 9, boot), (3, 9, boot), (4, 0, once), (4, 0, once)]
+    sent += [(5, 0, "{"), (6, 1, "{")]
     found = run(live.device_retries, topic_messages=[delivery(number, after(lag), text) for number, lag, text in sent])
     assert found == [(False, 1, after(0), after(9), 2), (True, 5, after(0), after(1), 1)]
 
@@ -201,7 +202,8 @@ def test_frame_points_tell_a_null_level_from_none(run):
 
 
 def test_firmware_periods_and_their_reboots(run):
-    steps = [(None, "[boot]"), ("v1", "[boot]"), ("", "[boot] x"), ("v1", "[boot] battery"), ("v2", "[boot]"), ("v1", "[Boot]")]
+    steps = [(None, "[boot]"), ("v1", "[boot]"), ("", "[boot] x"), ("v1", "[boot] battery")]
+    steps += [("v2", "[boot]"), ("v1", "[Boot]")]
     history = [report(after(step), commit_sha=version, status=status) for step, (version, status) in enumerate(steps)]
     assert run(health.firmware_history, live_readings=history) == [
         ("a", after(1), after(4), "v1", 2),
@@ -225,7 +227,8 @@ def test_ranges_to_fetch_again(run):
     hours = [hour(after(3600 * step, at("00:00"))) for step in range(96) if step != 23]
     hours += [hour(at("22:30"))]
     daily = [(day, "s") for day in days[:2]]
-    assert run(weather.weather_gaps_to_refetch, sensor_sets=[("s",), ("t",)], hourly_weather=hours, daily_weather=daily) == [
+    sets = [("s",), ("t",)]
+    assert run(weather.weather_gaps_to_refetch, sensor_sets=sets, hourly_weather=hours, daily_weather=daily) == [
         ("s", days[0], days[0], 0, 1),
         ("s", days[2], days[3], 2, 0),
         ("t", days[0], days[3], 4, 96),
