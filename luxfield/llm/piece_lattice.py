@@ -27,8 +27,11 @@ from luxfield.llm.piece_model import Piece, PieceModel
 from luxfield.llm.texts import Texts, chunks, lists_of
 from luxfield.session import configure
 
-# A shard is a compressed list of words and a compressed part for each chunk. Unpacked, it takes this much memory.
-SHARD_PARTS = "shard long, lists_words boolean, part binary"
+# A shard travels in compressed parts: its list of words, the slots of each chunk, and later the words' ids.
+SHARD_PARTS = "shard long, kind byte, part binary"
+WORDS, SLOTS, IDS = np.arange(3, dtype=np.int8)
+
+# The memory that a shard takes while it is gathered.
 SHARD_BYTES = 40 << 20
 
 # A fold copies its paths at every step. Longer words go through ``PieceModel.best_path``, with the same result.
@@ -55,8 +58,8 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
     # A task that is run again must cut the same shards.
     rows = rows.sortWithinPartitions("text", F.col("kept").cast("string"))
 
-    def assemble(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        return _assemble(shard, answers, lambda word: model.best_path(word, longest))
+    def assemble(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _assemble(pa.Table.from_batches(parts), lambda word: model.best_path(word, longest))
 
     # Shards and words both swell many times over once they are read, so their partitions must not be merged.
     partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -68,10 +71,9 @@ def encode(docs: DataFrame, model: PieceModel, keep: Sequence[str] = ("doc_id",)
     spelled = _segment(words.agg(F.collect_list(F.struct("shard", "slot")).alias("askers")), model)
 
     answers = spelled.select(F.inline("askers"), "ids").sortWithinPartitions("shard", "slot")
-    answers = answers.mapInArrow(_pack_answers, "shard long, part binary").repartition(partitions, "shard")
+    answers = answers.mapInArrow(_pack_answers, SHARD_PARTS).repartition(partitions, "shard")
     schema = T.StructType().add("kept", rows.schema["kept"].dataType).add("token_ids", T.ArrayType(T.IntegerType()))
-    encoded = shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(assemble, schema)
-    return encoded.select("kept.*", "token_ids")
+    return shards.union(answers).groupBy("shard").applyInArrow(assemble, schema).select("kept.*", "token_ids")
 
 
 def decode(token_ids: Column | str, model: PieceModel) -> Column:
@@ -175,6 +177,9 @@ def _shards(batches: Iterator[pa.RecordBatch], breaks: np.ndarray) -> Iterator[p
             waiting, size = [], 0
     if waiting:
         yield _write_shard(next(places), *zip(*waiting))
+    # A worker outlives its task, and Arrow's allocator would hold on to all that the task has freed.
+    waiting.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _write_shard(
@@ -196,7 +201,8 @@ def _write_shard(
     for coded, first, columns, starts in zip(words, firsts, kept, offsets):
         parts.append(_compressed(kept=columns, **_split_slots(slots[first:][coded.indices.to_numpy()], starts)))
     name = int.from_bytes(hashlib.sha256(place.encode() + parts[0]).digest()[:8], signed=True)
-    return pa.record_batch({"shard": [name] * len(parts), "lists_words": np.arange(len(parts)) == 0, "part": parts})
+    kinds = np.where(np.arange(len(parts)) == 0, WORDS, SLOTS)
+    return pa.record_batch({"shard": [name] * len(parts), "kind": kinds, "part": parts})
 
 
 def _split_slots(slots: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
@@ -225,8 +231,8 @@ def _opened(part: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(part.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _parts(rows: pa.RecordBatch | pa.Table, lists_words: bool) -> Iterator[tuple[int, pa.RecordBatch]]:
-    rows = rows.filter(pc.equal(rows["lists_words"], lists_words))
+def _parts(rows: pa.RecordBatch | pa.Table, kind: np.int8) -> Iterator[tuple[int, pa.RecordBatch]]:
+    rows = rows.filter(pc.equal(rows["kind"], kind))
     for shard, part in zip(rows["shard"].to_pylist(), rows["part"]):
         yield shard, _opened(part)
 
@@ -237,7 +243,7 @@ def _is_folded(words: pa.Array) -> np.ndarray:
 
 def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for shard, listed in _parts(batch, lists_words=True):
+        for shard, listed in _parts(batch, WORDS):
             slots = np.flatnonzero(_is_folded(listed["word"])).astype(np.int32)
             words = listed["word"].take(slots)
             yield pa.record_batch({"shard": np.full(len(slots), shard), "slot": slots, "word": words})
@@ -248,27 +254,28 @@ def _pack_answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         firsts, counts = runs(batch["shard"].to_numpy())
         answers = map(batch.slice, firsts, counts)
         parts = pa.array([_compressed(slot=rows["slot"], ids=rows["ids"]) for rows in answers], pa.binary())
-        yield pa.record_batch({"shard": batch["shard"].take(firsts), "part": parts})
+        yield pa.record_batch({"shard": batch["shard"].take(firsts), "kind": np.full(len(parts), IDS), "part": parts})
 
 
-def _assemble(shard: pa.Table, answers: pa.Table, spell_long_word: Callable[[str], list[int]]) -> pa.Table:
-    """Put the ids of a shard's words in place of their slots."""
-    _, listed = next(_parts(shard, lists_words=True))
-    spelled = pa.table({"slot": pa.array([], pa.int32()), "ids": pa.array([], pa.list_(pa.int32()))})
-    if answers.num_rows:
-        spelled = pa.Table.from_batches(map(_opened, answers["part"]))
+def _spellings(shard: pa.Table, spell_long_word: Callable[[str], list[int]]) -> pa.ListArray:
+    """The ids of the word in each of a shard's slots."""
+    _, listed = next(_parts(shard, WORDS))
+    answers = [part for _, part in _parts(shard, IDS)]
     long = np.flatnonzero(~_is_folded(listed["word"]))
-    paths = pa.array(map(spell_long_word, listed["word"].take(long).to_pylist()), spelled["ids"].type)
-    by_slot = np.argsort(np.concatenate([spelled["slot"].to_numpy(), long]))
-    words = pa.concat_arrays([*spelled["ids"].chunks, paths]).take(by_slot)
-    if len(words) != len(listed):
+    paths = pa.array(map(spell_long_word, listed["word"].take(long).to_pylist()), pa.list_(pa.int32()))
+    slots = np.concatenate([long, *(part["slot"].to_numpy() for part in answers)])
+    if len(slots) != len(listed):
         raise RuntimeError("the documents changed while they were being encoded")
-    ids, starts, lengths = words.values.to_numpy(), words.offsets.to_numpy(), words.value_lengths().to_numpy()
+    return pa.concat_arrays([paths, *(part["ids"] for part in answers)]).take(np.argsort(slots))
+
 
-    def fill_in(part: pa.RecordBatch) -> pa.RecordBatch:
+def _assemble(shard: pa.Table, spell_long_word: Callable[[str], list[int]]) -> Iterator[pa.RecordBatch]:
+    """Put the ids of a shard's words in place of their slots, one chunk of documents at a time."""
+    words = _spellings(shard, spell_long_word)
+    pa.default_memory_pool().release_unused()
+    ids, starts, lengths = words.values.to_numpy(), words.offsets.to_numpy(), words.value_lengths().to_numpy()
+    for _, part in _parts(shard, SLOTS):
         slots, offsets = _joined_slots(part), part["common"].offsets.to_numpy()
         counts = lengths[slots]
         tokens = lists_of(ids[ranges(starts[slots], counts)], offsets_of(counts)[offsets])
-        return pa.record_batch({"kept": part["kept"], "token_ids": tokens})
-
-    return pa.Table.from_batches(fill_in(part) for _, part in _parts(shard, lists_words=False))
+        yield pa.record_batch({"kept": part["kept"], "token_ids": tokens})
