@@ -10,7 +10,7 @@ differ in no more places than the sets have shingles apart. Similar sets have fe
 3. In a circle, the Hamming distance of one-bit-per-shingle sketches rules out most pairs, and the rest are verified
    on the sets. Pairs that are connected already are skipped, so a family of copies takes linear work.
 
-A circle too large for a task is first linked within random tiles. Only those members that stay outside its main
+A large circle is first linked within small random tiles. Only those members that stay outside its main
 component are then compared with all the others, tile by tile. No similar pair is ever left unconnected.
 """
 
@@ -41,6 +41,9 @@ SMALLEST_BAND = 5
 TILE_SHINGLES = 1 << 20
 MEMBER_SHINGLES = 256
 
+# The random tiles of a large circle need only tie its main family together, and small ones waste fewer comparisons.
+RANDOM_TILE_MEMBERS = 64
+
 # With this many bits per shingle, few of the shingles that two sets have apart cancel each other by chance.
 SKETCH_BITS_PER_SHINGLE = 4
 
@@ -83,16 +86,20 @@ def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_
     members = sets.select("doc_id", "n_shingles", F.explode("circles").alias("circle"))
     tiles = _tile_count(tile_shingles).alias("tiles")
     circles = members.groupBy("circle").agg(tiles, F.count("*").alias("members")).filter(F.col("members") > 1)
+    circles = circles.withColumn("random_tiles", F.greatest("tiles", F.floor(F.col("members") / RANDOM_TILE_MEMBERS)))
     members = materialize(lookup(members, circles, ["circle"]))
+    # The corpus is shuffled only this once; every later step reads just the members' texts.
+    texts = materialize(members.join(docs, "doc_id").distinct())
 
     # Sitting in two random tiles, the members of a large circle tie its tiles together.
-    seats = members.withColumn("tile", F.explode(F.array_distinct(F.array(_tile("tiles", 0), _tile("tiles", 1)))))
-    roots = _components(_link_tiles(seats.withColumn("root", F.col("doc_id")), docs, similarity))
-    large = members.filter(F.col("tiles") > 1)
-    if not large.isEmpty():
+    at_random = F.array_distinct(F.array(_tile("random_tiles", 0), _tile("random_tiles", 1)))
+    roots = _components(_link_tiles(texts.withColumns({"seats": at_random, "root": F.col("doc_id")}), similarity))
+    is_large = F.col("random_tiles") > 1
+    if not members.filter(is_large).isEmpty():
         roots = materialize(roots)
-        seats = _seat_strays(_with_roots(large, roots), tile_shingles)
-        roots = _components(roots.unionByName(_link_tiles(seats, docs, similarity)))
+        seats = _seat_strays(_with_roots(members.filter(is_large), roots), tile_shingles)
+        seated = seats.join(texts.filter(is_large).select("doc_id", "circle", "text"), ["doc_id", "circle"])
+        roots = _components(roots.unionByName(_link_tiles(seated, similarity)))
     return _with_roots(sets, roots).select("doc_id", "n_shingles", F.col("root").alias("component_id"))
 
 
@@ -252,11 +259,11 @@ def _seat_strays(members: DataFrame, tile_shingles: int) -> DataFrame:
     tiles, row_start = F.col("tiles"), _tile("stray_tiles", 2) * F.col("tiles")
     column = F.sequence(_tile("tiles", 0), F.col("stray_tiles") * tiles - 1, tiles)
     seats = F.when(is_stray, F.array_union(column, F.sequence(row_start, row_start + tiles - 1))).otherwise(column)
-    return lookup(members, strays, ["circle"]).withColumn("tile", F.explode(seats))
+    return lookup(members, strays, ["circle"]).withColumn("seats", seats)
 
 
-def _link_tiles(seats: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links from ``doc_id`` to ``root`` that connect all similar documents of each tile."""
+def _link_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links from ``doc_id`` to ``root`` that connect all similar members with ``seats`` in the same tile."""
 
     def seated_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for chunk in chunks(batches):
@@ -275,7 +282,7 @@ def _link_tiles(seats: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
                 links = []
         yield pa.RecordBatch.from_struct_array(pa.array(links, link_type))
 
-    seated = docs.join(seats.select("doc_id", "circle", "tile", "root"), "doc_id").drop("doc_id")
+    seated = members.select("circle", "root", "text", F.explode("seats").alias("tile"))
     in_tiles = seated.repartition("circle", "tile").sortWithinPartitions("circle", "tile", "root")
     return in_tiles.mapInArrow(link, "doc_id long, root long")
 
