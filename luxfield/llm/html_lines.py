@@ -10,6 +10,7 @@ from html import unescape
 # HTML elements by what they mean for the text inside them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+LINKED_PROSE = frozenset("h1 p".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 CONTAINERS = frozenset(
@@ -25,7 +26,7 @@ FURNITURE_WORDS = frozenset(
 )
 
 # Flags for where a text stands.
-DROPPED, IN_ARTICLE, IN_MAIN, IN_PROSE = 1, 2, 4, 8
+DROPPED, IN_ARTICLE, IN_MAIN, IN_PROSE, IN_LINK = 1, 2, 4, 8, 16
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -53,8 +54,11 @@ def text_lines(html: str) -> list[tuple[str, bool]]:
 
 
 def _blocks(html: str) -> Iterator[tuple[str, int]]:
-    """The text and the flags of every block that is not dropped. Unclosed and stray tags are tolerated."""
-    stack, open_tags, texts = [("", 0)], Counter(), []
+    """The text and the flags of every block that is neither dropped nor a bare link outside the article.
+
+    Unclosed and stray tags are tolerated.
+    """
+    stack, open_tags, texts, is_menu = [("", 0)], Counter(), [], True
 
     def close(name: str) -> None:
         remaining = open_tags[name] - 1
@@ -67,13 +71,14 @@ def _blocks(html: str) -> Iterator[tuple[str, int]]:
         if text and not stack[-1][1] & DROPPED:
             texts.append(unescape(text))
             place = stack[-1][1]
+            is_menu = is_menu and (place & (IN_LINK | IN_ARTICLE | IN_MAIN) == IN_LINK or text.isspace())
         if not tag:
             continue
         tag = tag.lower()
         if tag in BLOCKS and texts:
-            if line := " ".join("".join(texts).split()):
+            if not is_menu and (line := " ".join("".join(texts).split())):
                 yield line, place
-            texts = []
+            texts, is_menu = [], True
         if slash:
             close(tag)
         elif tag not in VOID and not (attributes.endswith("/") and tag in CONTROLS):
@@ -81,11 +86,11 @@ def _blocks(html: str) -> Iterator[tuple[str, int]]:
                 close("p")
             if tag in PROSE and stack[-1][0] == tag != "blockquote":
                 close(tag)
-            stack.append((tag, _place_inside(tag, attributes, stack[-1][1])))
+            stack.append((tag, _place_inside(tag, attributes, *stack[-1])))
             open_tags[tag] += 1
 
 
-def _place_inside(tag: str, attributes: str, outside: int) -> int:
+def _place_inside(tag: str, attributes: str, parent: str, outside: int) -> int:
     if tag == "main":
         return IN_MAIN | IN_PROSE | outside & IN_ARTICLE
     names = _names(attributes) if attributes and tag not in ("html", "body") else frozenset()
@@ -95,6 +100,8 @@ def _place_inside(tag: str, attributes: str, outside: int) -> int:
         return outside | DROPPED
     if tag == "article":
         return outside | IN_ARTICLE | IN_PROSE
+    if tag == "a" and "href" in attributes.lower() and parent not in LINKED_PROSE:
+        return outside | IN_LINK
     if tag in CONTAINERS:
         return outside & ~IN_PROSE
     return outside | IN_PROSE if tag in PROSE else outside

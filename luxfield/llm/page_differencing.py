@@ -4,7 +4,8 @@ Pages of a host whose paths are alike come from one template. So the lines that
 the order of paths, and in the same sequence, are the template's. Only hashes of lines are sorted and paired.
 
 Markup settles two things that differencing cannot. Menus and adverts whose text changes from page to page are
-dropped if they are marked as such. And the paragraphs of a marked article stay even if the neighbour quotes them.
+dropped if they are marked as such or are nothing but links. And the paragraphs of a marked article stay even if the
+neighbour quotes them.
 """
 
 from __future__ import annotations
@@ -19,17 +20,21 @@ from pyspark.sql import functions as F
 
 from luxfield.llm.html_lines import text_lines
 from luxfield.llm.urls import url_host, url_path
+from luxfield.operators.keyed import first_per_key
 from luxfield.session import configure, materialize
 
+PAGE_KEYS = ["host", "content"]
+
 
 def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every page's whole ``html``, a line for each block.
 
-    A neighbour that has ``copy_share`` of a page's text or more is a copy and says nothing about the template; the
-    neighbour on the other side is then tried. Pages with one path are ordered by id.
+    A host's pages with the same lines count as one, at the least of their paths, and other pages with one path are
+    ordered by a hash of their lines. A neighbour that has ``copy_share`` of a page's text or more may be an edited
+    copy, so the one on the other side is preferred, and it is never used if it has as little text of its own.
 
-    Null HTML gives an empty text, and other columns are ignored. A page without an id, a host or a neighbour is
-    judged by its markup alone. Repeated rows all come back with the same text.
+    Null HTML gives an empty text, and other columns are ignored. A page without a host or a neighbour is judged by
+    its markup alone. Ids play no part: null ones are carried along, and repeated rows all come back.
     """
     configure(pages.sparkSession)
     lines_type = pa.list_(pa.struct({"text": pa.string(), "is_prose": pa.bool_()}))
@@ -38,23 +43,16 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     def lines_of(html: pa.Array) -> pa.Array:
         return pa.array([text_lines(page.as_py() or "") for page in html], lines_type)
 
-    page_id, version = F.col("page_id").cast("long").alias("page_id"), F.xxhash64("url", "html").alias("version")
-    parsed = pages.select(page_id, "url", version, lines_of("html").alias("lines"))
-    outline = F.struct(
-        url_path("url").alias("path"),
-        F.transform("lines.text", lambda line: F.xxhash64(line)).alias("hashes"),
-    )
-    lengths = F.transform("lines.text", lambda line: F.length(line)).alias("lengths")
-    columns = url_host("url").alias("host"), outline.alias("own"), lengths, F.col("lines.is_prose").alias("is_prose")
-    outlines = parsed.select("page_id", "version", *columns).filter(F.isnotnull("page_id") & (F.col("host") != ""))
-
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shared = pa.array([_template_lines(page, copy_share) for page in batch.to_pylist()], pa.list_(pa.int32()))
-            yield batch.select(["page_id", "version"]).append_column("shared", shared)
+            yield batch.select(PAGE_KEYS).append_column("shared", shared)
 
-    found = _with_neighbours(materialize(outlines)).mapInArrow(difference, "page_id long, version long, shared array<int>")
-    marked = parsed.join(materialize(found.filter(F.size("shared") > 0)), ["page_id", "version"], "left")
+    parsed = pages.select("page_id", "url", url_host("url").alias("host"), lines_of("html").alias("lines"))
+    parsed = parsed.withColumn("content", F.xxhash64("lines"))
+    paired = _with_neighbours(materialize(_outlines(parsed.filter(F.col("host") != ""))))
+    found = paired.mapInArrow(difference, "host string, content long, shared array<int>")
+    marked = parsed.join(materialize(found.filter(F.size("shared") > 0)), PAGE_KEYS, "left")
     numbers = F.array_except(F.transform("lines", lambda _, number: number), F.coalesce("shared", F.array()))
     own_lines = F.transform(numbers, lambda number: F.get("lines", number)["text"])
     return marked.select("page_id", "url", F.array_join(own_lines, "\n").alias("text"))
@@ -87,29 +85,42 @@ def _match_lengths(own: list[int], other: list[int]) -> np.ndarray:
     return lengths
 
 
+def _outlines(parsed: DataFrame) -> DataFrame:
+    """A row for each distinct page. Its ``own`` outline sorts by host and path, and is all that a neighbour needs."""
+    lengths = F.transform("lines.text", lambda line: F.length(line))
+    size = F.aggregate(lengths, F.lit(0), lambda total, length: total + length)
+    hashes = F.transform("lines.text", lambda line: F.xxhash64(line))
+    own = F.struct("host", url_path("url").alias("path"), "content", size.alias("size"), hashes.alias("hashes"))
+    outlines = parsed.select(*PAGE_KEYS, own.alias("own"), lengths.alias("lengths"), "lines.is_prose")
+    return first_per_key(outlines, PAGE_KEYS, [F.col("own.path")])
+
+
 def _with_neighbours(outlines: DataFrame) -> DataFrame:
-    """Add the outlines ``before`` and ``after`` each page's own in its host, without giving a host to one task.
+    """Add the outlines ``before`` and ``after`` each page's own, without giving a host to one task.
 
-    A range partitioning cuts the order into stretches. Only the pages at the ends of a host's stretches then look
-    beyond them, so the result does not depend on where the cuts fall.
+    A range partitioning cuts the order into stretches, and each lends its two ends to the stretches beside it. So
+    the result does not depend on where the cuts fall.
     """
-    order = [F.col("own.path"), F.col("page_id"), F.col("version")]
-    cut = outlines.dropDuplicates(["page_id", "version"]).repartitionByRange("host", *order)
+    cut = outlines.repartitionByRange("host", F.col("own.path"), "content")
     stretches = materialize(cut.withColumn("stretch", F.spark_partition_id()))
-    within, across = Window.partitionBy("host", "stretch").orderBy(*order), Window.partitionBy("host").orderBy(*order)
-    sides = {"before": F.lag("own"), "after": F.lead("own")}
-    paired = stretches.withColumns({name: side.over(within) for name, side in sides.items()})
-    is_end = F.isnull("before") | F.isnull("after")
-    ends = paired.filter(is_end).withColumns({name: F.coalesce(name, side.over(across)) for name, side in sides.items()})
-    return paired.filter(~is_end).unionByName(ends)
+    ends = stretches.groupBy("stretch").agg(F.min("own").alias("first"), F.max("own").alias("last"))
+    lent = ends.selectExpr("stack(2, stretch - 1, first, stretch + 1, last) AS (stretch, own)")
+    in_order = Window.partitionBy("stretch").orderBy("own.host", "own.path", "own.content")
+    return (
+        stretches.unionByName(lent, allowMissingColumns=True)
+        .withColumns({"before": F.lag("own").over(in_order), "after": F.lead("own").over(in_order)})
+        .filter(F.isnotnull("content"))
+    )
 
 
 def _template_lines(page: dict, copy_share: float) -> list[int]:
-    """The numbers of the lines that a page shares with the nearest neighbour that is not a copy of it."""
-    own, lengths = page["own"], page["lengths"]
-    neighbours = [side for side in (page["before"], page["after"]) if side]
-    for neighbour in sorted(neighbours, key=lambda side: -len(commonprefix([own["path"], side["path"]]))):
+    """The numbers of the lines that a page shares with the nearest neighbour that has some and is not a copy of it."""
+    own, choices = page["own"], [(False, 0, 0, [])]
+    for neighbour in (side for side in (page["before"], page["after"]) if side and side["host"] == own["host"]):
         shared = common_subsequence(own["hashes"], neighbour["hashes"])
-        if sum(lengths[number] for number in shared) < copy_share * sum(lengths):
-            return [number for number in shared if not page["is_prose"][number]]
-    return []
+        size = sum(page["lengths"][number] for number in shared)
+        if 0 < size < copy_share * max(own["size"], neighbour["size"]):
+            nearness = len(commonprefix([own["path"], neighbour["path"]]))
+            choices.append((size < copy_share * own["size"], nearness, size, shared))
+    *_, shared = max(choices)
+    return [number for number in shared if not page["is_prose"][number]]

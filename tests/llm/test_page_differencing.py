@@ -51,10 +51,11 @@ def test_alignment_is_a_longest_common_subsequence(own, other):
         ("<p>teaser<article><header><h1>T</h1></header>a<div class='ad top'>x</div>b</article>more", ["T", "a", "b"]),
         ('<main><p>a</p><section id="comments"><article>first!</article></section></main>', ["a"]),
         ('<div class="has-sidebar shadow"><p>a<button>x</button> b<p hidden>c</div></span>d<svg/>e', ["a b", "de"]),
+        ("<ul><li><a href=x>Next</a> <a href=y>Last</a></ul><h1><a href=z>T</a></h1>b <a href=z>c</a>", ["T", "b c"]),
         ("<div " + "<" * 100_000, []),
         ("<div>" * 50_000 + "deep" + "</i>" * 50_000, ["deep"]),
     ],
-    ids=["blocks", "raw text", "furniture", "article", "comments", "hints", "unclosed", "deep"],
+    ids=["blocks", "raw text", "furniture", "article", "comments", "hints", "links", "unclosed", "deep"],
 )
 def test_lines_of_markup(page, expected):
     assert [line for line, _ in text_lines(page)] == expected
@@ -84,7 +85,18 @@ def test_copies_other_hosts_and_marked_prose_are_no_evidence(spark):
         (6, "http://c.example/2", article.format(other)),
     ]
     whole = f"Home\nAll about x\n{story}\nWrite to us\nAll rights reserved"
-    assert texts(spark, rows) == [whole, story, other, whole, f"Quoted by both\n{story}", f"Quoted by both\n{other}"]
+    assert texts(spark, rows) == [story, story, other, whole, f"Quoted by both\n{story}", f"Quoted by both\n{other}"]
+
+
+def test_a_short_story_loses_its_template_and_an_edited_copy_keeps_its_story(spark):
+    story = " ".join(["A long story."] * 30)
+    rows = [
+        (1, "http://a.example/1", unmarked("x", "Hi")),
+        (2, "http://a.example/2", unmarked("x", story)),
+        (3, "http://b.example/1", f"<div>{story}</div><div>Monday</div>"),
+        (4, "http://b.example/2", f"<div>{story}</div><div>Friday</div>"),
+    ]
+    assert texts(spark, rows) == ["Hi", story, f"{story}\nMonday", f"{story}\nFriday"]
 
 
 def test_nulls_repeats_and_very_long_pages(spark):
