@@ -18,7 +18,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.llm.arrays import offsets_of, runs
@@ -42,6 +42,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The encoder is fed this many characters at most, cut before a space if there is one: it cannot take endless words.
 _PORTION = re.compile(r".{1,8192}\Z|.{0,8191}\S(?= )|.{8192}", re.DOTALL)
 
+MAX_TURNS = 256
 BATCH_TOKENS = 1 << 19
 SEQUENCE_KEY = "conv_id long, block long, part int"
 
@@ -108,7 +109,9 @@ class ChatCodec:
         return unescape(self.encoding.decode(ids))
 
 
-def format_chats(turns: DataFrame, ranks: dict[bytes, int], max_turns: int = 256, learn_stop: bool = False) -> DataFrame:
+def format_chats(
+    turns: DataFrame, ranks: dict[bytes, int], max_turns: int = MAX_TURNS, learn_stop: bool = False
+) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into ``token_ids`` and their ``loss_mask``.
 
     The mask covers the assistant's texts, and with ``learn_stop`` the marker that ends each. A conversation
@@ -139,12 +142,17 @@ def format_chats(turns: DataFrame, ranks: dict[bytes, int], max_turns: int = 256
             yield _as_batch(waiting)
 
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    block = F.floor(F.col("turn") / max_turns).alias("block")
-    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), block, "turn", *filled)
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), _block(max_turns), "turn", *filled)
     in_order = rows.repartition("conv_id", "block").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
     return in_order.drop("turn").mapInArrow(assemble, f"{SEQUENCE_KEY}, token_ids array<int>, loss_mask array<boolean>")
 
 
+def continued_conversations(turns: DataFrame, max_turns: int = MAX_TURNS) -> DataFrame:
+    """The ``conv_id`` of every conversation that ``format_chats`` spreads over several sequences."""
+    blocks = turns.groupBy("conv_id", _block(max_turns)).agg(F.ceil(F.count("*") / max_turns).alias("parts"))
+    return blocks.groupBy("conv_id").agg(F.sum("parts").alias("parts")).filter(F.col("parts") > 1).drop("parts")
+
+
 def read_chats(sequences: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """From the ids and mask alone, each sequence's ``turns``, its ``learned`` text and its ``formatted`` text."""
     turns_type = pa.list_(pa.struct({"role": pa.string(), "text": pa.string()}))
@@ -166,6 +174,10 @@ def read_chats(sequences: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     return sequences.select("conv_id", "block", "part", "token_ids", "loss_mask").mapInArrow(read, schema)
 
 
+def _block(max_turns: int) -> Column:
+    return F.floor(F.col("turn") / max_turns).alias("block")
+
+
 def _as_batch(sequences: list[tuple]) -> pa.RecordBatch:
     conversations, blocks, parts, ids, masks = zip(*sequences)
     offsets = offsets_of([len(row) for row in ids])

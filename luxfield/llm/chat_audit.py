@@ -11,8 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from luxfield.llm.chat import format_chats, read_chats, read_ranks
+from luxfield.llm.chat import continued_conversations, format_chats, read_chats, read_ranks
 from luxfield.llm.vocabularies import vocabulary_path
+from luxfield.operators.keyed import missing_from, present_in
+from luxfield.session import materialize
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
@@ -22,15 +24,24 @@ def audit_chats(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     """Format all conversations, read the tokens back, and return one row of ``DIGESTS`` for each.
 
     ``turns_sha256`` covers every turn's role and text, each followed by a line feed; ``loss_sha256`` covers the text
-    under the mask. A digest must see its text in order, so a conversation's sequences stream through one task.
+    under the mask. Odd rows are treated as in ``format_chats``.
+
+    A digest must see its text in order, so the sequences of a continued conversation are brought together again and
+    stream through one task. All others are digested where they were formatted.
     """
     ranks = read_ranks(vocabulary_path(VOCABULARY, tokenizer_dir))
+    turns = turns.select("conv_id", "turn", "role", "text")
+    continued = materialize(continued_conversations(turns))
+    whole, parts = (_read_back(choose(turns, continued, ["conv_id"]), ranks) for choose in (missing_from, present_in))
+    in_order = parts.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    return whole.unionByName(in_order).mapInArrow(_digest_all, DIGESTS)
+
+
+def _read_back(turns: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    sequences = read_chats(format_chats(turns, ranks), ranks).withColumns(
+    return read_chats(format_chats(turns, ranks), ranks).withColumns(
         {"transcript": F.array_join(lines, ""), "turns": F.size("turns"), "formatted": F.length("formatted")}
     )
-    in_order = sequences.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
-    return in_order.mapInArrow(_digest_all, DIGESTS)
 
 
 def _digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
