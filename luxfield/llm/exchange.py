@@ -34,6 +34,20 @@ def records_of(layout: np.dtype, route: np.ndarray, **fields: np.ndarray | int)
     return records
 
 
+def per_address(rows: DataFrame, receive: Callable[[int, pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """What ``receive`` returns for each ``address`` and its rows.
+
+    Addresses are dealt out to the tasks in turn. A task has only a few, so hashing would give some thrice their share.
+    """
+
+    def on_address(key, group):
+        return pa.Table.from_batches([receive(key[1].as_py(), group.drop_columns("task"))])
+
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("task", (rows["address"] % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "address").applyInArrow(on_address, schema)
+
+
 class Exchange(NamedTuple):
     """Carries NumPy records to the route, of ``routes`` in all, that their field ``route`` names.
 
@@ -57,8 +71,8 @@ class Exchange(NamedTuple):
     ) -> DataFrame:
         """The rows that ``receive(route, records)`` returns for every route that has records."""
         for stride in self.strides()[1:]:
-            packets = _per_address(packets, layout, lambda at, records, s=stride: _pack(records, s, at), PACKETS)
-        return _per_address(packets, layout, receive, schema)
+            packets = _open_packets(packets, layout, lambda at, records, s=stride: _pack(records, s, at), PACKETS)
+        return _open_packets(packets, layout, receive, schema)
 
     def strides(self) -> list[int]:
         """For each hop, how many neighbouring routes it does not tell apart yet."""
@@ -90,8 +104,5 @@ def _unpack(packets: pa.Table, layout: np.dtype) -> np.ndarray:
     return raw.reshape(-1).view(layout)
 
 
-def _per_address(packets: DataFrame, layout: np.dtype, receive: Callable, schema: str) -> DataFrame:
-    def open_packets(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([receive(rows["address"][0].as_py(), _unpack(rows, layout))])
-
-    return packets.groupBy("address").applyInArrow(open_packets, schema)
+def _open_packets(packets: DataFrame, layout: np.dtype, receive: Callable, schema: str) -> DataFrame:
+    return per_address(packets, lambda address, rows: receive(address, _unpack(rows, layout)), schema)

@@ -18,7 +18,8 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from luxfield.llm.arrays import GOLDEN, offsets_of, run_heads
-from luxfield.llm.exchange import PACKETS, Exchange, route_count
+from luxfield.llm.exchange import PACKETS, Exchange, per_address, route_count
 from luxfield.llm.sorted_runs import Entry, common_prefix, front_code, front_decode, merge_runs
 from luxfield.llm.spans import SPANS, gather_spans, merged, send_spans, span_lists, spans_in, without_spans
 from luxfield.llm.texts import Texts, chunks, id_and_text, in_fixed_order, text_bytes
@@ -101,25 +102,22 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, fan_out: int = FAN
                 while run := sorted(islice(placed, RUN_SUFFIXES)):
                     yield _as_batch(_cut_runs(run, first_stride, sender))
 
-    def relay(stride: int) -> Callable[[pa.Table], pa.Table]:
-        def merge_onward(runs: pa.Table) -> pa.Table:
-            rows = runs.to_pylist()
-            suffixes = (_Suffix(string, *carried) for string, _, carried in _merged(rows))
-            settled = [tuple(row.values()) for row in rows if row["is_settled"]]
-            return pa.Table.from_batches([_as_batch([*_cut_runs(suffixes, stride, rows[0]["address"]), *settled])])
-
-        return merge_onward
+    def merge_onward(stride: int, address: int, runs: pa.Table) -> pa.RecordBatch:
+        rows = runs.to_pylist()
+        suffixes = (_Suffix(string, *carried) for string, _, carried in _merged(rows))
+        settled = [tuple(row.values()) for row in rows if row["is_settled"]]
+        return _as_batch([*_cut_runs(suffixes, stride, address), *settled])
 
-    def merge_range(runs: pa.Table) -> pa.Table:
+    def merge_range(address: int, runs: pa.Table) -> pa.RecordBatch:
         rows = runs.to_pylist()
         found = [span for group in _sharing(_merged(rows), _core_length(length)) for span in _repeats(group, length)]
         spans = [np.array(found, np.int64).reshape(-1, 3).T, *(_open(row, 3)[0] for row in rows if row["is_settled"])]
-        return pa.Table.from_batches([send_spans(exchange, rows[0]["address"], *np.hstack(spans))])
+        return send_spans(exchange, address, *np.hstack(spans))
 
     runs = in_fixed_order(named).mapInArrow(send_runs, RUNS)
     for stride in later_strides:
-        runs = runs.groupBy("address").applyInArrow(relay(stride), RUNS)
-    removed = materialize(gather_spans(exchange, runs.groupBy("address").applyInArrow(merge_range, PACKETS)))
+        runs = per_address(runs, partial(merge_onward, stride), RUNS)
+    removed = materialize(gather_spans(exchange, per_address(runs, merge_range, PACKETS)))
     marked = docs.join(removed, "doc_id", "left")
     return marked.mapInArrow(_cut, f"doc_id long, n_bytes long, spans {SPANS}, kept binary")
 
