@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterator
-from functools import reduce
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from luxfield.llm.arrays import mix, rolling
 from luxfield.llm.simhash import HammingIndex, window_fingerprints
 from luxfield.llm.texts import Words, chunks, id_and_text, text_bytes
-from luxfield.session import materialize
+from luxfield.session import Scratch
 
 BLOCK_BYTES = 1 << 20
 
@@ -74,7 +73,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak(), block
 
         return docs.mapInArrow(search, MATCHES)
 
-    return reduce(lambda found, more: found.unionByName(more), map(search_block, range(blocks)))
+    # Each pass is written before the next block is fetched, so only one block is ever held in memory.
+    scratch = Scratch()
+    found = scratch.replace(search_block(0))
+    for number in range(1, blocks):
+        found = scratch.replace(found.unionByName(search_block(number)))
+    return found
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
@@ -83,7 +87,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
     Rows that share an id, null included, share their result.
     """
     summary = F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
-    leaks = materialize(find_leaks(docs, benchmark, leak).groupBy(F.col("doc_id").alias("leaking")).agg(*summary))
+    leaks = find_leaks(docs, benchmark, leak).groupBy(F.col("doc_id").alias("leaking")).agg(*summary)
     return (
         docs.select("doc_id")
         .join(leaks, F.col("doc_id").eqNullSafe(F.col("leaking")), "left")
@@ -98,7 +102,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows that ``flag_contaminated`` leaves unflagged, with all their columns."""
-    leaking = materialize(find_leaks(docs, benchmark, leak).select("doc_id"))
+    leaking = find_leaks(docs, benchmark, leak).select("doc_id")
     return docs.join(leaking, docs["doc_id"].eqNullSafe(leaking["doc_id"]), "left_anti")
 
 
