@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from luxfield.llm.crf import ChainModel
 from luxfield.llm.decontamination import flag_contaminated
 from luxfield.llm.exact_dedup import find_copies
 from luxfield.llm.jaccard_join import similar_groups
@@ -20,10 +21,12 @@ from luxfield.session import configure
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
-# What ``exact_dedup`` returns, stated independently for DuckDB.
+# What ``exact_dedup``, ``substring_dedup`` and ``jaccard_join`` return, stated independently for DuckDB.
 COPY_GROUPS_SQL = r"""
 WITH texts AS (SELECT doc_id, coalesce(text, '') AS text FROM documents),
-contents AS (SELECT doc_id, length(text) AS size, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS content FROM texts)
+contents AS (
+    SELECT doc_id, length(text) AS size, regexp_replace(text, '[\x20\x09-\x0D]', '', 'g') AS content FROM texts
+)
 SELECT doc_id,
        first(doc_id) OVER (PARTITION BY content ORDER BY size DESC, doc_id) AS keep_id,
        count(*) OVER (PARTITION BY content) AS group_size,
@@ -31,6 +34,49 @@ SELECT doc_id,
        sha256(content) AS text_sha256
 FROM contents
 """
+FIRST_PASSAGES_SQL = r"""
+WITH texts AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents),
+words AS (SELECT doc_id, len(words) AS size, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+passages AS (
+    SELECT *, string_agg(word, ' ') OVER ahead AS passage FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING)
+),
+starts AS (
+    SELECT *, place + 19 <= size AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1 AS is_later
+    FROM passages
+),
+judged AS (SELECT *, bool_or(is_later) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS goes FROM starts)
+SELECT doc_id,
+       count(word) AS n_words,
+       count(*) FILTER (goes) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id)
+GROUP BY doc_id
+"""
+SIMILAR_GROUPS_SQL = r"""
+WITH RECURSIVE
+lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+),
+texts AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered),
+words AS (SELECT doc_id, len(words) AS size, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM texts),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER ahead AS shingle FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place = 1 OR place + 4 <= size
+),
+sets AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sets a JOIN sets b USING (shingle)
+    GROUP BY one, other, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles, min(one) AS component_id
+FROM reached
+GROUP BY doc_id
+"""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,8 +115,7 @@ def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score and predicted label, and whether its own label was held out from training."""
-    docs = read_table(spark, folder, "documents")
-    model = train_quality_model(docs, training_labels(spark, folder))
+    docs, model = read_table(spark, folder, "documents"), quality_model(spark, folder)
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_FROM).cast("int"))
 
@@ -104,6 +149,11 @@ def encode_and_verify(docs: DataFrame, tokenizer_dir: str | None = None) -> Data
     )
 
 
+def quality_model(spark: SparkSession, folder: str) -> ChainModel:
+    """The classifier that a folder's labelled documents teach."""
+    return train_quality_model(read_table(spark, folder, "documents"), training_labels(spark, folder))
+
+
 def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The labels that may be learned from. A fifth are held out to measure the result."""
     return read_table(spark, folder, "labels").filter(~_is_held_out())

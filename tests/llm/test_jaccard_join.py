@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from luxfield.llm import queries
 from luxfield.llm.jaccard_join import Similarity, drop_near_copies, parity_bits, shingle_sets, similar_groups
 from tests.llm.corpora import ODD_TEXTS, prose, table, words_of
+from tests.support import duck
 
 
 def groups_of_all_pairs(rows, similarity=Similarity()):
@@ -95,4 +96,5 @@ def test_empty_table(spark):
 
 def test_query_on_the_sample(spark, sample_dir):
     rows = queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect()
-    assert sorted(map(tuple, queries.jaccard_join(spark, sample_dir).collect())) == groups_of_all_pairs(rows)
+    found = sorted(map(tuple, queries.jaccard_join(spark, sample_dir).collect()))
+    assert found == groups_of_all_pairs(rows) == sorted(duck(sample_dir).sql(queries.SIMILAR_GROUPS_SQL).fetchall())

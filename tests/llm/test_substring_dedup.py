@@ -10,6 +10,7 @@ import pytest
 from luxfield.llm import queries
 from luxfield.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpora import patchwork, prose, table, words_of
+from tests.support import duck
 
 
 def kept_words(rows, window):
@@ -77,3 +78,4 @@ def test_query_on_the_sample(spark, sample_dir):
         for doc_id, (n_words, n_removed, kept) in kept_words(rows, 20).items()
     }
     assert set(map(tuple, queries.substring_dedup(spark, sample_dir).collect())) == expected
+    assert set(duck(sample_dir).sql(queries.FIRST_PASSAGES_SQL).fetchall()) == expected
