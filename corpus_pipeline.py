@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter by quality, deduplicate, decontaminate and encode.
 
-Every stage takes a session, the documents that the stage before it kept and the folder of input tables.
+Every stage takes a session, the documents that the stage before it kept and the folder of input tables. Texts
+are read whole, however long, and an empty table gives an empty one. Further columns of any name pass through all
+stages but the last.
 """
 
 from __future__ import annotations
@@ -10,33 +12,48 @@ from pyspark.sql import DataFrame, SparkSession
 from luxfield.llm.decontamination import drop_contaminated
 from luxfield.llm.exact_dedup import drop_copies
 from luxfield.llm.jaccard_join import drop_near_copies
-from luxfield.llm.quality import drop_low_quality, train_quality_model
-from luxfield.llm.queries import encode_and_verify, read_table, training_labels
-from luxfield.session import materialize
+from luxfield.llm.quality import drop_low_quality
+from luxfield.llm.queries import encode_and_verify, quality_model, read_table
+from luxfield.session import Scratch
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from ``labels`` rejects."""
-    return drop_low_quality(docs, train_quality_model(docs, training_labels(spark, sf_dir)))
+    """Drop the documents that a classifier learned from ``labels`` rejects.
+
+    Null and blank texts go, and a score exactly at the threshold stays. Rows are judged alone, whatever their id.
+    """
+    return drop_low_quality(docs, quality_model(spark, sf_dir))
 
 
 def keep_one_of_equals(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of those that differ only in white space."""
+    """Keep one document of those that differ only in white space: the longest, then the least id, null last.
+
+    A null text is empty, and of a repeated row one stays.
+    """
     return drop_copies(docs)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
+    """Keep the least id of each group of near copies.
+
+    Null and blank texts and rows without an id all stay. Rows that share an id stay or go together.
+    """
     return drop_near_copies(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of ``benchmark``."""
+    """Drop the documents that contain an item of ``benchmark``.
+
+    Null and blank texts stay. Rows that share an id, null included, stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every document, and decode it again to show that nothing was lost."""
+    """Encode every document, and decode it again to show that nothing was lost.
+
+    A null or empty text has no tokens. Null ids and repeated rows come back as they are.
+    """
     return encode_and_verify(docs)
 
 
@@ -50,8 +67,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and frees the last."""
+    docs, scratch = read_table(spark, sf_dir, "documents"), Scratch()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = scratch.replace(stage(spark, docs, sf_dir))
     return docs
