@@ -42,5 +42,22 @@ def test_each_stage_removes_its_own_cases(spark, folder):
     assert docs.filter("NOT round_trip OR n_tokens = 0").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("quality_classifier", [None, 0, 0]),
+        ("exact_dedup", [0, 40, 72]),
+        ("jaccard_join", [None, 0, 0, 40, 70, 71, 72]),
+        ("benchmark_decontamination", [None, 0, 0, 40, 70, 71, 72]),
+        ("sentencepiece", [None, 0, 0, 40, 70, 71, 72]),
+    ],
+)
+def test_each_stage_on_its_own_takes_odd_rows(spark, folder, name, kept):
+    texts = dict(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect())
+    rows = [(None, texts[0]), (0, texts[0]), (0, texts[0]), (40, texts[40]), (70, None), (71, ""), (72, " \n")]
+    result = dict(corpus_pipeline.STAGES)[name](spark, table(spark, rows), folder)
+    assert [row.doc_id for row in result.orderBy("doc_id").collect()] == kept
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [], [])).isEmpty()
