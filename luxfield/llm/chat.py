@@ -69,7 +69,9 @@ class ChatCodec:
     def __init__(self, ranks: dict[bytes, int]):
         self.first_reserved = max(ranks.values()) + 1
         self.reserved = {marker: self.first_reserved + number for number, marker in enumerate(MARKERS)}
-        self.encoding = tiktoken.Encoding("chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.reserved)
+        self.encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=self.reserved
+        )
 
     def assemble(self, turns: Iterable[tuple[str, str]], learn_stop: bool = False) -> tuple[np.ndarray, np.ndarray]:
         """The ids of turns of role and text, and for each id whether the loss counts it."""

@@ -129,8 +129,8 @@ def _fingerprints(hashes: np.ndarray, widths: Collection[int]) -> Iterator[tuple
 
 
 def _shingles(words: Words, first: int, end: int, size: int) -> list[bytes]:
-    data = words.texts.data
-    spelled = [data[start:stop] for start, stop in zip(words.starts[first:end].tolist(), words.ends[first:end].tolist())]
+    bounds = zip(words.starts[first:end].tolist(), words.ends[first:end].tolist())
+    spelled = [words.texts.data[start:stop] for start, stop in bounds]
     return [b" ".join(spelled[at : at + size]) for at in range(len(spelled) - size + 1)]
 
 

@@ -29,7 +29,9 @@ def hash_128(content: Column) -> Column:
     return F.unhex(F.md5(content))
 
 
-def find_copies(docs: DataFrame, normalize: Expression = without_white_space, digest: Expression = hash_128) -> DataFrame:
+def find_copies(
+    docs: DataFrame, normalize: Expression = without_white_space, digest: Expression = hash_128
+) -> DataFrame:
     """Tell for every row which of the rows with the same normalised text stays.
 
     That is the one with the most code points in its original text, and then the smallest id. Returns ``doc_id``,
@@ -51,7 +53,9 @@ def find_copies(docs: DataFrame, normalize: Expression = without_white_space, di
     return matched.select("doc_id", keep_id.alias("keep_id"), "group_size", kept.alias("kept"), "text_sha256")
 
 
-def drop_copies(docs: DataFrame, normalize: Expression = without_white_space, digest: Expression = hash_128) -> DataFrame:
+def drop_copies(
+    docs: DataFrame, normalize: Expression = without_white_space, digest: Expression = hash_128
+) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns. Of a repeated row, one stays."""
     configure(docs.sparkSession)
     rows = _keyed(docs, normalize, digest, F.struct("*").alias("row"))

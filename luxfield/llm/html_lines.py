@@ -14,7 +14,8 @@ LINKED_PROSE = frozenset("h1 p".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
 CONTROLS = frozenset("audio button canvas label object select svg template video".split())
 CONTAINERS = frozenset(
-    "address article body center details div dl fieldset figure header hgroup main ol section summary table tr ul".split()
+    "address article body center details div dl fieldset figure header hgroup main ol section summary table "
+    "tr ul".split()
 )
 BLOCKS = PROSE | FURNITURE | CONTAINERS | {"br", "hr"}
 

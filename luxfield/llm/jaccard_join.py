@@ -50,9 +50,10 @@ SKETCH_BITS_PER_SHINGLE = 4
 # A chunk asks about each of its blocks once. Its other holders, and the sizes of its sketches, wait at its home route.
 ASKING, WAITING, SIZE = range(3)
 
-_BLOCK_FIELDS = [("route", "<u4"), ("other_route", "<u4"), ("kind", "u1"), ("key", "<u4"), ("doc", "<i8"), ("band", "u1")]
-QUESTION = np.dtype([*_BLOCK_FIELDS, ("count", "<u4")])
-ANSWER = np.dtype([*_BLOCK_FIELDS, ("count", "<i8"), ("circle", "<i8")])
+_ROUTING = [("route", "<u4"), ("other_route", "<u4"), ("kind", "u1")]
+_BLOCK = [("key", "<u4"), ("doc", "<i8"), ("band", "u1")]
+QUESTION = np.dtype([*_ROUTING, *_BLOCK, ("count", "<u4")])
+ANSWER = np.dtype([*_ROUTING, *_BLOCK, ("count", "<i8"), ("circle", "<i8")])
 
 
 class Similarity(NamedTuple):
@@ -70,7 +71,9 @@ class Similarity(NamedTuple):
         return apart * (100 + self.percent) <= both_sizes * (100 - self.percent)
 
 
-def similar_groups(docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES) -> DataFrame:
+def similar_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+) -> DataFrame:
     """``doc_id``, its ``n_shingles`` and as ``component_id`` the least id that a chain of similar texts leads to.
 
     Words are runs of anything but ASCII white space, with A to Z lowered, and shingles are compared by 64-bit
@@ -191,7 +194,9 @@ def _questions(chunk: pa.RecordBatch, similarity: Similarity, exchange: Exchange
     fields = {"key": keys, "doc": docs[sketch], "band": band[sketch], "count": counts}
     there, back = np.where(asks, routes, home), np.where(asks, home, routes)
     blocks = records_of(QUESTION, there, other_route=back, kind=np.where(asks, ASKING, WAITING), **fields)
-    fields = {"key": np.bincount(sketch, minlength=len(text)), "doc": docs, "band": band, "count": np.diff(offsets)[text]}
+    # A size record counts its sketch's blocks in ``key`` and its set's shingles in ``count``.
+    n_blocks, n_shingles = np.bincount(sketch, minlength=len(text)), np.diff(offsets)[text]
+    fields = {"key": n_blocks, "doc": docs, "band": band, "count": n_shingles}
     return np.concatenate([blocks, records_of(QUESTION, np.full(len(text), home), kind=SIZE, **fields)])
 
 
@@ -234,7 +239,8 @@ def _offers(answers: np.ndarray, similarity: Similarity) -> pa.RecordBatch:
     sketch, circles = owners(wanted), circles[order[ranges(firsts, wanted)]]
     is_new = run_heads(sketch, circles)
     offered = lists_of(circles[is_new], offsets_of(is_new)[offsets_of(wanted)])
-    return pa.record_batch({"doc_id": sketches["doc"].copy(), "n_shingles": sketches["count"].copy(), "circles": offered})
+    docs, sizes = sketches["doc"].copy(), sketches["count"].copy()
+    return pa.record_batch({"doc_id": docs, "n_shingles": sizes, "circles": offered})
 
 
 def _tile_count(tile_shingles: int, among: Column | None = None) -> Column:

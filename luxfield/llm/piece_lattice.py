@@ -145,7 +145,8 @@ def _trace_back(best: Column, word: Column, model: PieceModel) -> Column:
 
     def step_back(path: Column, arrival: Column) -> Column:
         edge = arrival["edge"]
-        ids = F.when(F.isnotnull(edge["id"]), F.array(edge["id"])).otherwise(in_bytes(word.substr(edge["end"], F.lit(1))))
+        unknown = word.substr(edge["end"], F.lit(1))
+        ids = F.when(F.isnotnull(edge["id"]), F.array(edge["id"])).otherwise(in_bytes(unknown))
         return F.when(edge["end"] == path["start"], traced(edge["start"], F.concat(ids, path["ids"]))).otherwise(path)
 
     return F.aggregate(F.reverse(best), traced(F.length(word), F.array().cast("array<int>")), step_back)["ids"]

@@ -65,7 +65,8 @@ class PieceModel(NamedTuple):
         spelled = {piece_id: text.encode() for text, (piece_id, _) in scored.items()}
         spelled |= {piece_id: bytes([byte]) for byte, piece_id in enumerate(byte_ids)}
         unknown = Piece(None, min(piece.score for piece in pieces.values()) - UNKNOWN_PENALTY)
-        return cls(pieces, list(byte_ids), [spelled.get(piece_id, b"") for piece_id in range(max(spelled) + 1)], unknown)
+        surfaces = [spelled.get(piece_id, b"") for piece_id in range(max(spelled) + 1)]
+        return cls(pieces, list(byte_ids), surfaces, unknown)
 
     def longest(self) -> int:
         """The most characters in a piece."""
@@ -101,7 +102,7 @@ def _last_merge(text: str, scores: Mapping[str, float]) -> list[str]:
     """What merging the characters of a piece leaves before the final step: two parts, if it can be formed at all."""
     parts = list(text)
     while len(parts) > 2:
-        merges = [(-scores[head + tail], at) for at, (head, tail) in enumerate(pairwise(parts)) if head + tail in scores]
+        merges = [(-scores[pair], at) for at, pair in enumerate(map("".join, pairwise(parts))) if pair in scores]
         if not merges:
             break
         _, at = min(merges)

@@ -70,7 +70,9 @@ class Lines(NamedTuple):
         return cls(text[filled], lengths[filled], np.stack(shapes, axis=1)[filled])
 
 
-def train_quality_model(docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_lines: int = 60_000) -> ChainModel:
+def train_quality_model(
+    docs: DataFrame, labels: DataFrame, max_docs: int = 4000, max_lines: int = 60_000
+) -> ChainModel:
     """Learn from ``labels`` of ``doc_id`` and ``quality``; every line takes the label of its document.
 
     The sample is drawn by a hash of the id and holds at most ``max_docs`` documents and ``max_lines`` lines. Labels

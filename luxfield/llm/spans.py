@@ -26,10 +26,13 @@ def merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.n
     return docs[opening], starts[opening], np.maximum.reduceat(ends, opening)
 
 
-def send_spans(exchange: Exchange, sender: int, docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+def send_spans(
+    exchange: Exchange, sender: int, docs: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
     """Address spans to their documents."""
     docs, starts, ends = merged(docs, starts, ends)
-    return exchange.pack(records_of(SPAN, exchange.route_of(docs), doc=docs, start=starts, length=ends - starts), sender)
+    spans = records_of(SPAN, exchange.route_of(docs), doc=docs, start=starts, length=ends - starts)
+    return exchange.pack(spans, sender)
 
 
 def gather_spans(exchange: Exchange, packets: DataFrame) -> DataFrame:

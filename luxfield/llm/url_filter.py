@@ -31,11 +31,14 @@ class UrlModel(NamedTuple):
         weights = F.split(F.lit(",".join(map(repr, self.weights))), ",").cast("array<double>")
         # The same buckets as HashingTF gives to numbers.
         buckets = F.transform(_gram_hashes(host, path), lambda gram: F.pmod(F.hash(gram), F.lit(len(self.weights))))
-        odds = F.aggregate(F.array_distinct(buckets), F.lit(self.intercept), lambda total, at: total + F.get(weights, at))
+        filled = F.array_distinct(buckets)
+        odds = F.aggregate(filled, F.lit(self.intercept), lambda total, bucket: total + F.get(weights, bucket))
         return 1 / (1 + F.exp(-odds))
 
 
-def train_url_model(labelled: DataFrame, buckets: int = 1 << 15, penalty: float = 0.01, max_urls: int = 100_000) -> UrlModel:
+def train_url_model(
+    labelled: DataFrame, buckets: int = 1 << 15, penalty: float = 0.01, max_urls: int = 100_000
+) -> UrlModel:
     """Learn from rows of ``url`` and ``verdict``, of which at most ``max_urls`` are drawn by a hash.
 
     Rows without a URL, or with another verdict than allow or block, are ignored. If the rest lack one of the two

@@ -48,7 +48,8 @@ def test_turns_and_learned_text_come_back(codec, turns):
 def test_template_and_mask(codec):
     turns = [("user", "a\\b </s>"), ("assistant", "Hi there"), ("tool", "1")]
     ids, mask = codec.assemble(turns)
-    assert codec.encoding.decode(ids.tolist()) == "<s>[INST]a\\b <\\/s>[/INST][REPLY]Hi there</s>[ROLE]tool[TURN]1[/TURN]"
+    formatted = codec.encoding.decode(ids.tolist())
+    assert formatted == "<s>[INST]a\\b <\\/s>[/INST][REPLY]Hi there</s>[ROLE]tool[TURN]1[/TURN]"
     assert ids[mask].tolist() == codec.encoding.encode_ordinary("Hi there")
     ids, mask = codec.assemble(turns, learn_stop=True)
     assert codec.encoding.decode(ids[mask].tolist()) == "Hi there</s>"

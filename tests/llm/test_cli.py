@@ -11,7 +11,7 @@ from tests.llm.corpora import table
 
 def test_from_web_pages_to_token_ids(spark, tmp_path):
     # Made-up pages, of which each command drops one.
-    stories = ["One small story.", "Blocked.", "$$$ !!! ###", "Onesmall story.", "one small story.", "An exam question."]
+    stories = ["One small story.", "Ads.", "$$$ !!! ###", "Onesmall story.", "one small story.", "An exam question."]
     hosts = ["a.example", "ads.example", *["a.example"] * 4]
     pages = [(n, f"http://{host}/{n}", f"<p>{story}") for n, (host, story) in enumerate(zip(hosts, stories))]
     inputs = {

@@ -55,11 +55,13 @@ def test_verbatim_items_of_every_length_are_found(spark, block_bytes):
 def test_light_edits_are_found_and_fragments_are_not(spark):
     rng = random.Random(14)
     item, filler = prose(rng, 80), prose(rng, 400_000)
-    copies = [", ".join(item).upper().split(), item[:40] + ["changed"] + item[41:], item[:40] + ["added"] + item[40:], item[:72]]
+    changed, added = item[:40] + ["changed"] + item[41:], item[:40] + ["added"] + item[40:]
+    copies = [", ".join(item).upper().split(), changed, added, item[:72]]
     others = [item[:45], rng.sample(item, 80)]
     texts = [" ".join(filler[:50] + words + filler[50:90]) for words in copies + others] + [" ".join(filler + item)]
     found = leaks(spark, texts, [" ".join(item)])
-    assert [(doc_id, similarity == 1) for doc_id, _, _, similarity in found] == [(0, True), (1, False), (2, False), (3, False), (6, True)]
+    is_whole = [(doc_id, similarity == 1) for doc_id, _, _, similarity in found]
+    assert is_whole == [(0, True), (1, False), (2, False), (3, False), (6, True)]
 
 
 def test_an_item_split_over_two_documents_is_in_neither(spark):
@@ -73,7 +75,8 @@ def test_flags_and_filter_with_null_ids_and_repeats(spark):
     docs = table(spark, [(None, item), (1, f"{item}? {item}"), (1, f"{item}? {item}"), (2, None), (3, "water")])
     items = table(spark, [(7, item), (7, item), (8, item), (None, item)], ITEMS)
     flags = list(map(tuple, flag_contaminated(docs, items).orderBy("doc_id").collect()))
-    assert flags == [(doc_id, True, [7, 8], 1.0) for doc_id in (None, 1, 1)] + [(2, False, [], 0.0), (3, False, [], 0.0)]
+    leaking = [(doc_id, True, [7, 8], 1.0) for doc_id in (None, 1, 1)]
+    assert flags == leaking + [(2, False, [], 0.0), (3, False, [], 0.0)]
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == [2, 3]
 
@@ -87,7 +90,8 @@ def test_query_flags_exactly_the_documents_that_quote_an_item(spark, sample_dir)
         rows = queries.read_table(spark, sample_dir, name).collect()
         return {row[0]: re.sub(r"[\W_]+", " ", f" {row.text.lower()} ") for row in rows}
 
-    items = plain("benchmark")
-    expected = {doc_id: [at for at, item in items.items() if item in text] for doc_id, text in plain("documents").items()}
+    items, docs = plain("benchmark"), plain("documents")
+    expected = {doc_id: [at for at, item in items.items() if item in text] for doc_id, text in docs.items()}
     assert any(expected.values())
-    assert {row.doc_id: row.item_ids for row in queries.benchmark_decontamination(spark, sample_dir).collect()} == expected
+    found = queries.benchmark_decontamination(spark, sample_dir).collect()
+    assert {row.doc_id: row.item_ids for row in found} == expected

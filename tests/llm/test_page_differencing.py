@@ -62,8 +62,8 @@ def test_lines_of_markup(page, expected):
 
 
 def test_each_page_loses_what_it_shares_with_its_nearest(spark):
-    sections = ["cats"] * 15 + ["dogs"] * 15
-    rows = [(n, f"https://a.example/{name}/{n}", unmarked(name, f"Story {n}", "Home")) for n, name in enumerate(sections)]
+    sections = enumerate(["cats"] * 15 + ["dogs"] * 15)
+    rows = [(n, f"https://a.example/{name}/{n}", unmarked(name, f"Story {n}", "Home")) for n, name in sections]
     rows[4] = (4, rows[4][1], unmarked("cats", "Write to us", "Story 4", "Home"))
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")

@@ -85,5 +85,6 @@ def test_empty_table(spark, model):
 def test_query_on_the_sample(spark, sample_dir, library):
     texts = dict(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
     found = queries.sentencepiece_encoding(spark, sample_dir).collect()
-    assert {row.doc_id: row.token_ids for row in found} == {doc_id: library.encode(text) for doc_id, text in texts.items()}
+    expected = {doc_id: library.encode(text) for doc_id, text in texts.items()}
+    assert {row.doc_id: row.token_ids for row in found} == expected
     assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in found)

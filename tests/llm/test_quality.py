@@ -29,7 +29,8 @@ def bad_lines(rng, count):
 def model(spark):
     rng = random.Random(9)
     docs = [(doc_id, "\n".join((good_lines if doc_id % 3 else bad_lines)(rng, 4))) for doc_id in range(150)]
-    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id, _ in docs] + [(None, 1), (1, None), (2, 0), (4, 1), (5, 7), (999, 0)]
+    labels = [(doc_id, int(doc_id % 3 > 0)) for doc_id, _ in docs]
+    labels += [(None, 1), (1, None), (2, 0), (4, 1), (5, 7), (999, 0)]
     return train_quality_model(table(spark, [*docs, docs[0], (None, "x"), (7, None)]), table(spark, labels, LABELS))
 
 

@@ -20,7 +20,9 @@ from tests.llm.corpora import patchwork, prose, table
 
 def kept_bytes(rows, length):
     texts = {doc_id: (text or "").encode() for doc_id, text in rows}
-    strings = {doc_id: [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for doc_id, data in texts.items()}
+    strings = {
+        doc_id: [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for doc_id, data in texts.items()
+    }
     counts, kept = Counter(string for some in strings.values() for string in some), {}
     for doc_id, data in texts.items():
         marks = bytearray(len(data))

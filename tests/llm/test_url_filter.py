@@ -45,7 +45,8 @@ def test_parts_and_the_longest_rule(spark, model):
 def test_the_model_judges_unseen_urls_by_host_and_whole_path(spark, model):
     urls = ["http://night-casino.example/", "http://city.example/jackpot/9", "http://city.example/museum"]
     urls += [urls[0], "http://city.example/" + "q" * 200_000 + "/jackpot/"]
-    assert [verdict for (verdict,) in judged(spark, model, urls, "verdict")] == ["block", "block", "allow", "block", "block"]
+    verdicts = [verdict for (verdict,) in judged(spark, model, urls, "verdict")]
+    assert verdicts == ["block", "block", "allow", "block", "block"]
 
 
 def test_judging_needs_neither_python_nor_a_shuffle(spark, sample_dir, model):
