@@ -308,7 +308,7 @@ class Table:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return self.layout.conform(self.spark.range(0).limit(0).select())
+            return self.layout.conform(self.spark.range(0).filter(F.lit(False)).select())
         reader = self.spark.read.schema(self.layout.schema).format(self.layout.file_format)
         return reader.load([self._folder / name for name in folders], recursiveFileLookup=True)
 

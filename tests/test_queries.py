@@ -1,6 +1,9 @@
-"""Every ready-made query against its independent statement in SQL."""
+"""Every ready-made query against its independent statement in SQL, and the plans that it runs."""
 
+import re
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
 
@@ -8,18 +11,49 @@ from luxfield.plans.directory import named_queries
 from luxfield.plans.expected import expected_sql, names_with_sql
 from tests.support import after, assert_same_rows, duck, write_tables
 
+# Names the query that a session runs. Streams pass it on to the sessions of their batches.
+WATCHED = "test.watchedQuery"
+
+
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
 
 @pytest.fixture(scope="module")
-def results(spark, request):
-    """The result of every selected case. One small query leaves most cores idle, so several run side by side."""
+def plans(spark):
+    """For each watched query, the plans of all that it writes, intermediate tables and stream batches included."""
+    found, write = defaultdict(list), type(spark.range(0)).write.fget
 
-    def compute(name, data_dir):
-        return named_queries()[name](spark, data_dir).toArrow()
+    def record_and_write(rows):
+        if name := rows.sparkSession.conf.get(WATCHED, None):
+            found[name].append(physical_plan(rows))
+        return write(rows)
+
+    with patch.object(type(spark.range(0)), "write", property(record_and_write)):
+        yield found
+
+
+@pytest.fixture(scope="module")
+def results(spark, plans, request):
+    """The result of every selected case. One small query leaves most cores idle, so several run side by side.
+
+    The awkward tables count as too large to broadcast, and the plans for them are watched.
+    """
+
+    def compute(name, tables, data_dir):
+        if tables != "awkward_dir":
+            return named_queries()[name](spark, data_dir).toArrow()
+        session = spark.newSession()
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set(WATCHED, name)
+        rows = named_queries()[name](session, data_dir)
+        plans[name].append(physical_plan(rows))
+        return rows.toArrow()
 
     selected = (item for item in request.session.items if "results" in item.fixturenames)
-    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    cases = dict.fromkeys((item.callspec.params["name"], item.callspec.params["tables"]) for item in selected)
     pool = ThreadPoolExecutor(4)
-    yield {(name, tables): pool.submit(compute, name, request.getfixturevalue(tables)) for name, tables in cases}
+    yield {case: pool.submit(compute, *case, request.getfixturevalue(case[1])) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -31,6 +65,15 @@ def test_query_equals_its_sql(results, request, name, tables):
     assert expected.num_rows or tables == "empty_dir"
 
 
+@pytest.mark.parametrize("name", named_queries())
+@pytest.mark.parametrize("tables", ["awkward_dir"])
+def test_no_plan_relies_on_a_broadcast_a_cross_join_or_one_task(results, plans, name, tables):
+    results[name, tables].result()
+    for plan in plans[name]:
+        assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan)
+        assert not re.search(r"Window.*\n.*Sort.*\n.*SinglePartition", plan)
+
+
 @pytest.mark.parametrize("name", sorted(set(named_queries()) - set(names_with_sql())))
 def test_estimates_and_models_of_empty_tables_are_empty(spark, empty_dir, name):
     assert named_queries()[name](spark, empty_dir).collect() == []

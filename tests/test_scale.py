@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from luxfield import session
 from luxfield.operators import joins, minutes, quality
 from luxfield.operators.projections import in_hours_of
-from luxfield.plans import dashboard, health, light, warehouse
-from luxfield.plans.directory import named_queries
+from luxfield.plans import dashboard, health, warehouse
 from tests.support import NOON, settings
 
-READ_ONLY_MODULES = {module.__name__ for module in (dashboard, health, light)}
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -30,14 +28,6 @@ def plan_of(rows, mode="simple") -> str:
     return text.getvalue()
 
 
-@pytest.mark.parametrize("name", [n for n, query in named_queries().items() if query.__module__ in READ_ONLY_MODULES])
-def test_no_plan_relies_on_a_broadcast_or_a_cross_join(spark, awkward_dir, name):
-    with settings(spark, NO_BROADCASTS):
-        plan = plan_of(named_queries()[name](spark, awkward_dir))
-    assert not re.search("Broadcast|CartesianProduct|BatchEvalPython", plan)
-    assert not re.search(r"Window.*\n.*Sort.*\n.*SinglePartition", plan)
-
-
 def test_time_filters_and_projections_reach_the_scan(spark, awkward_dir):
     day = plan_of(dashboard.local_day_levels(spark, awkward_dir), "formatted")
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(observation_minute", day)
@@ -48,7 +38,8 @@ def test_time_filters_and_projections_reach_the_scan(spark, awkward_dir):
 
 
 def test_touched_buckets_read_only_changed_rows_and_their_hours(spark, awkward_dir):
-    pushed = re.findall(r"PushedFilters: (.*)", plan_of(warehouse.rollup_touched_buckets(spark, awkward_dir), "formatted"))
+    plan = plan_of(warehouse.rollup_touched_buckets(spark, awkward_dir), "formatted")
+    pushed = re.findall(r"PushedFilters: (.*)", plan)
     assert all("GreaterThanOrEqual(observation_minute" in filters for filters in pushed)
     assert any("GreaterThan(last_updated" in filters for filters in pushed)
 
@@ -92,6 +83,16 @@ def test_a_hot_key_is_split_in_a_lookup(spark, skewed):
         assert "skew=true" in plan_of(joined)
 
 
+def test_an_asof_join_writes_nothing_and_splits_a_hot_slot(spark, skewed, monkeypatch):
+    monkeypatch.setattr(session, "work_folder", None)
+    events = skewed.withColumn("reading_time", F.timestamp_micros(F.unix_seconds("ingestion_time")))
+    states = events.groupBy("sensor_id").agg(F.min("reading_time").alias("since"))
+    with settings(spark, NO_BROADCASTS | TINY_PARTITIONS):
+        joined = joins.asof_join(events, states, ["sensor_id"], "reading_time", "since")
+        assert joined.toArrow()["since"].null_count == 0
+        assert "skew=true" in plan_of(joined)
+
+
 def test_new_samples_are_thinned_out_before_they_are_shuffled_by_minute(spark, skewed):
     stored = skewed.select("sensor_id", F.col("reading_time").alias("observation_minute")).limit(1000)
     with settings(spark, NO_BROADCASTS):
