@@ -23,7 +23,7 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Readings compress to a few bytes each, so even a small file or shuffle is worth splitting among cores.
     "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # For the same reason a file's size understates what broadcasting its rows would take.
     "spark.sql.sources.fileCompressionFactor": "5",
     # Rows in order of arrival fall in a few days, and can be written to them without being sorted first.
