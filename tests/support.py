@@ -138,12 +138,11 @@ def json_lines(folder: Path | str) -> list[dict]:
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view of every input table."""
+    """An in-memory DuckDB with a view of every table in the folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in INPUT_SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
