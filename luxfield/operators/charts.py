@@ -16,6 +16,7 @@ from luxfield.functions.times import HOUR, MINUTE, local_day_bounds, local_text,
 from luxfield.operators.joins import BLOCK_SIZE, for_each_member
 from luxfield.operators.sequences import so_far
 from luxfield.operators.sites import on_local_day, with_local_date
+from luxfield.session import tell_apart
 
 LEVEL = "smoothed_light_intensity"
 FRAME_KEYS = ("sensor_set_id", "frame_time")
@@ -64,12 +65,13 @@ def frame_maps(docs: DataFrame, sensor_sets: DataFrame, sensors: DataFrame) -> D
 def level_table(docs: DataFrame, sensors: DataFrame, most_columns: int = 10_000) -> DataFrame:
     """The documents of one set with a row per time, in order, and a column per sensor that is listed or has any.
 
-    Columns bear the exact ids. Where those differ only in case, select them with ``spark.sql.caseSensitive`` on.
+    Columns bear the exact ids. Where those differ only in case, the session is made case-sensitive from then on.
     """
     named = sensors.select("sensor_id").union(docs.select("sensor_id")).distinct()
     sensor_ids = sorted(row.sensor_id for row in named.limit(most_columns + 1).collect())
     if len(sensor_ids) > most_columns:
         raise ValueError(f"more than {most_columns} sensors do not fit one table; use the frame maps")
+    tell_apart(docs.sparkSession, ["frame_time", *sensor_ids])
     by_time = frames(docs, F.map_from_entries(_levels_by_sensor()).alias("levels")).orderBy("frame_time")
     return by_time.select("frame_time", *(F.col("levels")[sensor_id].alias(sensor_id) for sensor_id in sensor_ids))
 

@@ -7,12 +7,19 @@ import pytest
 from luxfield.operators import charts, cross_check, heatmap, quality
 from luxfield.plans import dashboard
 from luxfield.plans.expected import expected_sql
+from luxfield.session import CASE_SENSITIVE
 from luxfield.sources.datasets import Dataset
-from tests.support import assert_same_rows, at, duck, frame, records, tuples, write_tables
+from tests.support import assert_same_rows, at, duck, frame, records, settings, tuples, write_tables
 
 DAY = date(2025, 4, 7)
 
 
+@pytest.fixture(autouse=True)
+def ignoring_case(spark):
+    with settings(spark, {CASE_SENSITIVE: "false"}):
+        yield
+
+
 @pytest.fixture
 def sets(spark):
     return frame(spark, "sensor_sets", [("s", "America/New_York")])
@@ -43,6 +50,22 @@ def test_a_day_as_a_table_and_as_maps(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("names", [("lx-a1", "LX-A1"), ("é", "É"), ("a", "Frame_Time")])
+def test_a_table_of_ids_that_differ_only_in_case_can_be_saved_and_read(spark, tmp_path, names):
+    levels = dict(zip(names, (150, 250), strict=True))
+    docs = [(name, at("14:00"), level, "s") for name, level in levels.items()]
+    folder = write_tables(tmp_path, {"sensor_sets": [("s", "UTC")], "level_docs": docs})
+    dashboard.day_level_pivot(spark, folder, day=DAY).write.parquet(f"{folder}/saved")
+    saved = spark.read.parquet(f"{folder}/saved")
+    assert records(saved) == [{"frame_time": at("14:00"), **levels}]
+    assert tuples(saved, names[1]) == [(250,)]
+
+
+def test_a_table_of_other_ids_leaves_the_session_alone(spark):
+    table = charts.level_table(docs_of(spark, ("a", "14:00", 1), ("A ", "14:00", 2)), frame(spark, "sensors", []))
+    assert table.columns == ["frame_time", "A ", "a"] and spark.conf.get(CASE_SENSITIVE) == "false"
+
+
 def test_radiation_is_carried_forward_with_its_nulls(spark, sets):
     docs = docs_of(spark, *(("a", time, 1) for time in ("09:45", "10:30", "11:00", "11:45")))
     hours = [("03:00", 1.0, 2.0), ("10:00", 30.0, 40.0), ("11:00", None, 50.0), ("12:00", 60.0, 70.0)]
