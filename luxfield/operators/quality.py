@@ -23,7 +23,7 @@ from luxfield.functions.times import (
 )
 from luxfield.operators.charts import DAY_KEYS, LEVEL
 from luxfield.operators.joins import BLOCK_SIZE, for_each_member, join_where, lookup
-from luxfield.operators.keyed import least_row
+from luxfield.operators.keyed import least_row, merge_copies
 from luxfield.operators.projections import without_test_set
 from luxfield.operators.ranking import exact_percentiles
 from luxfield.operators.sequences import find_runs, sessions, with_neighbours
@@ -42,25 +42,25 @@ SPIKE_REACH_SECONDS = 60
 
 
 def deduplicate(readings: DataFrame) -> DataFrame:
-    """The first-arrived copy of every sensor and instant, its number of ``copies``, and whether they conflict."""
-    kept = least_row("ingestion_time", "light_intensity", "sensor_set_id", "last_updated")
-    return (
-        readings.groupBy("reading_time", "sensor_id")
-        .agg(
-            kept.alias("kept"),
-            F.count("*").alias("copies"),
-            (F.min("light_intensity") < F.max("light_intensity")).alias("conflicting"),
-        )
-        .select(
-            "sensor_id",
-            "reading_time",
-            "kept.light_intensity",
-            "kept.sensor_set_id",
-            "kept.ingestion_time",
-            "kept.last_updated",
-            "copies",
-            "conflicting",
-        )
+    """The first-arrived copy of every sensor and instant, its number of ``copies``, and whether they conflict.
+
+    The rows come in ranges of day and sensor, so they can be written by day without another shuffle.
+    """
+    return merge_copies(
+        readings.withColumn("_day", utc_date("reading_time")),
+        ["_day", "sensor_id", "reading_time"],
+        least_row("ingestion_time", "light_intensity", "sensor_set_id", "last_updated").alias("kept"),
+        F.count("*").alias("copies"),
+        (F.min("light_intensity") < F.max("light_intensity")).alias("conflicting"),
+    ).select(
+        "sensor_id",
+        "reading_time",
+        "kept.light_intensity",
+        "kept.sensor_set_id",
+        "kept.ingestion_time",
+        "kept.last_updated",
+        "copies",
+        "conflicting",
     )
 
 

@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from luxfield import session
-from luxfield.operators import joins, minutes, quality
+from luxfield.jobs.warehouse import deduplicate_readings
+from luxfield.operators import joins, keyed, minutes, quality
 from luxfield.operators.projections import in_hours_of
 from luxfield.plans import dashboard, health, warehouse
-from tests.support import NOON, settings
+from tests.support import NOON, assert_same_rows, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -105,6 +106,32 @@ def test_samples_are_never_sorted_by_sensor_alone(skewed, operator):
     assert not re.search(r"hashpartitioning\(sensor_id#\d+, \d+\)", plan_of(operator(skewed)))
 
 
+def test_readings_are_deduplicated_and_written_by_day_in_one_shuffle(skewed, lake, monkeypatch):
+    plans, write = [], type(skewed).write.fget
+    monkeypatch.setattr(type(skewed), "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
+    readings, target = skewed.withColumn("last_updated", F.lit(NOON)), lake.table("distinct_readings")
+    deduplicate_readings(readings.union(readings), target)
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    assert target.days() == ["1970-01-01", "1970-01-02"]
+    assert target.read().groupBy("copies", "conflicting").count().collect() == [(2, False, 150_000)]
+
+
+def test_more_rows_are_merged_by_more_tasks(skewed, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 5000)
+    merged = keyed.merge_copies(skewed, ["sensor_id", "reading_time"], F.count("*"))
+    sizes = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 150_000 and max(sizes) < 10_000
+
+
+def test_a_crowded_key_is_merged_before_it_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "TASK_ROWS", 1000)
+    rows = spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS key")
+    aggregates = F.min("id").alias("least"), F.count("*").alias("copies")
+    merged = keyed.merge_copies(rows, ["key"], *aggregates)
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_min", plan_of(merged))
+    assert_same_rows(merged, rows.groupBy("key").agg(*aggregates))
+
+
 def test_work_goes_to_the_shared_folder(spark):
     assert session.work_folder(spark).startswith(session.shared_folder(spark))
     assert session.work_folder(spark) != session.work_folder(spark)
