@@ -26,7 +26,7 @@ from luxfield.operators.joins import BLOCK_SIZE, for_each_member, join_where, lo
 from luxfield.operators.keyed import least_row, merge_copies
 from luxfield.operators.projections import without_test_set
 from luxfield.operators.ranking import exact_percentiles
-from luxfield.operators.sequences import find_runs, sessions, with_neighbours
+from luxfield.operators.sequences import find_runs, one_per_instant, sessions, with_neighbours
 from luxfield.operators.sites import with_local_date
 from luxfield.operators.status import SILENCE_SECONDS
 from luxfield.session import materialize
@@ -223,7 +223,7 @@ def fill_minute_gaps(minutes: DataFrame, longest_seconds: int = LONGEST_BRIDGE_S
 
 def _samples(readings: DataFrame) -> DataFrame:
     """One value per sensor and instant, the least of its copies."""
-    return readings.groupBy("sensor_id", "reading_time").agg(F.min("light_intensity").alias("light_intensity"))
+    return one_per_instant(readings, ["sensor_id"], "reading_time", F.min("light_intensity").alias("light_intensity"))
 
 
 def stuck_runs(readings: DataFrame) -> DataFrame:

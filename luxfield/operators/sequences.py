@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from luxfield.functions.times import QUARTER_HOUR, floor_time, plus_seconds, seconds_between
 from luxfield.operators.joins import lookup
+from luxfield.operators.keyed import merge_copies
 
 Continues = Callable[[Column, Column], Column]
 
@@ -38,6 +39,13 @@ def same_value(name: str) -> Continues:
     return lambda previous, current: previous[name] == current[name]
 
 
+def one_per_instant(rows: DataFrame, keys: Sequence[str], time: str, *aggregates: Column) -> DataFrame:
+    """Merge the rows of each key and time. They come grouped by their ``_chunk``, ready for ``find_runs``."""
+    chunk_keys = [*keys, "_chunk"]
+    chunked = rows.withColumn("_chunk", floor_time(time, QUARTER_HOUR))
+    return merge_copies(chunked, [*chunk_keys, time], *aggregates, together=chunk_keys)
+
+
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str], reach: int, chunk_seconds: int
 ) -> DataFrame:
@@ -97,6 +105,7 @@ def find_runs(
     ``continues`` gets structs of ``time`` and ``values``; times must be distinct within a key. A run has
     the keys, such structs ``first`` and ``last``, ``row_count``, the totals of ``sums``, and ``next_start``,
     the time at which the key's next run starts. ``keep`` filters runs, as early as they are complete.
+    Rows from ``one_per_instant`` stay in the chunks that they have, which saves their shuffle.
     """
     totals = ["row_count", *sums]
     pieces = _pieces_within_chunks(
@@ -143,8 +152,9 @@ def _pieces_within_chunks(
     """Runs cut at chunk edges, from one sort: a piece's totals are the growth of running sums."""
     in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(time)
     point = F.struct(time, *values)
+    chunked = rows if "_chunk" in rows.columns else rows.withColumn("_chunk", floor_time(time, chunk_seconds))
     closing_rows = (
-        rows.withColumns({"_chunk": floor_time(time, chunk_seconds), "last": point})
+        chunked.withColumn("last", point)
         .withColumns(
             {
                 "_next": F.lead("last").over(in_chunk),

@@ -106,6 +106,16 @@ def test_samples_are_never_sorted_by_sensor_alone(skewed, operator):
     assert not re.search(r"hashpartitioning\(sensor_id#\d+, \d+\)", plan_of(operator(skewed)))
 
 
+@pytest.mark.parametrize("operator", [quality.spikes, quality.stuck_runs])
+def test_no_task_holds_the_samples_of_a_whole_input_split(skewed, operator):
+    ahead_of_first_shuffle = plan_of(operator(skewed)).rpartition("Exchange")[2]
+    assert not re.search("Aggregate|Sort", ahead_of_first_shuffle)
+
+
+def test_stuck_runs_shuffle_the_samples_once_and_then_only_pieces_of_runs(skewed):
+    assert plan_of(quality.stuck_runs(skewed)).count("Exchange") == 2
+
+
 def test_readings_are_deduplicated_and_written_by_day_in_one_shuffle(skewed, lake, monkeypatch):
     plans, write = [], type(skewed).write.fget
     monkeypatch.setattr(type(skewed), "write", property(lambda rows: plans.append(plan_of(rows)) or write(rows)))
