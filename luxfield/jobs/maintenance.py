Stop purge_sensor_set from repeating its work on each table

Symptom: purge_sensor_set read most rows four or five times and parsed raw messages four times to remove a few thousand rows.
Evidence: On 0.10 GB it read 79,985,402 rows in 131 stages. Every table was counted twice, days were shuffled back into the same days, and the cache of matching messages was never hit because its thread had no active session.
Fix: One search tallies the removed and changed rows of each period and parses only messages that can name the set. Only the purged table is counted, a few days are written back without a shuffle, and side-by-side steps run with their session active.
Effect: at 1 GB of input CPU 2092 -> 1452 s, shuffle 3.65 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 3.05 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8503 -> 5298 s, shuffle 24.55 -> 15.41 GB, spill 0.47 -> 0.60 GB, read 22.94 -> 18.42 GB, longest task 93 -> 46 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 1872 -> 1506 s, shuffle 3.86 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.31 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import UTC, datetime, timedelta
 from functools import partial
 
@@ -152,6 +152,24 @@ def expire_rows(table: Table, now: datetime, keep_days: int = RAW_RETENTION_DAYS
     return report
 
 
+def _losses(table: Table, sensor_set_id: str) -> DataFrame:
+    """For each period that holds the set, a time within it and how many rows are to be ``removed`` and ``changed``."""
+    time, is_mixed = table.layout.time_column, F.col("is_mixed")
+    within = [F.min(time).alias(time)] if time else []
+    return (
+        purge.rows_of_set(table.read(), sensor_set_id)
+        .groupBy(*(level.alias(name) for name, level in table.layout.periods().items()))
+        .agg(F.count_if(~is_mixed).alias("removed"), F.count_if(is_mixed).alias("changed"), *within)
+        .coalesce(1)
+    )
+
+
+def _needs_regrouping(table: Table, periods: Collection[str]) -> bool:
+    """Whether a task would have to sort what it reads of these periods to write it back, unless it is shuffled."""
+    open_files = int(table.spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    return bool(table.layout.cluster_by or table.layout.split_by) or len(periods) >= open_files
+
+
 def purge_set(spark: SparkSession, tables: Mapping[str, Table], sensor_set_id: str) -> DataFrame:
     """Remove a set's rows from tables with a ``sensor_set_id``, and its readings from those with a ``payload``.
 
@@ -161,13 +179,16 @@ def purge_set(spark: SparkSession, tables: Mapping[str, Table], sensor_set_id: s
 
     def purge_table(name: str) -> tuple:
         table = tables[name]
-        version, rows = table.version(), table.read()
-        with cached(purge.rows_of_set(rows, sensor_set_id)) as affected:
-            touched, periods, before = affected.count(), table.periods_of(affected), rows.count()
+        version = table.version()
+        with cached(_losses(table, sensor_set_id)) as losses:
+            by_period = losses.select("removed", "changed").collect()
+            removed, changed = sum(row.removed for row in by_period), sum(row.changed for row in by_period)
+            periods = table.periods_of(losses) if removed or changed else []
         if periods:
-            table.overwrite(purge.without_set(table.read(periods), sensor_set_id), periods, based_on=version)
-        after = table.read().count() if periods else before
-        return name, before, before - after, touched - (before - after), after
+            kept = purge.without_set(table.read(periods), sensor_set_id)
+            table.overwrite(kept, periods, regroup=_needs_regrouping(table, periods), based_on=version)
+        after = table.read().count()
+        return name, after + removed, removed, changed, after
 
     rows = list(run_independently(spark, {name: partial(purge_table, name) for name in tables}).values())
     counts = dict.fromkeys(("rows_before", "rows_removed", "rows_changed", "rows_after"), pa.int64())

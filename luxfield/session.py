@@ -184,8 +184,14 @@ def run_independently(spark: SparkSession, steps: Mapping[str, Callable[[], Any]
 
     A failing step does not stop the others: ``StepsFailed`` is raised once all have ended.
     """
+
+    def run(step: Callable[[], Any]) -> Any:
+        # A thread without an active session caches plans that parse JSON under default settings, and never finds them.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return step()
+
     with ThreadPoolExecutor() as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
+        running = {name: pool.submit(inheritable_thread_target(spark)(run), step) for name, step in steps.items()}
     errors = {name: step.exception() for name, step in running.items() if step.exception()}
     results = {name: step.result() for name, step in running.items() if name not in errors}
     if errors:

@@ -123,6 +123,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def written_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The physical plans of all that is written inside the block."""
+    plans, kind = [], type(spark.range(0))
+    write = kind.write.fget
+
+    def record_and_write(rows: DataFrame):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    with patch.object(kind, "write", property(record_and_write)):
+        yield plans
+
+
 def drain(stream: DataFrame, folder: Path) -> DataFrame:
     """Run a stream until it has caught up, and return all that it has ever written below ``folder``."""
     writer = stream.writeStream.trigger(availableNow=True)

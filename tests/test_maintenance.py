@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from luxfield.jobs import maintenance
 from luxfield.jobs.metadata import reload_list
 from luxfield.jobs.warehouse import rebuild_levels
 from luxfield.operators.sites import list_sets
-from tests.support import Stopped, assert_same_rows, at, drain, frame, stop_before_write, tuples
+from tests.support import Stopped, assert_same_rows, at, drain, frame, stop_before_write, tuples, written_plans
 
 NOW = at("2025-04-10T01:00")
 
@@ -179,3 +180,45 @@ def test_a_purge_cuts_readings_out_of_messages_and_can_be_repeated(spark, lake):
     kept = sorted((text, NOW) for text in [f"[{','.join(others)}]", *untouched])
     assert tuples(tables["raw_messages"].read(), "payload", "ingestion_time") == kept
     assert tuples(maintenance.purge_set(spark, tables, "test"))[1] == ("raw_messages", 5, 0, 0, 5)
+
+
+@pytest.mark.parametrize(
+    ("sensor_set_id", "as_sent"),
+    [("test", '"test"'), ("a/b", '"a\\/b"'), ("1.50", "1.50"), ("true", "true"), ("[1,2]", "[1, 2]"), ("", '""')],
+)
+def test_a_purge_finds_an_id_however_it_is_written_and_counts_repeats_and_nulls(spark, lake, sensor_set_id, as_sent):
+    # The messages are made up for the test, the broken one included.
+    own, other = f'{{"sensor_set_id": {as_sent}}}', f'{{"status": {as_sent}}}'
+    untouched = [(None, NOW), ("", NOW), (other, None), (other, None), (own[:-1], NOW)]
+    losing = [(own, NOW), (own, None), (f"[{own}, {other}]", None)] * 2
+    raw = lake.table("raw_messages")
+    raw.append(frame(spark, "raw_messages", untouched + losing))
+    assert tuples(maintenance.purge_set(spark, {"raw": raw}, sensor_set_id)) == [("raw", 11, 4, 2, 7)]
+    kept = frame(spark, "raw_messages", untouched + [(f"[{other}]", None)] * 2)
+    assert_same_rows(raw.read().drop("message_id"), kept)
+
+
+def daily_readings(spark, lake, days):
+    """A table with a reading of the test set and one without a set on each day."""
+    table = lake.table("light_readings")
+    rows = [("a", NOW - timedelta(days=day), 1.0, home) for day in range(days) for home in ("test", None)]
+    table.append(frame(spark, "light_readings", rows))
+    return table
+
+
+def test_a_purge_reads_a_table_only_to_search_rewrite_and_count_it(spark, lake, monkeypatch):
+    table, rows_read = daily_readings(spark, lake, 2), spark.sparkContext.accumulator(0)
+    read, counted = table.read, F.udf(lambda _: rows_read.add(1) or True, "boolean")
+    monkeypatch.setattr(table, "read", lambda *periods: read(*periods).filter(counted("sensor_id")))
+    assert tuples(maintenance.purge_set(spark, {"readings": table}, "test")) == [("readings", 4, 2, 0, 2)]
+    found, kept = 2, 2
+    assert rows_read.value == found + 2 * kept
+
+
+@pytest.mark.parametrize(("days", "is_shuffled"), [(3, False), (20, True)])
+def test_a_purge_shuffles_only_more_days_than_a_task_can_write_at_once(spark, lake, days, is_shuffled):
+    table = daily_readings(spark, lake, days)
+    with written_plans(spark) as plans:
+        maintenance.purge_set(spark, {"readings": table}, "test")
+    assert ["Exchange" in plan for plan in plans] == [is_shuffled]
+    assert tuples(table.read(), "sensor_set_id") == [(None,)] * days and len(table.days()) == days

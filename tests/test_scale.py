@@ -64,6 +64,16 @@ def test_a_message_is_parsed_once(spark, awkward_dir):
     assert plan_of(warehouse.explode_message_readings(spark, awkward_dir)).count("parseJson") == 1
 
 
+def test_an_independent_step_finds_the_json_that_it_has_cached(spark):
+    def step():
+        with session.cached(texts.select(F.try_parse_json("text"))) as parsed:
+            return plan_of(parsed.groupBy().count())
+
+    with session.cached(spark.range(3).selectExpr("string(id) AS text")) as texts:
+        plan = session.run_independently(spark, {"parse": step})["parse"]
+    assert plan.count("InMemoryRelation") == 2
+
+
 @pytest.fixture
 def skewed(spark):
     """Two days of readings, a third of them from one sensor."""
