@@ -5,12 +5,15 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from luxfield.llm import queries
-from luxfield.llm.substring_dedup import remove_repeated_passages
-from tests.llm.corpora import patchwork, prose, table, words_of
-from tests.support import duck
+from luxfield.llm.exchange import records_of
+from luxfield.llm.substring_dedup import EXTENSION, _by_first_occurrence, remove_repeated_passages
+from tests.llm.corpora import ODD_TEXTS, patchwork, prose, table, words_of
+from tests.support import duck, tuples
 
 
 def kept_words(rows, window):
@@ -67,6 +70,33 @@ def test_null_and_repeated_ids(spark):
     assert list(map(tuple, found)) == [*rows[:3], (2, "x "), (2, "x "), (2, "y ")]
 
 
+@pytest.mark.parametrize("lower_halves", [1, 3])
+def test_first_occurrences_are_found_among_repeats_and_half_equal_fingerprints(lower_halves):
+    rng = random.Random(lower_halves)
+    docs = [-(2**63), 0, 2**63 - 1]
+    rows = [(rng.randrange(40), rng.randrange(lower_halves), rng.choice(docs), rng.randrange(3)) for _ in range(300)]
+    fields = ["high", "low", "doc", "word"]
+    found, is_later = _by_first_occurrence(records_of(EXTENSION, np.zeros(len(rows)), **dict(zip(fields, zip(*rows)))))
+    firsts = {min(other for other in rows if other[:2] == row[:2]) for row in rows}
+    assert sorted(found[~is_later][fields].tolist()) == sorted(firsts)
+    assert set(found[is_later][fields].tolist()) == set(rows) - firsts
+
+
+def test_odd_rows_are_single_spaced_and_digested_without_a_regular_expression(spark, tmp_path):
+    # The texts are made up for the test; the last is deliberately not UTF-8.
+    passage = " ".join(prose(random.Random(3), 25))
+    texts = [*ODD_TEXTS, "\ta  b\x0bc\x1fd\x85e\r\n", passage, f" x\n{passage}\n\ny ", passage]
+    stored = [None if text is None else text.encode() for text in texts] + [b"a\xff  b\xe6\xa2\n\xed\xa0\x80"]
+    rows = [*enumerate(stored), *enumerate(stored), (None, b" no\nid ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = queries.substring_dedup(spark, str(tmp_path))
+    digest = F.sha2(F.trim(F.regexp_replace("text", r"\s+", " ")), 256)
+    assert tuples(found) == tuples(remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", digest))
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_empty_table(spark):
     assert results(table(spark, [])) == {}
 
